@@ -1,7 +1,7 @@
-"""Independent statements of what the queries return, in DuckDB's SQL.
+"""Independent statements of what the queries return, in DuckDB's SQL, to test them against.
 
-A query's statement is the file ``sql/<function name>.sql`` beside its module. A first line such
-as ``-- uses: clean_records, clean_catalog`` names other statements that it reads as tables.
+A query's statement is the file ``sql/<function name>.sql`` beside its module. A line such as
+``-- uses: clean_records, clean_catalog`` names other statements that it reads as tables.
 """
 
 from __future__ import annotations
@@ -15,19 +15,23 @@ _SHARED_FOLDER = Path(__file__).with_name("sql")
 
 
 def equivalent_sql(query: Callable) -> str | None:
-    """One self-contained statement over the source tables, or None if the query has none."""
-    own_folder = Path(inspect.getfile(query)).with_name("sql")
-    files = {file.stem: file for folder in (_SHARED_FOLDER, own_folder) for file in folder.iterdir()}
-    if query.__name__ not in files:
-        return None
+    """The statement for a query function, or None if SQL cannot state its result."""
+    folder = Path(inspect.getfile(query)).with_name("sql")
+    stated = (folder / f"{query.__name__}.sql").exists()
+    return named_sql(query.__name__, folder) if stated else None
+
+
+def named_sql(name: str, folder: Path = _SHARED_FOLDER) -> str:
+    """The statement of this name, with all that it uses, as one query over the source tables."""
+    files = {file.stem: file for place in (_SHARED_FOLDER, folder) for file in place.iterdir()}
     steps: dict[str, str] = {}
 
-    def include(name: str) -> None:
-        text = files[name].read_text(encoding="utf-8")
-        if uses := re.match(r"-- uses: (.*)", text):
-            for used in uses[1].split(", "):
+    def include(step: str) -> None:
+        text = files[step].read_text(encoding="utf-8")
+        for line in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
+            for used in line.split(", "):
                 include(used)
-        steps.setdefault(name, f"{name} AS (\n{text})")
+        steps.setdefault(step, f"{step} AS MATERIALIZED (\n{text})")
 
-    include(query.__name__)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {query.__name__}"
+    include(name)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
