@@ -19,6 +19,11 @@ _COMPETING_COLUMNS = (
 )
 
 
+def film_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a cleaned record and a cleaned catalog row, with all columns of both."""
+    return movies.pair_sources(*_cleaned(spark, data_dir))
+
+
 def reconcile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column movies table."""
     return movies.reconcile_movies(*_cleaned(spark, data_dir))
@@ -44,12 +49,12 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's competing record and catalog values, side by side."""
-    return _pairs(spark, data_dir).select(*_COMPETING_COLUMNS)
+    return film_pairs(spark, data_dir).select(*_COMPETING_COLUMNS)
 
 
 def conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent films' records that are wrongly linked to an old film in the catalog."""
-    return agreement.date_conflicts(_pairs(spark, data_dir))
+    return agreement.date_conflicts(film_pairs(spark, data_dir))
 
 
 def drop_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,42 +64,42 @@ def drop_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_from_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's reconciled runtime, budget and revenue, and the source of each."""
-    return agreement.measure_origins(_pairs(spark, data_dir))
+    return agreement.measure_origins(film_pairs(spark, data_dir))
 
 
 def column_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films whose titles differ between the two sources."""
-    return agreement.differing_titles(_pairs(spark, data_dir))
+    return agreement.differing_titles(film_pairs(spark, data_dir))
 
 
 def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined films that lack a title or release date in one source."""
-    return agreement.missing_titles_and_dates(_pairs(spark, data_dir))
+    return agreement.missing_titles_and_dates(film_pairs(spark, data_dir))
 
 
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record against catalog values on a grid, for runtime, budget, revenue and release date."""
-    return agreement.measure_grids(_pairs(spark, data_dir))
+    return agreement.measure_grids(film_pairs(spark, data_dir))
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the two sources cover and agree on runtime, budget and revenue."""
-    return agreement.measure_agreement(_pairs(spark, data_dir))
+    return agreement.measure_agreement(film_pairs(spark, data_dir))
 
 
 def company_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film by film, the overlap of the production companies that the two sources name."""
-    return agreement.company_agreement(_pairs(spark, data_dir))
+    return agreement.company_agreement(film_pairs(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined films' languages and video flags, ranked by frequency."""
-    return agreement.language_and_video_counts(_pairs(spark, data_dir))
+    return agreement.language_and_video_counts(film_pairs(spark, data_dir))
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the joined films hold one value only."""
-    return agreement.uninformative_columns(_pairs(spark, data_dir))
+    return agreement.uninformative_columns(film_pairs(spark, data_dir))
 
 
 def unmatched_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +131,3 @@ def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return clean_records(parsed_records(spark, data_dir)), clean_catalog(spark, data_dir)
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movies.pair_sources(*_cleaned(spark, data_dir))
