@@ -19,6 +19,7 @@ OFFSET_PENALTY = 10
 START_OF_2023 = 1_672_531_200
 LIKED_FROM = 3.5
 MIN_SHARED_USERS = 3
+NEIGHBOURS_PER_FILM = 10
 
 
 def debiased_scores(ratings: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataF
     )
     likes = opinions.where("liked")
     chart = _chart(movies, likes)
-    neighbours = most_overlapping(likes, n, MIN_SHARED_USERS)
+    neighbours = most_overlapping(likes, NEIGHBOURS_PER_FILM, MIN_SHARED_USERS)
     neighbours = skew_safe_join(neighbours, chart.selectExpr("item AS other", "rank"), ["other"])
     similar = skew_safe_join(likes, neighbours, ["item"]).selectExpr(
         "user", "other AS item", "similarity AS score", "rank", "FALSE AS rated"

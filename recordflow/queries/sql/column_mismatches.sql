@@ -1,4 +1,4 @@
--- uses: film_pairs
+-- uses: flagged_pairs
 SELECT catalog_pos, imdb_id, title_wiki, title_kaggle
-FROM film_pairs
+FROM flagged_pairs
 WHERE coalesce(title_wiki <> title_kaggle, TRUE)

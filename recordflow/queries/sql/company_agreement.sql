@@ -1,6 +1,6 @@
--- uses: film_pairs, catalog_list_items
+-- uses: flagged_pairs, catalog_list_items
 WITH mentions AS (
-    SELECT catalog_pos, trim(unnest(companies), ' ') AS name, 1 AS side FROM film_pairs
+    SELECT catalog_pos, trim(unnest(companies), ' ') AS name, 1 AS side FROM flagged_pairs
     UNION
     SELECT catalog_pos, trim(item, ' '), 2
     FROM catalog_list_items
@@ -11,5 +11,5 @@ SELECT catalog_pos, imdb_id,
     count(*) FILTER (sides = 3) AS in_both,
     count(*) FILTER (sides = 1) AS record_only,
     count(*) FILTER (sides = 2) AS catalog_only
-FROM film_pairs LEFT JOIN names USING (catalog_pos)
+FROM flagged_pairs LEFT JOIN names USING (catalog_pos)
 GROUP BY catalog_pos, imdb_id

@@ -6,7 +6,7 @@ WITH points AS (
     UNION ALL
     SELECT 'release_date', release_date_wiki - DATE '1970-01-01',
         release_date_kaggle - DATE '1970-01-01'
-    FROM film_pairs
+    FROM flagged_pairs
     WHERE release_date_wiki IS NOT NULL AND release_date_kaggle IS NOT NULL
 ),
 axes AS (

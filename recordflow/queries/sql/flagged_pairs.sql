@@ -1,5 +1,5 @@
 -- uses: clean_records, clean_catalog
--- Every joined pair with all columns of both sides.
+-- Every joined pair with all columns of both sides, and whether it is mislinked.
 SELECT
     r.* RENAME (title AS title_wiki, budget AS budget_wiki, release_date AS release_date_wiki),
     c.* EXCLUDE (imdb_id) RENAME (

@@ -1,5 +1,5 @@
--- uses: film_pairs
+-- uses: flagged_pairs
 SELECT catalog_pos, record_pos, imdb_id, title_wiki, title_kaggle, running_time, runtime,
     budget_wiki, budget_kaggle, box_office, revenue, release_date_wiki, release_date_kaggle,
     languages, original_language, video
-FROM film_pairs
+FROM flagged_pairs

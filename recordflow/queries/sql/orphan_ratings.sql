@@ -1,7 +1,7 @@
--- uses: film_pairs, reconcile_movies
+-- uses: flagged_pairs, reconcile_movies
 SELECT movie_id, count(*) AS ratings,
     CASE
-        WHEN movie_id IN (SELECT id FROM film_pairs) THEN 'date_conflict'
+        WHEN movie_id IN (SELECT id FROM flagged_pairs) THEN 'date_conflict'
         WHEN movie_id IN (SELECT id FROM clean_catalog) THEN 'no_record'
         WHEN movie_id IN (SELECT id FROM film_catalog) THEN 'removed_by_cleaning'
         ELSE 'not_in_catalog'

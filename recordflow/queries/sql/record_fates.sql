@@ -1,4 +1,4 @@
--- uses: dedup_keep_first, film_pairs
+-- uses: dedup_keep_first, flagged_pairs
 SELECT record_pos,
     CASE
         WHEN has_director IS NOT TRUE THEN 'no_director'
@@ -12,5 +12,5 @@ SELECT record_pos,
     END AS fate,
     coalesce(published, 0) AS movie_rows
 FROM record_facts LEFT JOIN (
-    SELECT record_pos, count(*) FILTER (NOT mislinked) AS published FROM film_pairs GROUP BY ALL
+    SELECT record_pos, count(*) FILTER (NOT mislinked) AS published FROM flagged_pairs GROUP BY ALL
 ) USING (record_pos)

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.epoch import utc_timestamp
 from recordflow.functions.json_values import parse_record_array
 from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
-from recordflow.operators.normalize import empty_to_null
 from recordflow.operators.shape import evaluate_once
-from recordflow.sources.schemas import CATALOG_COLUMNS, CATALOG_CSV, RATINGS_HEADER
+from recordflow.sources.files import read_whole_files
+from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
 
 # A non-empty CSV record. A quote protects commas and line breaks only at the start of a field.
 _CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -63,17 +64,16 @@ RATING_FEED = Feed(
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of UTF-8 files whose names start with the sender's sequence number.
 
-    The time of modification is taken as the arrival. Spark does not list files of length 0.
+    The time of modification is taken as the arrival.
     """
-    name = "_metadata.file_name"
+    name = "substring_index(source_file, '/', -1)"
     number = f"try_cast(regexp_substr({name}, '^-?[0-9]+') AS bigint)"
-    message = f"concat('the name of a delivery must start with its number: ', {name})"
-    modified = "_metadata.file_modification_time"
-    return spark.read.text(folder, wholetext=True).selectExpr(
+    message = "concat('the name of a delivery must start with its number: ', source_file)"
+    return read_whole_files(spark, folder).selectExpr(
         f"coalesce({number}, raise_error({message})) AS file_id",
         f"{name} AS file_name",
-        f"convert_timezone('UTC', CAST({modified} AS timestamp_ntz)) AS arrived_at",
-        "value AS file_text",
+        f"{utc_timestamp('unix_seconds(modified)')} AS arrived_at",
+        "text AS file_text",
     )
 
 
@@ -85,8 +85,10 @@ def unreadable_files(files: DataFrame, feed: Feed) -> DataFrame:
 def scan_records(files: DataFrame) -> DataFrame:
     """One row per object of each well-formed JSON array: ``file_id, arrived_at, pos, attrs``."""
     objects = f"posexplode({parse_record_array('file_text')}) AS (pos, attrs)"
-    return files.selectExpr("file_id", "arrived_at", objects).selectExpr(
-        "file_id", "arrived_at", "bigint(pos) AS pos", "attrs"
+    return (
+        files.where("file_text <> ''")
+        .selectExpr("file_id", "arrived_at", objects)
+        .selectExpr("file_id", "arrived_at", "bigint(pos) AS pos", "attrs")
     )
 
 
@@ -96,12 +98,21 @@ def scan_catalog(files: DataFrame) -> DataFrame:
     Empty and missing fields are null, and extra ones are ignored.
     """
     records = f"posexplode(regexp_extract_all(file_text, {_CSV_RECORD}, 0)) AS (number, record)"
-    fields = f"""inline(array(from_csv(record, '{CATALOG_CSV}', map('escape', '"'))))"""
-    return empty_to_null(
+    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    fields = f"""transform(
+        regexp_extract_all(record || ',', {literal(f"({_CSV_FIELD}),")}),
+        f -> if(f IN ('', '""'), NULL, {unquoted}))"""
+    return (
         files.where(CATALOG_FEED.is_readable)
         .selectExpr("file_id", "arrived_at", records)
         .where("number > 0")
-        .selectExpr("file_id", "arrived_at", "number - 1L AS pos", fields)
+        .transform(evaluate_once, "fields", fields)
+        .selectExpr(
+            "file_id",
+            "arrived_at",
+            "number - 1L AS pos",
+            *(f"get(fields, {place}) AS {name}" for place, name in enumerate(CATALOG_COLUMNS)),
+        )
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,25 @@ class SourceError(ValueError):
     """A source is missing or is not in its declared format."""
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per UTF-8 file: ``source_file``, the time it was ``modified`` and its ``text``.
+
+    Spark's scans skip files of length 0, so those are added from the listing, without a time.
+    """
+    files = _read_text(spark, path, wholetext=True)
+    location = "replace({}, ':///', ':/') AS source_file"
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    scanned = spark.read.format("binaryFile").load(path)
+    empty = listed.selectExpr(location.format("uri"), "NULL", "''").join(
+        scanned.selectExpr(location.format("_metadata.file_path")), "source_file", "left_anti"
+    )
+    return files.selectExpr(
+        location.format("_metadata.file_path"),
+        "_metadata.file_modification_time AS modified",
+        "value AS text",
+    ).union(empty)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of objects, as ``source_file, pos, attrs``.
 
@@ -24,12 +44,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     :func:`read_record_lines` for files too large for one task.
     """
     message = "concat('not a JSON array of objects: ', source_file)"
-    records = f"coalesce({parse_record_array('value')}, raise_error({message}))"
-    return (
-        _read_text(spark, path, wholetext=True)
-        .selectExpr("_metadata.file_path AS source_file", "value")
-        .selectExpr("source_file", f"posexplode({records}) AS (pos, attrs)")
-    )
+    records = f"coalesce({parse_record_array('text')}, raise_error({message}))"
+    files = read_whole_files(spark, path)
+    return files.selectExpr("source_file", f"posexplode({records}) AS (pos, attrs)")
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,16 +1,33 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from recordflow.operators.records import parse_records
 from recordflow.sources.schemas import TABLES
 
 
+def frame(spark, schema: str, rows):
+    """A small DataFrame from tuples."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
+
+
+def records_frame(spark, pages):
+    """Parsed records from dictionaries, numbered from 0."""
+    texts = enumerate(map(json.dumps, pages))
+    return parse_records(frame(spark, TABLES["film_records"], texts)).drop("record_json")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the source tables in a folder."""
     with duckdb.connect() as connection:
