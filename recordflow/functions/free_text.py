@@ -59,29 +59,26 @@ def without_citations(text: str) -> str:
 
 def money_value(match: str) -> str:
     """Dollars for a match of MONEY_FORMS; null if its number has several dots."""
-    number = f"try_cast(regexp_replace({match}, '[^0-9.]', '') AS double)"
-    scale = f"CASE WHEN {match} RLIKE '[bB]' THEN 1e9 WHEN {match} RLIKE '[mM]' THEN 1e6 ELSE 1 END"
+    number = f"try_cast(regexp_replace({match}, '[^0-9.]+', '') AS double)"
+    scale = f"CASE WHEN {match} RLIKE '[mM]' THEN 1e6 WHEN {match} RLIKE '[bB]' THEN 1e9 ELSE 1 END"
     return f"({number} * {scale})"
 
 
 def date_value(match: str) -> str:
     """The day for a match of DATE_FORMS; missing parts are 1, and an impossible date is null."""
-    in_digits = f"{match} RLIKE '^[0-9]'"
-    month_numbers = " ".join(
-        f"WHEN {match} RLIKE '(?i)^{name}' THEN '{number}'" for number, name in enumerate(MONTHS, 1)
-    )
+    in_digits = f"ascii({match}) <= ascii('9')"
     year = f"substring({match}, if({in_digits}, 1, -4), 4)"
     month_and_day = f"""CASE
         WHEN length({match}) = 4 THEN '1-1'
         WHEN {in_digits} THEN concat(substring({match}, 6, 2), '-', substring({match}, 9, 2))
         ELSE concat(
-            CASE {month_numbers} END, '-',
+            month(to_date(substring({match}, 1, 3), 'MMM')), '-',
             if(contains({match}, ','), substring({match}, -8, 2), '1')) END"""
-    return f"try_cast(concat(nullif({year}, '0000'), '-', {month_and_day}) AS date)"
+    return f"if({year} = '0000', NULL, try_cast(concat({year}, '-', {month_and_day}) AS date))"
 
 
 def duration_value(match: str) -> str:
     """Minutes for a match of DURATION_FORMS."""
     first = f"double(regexp_extract({match}, '^[0-9]+', 0))"
-    last = f"double(concat('0', regexp_extract({match}, r'[0-9]*\\z', 0)))"
-    return f"if(contains({match}, 'h'), 60 * {first} + {last}, {first})"
+    last = f"double(concat('0', regexp_extract({match}, 'h[^0-9]*([0-9]*)')))"
+    return f"(if(contains({match}, 'h'), 60, 1) * {first} + {last})"

@@ -1,17 +1,24 @@
 """Reading irregular JSON.
 
-A record is a ``map<string, variant>``: keys may then differ only by case, and one key may hold
-a string in one record and a list in the next. Looking up an absent key gives SQL null, while a
-key holding JSON null gives a variant null, so the two stay distinct.
+A record is a ``map<string, string>``, so keys may differ only by case. One key may hold a string
+in one record and a list in the next, so values are kept in a common form, to be read with
+:func:`kind_of`, :func:`items_of` and :func:`text_of`:
+
+* a string is a space followed by its characters;
+* JSON null is SQL null, under a key that is still present;
+* anything else is its compact JSON.
+
+Spark's variant type could hold the same, but taking strings out of variants costs several times
+as much as parsing the record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from recordflow.functions.sql import literal
 
-RECORD_TYPE = "map<string, variant>"
+RECORD_TYPE = "map<string, string>"
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
@@ -19,6 +26,19 @@ _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', 'corrupt')"""
 
 
+def _mark_strings(text: str) -> str:
+    """Put a space at the start of every string value.
+
+    A quote after a colon either opens a value or closes a string, and after the latter a space
+    means nothing.
+    """
+    return rf"""regexp_replace({text}, r':\s*+"', '$0 ')"""
+
+
+def _unmark_strings(compact_json: str) -> str:
+    return f"""replace({compact_json}, ':" ', ':"')"""
+
+
 def _parse_whole(text: str, data_type: str, result: str) -> str:
     """``result``, computed from ``parsed``, if all of the text is one value of the type.
 
@@ -26,7 +46,7 @@ def _parse_whole(text: str, data_type: str, result: str) -> str:
     Putting the text in an envelope makes both visible: its closing field must be reached
     without an error.
     """
-    envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
+    envelope = f"""concat('{{"content":[', {_mark_strings(text)}, '],"closed":true}}')"""
     schema = f"content array<{data_type}>, closed boolean, corrupt string"
     intact = f"""filter(
         array(from_json({envelope}, '{schema}', {_STRICT_JSON})),
@@ -63,35 +83,47 @@ def has_key(record: str, key: str) -> str:
     return f"map_contains_key({record}, {literal(key)})"
 
 
-def first_present(record: str, keys: Iterable[str]) -> str:
-    """The value of the first of the keys that is present, even if that value is JSON null."""
-    return "coalesce(" + ", ".join(f"{record}[{literal(key)}]" for key in keys) + ")"
+def first_present(record: str, keys: Sequence[str]) -> str:
+    """The value of the first of the keys that is present, even if that value is null."""
+    *preferred, last = keys
+    cases = "".join(f"WHEN {has_key(record, k)} THEN {record}[{literal(k)}] " for k in preferred)
+    otherwise = f"{record}[{literal(last)}]"
+    return f"CASE {cases}ELSE {otherwise} END" if preferred else otherwise
 
 
-def is_filled(value: str) -> str:
-    """False for an absent key and for JSON null; empty text and empty lists are values."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def string_value(text: str) -> str:
+    """Plain text as a record's value."""
+    return f"concat(' ', {text})"
 
 
 def kind_of(value: str) -> str:
-    """'string', 'list', 'number', 'null' or 'other'; null for an absent key."""
-    return f"""map(
-        'STR', 'string', 'ARR', 'list', 'VOI', 'null', 'BOO', 'other', 'OBJ', 'other',
-        'BIG', 'number', 'DEC', 'number', 'DOU', 'number'
-    )[substring(schema_of_variant({value}), 1, 3)]"""
+    """'string', 'list', 'number', 'null' or 'other'."""
+    return f"""CASE coalesce(substring({value}, 1, 1), 'n')
+        WHEN ' ' THEN 'string' WHEN '[' THEN 'list' WHEN 'n' THEN 'null'
+        WHEN '{{' THEN 'other' WHEN 't' THEN 'other' WHEN 'f' THEN 'other' ELSE 'number' END"""
 
 
 def _elements(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'array<string>')"
+    return f"from_json({_unmark_strings(value)}, 'array<string>')"
+
+
+def _single(value: str) -> str:
+    return f"if(startswith({value}, ' '), substring({value}, 2), {_unmark_strings(value)})"
 
 
 def items_of(value: str) -> str:
     """A list's elements, or any other value alone, with non-strings as compact JSON."""
-    return f"""CASE WHEN {is_filled(value)} THEN coalesce(
-        transform({_elements(value)}, item -> coalesce(item, 'null')),
-        array(string({value}))) END"""
+    return f"""CASE
+        WHEN startswith({value}, '[') THEN transform({_elements(value)}, e -> coalesce(e, 'null'))
+        WHEN {value} IS NOT NULL THEN array({_single(value)}) END"""
+
+
+def all_items(record: str) -> str:
+    """The record as a map from each key to its value's items."""
+    return f"transform_values({record}, (key, value) -> {items_of('value')})"
 
 
 def text_of(value: str) -> str:
     """The value's items joined by single spaces."""
-    return f"coalesce(array_join({_elements(value)}, ' ', 'null'), string({value}))"
+    joined = f"array_join({_elements(value)}, ' ', 'null')"
+    return f"if(startswith({value}, '['), {joined}, {_single(value)})"

@@ -42,7 +42,7 @@ def missing_rows(df: DataFrame, cols: Sequence[str], blank: bool = True) -> Data
 
 
 def non_string_values(df: DataFrame, col: str) -> DataFrame:
-    """The rows whose variant holds neither a string nor null."""
+    """The rows whose record value is neither a string nor null."""
     return df.where(f"{kind_of(quote(col))} NOT IN ('string', 'null')")
 
 

@@ -31,7 +31,7 @@ def extract_id(df: DataFrame, col: str, pattern: str, into: str) -> DataFrame:
 
 
 def flatten_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Turn variant columns into text, joining a list's items with single spaces."""
+    """Turn columns of record values into text, joining a list's items with single spaces."""
     return with_expressions(df, {col: text_of(quote(col)) for col in cols})
 
 
@@ -69,8 +69,7 @@ def normalize_dates(
 
 def normalize_durations(df: DataFrame, col: str, into: str) -> DataFrame:
     """Store the first duration in the text as minutes; 0 if it has none, null for null."""
-    found = free_text.first_match(quote(col), free_text.DURATION_FORMS)
-    match = f"if({quote(col)} IS NULL, NULL, coalesce({found}, '0 m'))"
+    match = free_text.first_match(f"concat({quote(col)}, '; 0 m')", free_text.DURATION_FORMS)
     return _convert_match(df, match, free_text.duration_value, into, "null")
 
 
@@ -177,8 +176,9 @@ def _convert_match(
 ) -> DataFrame:
     if on_error not in ("null", "raise"):
         raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
-    value = convert("_match")
+    found = quote(into)
+    value = convert(found)
     if on_error == "raise":
-        message = f"concat({literal(f'cannot read {into} from: ')}, _match)"
-        value = f"coalesce({value}, if(_match IS NULL, NULL, raise_error({message})))"
-    return with_expressions(with_expressions(df, {"_match": match}), {into: value}).drop("_match")
+        message = f"concat({literal(f'cannot read {into} from: ')}, {found})"
+        value = f"coalesce({value}, if({found} IS NULL, NULL, raise_error({message})))"
+    return with_expressions(with_expressions(df, {into: match}), {into: value})

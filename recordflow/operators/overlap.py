@@ -64,11 +64,11 @@ def most_overlapping(
         .agg(F.expr("sort_array(collect_list(struct(item, size))) AS list"))
         .selectExpr("user", "slice", "list.item AS items", "list.size AS sizes")
     )
-    tile = ["is_split", "block", "slice"]
     partners = (
         skew_safe_join(members, lists, ["user"])
-        .repartition(layout.blocks * layout.slices, *tile)
-        .groupBy(*tile)
+        .selectExpr("is_split", f"int(block * {layout.slices} + slice) AS tile", "own", "items", "sizes")
+        .repartitionById(layout.blocks * layout.slices, "tile")
+        .groupBy("is_split", "tile")
         .applyInArrow(
             _overlap_counter(n, min_shared),
             "item bigint, other bigint, other_size bigint, shared bigint",

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.json_values import (
+    all_items,
     first_present,
     has_key,
-    is_filled,
-    items_of,
     kind_of,
     parse_record,
 )
@@ -70,20 +69,23 @@ def merge_synonym_keys(
     it holds JSON null; the target's own key comes last. ``sources_into`` names an extra map
     from each resulting key to the key that supplied its value.
     """
-    ruled_keys = [*rules, *(key for synonyms in rules.values() for key in synonyms)]
-
-    def merged(record: str) -> str:
-        winners = ", ".join(
-            f"{literal(target)}, {first_present(record, (*synonyms, target))}"
-            for target, synonyms in rules.items()
-        )
-        found = f"map_filter(map({winners}), (key, value) -> value IS NOT NULL)"
-        return f"map_concat({_without(record, ruled_keys)}, {found})"
-
-    if sources_into is None:
-        return with_expressions(df, {"attrs": merged("attrs")})
-    df = with_expressions(df, {sources_into: "transform_values(attrs, (key, value) -> key)"})
-    return with_expressions(df, {name: merged(quote(name)) for name in ("attrs", sources_into)})
+    targets = {key: target for target, synonyms in rules.items() for key in (*synonyms, target)}
+    winners = ", ".join(
+        "CASE "
+        + " ".join(f"WHEN {has_key('attrs', key)} THEN {literal(key)}" for key in synonyms)
+        + f" ELSE {literal(target)} END"
+        for target, synonyms in rules.items()
+    )
+    survivors = f"""map_filter(
+        attrs, (key, value) -> key NOT IN ({literals(targets)}) OR array_contains(_winners, key))"""
+    target_of = f"map({literals(name for pair in targets.items() for name in pair)})"
+    renamed = f"transform_keys(attrs, (key, value) -> coalesce({target_of}[key], key))"
+    df = with_expressions(df, {"_winners": f"array({winners})"})
+    df = with_expressions(df, {"attrs": survivors})
+    df = with_expressions(df, {"attrs": renamed, "_sources": "map_keys(attrs)"})
+    if sources_into:
+        df = with_expressions(df, {sources_into: "map_from_arrays(map_keys(attrs), _sources)"})
+    return df.drop("_winners", "_sources")
 
 
 def record_entries(df: DataFrame, keep: Iterable[str] = (), col: str = "attrs") -> DataFrame:
@@ -134,9 +136,7 @@ def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def key_sparsity(df: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
     """Per key: ``null_count`` (absent or JSON null), ``row_count`` and whether it is ``kept``."""
-    filled = (
-        record_entries(df).groupBy("field").agg(F.expr(f"count_if({is_filled('value')}) AS filled"))
-    )
+    filled = record_entries(df).groupBy("field").agg(F.expr("count(value) AS filled"))
     return filled.withColumn("row_count", df.selectExpr("count(*)").scalar()).selectExpr(
         "field",
         "row_count - filled AS null_count",
@@ -188,8 +188,7 @@ def records_to_table(df: DataFrame, keys: Mapping[str, str] | None = None) -> Da
     others = [name for name in df.columns if name != "attrs"]
     if keys is None:
         keys = name_columns(discover_keys(df), taken=others)
-    cells = f"transform_values(attrs, (key, value) -> {items_of('value')})"
-    return with_expressions(df, {"attrs": cells}).select(
+    return with_expressions(df, {"attrs": all_items("attrs")}).select(
         *map(quote, others),
         *(
             F.expr(f"attrs[{literal(key)}]").alias(name, metadata={"key": key})

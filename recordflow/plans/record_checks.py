@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import free_text
-from recordflow.functions.json_values import is_filled, kind_of, text_of
+from recordflow.functions.json_values import kind_of, text_of
 from recordflow.functions.sql import literals, quote
 from recordflow.operators.filters import non_string_values, unmatched_values
 from recordflow.operators.joins import skew_safe_join
@@ -144,6 +144,6 @@ def store_dense_fields(records: DataFrame, table: Table) -> DataFrame:
 
 def _field_texts(records: DataFrame, *keep: str) -> DataFrame:
     entries = record_entries(merge_synonym_keys(records, rules.SYNONYMS), keep)
-    return entries.where(is_filled("value")).selectExpr(
+    return entries.where("value IS NOT NULL").selectExpr(
         *keep, "field", f"{text_of('value')} AS text"
     )

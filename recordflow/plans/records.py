@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json_values import items_of, text_of
+from recordflow.functions.json_values import all_items, items_of, string_value, text_of
 from recordflow.operators.normalize import (
     collapse_ranges,
     extract_id,
@@ -43,8 +43,8 @@ def film_pages(records: DataFrame) -> DataFrame:
 
 def with_film_code(records: DataFrame) -> DataFrame:
     """Add ``imdb_id``, the film code in the record's link, or null."""
-    linked = with_expressions(records, {"_link": text_of(merged_value(rules.LINK_KEY, {}))})
-    return extract_id(linked, "_link", rules.FILM_CODE, "imdb_id").drop("_link")
+    linked = with_texts(records, {"imdb_id": rules.LINK_KEY})
+    return extract_id(linked, "imdb_id", rules.FILM_CODE, "imdb_id")
 
 
 def identified_films(records: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def copies_per_film(records: DataFrame) -> DataFrame:
 def with_values(
     records: DataFrame, fields: Mapping[str, str], synonyms: Synonyms = rules.SYNONYMS
 ) -> DataFrame:
-    """Add a variant column for each ``column: key`` entry, reading the key's synonyms too."""
+    """Add a column of record values for each ``column: key`` entry, synonyms included."""
     values = {column: merged_value(key, synonyms) for column, key in fields.items()}
     return with_expressions(records, values)
 
@@ -112,7 +112,7 @@ def clean_records(records: DataFrame) -> DataFrame:
     Pages are typed before they are deduplicated: each is then parsed only once, and the shuffle
     carries just the columns that the caller goes on to use.
     """
-    return earliest_per_film(typed_films(records).select(*RECORD_COLUMNS))
+    return earliest_per_film(typed_films(records).selectExpr(*RECORD_COLUMNS))
 
 
 def clean_records_in_full(records: DataFrame) -> DataFrame:
@@ -127,14 +127,18 @@ def clean_records_in_full(records: DataFrame) -> DataFrame:
         .transform(merge_synonym_keys, rules.SYNONYMS)
         .transform(drop_keys, rules.RECORD_FIELDS.values())
         .transform(prune_sparse_keys)
-        .selectExpr(*RECORD_COLUMNS, "alt_titles", "attrs AS other_fields")
+        .selectExpr(
+            *RECORD_COLUMNS,
+            f"{all_items('alt_titles')} AS alt_titles",
+            f"{all_items('attrs')} AS other_fields",
+        )
     )
 
 
 def canonical_records(records: DataFrame) -> DataFrame:
     """Each film's earliest page, untyped, with merged keys, ``alt_titles`` and ``imdb_id``."""
-    derived = """map_filter(
-        map('alt_titles', to_variant_object(alt_titles), 'imdb_id', CAST(imdb_id AS variant)),
+    derived = f"""map_filter(
+        map('alt_titles', to_json({all_items("alt_titles")}), 'imdb_id', {string_value("imdb_id")}),
         (key, value) -> value IS NOT NULL OR key = 'imdb_id')"""
     own = "map_filter(attrs, (key, value) -> NOT map_contains_key(derived, key))"
     return (

@@ -31,7 +31,7 @@ def upsert_latest_ratings(ratings: DataFrame, table: ParquetTable) -> None:
     """
     keys = ["user_id", "movie_id"]
     latest_first = [F.desc("epoch_s"), F.desc("rating")]
-    complete = drop_nulls(ratings.select(*RATING_COLUMNS), RATING_COLUMNS)
+    complete = drop_nulls(ratings.selectExpr(*RATING_COLUMNS), RATING_COLUMNS)
     table.merge(complete, keys, lambda rows: dedup_keep_first(rows, keys, latest_first))
 
 

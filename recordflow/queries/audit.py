@@ -11,7 +11,7 @@ from recordflow.plans import audit, lineage
 from recordflow.queries.catalog import clean_catalog
 from recordflow.queries.records import parsed_records
 from recordflow.sources import deliveries
-from recordflow.sources.schemas import read_table
+from recordflow.sources.schemas import read_for_parsing, read_table
 from recordflow.workspace import scratch_folder
 
 
@@ -63,7 +63,7 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_files": deliveries.RATING_FEED,
     }
     reports = (
-        deliveries.validate_files(read_table(spark, data_dir, table), feed)
+        deliveries.validate_files(read_for_parsing(spark, data_dir, table), feed)
         for table, feed in feeds.items()
     )
     return reduce(DataFrame.union, reports)

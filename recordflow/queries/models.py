@@ -9,7 +9,7 @@ from recordflow.queries.catalog import clean_catalog
 from recordflow.queries.movies import film_pairs, reconcile_movies
 from recordflow.queries.records import parsed_records
 from recordflow.sources.deliveries import scan_records
-from recordflow.sources.schemas import read_table
+from recordflow.sources.schemas import read_for_parsing, read_table
 
 
 def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmapped keys, old or newly delivered, that mean the same as a known field."""
-    delivered = scan_records(read_table(spark, data_dir, "record_files")).select("attrs")
+    delivered = scan_records(read_for_parsing(spark, data_dir, "record_files")).select("attrs")
     first_load = parsed_records(spark, data_dir).select("attrs")
     return synonyms.suggest_synonyms(first_load.union(delivered))
 

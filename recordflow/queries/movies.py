@@ -49,7 +49,7 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's competing record and catalog values, side by side."""
-    return film_pairs(spark, data_dir).select(*_COMPETING_COLUMNS)
+    return film_pairs(spark, data_dir).selectExpr(*_COMPETING_COLUMNS)
 
 
 def conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from recordflow.operators import counts, distributions, filters, normalize
 from recordflow.plans import ratings
 from recordflow.queries.catalog import clean_catalog
 from recordflow.sources.deliveries import scan_ratings
-from recordflow.sources.schemas import RATING_COLUMNS, read_table
+from recordflow.sources.schemas import RATING_COLUMNS, read_for_parsing, read_table
 from recordflow.sources.tables import ParquetTable
 from recordflow.workspace import scratch_folder
 
@@ -67,7 +67,7 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days delivered ratings took to arrive, with the cumulative share."""
-    return ratings.delivery_lag(scan_ratings(read_table(spark, data_dir, "rating_files")))
+    return ratings.delivery_lag(scan_ratings(read_for_parsing(spark, data_dir, "rating_files")))
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from recordflow.operators import normalize
 from recordflow.operators import records as operators
 from recordflow.plans import record_checks, records, rules
 from recordflow.sources.deliveries import scan_records
-from recordflow.sources.schemas import read_table
+from recordflow.sources.schemas import read_for_parsing, read_table
 from recordflow.sources.tables import ParquetTable
 from recordflow.workspace import scratch_folder
 
@@ -18,13 +18,13 @@ _ITEMS = f"{items_of('value')} AS items"
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its keys and values in the map ``attrs``."""
-    return operators.parse_records(read_table(spark, data_dir, "film_records"))
+    return operators.parse_records(read_for_parsing(spark, data_dir, "film_records"))
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per film, with money, dates and durations parsed from free text."""
     in_full = records.clean_records_in_full(parsed_records(spark, data_dir))
-    return in_full.select(*records.RECORD_COLUMNS)
+    return in_full.selectExpr(*records.RECORD_COLUMNS)
 
 
 def filter_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's share of the first load's records and of the delivered ones."""
-    delivered = scan_records(read_table(spark, data_dir, "record_files"))
+    delivered = scan_records(read_for_parsing(spark, data_dir, "record_files"))
     return operators.key_drift(parsed_records(spark, data_dir), delivered)
 
 

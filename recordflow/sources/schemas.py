@@ -28,7 +28,23 @@ TABLES = {
     "rating_files": DELIVERIES,
 }
 
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for tables of raw text, which is compact but costly to parse.
+
+    Spark would read a small one with too few tasks to keep the cores busy, so that is spread by
+    its unique first column. A table with enough splits is not shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    stored_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if stored_bytes >= cores * SMALLEST_SPLIT_BYTES:
+        return table
+    return table.repartition(cores, table.columns[0])

@@ -21,7 +21,7 @@ from recordflow.streaming.batches import apply_each_batch
 
 def follow_records(raw_records: DataFrame, table: ParquetTable, state_dir: str) -> None:
     """Clean arriving records and keep each film's earliest in the table, whenever it comes."""
-    films = typed_films(parse_records(raw_records)).select(*RECORD_COLUMNS)
+    films = typed_films(parse_records(raw_records)).selectExpr(*RECORD_COLUMNS)
     table.create_if_missing(films.schema)
     apply_each_batch(
         films,

@@ -48,7 +48,7 @@ class IncrementalRatings:
 
     def read(self) -> DataFrame:
         """The ratings loaded so far."""
-        return self._entries().where("entry = 'rating'").select(*RATING_COLUMNS)
+        return self._entries().where("entry = 'rating'").selectExpr(*RATING_COLUMNS)
 
     def file_ledger(self) -> DataFrame:
         """Per file, broken ones too: its rows, and their range with files in order of arrival."""

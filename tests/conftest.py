@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import Phase, settings
 
 from recordflow.session import build_session
 from recordflow.sources.tables import Warehouse
 from tests import made_up
 
+# Every example is a Spark job, so shrinking a failure would take minutes.
+settings.register_profile("spark", deadline=None, derandomize=True, phases=[Phase.generate])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

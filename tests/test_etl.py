@@ -152,7 +152,7 @@ def test_a_csv_without_a_schema_is_text(spark, folders):
     assert {kind for _, kind in read_csv(spark, str(folders["ratings"])).dtypes} == {"string"}
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=10)
 @given(
     st.lists(st.lists(st.text('",\r\n\\ #a𠁂\0\uffff'), min_size=2, max_size=26), min_size=5),
     st.sampled_from(["\n", "\r\n"]),

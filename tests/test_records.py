@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recordflow.functions.json_values import items_of, kind_of
+from recordflow.functions.json_values import all_items, items_of, kind_of, text_of
 from recordflow.operators import records as operators
 from recordflow.plans import rules
 from recordflow.plans.record_checks import store_dense_fields
@@ -17,9 +18,8 @@ from tests.made_up import page
 from tests.support import assert_rows, frame, records_frame
 
 
-def maps_in(df, col="attrs"):
-    texts = df.orderBy("record_pos").selectExpr(f"to_json({col})").collect()
-    return [text and json.loads(text) for (text,) in texts]
+def maps_in(df, expression=f"transform_values(attrs, (key, value) -> {text_of('value')})"):
+    return [row[0] for row in df.orderBy("record_pos").selectExpr(expression).collect()]
 
 
 def test_only_one_whole_json_object_has_keys(spark):
@@ -29,26 +29,37 @@ def test_only_one_whole_json_object_has_keys(spark):
     assert_rows(operators.parse_records(texts).selectExpr("size(attrs)"), [(0,)] * 6)
 
 
-def test_the_last_of_a_repeated_key_counts_at_every_depth(spark):
-    text = '{"a": 1, "b": {"c": 1, "c": 2}, "a": null}'
-    parsed = operators.parse_records(frame(spark, "record_pos int, record_json string", [(0, text)]))
-    assert maps_in(parsed) == [{"b": {"c": 2}, "a": None}]
+def test_the_last_of_a_repeated_key_counts(spark):
+    texts = frame(spark, "record_pos int, record_json string", [(0, '{"a": 1, "b": 2, "a": null}')])
+    assert maps_in(operators.parse_records(texts)) == [{"b": "2", "a": None}]
 
 
-def test_kinds_and_items(spark):
-    record = {"s": "[1]", "l": ["a", 1, None, [2]], "e": [], "n": 2.5, "0": None, "o": {"k": True}}
-    entries = operators.record_entries(records_frame(spark, [record]))
-    assert_rows(
-        entries.selectExpr("field", kind_of("value"), items_of("value")),
-        [
-            ("s", "string", ["[1]"]),
-            ("l", "list", ["a", "1", "null", "[2]"]),
-            ("e", "list", []),
-            ("n", "number", ["2.5"]),
-            ("0", "null", None),
-            ("o", "other", ['{"k":true}']),
-        ],
-    )
+TRICKY_TEXT = st.text('": \\[]{},1tn\né')
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.sampled_from([1.0, -2.5]) | TRICKY_TEXT,
+    lambda values: st.lists(values) | st.dictionaries(TRICKY_TEXT, values),
+    max_leaves=6,
+)
+KINDS = {str: "string", list: "list", int: "number", float: "number", type(None): "null"}
+
+
+@settings(max_examples=15)
+@given(st.dictionaries(TRICKY_TEXT, JSON_VALUES, min_size=30))
+def test_kinds_and_items_of_any_value_in_any_layout(spark, record):
+    compact = partial(json.dumps, separators=(",", ":"), ensure_ascii=False)
+
+    def items(value):
+        elements = value if isinstance(value, list) else [value]
+        return [element if isinstance(element, str) else compact(element) for element in elements]
+
+    texts = [compact(record), json.dumps(record), json.dumps(record, separators=(" ,", " :\t\r\n"))]
+    parsed = operators.parse_records(frame(spark, "record_json string", [(t,) for t in texts]))
+    expected = [
+        (key, KINDS.get(type(value), "other"), None if value is None else items(value))
+        for key, value in record.items()
+    ]
+    entries = operators.record_entries(parsed)
+    assert_rows(entries.selectExpr("field", kind_of("value"), items_of("value")), expected * 3)
 
 
 def test_films_are_chosen_by_the_presence_of_keys(spark):
@@ -60,7 +71,7 @@ def test_folding_moves_keys_and_gives_null_without_any(spark):
     pages = records_frame(spark, [{"French": None, "Polish": "x", "title": "t"}, {"french": "y"}])
     folded = operators.fold_keys(pages, rules.ALT_TITLE_KEYS, "titles")
     assert maps_in(folded) == [{"title": "t"}, {"french": "y"}]
-    assert maps_in(folded, "titles") == [{"French": None, "Polish": "x"}, None]
+    assert maps_in(folded, all_items("titles")) == [{"French": None, "Polish": ["x"]}, None]
 
 
 def test_the_first_synonym_present_wins_even_if_null(spark):
@@ -72,7 +83,7 @@ def test_the_first_synonym_present_wins_even_if_null(spark):
     merged = operators.merge_synonym_keys(records_frame(spark, pages), rules.SYNONYMS, "sources")
     assert maps_in(merged) == [
         {"Writer(s)": "c"},
-        {"Director": None, "Other": 1},
+        {"Director": None, "Other": "1"},
         {"Release date": "a"},
     ]
     assert maps_in(merged, "sources")[1] == {"Director": "Directed by", "Other": "Other"}
@@ -87,8 +98,8 @@ def ten_films(spark):
 
 def test_cleaning_carries_fields_that_are_less_than_nine_tenths_null(ten_films):
     cleaned = clean_records_in_full(ten_films)
-    assert maps_in(cleaned, "other_fields") == [{"Twice": 1}, {"Twice": []}, *[{}] * 8]
-    assert maps_in(cleaned, "alt_titles") == [{"French": "Un"}, *[None] * 9]
+    assert maps_in(cleaned, "other_fields") == [{"Twice": ["1"]}, {"Twice": []}, *[{}] * 8]
+    assert maps_in(cleaned, "alt_titles") == [{"French": ["Un"]}, *[None] * 9]
 
 
 def test_the_pruned_table_has_only_the_kept_columns(ten_films, warehouse):
@@ -98,7 +109,7 @@ def test_the_pruned_table_has_only_the_kept_columns(ten_films, warehouse):
     assert (stored.columns, stored.count()) == (expected, 10)
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5)
 @given(st.lists(st.dictionaries(st.text("aA .`'\\${}é\n", max_size=4), st.lists(st.text()))))
 def test_any_keys_survive_the_wide_table(spark, pages):
     wide = operators.records_to_table(records_frame(spark, pages))
