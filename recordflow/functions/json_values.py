@@ -23,6 +23,7 @@ RECORD_TYPE = "map<string, string>"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'corrupt')"""
 
 

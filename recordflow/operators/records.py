@@ -90,9 +90,9 @@ def merge_synonym_keys(
 
 def record_entries(df: DataFrame, keep: Iterable[str] = (), col: str = "attrs") -> DataFrame:
     """One row per key of each record: the ``keep`` columns, ``field`` and its ``value``."""
-    return df.selectExpr(*map(quote, keep), f"explode_outer({quote(col)}) AS (field, value)").where(
-        "field IS NOT NULL"
-    )
+    # For a plain explode, Catalyst would build the map once more to see whether it is empty.
+    entries = df.selectExpr(*map(quote, keep), f"explode_outer({quote(col)}) AS (field, value)")
+    return entries.where("field IS NOT NULL")
 
 
 def key_profile(df: DataFrame, position: str) -> DataFrame:

@@ -70,7 +70,8 @@ def stack(
         for label, texts in rows.items()
     )
     stacked = df.selectExpr(*map(quote, keep), f"array({structs}) AS _stacked")
-    return stacked.selectExpr(*map(quote, keep), "inline(_stacked)")
+    # For a plain inline, Catalyst would build the array once more to see whether it is empty.
+    return stacked.selectExpr(*map(quote, keep), "inline_outer(_stacked)")
 
 
 def is_missing(field: StructField) -> str:
