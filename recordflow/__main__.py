@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder to write the result to, instead of showing it")
+    query.add_argument("--output", help="write the result to this new folder")
     return parser
 
 

@@ -24,7 +24,8 @@ def join_within_one_edit(left: DataFrame, right: DataFrame, name: str, block: st
     text, length = quote(name), f"length({quote(name)})"
     deletions = f"""transform(
         sequence(1, {length} + 1), place -> xxhash64(overlay({text}, '', place, 1)))"""
-    ends = f"array(xxhash64(left({text}, {_LONG_NAME // 2})), xxhash64(right({text}, {_LONG_NAME // 2})))"
+    half = _LONG_NAME // 2
+    ends = f"array(xxhash64(left({text}, {half})), xxhash64(right({text}, {half})))"
     variants = f"""explode(array_union(
         if({length} <= {_LONG_NAME}, {deletions}, array()),
         if({length} >= {_LONG_NAME}, {ends}, array()))) AS _variant"""

@@ -88,11 +88,10 @@ def _user_offsets(ratings: DataFrame, items: DataFrame, rest: str, penalty: floa
 def _step(ratings: DataFrame, state: DataFrame, norm: float, penalty: float) -> DataFrame:
     """Move the item offsets along ``direction`` as far as lowers the error most."""
     users = _user_offsets(ratings, state, "direction", penalty)
-    absorbed = (
-        skew_safe_join(ratings, users, ["user"]).groupBy("item").agg(F.expr("sum(offset) AS absorbed"))
-    )
+    by_item = skew_safe_join(ratings, users, ["user"]).groupBy("item")
+    absorbed = by_item.agg(F.expr("sum(offset) AS absorbed"))
     effect = f"(ratings + {penalty}) * direction - absorbed AS effect"
-    probed = scratch_table(state.join(absorbed, "item").selectExpr(*state.columns, effect), "offsets")
-    length = literal(norm / probed.selectExpr("sum(direction * effect)").first()[0])
-    moved = {"offset": f"offset + {length} * direction", "residual": f"residual - {length} * effect"}
-    return with_expressions(probed, moved).drop("effect")
+    probed = scratch_table(state.join(absorbed, "item").selectExpr("*", effect), "offsets")
+    size = literal(norm / probed.selectExpr("sum(direction * effect)").first()[0])
+    moved = {"offset": f"offset + {size} * direction", "residual": f"residual - {size} * effect"}
+    return with_expressions(probed, moved).drop("absorbed", "effect")

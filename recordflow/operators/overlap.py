@@ -51,8 +51,27 @@ def most_overlapping(
     pairs = scratch_table(pairs.select("user", "item").distinct(), "audiences")
     layout = _plan_layout(pairs, entries_per_task)
     sizes = pairs.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared}")
+    partners = (
+        _tiles(skew_safe_join(pairs, sizes, ["item"]), layout)
+        .groupBy("is_split", "tile")
+        .applyInArrow(
+            _overlap_counter(n, min_shared),
+            "item bigint, other bigint, other_size bigint, shared bigint",
+        )
+        .groupBy("item", "other", "other_size")
+        .agg(F.expr("sum(shared) AS shared"))
+        .where(f"shared >= {min_shared}")
+    )
+    order = [*(F.expr(key).desc() for key in _EXACT_ORDER), "other"]
+    nearest = top_per_group(partners, ["item"], order, n).join(sizes, "item")
+    similarity = "shared / sqrt(double(size) * other_size) AS similarity"
+    return nearest.selectExpr("item", "place", "other", "shared", similarity)
+
+
+def _tiles(pairs: DataFrame, layout: _Layout) -> DataFrame:
+    """Per tile and user: their ``own`` items in its block, and all their ``items`` in its slice."""
     part = f"pmod(xxhash64(user), ceil(size / {layout.users_per_part}))"
-    placed = skew_safe_join(pairs, sizes, ["item"]).selectExpr(
+    placed = pairs.selectExpr(
         "*",
         f"size > {layout.users_per_part} AS is_split",
         f"pmod(pmod(xxhash64(item), {layout.blocks}) + {part}, {layout.blocks}) AS block",
@@ -64,26 +83,11 @@ def most_overlapping(
         .agg(F.expr("sort_array(collect_list(struct(item, size))) AS list"))
         .selectExpr("user", "slice", "list.item AS items", "list.size AS sizes")
     )
-    partners = (
+    tile = f"int(block * {layout.slices} + slice) AS tile"
+    return (
         skew_safe_join(members, lists, ["user"])
-        .selectExpr("is_split", f"int(block * {layout.slices} + slice) AS tile", "own", "items", "sizes")
+        .selectExpr("is_split", tile, "own", "items", "sizes")
         .repartitionById(layout.blocks * layout.slices, "tile")
-        .groupBy("is_split", "tile")
-        .applyInArrow(
-            _overlap_counter(n, min_shared),
-            "item bigint, other bigint, other_size bigint, shared bigint",
-        )
-        .groupBy("item", "other", "other_size")
-        .agg(F.expr("sum(shared) AS shared"))
-        .where(f"shared >= {min_shared}")
-    )
-    order = [*(F.expr(key).desc() for key in _EXACT_ORDER), "other"]
-    return (
-        top_per_group(partners, ["item"], order, n)
-        .join(sizes, "item")
-        .selectExpr(
-            "item", "place", "other", "shared", "shared / sqrt(double(size) * other_size) AS similarity"
-        )
     )
 
 

@@ -79,7 +79,8 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "*",
         """CASE filled WHEN 0 THEN 'string' WHEN booleans THEN 'boolean' WHEN integers THEN 'bigint'
-            WHEN decimals THEN 'double' WHEN dates THEN 'date' ELSE 'string' END AS inferred_type""",
+            WHEN decimals THEN 'double' WHEN dates THEN 'date'
+            ELSE 'string' END AS inferred_type""",
     )
 
 

@@ -46,7 +46,8 @@ def filter_by_keys(
 
 def drop_keys(df: DataFrame, keys: Collection[str]) -> DataFrame:
     """Remove the keys from every record."""
-    return with_expressions(df, {"attrs": _without("attrs", keys)})
+    others = f"map_filter(attrs, (key, value) -> key NOT IN ({literals(keys)}))"
+    return with_expressions(df, {"attrs": others}) if keys else df
 
 
 def fold_keys(df: DataFrame, keys: Collection[str], into: str) -> DataFrame:
@@ -208,7 +209,3 @@ def table_to_entries(table: DataFrame) -> DataFrame:
         .where("items IS NOT NULL")
         .selectExpr(*others, f"{fields}[_place] AS field", "items")
     )
-
-
-def _without(record: str, keys: Collection[str]) -> str:
-    return f"map_filter({record}, (key, value) -> key NOT IN ({literals(keys)}))" if keys else record

@@ -51,10 +51,11 @@ def audit_sources(
     """
     spark = records.sparkSession
     reports = Warehouse(spark, report_folder)
+    joined = pair_sources(clean_records(records), clean_catalog(catalog))
     values, pairs = run_concurrently(
         spark,
         lambda: checkpoint(record_checks.values_to_parse(records)),
-        lambda: scratch_table(pair_sources(clean_records(records), clean_catalog(catalog)), "pairs"),
+        lambda: scratch_table(joined, "pairs"),
     )
     checks = {
         "domain_violations": lambda: corrupt_flags(catalog),

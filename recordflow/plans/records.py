@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.json_values import all_items, items_of, string_value, text_of
+from recordflow.functions.json_values import all_items, items_of, string_value
 from recordflow.operators.normalize import (
     collapse_ranges,
     extract_id,

@@ -63,6 +63,7 @@ def _fit(training: DataFrame, features: list[str]) -> str:
         return literal(lowest)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
-    terms = (f"{literal(float(weight))} * {name}" for weight, name in zip(model.coefficients, features))
+    weights = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    terms = (f"{literal(weight)} * {name}" for weight, name in weights)
     linear = " + ".join([literal(model.intercept), *terms])
     return f"least(greatest({linear}, {literal(lowest)}), {literal(highest)})"

@@ -11,7 +11,7 @@ from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.records import merge_synonym_keys, record_entries
 from recordflow.plans import rules
-from recordflow.workspace import checkpoint
+from recordflow.workspace import checkpoint, run_concurrently
 
 MIN_KNOWN_FIELDS = 6
 MIN_SCORE = 0.4
@@ -30,16 +30,21 @@ def suggest_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     written, and ``value_overlap`` is the share of the key's items that the field has too. Those
     alone would take every credit for every other, so their mean is multiplied by ``exclusivity``:
     a synonym replaces its field, and so shares far fewer pages with it than chance would have.
+    That proof is not asked of a key that has the ``same_letters`` as the field.
 
-    Only pages with several known fields count; one about a person lacks them all for other reasons.
+    Only pages with several known fields count; a person's page lacks them for other reasons.
     """
-    pages = checkpoint(
-        merge_synonym_keys(records.select("attrs"), rules.SYNONYMS)
-    ).where(f"size(array_intersect(map_keys(attrs), {_KNOWN})) >= {MIN_KNOWN_FIELDS}")
+    merged = merge_synonym_keys(records.select("attrs"), rules.SYNONYMS)
+    known_fields = f"size(array_intersect(map_keys(attrs), {_KNOWN}))"
+    pages = checkpoint(merged).where(f"{known_fields} >= {MIN_KNOWN_FIELDS}")
+    likeness, exclusivity = run_concurrently(
+        records.sparkSession, lambda: _likeness(pages), lambda: _exclusivity(pages)
+    )
+    letters = (rf"lower(regexp_replace({key}, r'\PL', ''))" for key in ("field", "suggested_key"))
+    score = "if(same_letters, 1, exclusivity) * (shape_similarity + value_overlap) / 2"
     scored = (
-        _likeness(pages)
-        .join(_exclusivity(pages), ["field", "suggested_key"])
-        .selectExpr("*", "exclusivity * (shape_similarity + value_overlap) / 2 AS score")
+        likeness.join(exclusivity, ["field", "suggested_key"])
+        .selectExpr("*", f"{' = '.join(letters)} AS same_letters", f"{score} AS score")
         .where(f"score >= {min_score}")
     )
     return dedup_keep_first(scored, ["field"], [F.desc("score"), "suggested_key"])
@@ -64,8 +69,8 @@ def _likeness(pages: DataFrame) -> DataFrame:
         skew_safe_join(shares.where(f"NOT {_IS_KNOWN}"), known, ["is_shape", "token"])
         .groupBy("field", "suggested_key")
         .agg(
-            F.expr("sum(if(is_shape, sqrt(share * known_share), 0)) AS shape_similarity"),
-            F.expr("sum(if(is_shape, 0, share)) AS value_overlap"),
+            F.expr("least(sum(if(is_shape, sqrt(share * known_share), 0)), 1) AS shape_similarity"),
+            F.expr("least(sum(if(is_shape, 0, share)), 1) AS value_overlap"),
         )
     )
 

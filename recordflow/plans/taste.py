@@ -12,14 +12,14 @@ from recordflow.operators.ordering import running_totals, top_per_group
 from recordflow.operators.overlap import most_overlapping
 from recordflow.plans import rules
 from recordflow.plans.ratings import HAS_PLAUSIBLE_TIME, IS_VALID, valid_ratings
-from recordflow.workspace import scratch_table
+from recordflow.workspace import run_concurrently, scratch_table
 
 # Every user and film is treated as if it had this many further ratings with an offset of 0.
 OFFSET_PENALTY = 10
 START_OF_2023 = 1_672_531_200
 LIKED_FROM = 3.5
 MIN_SHARED_USERS = 3
-NEIGHBOURS_PER_FILM = 10
+NEIGHBOURS = 10
 
 
 def debiased_scores(ratings: DataFrame) -> DataFrame:
@@ -65,11 +65,12 @@ def similar_films(ratings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
-    """For each user, ``n`` published films that they have not rated, best first.
+    """For each user, the ``n`` published films with the best ``score`` that they have not rated.
 
-    A film's ``score`` sums its similarity, by shared fans, to the films that the user liked.
-    Where that yields too few, the films with the most fans fill the list, with the ``reason``
-    'popular'. The work per user grows with their own ratings, not with the number of films.
+    A film's score is the share of all users who like it, plus its ``affinity``: the squared
+    similarity, by shared fans, to each film that the user liked and whose neighbour it is. Weak
+    similarities thus leave the popular choice alone, and strong ones override it. The work per
+    user grows with their own ratings, not with the number of films.
     """
     opinions = scratch_table(
         ratings.where("user_id IS NOT NULL")
@@ -77,39 +78,42 @@ def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataF
         .agg(F.expr(f"avg(if({IS_VALID}, rating, NULL)) >= {LIKED_FROM} AS liked")),
         "opinions",
     )
-    likes = opinions.where("liked")
-    chart = _chart(movies, likes)
-    neighbours = most_overlapping(likes, NEIGHBOURS_PER_FILM, MIN_SHARED_USERS)
-    neighbours = skew_safe_join(neighbours, chart.selectExpr("item AS other", "rank"), ["other"])
+    likes, users = opinions.where("liked"), opinions.groupBy("user").count()
+    chart, neighbours = run_concurrently(
+        ratings.sparkSession,
+        lambda: scratch_table(_chart(movies, likes, users.count()), "chart"),
+        lambda: scratch_table(most_overlapping(likes, NEIGHBOURS, MIN_SHARED_USERS), "neighbours"),
+    )
+    neighbours = skew_safe_join(neighbours, chart.withColumnRenamed("item", "other"), ["other"])
     similar = skew_safe_join(likes, neighbours, ["item"]).selectExpr(
-        "user", "other AS item", "similarity AS score", "rank", "FALSE AS rated"
+        "user", "other AS item", "similarity * similarity AS affinity", "share", "FALSE AS rated"
     )
     # Whatever a user has rated, the chart's first n + (their number of films) hold n others.
-    wanted = opinions.groupBy("user").count()
-    wanted = wanted.selectExpr("user", f"explode(sequence(1, {n} + `count`)) AS rank")
-    popular = skew_safe_join(wanted, chart, ["rank"]).selectExpr("user", "item", "0D", "rank", "FALSE")
+    wanted = users.selectExpr("user", f"explode(sequence(1, {n} + `count`)) AS rank")
+    popular = skew_safe_join(wanted, chart, ["rank"])
     candidates = (
-        similar.union(popular)
+        similar.union(popular.selectExpr("user", "item", "0D", "share", "FALSE"))
         .union(opinions.selectExpr("user", "item", "0D", "NULL", "TRUE"))
         .groupBy("user", "item")
-        .agg(F.expr("sum(score) AS score"), F.expr("max(rank) AS rank"), F.expr("max(rated) AS rated"))
+        .agg(
+            F.expr("max(share) + sum(affinity) AS score"),
+            F.expr("sum(affinity) AS affinity"),
+            F.expr("max(rated) AS rated"),
+        )
         .where("NOT rated")
     )
-    return top_per_group(candidates, ["user"], [F.desc("score"), "rank"], n).selectExpr(
-        "user AS user_id",
-        "place",
-        "item AS movie_id",
-        "score",
-        "if(score > 0, 'similar', 'popular') AS reason",
+    return top_per_group(candidates, ["user"], [F.desc("score"), "item"], n).selectExpr(
+        "user AS user_id", "place", "item AS movie_id", "score", "affinity"
     )
 
 
-def _chart(movies: DataFrame, likes: DataFrame) -> DataFrame:
-    """Every published film as ``item``, with its ``rank`` from 1 by number of fans."""
+def _chart(movies: DataFrame, likes: DataFrame, users: int) -> DataFrame:
+    """Every published film as ``item``, with the ``share`` of users who like it and its rank."""
     published = movies.selectExpr("kaggle_id AS item").where("item IS NOT NULL").distinct()
     fans = published.join(likes.groupBy("item").count(), "item", "left")
-    ranked = running_totals(fans, [], [F.desc("count"), "item"], {"films": "1"})
-    return ranked.selectExpr("item", "films_before + 1 AS rank")
+    return running_totals(fans, [], [F.desc("count"), "item"], {"films": "1"}).selectExpr(
+        "item", f"coalesce(try_divide(`count`, {users}), 0) AS share", "films_before + 1 AS rank"
+    )
 
 
 def _by_user_and_item(ratings: DataFrame) -> DataFrame:

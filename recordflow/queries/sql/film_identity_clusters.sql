@@ -12,8 +12,8 @@ WITH RECURSIVE keyed AS (
 reach (member, other) AS (
     SELECT member, member FROM keyed
     UNION
-    SELECT DISTINCT reached.member, keyed.member
-    FROM (SELECT DISTINCT reach.member, key FROM reach JOIN keyed ON keyed.member = other) AS reached
+    SELECT DISTINCT seen.member, keyed.member
+    FROM (SELECT DISTINCT reach.member, key FROM reach JOIN keyed ON keyed.member = other) AS seen
     JOIN keyed USING (key)
 )
 SELECT member.side, member.pos, min(other).side AS cluster_side, min(other).pos AS cluster_pos,

@@ -102,30 +102,34 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 _MONEY = [
-    "$2.5 million", "$1.5 Billion", "$3 millon", "$12,345,678", ["US$", "30 million"], "$10–12 million",
-    "$10-$12 million", "$5 million (1990–91)", "$5 million (re-release)", "$4[2] million", "£3 million",
-    "$500", "$1,234 million", "$1,234,567 million", "$1.234", "$1.234.567", "$ 7. MILLION",
-    "$1—\n$2,000-", "$0 million", "", [], None, 5_000_000, True, {"usd": 5}, '["$1 million"]',
+    "$2.5 million", "$1.5 Billion", "$3 millon", "$12,345,678", ["US$", "30 million"],
+    "$10–12 million", "$10-$12 million", "$5 million (1990–91)", "$5 million (re-release)",
+    "$4[2] million", "£3 million", "$500", "$1,234 million", "$1,234,567 million", "$1.234",
+    "$1.234.567", "$ 7. MILLION", "$1—\n$2,000-", "$0 million", "", [], None, 5_000_000,
+    True, {"usd": 5}, '["$1 million"]',
 ]
 _DATES = [
     "July 14, 1996", "July 14, 1997", "1998/07/14", "14 July 1996", "July 4, 1996", "TBA",
-    "july 14, 1996", "February 30, 1996", "1996-13-14", "1996-00-14", "0000", "May 0000", "0001", 2001,
-    ["14 July 1999", "(", "1999-07-14", ")"], "1996\n07\n14", "1996\r07\r14", "1996107114", "May\n2003",
-    "October 10, 1582", "1996𠁂07𠁂14", "٢٠٠١", "9999-12-31", "February 29, 1900", None, "",
+    "july 14, 1996", "February 30, 1996", "1996-13-14", "1996-00-14", "0000", "May 0000", "0001",
+    2001, ["14 July 1999", "(", "1999-07-14", ")"], "1996\n07\n14", "1996\r07\r14", "1996107114",
+    "May\n2003", "October 10, 1582", "1996𠁂07𠁂14", "٢٠٠١", "9999-12-31", "February 29, 1900",
+    None, "",
 ]
 _DURATIONS = [
     "102 minutes", ["102 min", "110 min"], "1 hour 30 minutes", "1h30", "2 hrs", "1 hr, 30 min",
-    "90–100 minutes", "1.5 hours", "unknown", "95 Minutes", "95 min", "\nm", 95, "", [], None,
+    "90–100 minutes", "1.5 hours", "unknown", "95 Minutes", "95\u00a0min", "\nm", 95, "", [], None,
     "0 min", "99999999999999999999 m",
 ]
 _NUMBERS = [
     "0", " 7 ", "+5", "-5.", ".5", "4e-06", "1e999", "NaN", "inf", "5d", "1,200", "\t5", "5\n", "",
     " ", None, "9223372036854775807", "9223372036854775808", "-0", "0x10", "١٢",
 ]
-_DAYS = ["1960-06-15", " 2014-01-01 ", "1996", "1996-7-4", "1996-02-30", "0000-01-01", "0001-01-01", ""]
+_DAYS = [
+    "1960-06-15", " 2014-01-01 ", "1996", "1996-7-4", "1996-02-30", "0000-01-01", "0001-01-01", "",
+]
 _PROSE = [
-    ' "Quoted", she said,\nand left ', "a\r\nb", "a\rb", 'back\\slash \\"', "#1", "NA", " ", '"', '""',
-    "𠁂 Ünï", "x" * 40_000, "\n", "tab\t", "ends with \\",
+    ' "Quoted", she said,\nand left ', "a\r\nb", "a\rb", 'back\\slash \\"', "#1", "NA", " ", '"',
+    '""', "𠁂 Ünï ", "x" * 40_000, "\n", "tab\t", "ends with \\",
 ]
 
 
@@ -149,10 +153,11 @@ def _record_texts() -> list[str]:
         page(31, {"Released": "2001", "Release Date": "2002", "Release date": "2003", "Length": 5}),
         page(32, {"No. of episodes": None}),
         page(33, {"French": None, "Hangul": ["가", "나"], "McCune-Reischauer": "가", "french": "x"}),
-        page(34, {"Starring": ["a", None, 3, 2.5, True, ["b"], {"k": "v"}], "title": ["Two", "Parts"]}),
+        page(34, {"Starring": ["a", None, 3, 2.5, True, ["b"], {"k": "v", "a": 1.0}]}),
+        page(43, {"title": ["Two", "Parts: "], "Running time": 90.0}),
         page(35, {"": "nameless", "a.b": "$1,000", "`": "May 1999", "${x}": "y", "it's\\": "Ω"}),
         page(36, {"imdb_id": "own", "alt_titles": "own", "record_pos": 1, "attrs": 2, "title": ""}),
-        page(37, {"imdb_link": ["see", "tt00000379"], "url": "https://pages.example/36", "title": " "}),
+        page(37, {"imdb_link": ["see", "tt00000379"], "url": page(36)["url"], "title": " "}),
         page(38, {"imdb_link": None, "title": " FILM 4 (film) ", "year": 2001, "url": ""}),
         page(39, {"imdb_link": "TT0000039", "title": "Fi𠁂m 5", "year": "1999", "url": ""}),
         {"Directed by": "x", "title": "Film", "year": 2000},
@@ -252,8 +257,9 @@ def _catalog_files() -> list[str | None]:
     return [
         catalog_csv(revisions + prose),
         catalog_csv([catalog_row(100, title="Newest"), *prose], "\r\n"),
-        ragged, ragged, CATALOG_HEADER, f"{CATALOG_HEADER},extra\nFalse", f"\n{CATALOG_HEADER}\nFalse",
-        catalog_csv(revisions).partition("\n")[2], "﻿" + catalog_csv(revisions), "", None, ERROR_PAGE,
+        ragged, ragged, CATALOG_HEADER, f"{CATALOG_HEADER},extra\nFalse",
+        f"\n{CATALOG_HEADER}\nFalse", catalog_csv(revisions).partition("\n")[2],
+        "\ufeff" + catalog_csv(revisions), "", None, ERROR_PAGE,
     ]
 
 
@@ -261,8 +267,8 @@ def _rating_files() -> list[str | None]:
     lines = [
         RATINGS_HEADER, "1,100,4,1710039599", "1,100,4.0,1710039599", "1,100,4.5,1710039599", ",,,",
         "", "1,2,3", "1,2,3,4,5", " 1,2,3,4", '"1",2,3,4', "1.0,2,3,4", "1,2,.5,4", "1,2,1e1,4",
-        RATINGS_HEADER, f"{'9' * 18},-007,-0.0,0", f"{'9' * 19},1,1,1", "2,3,1,4102444799", "2,0,5,1",
-        "5,100,,1710039600", "6,100,2.75,1709953200", "+1,2,3,4",
+        RATINGS_HEADER, f"{'9' * 18},-007,-0.0,0", f"{'9' * 19},1,1,1", "2,3,1,4102444799",
+        "2,0,5,1", "5,100,,1710039600", "6,100,2.75,1709953200", "+1,2,3,4",
     ]
     return [
         "\n".join(lines) + "\n", "\r\n".join(lines), "\n".join(lines) + "\n", RATINGS_HEADER,

@@ -71,9 +71,8 @@ def test_summaries_match_numpy(spark):
         "four": [0.5, 1.0, 5.0, 5.0],
     }
     rows = [(k, v) for k, values in groups.items() for v in [*values, None, math.nan, math.inf]]
-    summary = distributions.summarize(
-        frame(spark, "k string, v double", [*rows, ("one", 2.0)]), ["k"], "v", distributions.QUARTILES
-    )
+    numbers = frame(spark, "k string, v double", [*rows, ("one", 2.0)])
+    summary = distributions.summarize(numbers, ["k"], "v", distributions.QUARTILES)
     expected = [
         (k, len(v), sum(v), np.mean(v), np.std(v, ddof=1), *np.quantile(v, [0, 0.25, 0.5, 0.75, 1]))
         for k, v in groups.items()

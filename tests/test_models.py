@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -102,8 +103,8 @@ def test_recommendations_find_the_held_out_film_of_each_taste(spark):
     ]
     rows += [(2, film, 1.0, 1) for film in range(19)]
     movies = frame(spark, "kaggle_id bigint", [(film,) for film in [*range(21), 0, None]])
-    lists = {}
-    for user, _, film, _, _ in rows_of(taste.recommend_films(movies, ratings_frame(spark, rows), 4)):
+    picks, lists = taste.recommend_films(movies, ratings_frame(spark, rows), n=4), {}
+    for user, _, film, _, _ in rows_of(picks):
         lists.setdefault(user, []).append(film)
 
     assert {user: lists[user][0] for user in held_out} == held_out
@@ -113,6 +114,24 @@ def test_recommendations_find_the_held_out_film_of_each_taste(spark):
     assert not any(film in lists.get(user, []) for user, film, _, _ in rows)
 
 
+def test_recommendations_hit_held_out_likes_as_often_as_the_best_sellers(spark, sample_dir):
+    """The sample's users pick films by popularity alone, so noise must not displace those."""
+    ratings = valid_ratings(read_table(spark, sample_dir, "film_ratings"))
+    hidden = "pmod(hash(user_id, movie_id), 5) = 0"
+    known = ratings.where(f"NOT {hidden}")
+    likes = set(rows_of(ratings.where(f"{hidden} AND rating >= 3.5")["user_id", "movie_id"]))
+    rated = set(rows_of(known["user_id", "movie_id"]))
+    chart = known.where("rating >= 3.5").groupBy("movie_id").count().orderBy("count").tail(200)
+    best_sellers = set()
+    for user in {user for user, _ in rated}:
+        unrated = ((user, film) for film, _ in reversed(chart) if (user, film) not in rated)
+        best_sellers.update(islice(unrated, 10))
+
+    picks = taste.recommend_films(ratings.selectExpr("movie_id AS kaggle_id"), known)
+    hits = likes & set(rows_of(picks["user_id", "movie_id"]))
+    assert len(hits) >= 0.97 * len(likes & best_sellers)
+
+
 def test_a_renamed_field_is_suggested_but_a_similar_new_one_is_not(spark):
     def film(number):
         cast = [f"Actor {'abcde'[number % 5]}", "Lead Actor"]
@@ -120,12 +139,16 @@ def test_a_renamed_field_is_suggested_but_a_similar_new_one_is_not(spark):
         fields["Takings" if number % 5 == 0 else "Box office"] = f"${number}.5 million"
         if number % 3 == 0:
             fields |= {"Narrated by": cast, "Marketing": f"${number}.5 million", "Notes": None}
+            fields["COUNTRY "] = "Losania"
         return page(number, fields | {"Language": ["Losanese"]})
 
     people = [{"title": "Lead Actor", "Net worth": "$1.5 million"}] * 20
     pages = records_frame(spark, [*map(film, range(60)), *people, {}])
     suggestions = suggest_synonyms(pages).select("field", "suggested_key", "records")
-    assert_rows(suggestions, [("Cast", "Starring", 15), ("Takings", "Box office", 12)])
+    assert_rows(
+        suggestions,
+        [("Cast", "Starring", 15), ("COUNTRY ", "Country", 20), ("Takings", "Box office", 12)],
+    )
 
 
 @pytest.mark.parametrize(

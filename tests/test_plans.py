@@ -37,8 +37,9 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, hot_rows, how):
 
 
 def test_hot_groups_are_cut_down_before_the_shuffle(hot_rows):
-    for first in (dedup_keep_first(hot_rows, ["k"], ["v"]), top_per_group(hot_rows, ["k"], ["v"], 9)):
-        assert re.search(r"(?s)Exchange hashpartitioning.*WindowGroupLimit.*Partial", final_plan(first))
+    grouping = hot_rows, ["k"], ["v"]
+    for kept in (dedup_keep_first(*grouping), top_per_group(*grouping, n=9)):
+        assert re.search(r"(?s)Exchange hash.*WindowGroupLimit.*Partial", final_plan(kept))
 
 
 @pytest.mark.parametrize("query", [records.clean_records, movies.rating_distribution])
