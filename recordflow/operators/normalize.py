@@ -69,6 +69,7 @@ def normalize_dates(
 
 def normalize_durations(df: DataFrame, col: str, into: str) -> DataFrame:
     """Store the first duration in the text as minutes; 0 if it has none, null for null."""
+    # The appended duration is the one found if the text has none.
     match = free_text.first_match(f"concat({quote(col)}, '; 0 m')", free_text.DURATION_FORMS)
     return _convert_match(df, match, free_text.duration_value, into, "null")
 

@@ -49,7 +49,9 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
     def estimate(col: str) -> str:
         # The sketch itself takes no floats and skips empty text; hashes have neither problem.
         hashed = f"if({quote(col)} IS NULL, NULL, xxhash64({quote(col)}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"
+        sketch = f"hll_sketch_agg({hashed}, {SKETCH_BITS})"
+        # A union forgets the order of insertion, so the estimate depends on the values alone.
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
     estimates = {col: [estimate(col)] for col in df.columns}
     return stack(df, estimates, ["column_name", "distinct_estimate"])

@@ -18,7 +18,7 @@ from recordflow.functions.json_values import parse_record_array
 from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import evaluate_once
-from recordflow.sources.files import read_whole_files
+from recordflow.sources.files import read_whole_files, stream_whole_files
 from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
 
 # A non-empty CSV record. A quote protects commas and line breaks only at the start of a field.
@@ -66,15 +66,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     The time of modification is taken as the arrival.
     """
-    name = "substring_index(source_file, '/', -1)"
-    number = f"try_cast(regexp_substr({name}, '^-?[0-9]+') AS bigint)"
-    message = "concat('the name of a delivery must start with its number: ', source_file)"
-    return read_whole_files(spark, folder).selectExpr(
-        f"coalesce({number}, raise_error({message})) AS file_id",
-        f"{name} AS file_name",
-        f"{utc_timestamp('unix_seconds(modified)')} AS arrived_at",
-        "text AS file_text",
-    )
+    return _as_deliveries(read_whole_files(spark, folder))
+
+
+def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """:func:`read_deliveries` as a stream, which does not see files of length 0."""
+    return _as_deliveries(stream_whole_files(spark, folder, files_per_batch))
 
 
 def unreadable_files(files: DataFrame, feed: Feed) -> DataFrame:
@@ -157,6 +154,18 @@ def validate_files(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _as_deliveries(whole_files: DataFrame) -> DataFrame:
+    name = "substring_index(source_file, '/', -1)"
+    number = f"try_cast(regexp_substr({name}, '^-?[0-9]+') AS bigint)"
+    message = "concat('the name of a delivery must start with its number: ', source_file)"
+    return whole_files.selectExpr(
+        f"coalesce({number}, raise_error({message})) AS file_id",
+        f"{name} AS file_name",
+        f"{utc_timestamp('unix_seconds(modified)')} AS arrived_at",
+        "text AS file_text",
+    )
+
+
 def _rating_lines(files: DataFrame) -> DataFrame:
     return (
         files.where(RATING_FEED.is_readable)

@@ -7,11 +7,21 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from recordflow.functions.json_values import parse_record_array
 from recordflow.functions.sql import literal
 from recordflow.operators.records import parse_records
+from recordflow.sources.filesystem import input_files
+
+# Listings and scans spell a URI without a host differently.
+_LOCATION = "replace({}, ':///', ':/') AS source_file"
+_WHOLE_FILE = (
+    _LOCATION.format("_metadata.file_path"),
+    "_metadata.file_modification_time AS modified",
+    "value AS text",
+)
 
 
 class SourceError(ValueError):
@@ -24,17 +34,27 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     Spark's scans skip files of length 0, so those are added from the listing, without a time.
     """
     files = _read_text(spark, path, wholetext=True)
-    location = "replace({}, ':///', ':/') AS source_file"
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
     scanned = spark.read.format("binaryFile").load(path)
-    empty = listed.selectExpr(location.format("uri"), "NULL", "''").join(
-        scanned.selectExpr(location.format("_metadata.file_path")), "source_file", "left_anti"
+    empty = listed.selectExpr(_LOCATION.format("uri"), "NULL", "''").join(
+        scanned.selectExpr(_WHOLE_FILE[0]), "source_file", "left_anti"
+    )
+    return files.selectExpr(*_WHOLE_FILE).union(empty)
+
+
+def stream_whole_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """:func:`read_whole_files` as a stream, which does not see files of length 0."""
+    return stream_reader(spark, files_per_batch).text(path, wholetext=True).selectExpr(*_WHOLE_FILE)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files arriving anywhere below a folder.
+
+    By default, Spark would skip a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
     )
-    return files.selectExpr(
-        location.format("_metadata.file_path"),
-        "_metadata.file_modification_time AS modified",
-        "value AS text",
-    ).union(empty)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,21 @@
-"""Small marker files on whichever file system Spark is configured to reach."""
+"""File listings and small marker files, on whichever file system Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from posixpath import basename
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """The URIs of the files that a scan reads, like ``df.inputFiles()``."""
+    return _fetch(df.sparkSession, df._jdf.inputFiles())
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """The total size of the files that a scan reads."""
+    return df._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 class Folder:
@@ -12,7 +23,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -20,8 +32,9 @@ class Folder:
         folder = self._hadoop_path(self.path)
         if not self._fs.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(folder))
-        return sorted(name for name in names if not name.startswith("."))
+        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = _fetch(self._spark, file_util.stat2Paths(self._fs.listStatus(folder)))
+        return sorted(name for name in map(basename, paths) if not name.startswith("."))
 
     def read(self, name: str) -> str:
         """The text of one file."""
@@ -42,3 +55,9 @@ class Folder:
         final = self._hadoop_path(self.path, name)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+def _fetch(spark: SparkSession, java_array) -> list[str]:
+    """A JVM array as text, in one call; iterating over it would take several per element."""
+    predef = getattr(spark._jvm, "scala.Predef")
+    return predef.genericWrapArray(java_array).mkString("\n").splitlines()

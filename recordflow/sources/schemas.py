@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.sources.filesystem import stored_bytes
+
 # The catalog CSV's columns, in file order. All are read as text and typed later.
 CATALOG_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "homepage", "id", "imdb_id",
@@ -44,7 +46,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    stored_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if stored_bytes >= cores * SMALLEST_SPLIT_BYTES:
+    if stored_bytes(table) >= cores * SMALLEST_SPLIT_BYTES:
         return table
     return table.repartition(cores, table.columns[0])

@@ -11,8 +11,9 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import select_columns
-from recordflow.sources.filesystem import Folder
+from recordflow.sources.filesystem import Folder, input_files
 
 log = logging.getLogger(__name__)
 
@@ -164,7 +165,7 @@ class ParquetTable:
         touched = {_part_name(row[0]) for row in hits}
         affected = self._read(current.schema, sorted(touched))
         rows = matching(affected, "left_anti").unionByName(rebuild(matching(affected, "left_semi")))
-        untouched = sorted(set(map(_part_name, stored.inputFiles())) - touched)
+        untouched = _parts_without(current.parts, map(_part_name, input_files(stored)), touched)
         self._commit(current, untouched, rows_for_mode(rows, self, "append"), batch)
 
     def _current(self) -> _Version:
@@ -202,6 +203,8 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Version:
+    """One state of a table. Its ``parts`` are whole folders or single files in them."""
+
     number: int
     schema: StructType | None
     parts: list[str]
@@ -210,3 +213,10 @@ class _Version:
 
 def _part_name(file_uri: str) -> str:
     return "/".join(file_uri.split("/")[-2:])
+
+
+def _parts_without(parts: list[str], files: Iterable[str], dropped: set[str]) -> list[str]:
+    """The parts less the dropped files; a folder that loses one is listed file by file."""
+    opened = set(map(dirname, dropped))
+    siblings = {file for file in files if dirname(file) in opened}
+    return sorted(({*parts} - opened | siblings) - dropped)

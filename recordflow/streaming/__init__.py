@@ -1,4 +1,4 @@
-"""Jobs that follow folders of arriving Parquet files with Structured Streaming.
+"""Jobs that follow folders of arriving files with Structured Streaming.
 
 Each call processes what has arrived and returns. Called again with the same ``state_dir``, after
 a finished run or a crash, it carries on where it stopped. None uses a watermark, so no row is

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.sources.filesystem import Folder
+from recordflow.sources.files import stream_reader
+from recordflow.sources.filesystem import Folder, input_files
 from recordflow.sources.schemas import TABLES
 
 POLL_SECONDS = 0.1
@@ -21,10 +22,7 @@ def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files arriving anywhere below the folder, with a source table's schema."""
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-        folder
-    )
+    return stream_reader(spark, files_per_batch).schema(TABLES[table]).parquet(folder)
 
 
 def start_appending(
@@ -51,15 +49,17 @@ def apply_each_batch(
     """
     spark = rows.sparkSession
     journal, applied = f"{state_dir}/journal", Folder(spark, f"{state_dir}/applied")
+    done = set(applied.names())
     # In a stream, the current time is that of the batch, and stays the same if it is replayed.
     stamped = rows.selectExpr("*", "unix_millis(current_timestamp()) AS batch")
 
     def catch_up() -> None:
         committed = spark.read.schema(stamped.schema).parquet(journal)
-        batches = {re.findall(r"/batch=(\d+)/", file)[-1] for file in committed.inputFiles()}
-        for batch in sorted(map(int, batches - set(applied.names()))):
+        batches = {re.findall(r"/batch=(\d+)/", file)[-1] for file in input_files(committed)}
+        for batch in sorted(map(int, batches - done)):
             apply(committed.where(f"batch = {batch}").drop("batch"), batch)
             applied.add(str(batch))
+        done.update(batches)
 
     query = start_appending(stamped, journal, state_dir, ["batch"])
     try:

@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from recordflow.operators import counts, distributions, joins, ordering
+from recordflow.operators import counts, distributions, joins, ordering, profile
 from recordflow.queries import audit, ratings
 from recordflow.queries.equivalent_sql import named_sql
 from tests.support import assert_rows, frame, rows_of, run_sql, settings
@@ -113,6 +113,12 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_repeating_or_reordering_rows_does_not_change_a_distinct_estimate(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "id % 1700 AS a", "id % 9 AS b")
+    repeated = rows.union(rows).repartition(7)
+    assert_rows(profile.distinct_estimates(repeated), rows_of(profile.distinct_estimates(rows)))
+
+
 def test_estimated_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
     tables = run_sql("FROM film_ratings", data_dir), run_sql(named_sql("clean_catalog"), data_dir)
     columns = tables[0].to_pydict() | tables[1].to_pydict()

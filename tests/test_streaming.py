@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date, datetime
 from itertools import count
 
 import pytest
 
+from recordflow.sources.deliveries import stream_deliveries
 from recordflow.sources.filesystem import Folder
 from recordflow.streaming import films, ratings
 from recordflow.streaming.batches import read_stream
@@ -59,6 +61,17 @@ def test_the_ledger_follows_arrival_times_not_batches(spark, arrive, tmp_path, s
     assert all(0 <= batch.seconds < 60 for batch in batches)
 
 
+def test_plain_files_can_be_followed_however_old_they_are(spark, tmp_path, state_dir):
+    table, inbox = ratings.IncrementalRatings(spark, str(tmp_path / "ratings")), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, modified in ((1, 900 * DAY), (2, 901 * DAY), (3, DAY)):
+        file = inbox / f"{number}-export.csv"
+        file.write_text(f"{RATINGS_HEADER}\n" + "1,1,4,1\n" * number)
+        os.utime(file, (modified, modified))
+        table.load(stream_deliveries(spark, str(inbox)), state_dir)
+    assert_rows(table.file_ledger(), [(3, 3, 0, 3), (1, 1, 3, 4), (2, 2, 4, 6)])
+
+
 def test_a_repeat_is_dropped_after_a_restart(spark, arrive, tmp_path, state_dir):
     path = str(tmp_path / "ratings")
     first = arrive("rating_files", rating_file(1, 1, "1,1,4,1", ",,,"))

@@ -74,6 +74,14 @@ def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
     assert before.count() == 4
 
 
+def test_a_file_that_one_merge_replaced_stays_out_after_the_next(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.write(spark.range(2, numPartitions=2).selectExpr("id AS k", "10L AS v"), "append")
+    for _ in range(2):
+        table.merge(frame(spark, SCHEMA, [(0, 1)]), ["k"], add_up)
+    assert_rows(table.read(), [(0, 12), (1, 10)])
+
+
 def test_repeating_the_latest_batch_changes_nothing(spark, warehouse):
     table = warehouse.table("numbers")
     for batch in (5, 5, 6, 6):
