@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 Value = str | int | float | bool | date | None
@@ -29,10 +29,15 @@ def literal(value: Value) -> str:
 
 
 def literals(values: Iterable[Value]) -> str:
-    """Constants separated by commas, as ``IN`` and ``array`` take them."""
+    """Constants separated by commas, as ``array`` and ``map`` take them."""
     return ", ".join(map(literal, values))
 
 
+def is_in(value: str, allowed: Collection[Value]) -> str:
+    """Whether the value is one of the constants, of which there may be none."""
+    return f"({value} IN ({literals(allowed)}))" if allowed else "FALSE"
+
+
 def all_true(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "TRUE") + ")"

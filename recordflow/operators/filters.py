@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from recordflow.functions.free_text import matches
 from recordflow.functions.json_values import kind_of
-from recordflow.functions.sql import Value, any_true, literal, literals, quote
+from recordflow.functions.sql import Value, any_true, is_in, literal, quote
 from recordflow.operators.shape import is_missing, stack
 
 
@@ -26,7 +26,7 @@ def filter_by_flag(df: DataFrame, col: str, value: Value) -> DataFrame:
 
 def domain_violations(df: DataFrame, col: str, allowed: Collection[Value]) -> DataFrame:
     """The rows whose value is null or outside the allowed set."""
-    return df.where(f"({quote(col)} IN ({literals(allowed)})) IS NOT TRUE")
+    return df.where(f"{is_in(quote(col), allowed)} IS NOT TRUE")
 
 
 def missing_rows(df: DataFrame, cols: Sequence[str], blank: bool = True) -> DataFrame:

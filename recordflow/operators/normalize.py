@@ -86,7 +86,9 @@ def epoch_to_timestamp(df: DataFrame, col: str, into: str | None = None) -> Data
 
 def empty_to_null(df: DataFrame) -> DataFrame:
     """Replace empty text by null in every text column."""
-    return with_expressions(df, {col: f"nullif({quote(col)}, '')" for col in text_columns(df)})
+    return with_expressions(
+        df, {col: f"if({quote(col)} = '', NULL, {quote(col)})" for col in text_columns(df)}
+    )
 
 
 def fill_nulls(df: DataFrame, cols: Iterable[str], value: Value = 0) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from recordflow.functions.json_values import (
     kind_of,
     parse_record,
 )
-from recordflow.functions.sql import all_true, any_true, literal, literals, quote
+from recordflow.functions.sql import all_true, any_true, is_in, literal, literals, quote
 from recordflow.operators.shape import SPARSE_SHARE, evaluate_once, is_dense, with_expressions
 from recordflow.workspace import checkpoint
 
@@ -46,13 +47,13 @@ def filter_by_keys(
 
 def drop_keys(df: DataFrame, keys: Collection[str]) -> DataFrame:
     """Remove the keys from every record."""
-    others = f"map_filter(attrs, (key, value) -> key NOT IN ({literals(keys)}))"
-    return with_expressions(df, {"attrs": others}) if keys else df
+    others = f"map_filter(attrs, (key, value) -> NOT {is_in('key', keys)})"
+    return with_expressions(df, {"attrs": others})
 
 
 def fold_keys(df: DataFrame, keys: Collection[str], into: str) -> DataFrame:
     """Move the keys out of each record into the map column ``into``, null if none is present."""
-    moved = f"map_filter(attrs, (key, value) -> key IN ({literals(keys)}))"
+    moved = f"map_filter(attrs, (key, value) -> {is_in('key', keys)})"
     return drop_keys(with_expressions(df, {into: f"if(size({moved}) > 0, {moved}, NULL)"}), keys)
 
 
@@ -71,19 +72,18 @@ def merge_synonym_keys(
     from each resulting key to the key that supplied its value.
     """
     targets = {key: target for target, synonyms in rules.items() for key in (*synonyms, target)}
-    winners = ", ".join(
-        "CASE "
-        + " ".join(f"WHEN {has_key('attrs', key)} THEN {literal(key)}" for key in synonyms)
-        + f" ELSE {literal(target)} END"
-        for target, synonyms in rules.items()
-    )
-    survivors = f"""map_filter(
-        attrs, (key, value) -> key NOT IN ({literals(targets)}) OR array_contains(_winners, key))"""
-    target_of = f"map({literals(name for pair in targets.items() for name in pair)})"
-    renamed = f"transform_keys(attrs, (key, value) -> coalesce({target_of}[key], key))"
-    df = with_expressions(df, {"_winners": f"array({winners})"})
-    df = with_expressions(df, {"attrs": survivors})
-    df = with_expressions(df, {"attrs": renamed, "_sources": "map_keys(attrs)"})
+
+    def winner(target: str) -> str:
+        keys = (*rules[target], target)
+        cases = " ".join(f"WHEN {has_key('attrs', key)} THEN {literal(key)}" for key in keys)
+        return f"CASE {cases} END"
+
+    survives = f"NOT {is_in('key', targets)} OR array_contains(_winners, key)"
+    target_of = f"map({literals(chain.from_iterable(targets.items()))})::map<string, string>"
+    renamed = f"transform_keys(attrs, (key, value) -> coalesce(({target_of})[key], key))"
+    df = with_expressions(df, {"_winners": f"array({', '.join(map(winner, rules))})"})
+    df = with_expressions(df, {"attrs": f"map_filter(attrs, (key, value) -> {survives})"})
+    df = with_expressions(df, {"_sources": "map_keys(attrs)", "attrs": renamed})
     if sources_into:
         df = with_expressions(df, {sources_into: "map_from_arrays(map_keys(attrs), _sources)"})
     return df.drop("_winners", "_sources")

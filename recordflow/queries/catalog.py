@@ -8,8 +8,6 @@ from recordflow.operators import normalize, profile, shape
 from recordflow.plans import catalog, rules
 from recordflow.sources.schemas import read_table
 
-_NUMBER_TYPES = {name: kind for name, kind in rules.CATALOG_TYPES.items() if kind != "date"}
-
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog without adult and corrupt rows, strictly typed."""
@@ -32,18 +30,6 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("catalog_pos", *rules.CATALOG_TYPES)
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of the rows that cleaning keeps, cast so that a malformed one fails the job."""
-    typed = normalize.cast_strict(_kept(spark, data_dir), _NUMBER_TYPES, rules.CATALOG_REQUIRED)
-    return typed.select("catalog_pos", *_NUMBER_TYPES)
-
-
-def cast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates of the rows that cleaning keeps, cast so that a malformed one fails the job."""
-    typed = normalize.cast_dates(_kept(spark, data_dir), ["release_date"])
-    return typed.select("catalog_pos", "release_date")
-
-
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that identify each cleaned catalog row."""
     identifying = ["catalog_pos", "id", "imdb_id", "title", "release_date"]
@@ -93,9 +79,3 @@ def catalog_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "film_catalog")
-
-
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    rejected = catalog.rejected_rows(raw).select("catalog_pos")
-    return catalog.without_adult_films(raw).join(rejected, "catalog_pos", "left_anti")

@@ -83,9 +83,10 @@ def load_distinct_ratings(rating_files: DataFrame, path: str, state_dir: str) ->
     A repeat may come at any time, so the ratings seen are remembered for good, on disk.
     """
     spark = rating_files.sparkSession
+    unseen = scan_distinct_ratings(rating_files).dropDuplicates()
     with _state_on_disk(spark):
-        unseen = scan_distinct_ratings(rating_files).dropDuplicates()
-        start_appending(unseen, path, state_dir).awaitTermination()
+        query = start_appending(unseen, path, state_dir)
+    query.awaitTermination()
     return spark.read.schema(TABLES["film_ratings"]).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from contextlib import contextmanager
+from functools import partial
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordflow.operators.records import parse_records
+from recordflow.queries.equivalent_sql import equivalent_sql
 from recordflow.sources.schemas import TABLES
+from recordflow.workspace import run_concurrently
 
 
 def frame(spark, schema: str, rows):
@@ -58,6 +61,19 @@ def assert_same_rows(result, expected: pa.Table) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def assert_matches_its_sql(spark, query, data_dirs) -> None:
+    """Compare a query with its SQL on each folder of tables, all at once to save time."""
+
+    def compare(data_dir):
+        try:
+            assert_same_rows(query(spark, data_dir), run_sql(equivalent_sql(query), data_dir))
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_concurrently(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+
+
 def final_plan(df) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     df.collect()

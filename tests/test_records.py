@@ -89,6 +89,12 @@ def test_the_first_synonym_present_wins_even_if_null(spark):
     assert maps_in(merged, "sources")[1] == {"Director": "Directed by", "Other": "Other"}
 
 
+def test_empty_rules_change_nothing(spark):
+    pages = operators.filter_by_keys(records_frame(spark, [{"a": "x"}]))
+    pages = operators.fold_keys(operators.merge_synonym_keys(pages, {}), [], "titles")
+    assert maps_in(operators.merge_synonym_keys(pages, {"a": []})) == [{"a": "x"}]
+
+
 @pytest.fixture
 def ten_films(spark):
     extras = [{"Twice": 1, "Once": 1, "French": "Un"}, {"Twice": [], "Once": None}, *[{}] * 8]

@@ -79,6 +79,7 @@ def test_a_repeat_is_dropped_after_a_restart(spark, arrive, tmp_path, state_dir)
     second = arrive("rating_files", rating_file(2, 2, "1,1,4.0,1", ",,,", "1,1,4,2"))
     stored = ratings.load_distinct_ratings(second, path, state_dir)
     assert_rows(stored, [(1, 1, 4, 1), (1, 1, 4, 2), (None,) * 4])
+    assert list((tmp_path / "state").rglob("*.changelog")), "the state should be in RocksDB"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordflow.sources.database import Database, trial_database
 from recordflow.sources.tables import TableExistsError, write_table
+from recordflow.workspace import run_concurrently
 from tests.support import assert_rows, frame
 
 SCHEMA = "k bigint, v bigint"
@@ -119,6 +121,12 @@ def test_rows_that_a_repeated_task_inserted_twice_are_never_published(spark, dat
     assert [database.table(staged).exists() for staged in calls] == [False, False]
 
 
+def test_tables_of_one_database_can_be_replaced_side_by_side(spark, database):
+    rows = frame(spark, SCHEMA, [(1, 10)])
+    writes = (partial(write_table, rows, database.table(name), "overwrite") for name in "abcdefgh")
+    assert [report.rows for report in run_concurrently(spark, *writes)] == [1] * 8
+
+
 def test_credentials_stay_out_of_logs_and_table_names_are_checked(spark):
     # The address and password are made up for this test.
     database = Database(spark, "jdbc:postgresql://db.example/films", {"password": "made-up"})
