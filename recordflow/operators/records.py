@@ -146,13 +146,13 @@ def key_sparsity(df: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
     )
 
 
-def prune_sparse_keys(df: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
-    """Remove the keys whose share of nulls reaches the threshold, lazily.
+def prune_sparse_keys(df: DataFrame, sparsity: DataFrame) -> DataFrame:
+    """Remove the keys that a result of :func:`key_sparsity` does not keep, lazily.
 
     Every task gets the list of kept keys. It cannot be longer than the mean number of keys per
     record divided by ``1 - threshold``, however many distinct keys there are.
     """
-    kept = key_sparsity(df, threshold).where("kept").selectExpr("collect_list(field)").scalar()
+    kept = sparsity.where("kept").selectExpr("collect_list(field)").scalar()
     dense = "map_filter(attrs, (key, value) -> array_contains(_kept, key))"
     return with_expressions(df.withColumn("_kept", kept), {"attrs": dense}).drop("_kept")
 

@@ -26,6 +26,7 @@ from recordflow.operators.records import (
     drop_keys,
     filter_by_keys,
     fold_keys,
+    key_sparsity,
     merge_synonym_keys,
     merged_value,
     prune_sparse_keys,
@@ -121,12 +122,13 @@ def clean_records_in_full(records: DataFrame) -> DataFrame:
     A field is carried along unless it is null for 90% of the films or more. Finding those
     fields takes further passes, which Catalyst drops if ``other_fields`` is not selected.
     """
+    untyped = merge_synonym_keys(earliest_per_film(identified_films(records)), rules.SYNONYMS)
     return (
         earliest_per_film(typed_films(records))
         .transform(fold_keys, rules.ALT_TITLE_KEYS, "alt_titles")
         .transform(merge_synonym_keys, rules.SYNONYMS)
         .transform(drop_keys, rules.RECORD_FIELDS.values())
-        .transform(prune_sparse_keys)
+        .transform(prune_sparse_keys, key_sparsity(untyped))
         .selectExpr(
             *RECORD_COLUMNS,
             f"{all_items('alt_titles')} AS alt_titles",

@@ -21,6 +21,8 @@ from recordflow.operators.shape import evaluate_once
 from recordflow.sources.files import read_whole_files, stream_whole_files
 from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
 
+_OBJECTS = parse_record_array("file_text")
+
 # A non-empty CSV record. A quote protects commas and line breaks only at the start of a field.
 _CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = literal(rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+")
@@ -34,30 +36,26 @@ _LINES = r"split(regexp_replace(file_text, r'\r?\n\z', ''), r'\r?\n')"
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivery, with expressions over ``file_text`` that check a file and count rows."""
+    """A kind of delivery, with two expressions over ``file_text``.
+
+    ``row_count`` is null for a file that is not readable.
+    """
 
     name: str
     is_readable: str
     row_count: str
 
 
-def _starts_with_header(names: Sequence[str]) -> str:
-    header = literal("^" + ",".join(names) + r"(?:\r?\n|\z)")
-    return f"coalesce(file_text RLIKE {header}, FALSE)"
+def _csv_feed(name: str, header: Sequence[str], row_count: str) -> Feed:
+    first_line = literal("^" + ",".join(header) + r"(?:\r?\n|\z)")
+    has_header = f"coalesce(file_text RLIKE {first_line}, FALSE)"
+    return Feed(name, has_header, f"if({has_header}, {row_count}, NULL)")
 
 
-RECORD_FEED = Feed(
-    "records",
-    f"{parse_record_array('file_text')} IS NOT NULL",
-    f"array_size({parse_record_array('file_text')})",
-)
-CATALOG_FEED = Feed(
-    "catalog", _starts_with_header(CATALOG_COLUMNS), f"regexp_count(file_text, {_CSV_RECORD}) - 1"
-)
-RATING_FEED = Feed(
-    "ratings",
-    _starts_with_header(RATINGS_HEADER),
-    f"array_size(filter({_LINES}, line -> line RLIKE {_RATING_LINE}))",
+RECORD_FEED = Feed("records", f"{_OBJECTS} IS NOT NULL", f"array_size({_OBJECTS})")
+CATALOG_FEED = _csv_feed("catalog", CATALOG_COLUMNS, f"regexp_count(file_text, {_CSV_RECORD}) - 1")
+RATING_FEED = _csv_feed(
+    "ratings", RATINGS_HEADER, f"array_size(filter({_LINES}, line -> line RLIKE {_RATING_LINE}))"
 )
 
 
@@ -81,7 +79,7 @@ def unreadable_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 def scan_records(files: DataFrame) -> DataFrame:
     """One row per object of each well-formed JSON array: ``file_id, arrived_at, pos, attrs``."""
-    objects = f"posexplode({parse_record_array('file_text')}) AS (pos, attrs)"
+    objects = f"posexplode({_OBJECTS}) AS (pos, attrs)"
     return (
         files.where("file_text <> ''")
         .selectExpr("file_id", "arrived_at", objects)
@@ -136,8 +134,7 @@ def validate_files(files: DataFrame, feed: Feed) -> DataFrame:
     """
     digests = files.selectExpr("*", "sha2(file_text, 256) AS digest")
     originals = digests.groupBy("file_name", "digest").agg(F.expr("min(file_id) AS original"))
-    checked = evaluate_once(digests, "found", f"if({feed.is_readable}, {feed.row_count}, NULL)")
-    checked = checked.selectExpr(
+    checked = evaluate_once(digests, "found", feed.row_count).selectExpr(
         "file_id",
         "file_name",
         "digest",
