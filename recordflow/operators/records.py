@@ -71,22 +71,20 @@ def merge_synonym_keys(
     it holds JSON null; the target's own key comes last. ``sources_into`` names an extra map
     from each resulting key to the key that supplied its value.
     """
-    targets = {key: target for target, synonyms in rules.items() for key in (*synonyms, target)}
-
-    def winner(target: str) -> str:
-        keys = (*rules[target], target)
-        cases = " ".join(f"WHEN {has_key('attrs', key)} THEN {literal(key)}" for key in keys)
-        return f"CASE {cases} END"
-
-    survives = f"NOT {is_in('key', targets)} OR array_contains(_winners, key)"
+    losing = [
+        f"key = {literal(key)} AND {any_true(has_key('attrs', k) for k in synonyms[:place])}"
+        for target, synonyms in rules.items()
+        for place, key in enumerate((*synonyms[1:], target), 1)
+    ]
+    targets = {key: target for target, synonyms in rules.items() for key in synonyms}
     target_of = f"map({literals(chain.from_iterable(targets.items()))})::map<string, string>"
     renamed = f"transform_keys(attrs, (key, value) -> coalesce(({target_of})[key], key))"
-    df = with_expressions(df, {"_winners": f"array({', '.join(map(winner, rules))})"})
-    df = with_expressions(df, {"attrs": f"map_filter(attrs, (key, value) -> {survives})"})
+    survivors = f"map_filter(attrs, (key, value) -> NOT {any_true(losing)})"
+    df = with_expressions(df, {"attrs": survivors})
     df = with_expressions(df, {"_sources": "map_keys(attrs)", "attrs": renamed})
     if sources_into:
         df = with_expressions(df, {sources_into: "map_from_arrays(map_keys(attrs), _sources)"})
-    return df.drop("_winners", "_sources")
+    return df.drop("_sources")
 
 
 def record_entries(df: DataFrame, keep: Iterable[str] = (), col: str = "attrs") -> DataFrame:

@@ -19,9 +19,10 @@ from recordflow.sources.filesystem import input_files
 _LOCATION = "replace({}, ':///', ':/') AS source_file"
 _WHOLE_FILE = (
     _LOCATION.format("_metadata.file_path"),
-    "_metadata.file_modification_time AS modified",
-    "value AS text",
+    "modificationTime AS modified",
+    "string(content) AS text",
 )
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class SourceError(ValueError):
@@ -33,18 +34,17 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's scans skip files of length 0, so those are added from the listing, without a time.
     """
-    files = _read_text(spark, path, wholetext=True)
+    files = _scan(spark, path, "binaryFile")
+    filled = files.selectExpr(*_WHOLE_FILE)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
-    scanned = spark.read.format("binaryFile").load(path)
-    empty = listed.selectExpr(_LOCATION.format("uri"), "NULL", "''").join(
-        scanned.selectExpr(_WHOLE_FILE[0]), "source_file", "left_anti"
-    )
-    return files.selectExpr(*_WHOLE_FILE).union(empty)
+    empty = listed.selectExpr(_LOCATION.format("uri"), "NULL", "''")
+    return filled.union(empty.join(filled, "source_file", "left_anti"))
 
 
 def stream_whole_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """:func:`read_whole_files` as a stream, which does not see files of length 0."""
-    return stream_reader(spark, files_per_batch).text(path, wholetext=True).selectExpr(*_WHOLE_FILE)
+    files = stream_reader(spark, files_per_batch).load(path, "binaryFile", _BINARY_FILE)
+    return files.selectExpr(*_WHOLE_FILE)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -75,7 +75,7 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     ``pos`` orders the records of one file: the byte offset of the split, then a number that rises
     within it. A line that is no JSON object gives a record without keys.
     """
-    lines = _read_text(spark, path).selectExpr(
+    lines = _scan(spark, path, "text").selectExpr(
         "_metadata.file_path AS source_file",
         "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS pos",
         "value",
@@ -111,13 +111,13 @@ def read_csv(
 
 
 def _check_first_header(spark: SparkSession, path: str, names: Sequence[str]) -> None:
-    first_line = _read_text(spark, path).first()
+    first_line = _scan(spark, path, "text").first()
     if first_line is None or first_line.value.replace('"', "").split(",") != list(names):
         raise SourceError(f"{path} does not start with the header {literal(','.join(names))}")
 
 
-def _read_text(spark: SparkSession, path: str, wholetext: bool = False) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     try:
-        return spark.read.text(path, wholetext=wholetext)
+        return spark.read.load(path, file_format)
     except AnalysisException as error:
         raise SourceError(f"cannot read {path}") from error
