@@ -1,8 +1,8 @@
 """Delivered files, any of which may be broken.
 
-A delivery is a row of ``file_id, file_name, arrived_at, file_text``. The scans below use only
-row-wise expressions, so they work alike on a table of deliveries, a folder and a stream. They
-never fail on bad input: what they cannot read is returned for setting aside.
+A delivery is a row of ``file_id, file_name, arrived_at, file_text``. The scans below work alike on
+a table of deliveries, a folder and a stream. They never fail on bad input: what they cannot read
+is returned for setting aside.
 """
 
 from __future__ import annotations
@@ -19,8 +19,12 @@ from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import evaluate_once
 from recordflow.sources.files import read_whole_files, stream_whole_files
+from recordflow.sources.filesystem import stored_bytes
 from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
 
+LARGEST_FILE_BYTES = 2 << 30
+ROWS_PER_RUN = 256
+
 _OBJECTS = parse_record_array("file_text")
 
 # A non-empty CSV record. A quote protects commas and line breaks only at the start of a field.
@@ -31,7 +35,14 @@ _INTEGER = r"-?\d{1,18}+"
 _RATING_LINE = literal(
     rf"^(?:{_INTEGER})?,(?:{_INTEGER})?,(?:{_INTEGER}(?:\.\d++)?)?,(?:{_INTEGER})?\z"
 )
-_LINES = r"split(regexp_replace(file_text, r'\r?\n\z', ''), r'\r?\n')"
+
+# Splitting at LF alone is ten times faster than at a pattern, so each line loses its CR afterwards.
+# A CR at the very end of a file ends no line; it is doubled in order to survive that.
+_LINES = r"""split(CASE
+    WHEN endswith(file_text, '\n') THEN left(file_text, length(file_text) - 1)
+    WHEN endswith(file_text, '\r') THEN file_text || '\r'
+    ELSE file_text END, '\n')"""
+_WITHOUT_CR = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
 @dataclass(frozen=True)
@@ -55,7 +66,9 @@ def _csv_feed(name: str, header: Sequence[str], row_count: str) -> Feed:
 RECORD_FEED = Feed("records", f"{_OBJECTS} IS NOT NULL", f"array_size({_OBJECTS})")
 CATALOG_FEED = _csv_feed("catalog", CATALOG_COLUMNS, f"regexp_count(file_text, {_CSV_RECORD}) - 1")
 RATING_FEED = _csv_feed(
-    "ratings", RATINGS_HEADER, f"array_size(filter({_LINES}, line -> line RLIKE {_RATING_LINE}))"
+    "ratings",
+    RATINGS_HEADER,
+    f"array_size(filter({_LINES}, line -> {_WITHOUT_CR} RLIKE {_RATING_LINE}))",
 )
 
 
@@ -79,12 +92,8 @@ def unreadable_files(files: DataFrame, feed: Feed) -> DataFrame:
 
 def scan_records(files: DataFrame) -> DataFrame:
     """One row per object of each well-formed JSON array: ``file_id, arrived_at, pos, attrs``."""
-    objects = f"posexplode({_OBJECTS}) AS (pos, attrs)"
-    return (
-        files.where("file_text <> ''")
-        .selectExpr("file_id", "arrived_at", objects)
-        .selectExpr("file_id", "arrived_at", "bigint(pos) AS pos", "attrs")
-    )
+    objects = _file_rows(files.where("file_text <> ''"), _OBJECTS, "attrs")
+    return objects.selectExpr("file_id", "arrived_at", "bigint(number) AS pos", "attrs")
 
 
 def scan_catalog(files: DataFrame) -> DataFrame:
@@ -92,14 +101,13 @@ def scan_catalog(files: DataFrame) -> DataFrame:
 
     Empty and missing fields are null, and extra ones are ignored.
     """
-    records = f"posexplode(regexp_extract_all(file_text, {_CSV_RECORD}, 0)) AS (number, record)"
+    records = f"regexp_extract_all(file_text, {_CSV_RECORD}, 0)"
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     fields = f"""transform(
         regexp_extract_all(record || ',', {literal(f"({_CSV_FIELD}),")}),
         f -> if(f IN ('', '""'), NULL, {unquoted}))"""
     return (
-        files.where(CATALOG_FEED.is_readable)
-        .selectExpr("file_id", "arrived_at", records)
+        _file_rows(files.where(CATALOG_FEED.is_readable), records, "record")
         .where("number > 0")
         .transform(evaluate_once, "fields", fields)
         .selectExpr(
@@ -118,8 +126,8 @@ def scan_ratings(files: DataFrame) -> DataFrame:
 
 def scan_distinct_ratings(files: DataFrame) -> DataFrame:
     """The four values of :func:`scan_ratings`, taking a line that a file repeats only once."""
-    readable = files.where(RATING_FEED.is_readable)
-    return _parse_rating_lines(readable.selectExpr(f"explode(array_distinct({_LINES})) AS line"))
+    lines = _file_rows(files.where(RATING_FEED.is_readable), f"array_distinct({_LINES})", "line")
+    return _parse_rating_lines(lines.selectExpr(f"{_WITHOUT_CR} AS line"))
 
 
 def malformed_rating_lines(files: DataFrame) -> DataFrame:
@@ -163,12 +171,25 @@ def _as_deliveries(whole_files: DataFrame) -> DataFrame:
     )
 
 
+def _file_rows(files: DataFrame, rows: str, name: str) -> DataFrame:
+    """Cut each file into the array ``rows``, and give each row its ``number`` from 0.
+
+    One task has to cut a file, but need not go on to work through all its rows. They are dealt out
+    in runs, unless the input is a stream or so large that no file exceeds one core's share of it.
+    """
+    cut = files.selectExpr("file_id", "arrived_at", f"posexplode({rows}) AS (number, _row)")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming and stored_bytes(files) < cores * LARGEST_FILE_BYTES:
+        cut = cut.repartition(cores, "file_id", F.expr(f"number div {ROWS_PER_RUN}"))
+    # This keeps filters on the rows from being moved back into the cutting task.
+    return evaluate_once(cut, name, "_row").drop("_row")
+
+
 def _rating_lines(files: DataFrame) -> DataFrame:
     return (
-        files.where(RATING_FEED.is_readable)
-        .selectExpr("file_id", "arrived_at", f"posexplode({_LINES}) AS (number, line)")
+        _file_rows(files.where(RATING_FEED.is_readable), _LINES, "line")
         .where("number > 0")
-        .selectExpr("file_id", "arrived_at", "number + 1L AS line_no", "line")
+        .selectExpr("file_id", "arrived_at", "number + 1L AS line_no", f"{_WITHOUT_CR} AS line")
     )
 
 

@@ -14,7 +14,7 @@ def input_files(df: DataFrame) -> list[str]:
 
 
 def stored_bytes(df: DataFrame) -> int:
-    """The total size of the files that a scan reads."""
+    """Spark's estimate of the size of ``df``; for a scan, the total size of its files."""
     return df._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 

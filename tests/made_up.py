@@ -273,5 +273,5 @@ def _rating_files() -> list[str | None]:
     return [
         "\n".join(lines) + "\n", "\r\n".join(lines), "\n".join(lines) + "\n", RATINGS_HEADER,
         f"{RATINGS_HEADER}\r\n7,7,1,7\r\n8,8,1,8\r", f"{RATINGS_HEADER}\r9,9,1,9",
-        "\n".join(lines[1:]), "", None, ERROR_PAGE,
+        f"{RATINGS_HEADER}\n9,9,2,9\r\r\n9,9,3,9\r\n", "\n".join(lines[1:]), "", None, ERROR_PAGE,
     ]

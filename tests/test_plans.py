@@ -12,7 +12,10 @@ from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first, top_per_group
 from recordflow.queries import movies, records
 from recordflow.sources.database import trial_database
-from tests.support import final_plan, settings
+from recordflow.sources.deliveries import scan_ratings
+from recordflow.sources.schemas import DELIVERIES
+from tests.made_up import RATINGS_HEADER, deliveries
+from tests.support import final_plan, frame, settings
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,6 +45,14 @@ def test_hot_groups_are_cut_down_before_the_shuffle(hot_rows):
         assert re.search(r"(?s)Exchange hash.*WindowGroupLimit.*Partial", final_plan(kept))
 
 
+def test_the_rows_of_one_large_delivery_are_spread_over_tasks(spark):
+    files = frame(spark, DELIVERIES, deliveries([RATINGS_HEADER + "\n1,2,3,4" * 50_000]))
+    tasks = scan_ratings(files).selectExpr("spark_partition_id() AS task")
+    per_task = tasks.groupBy("task").count()
+    fair_share = 50_000 / spark.sparkContext.defaultParallelism
+    assert max(rows for _, rows in per_task.collect()) <= 2 * fair_share + 2000
+
+
 @pytest.mark.parametrize("query", [records.clean_records, movies.rating_distribution])
 def test_each_record_is_parsed_once_and_in_the_jvm(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
