@@ -21,12 +21,12 @@ from recordflow.llm.frames import constant, once
 from recordflow.operators.ordering import top_per_group
 
 # Each class is counted among the characters that those before it leave; the rest is one more.
+# Digits are plain, as prose may quote any number; a text of numbers alone lacks the common words.
 CHARACTER_CLASSES = {
-    "letter": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "plain": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]",
     "space": r"[\x20\x09-\x0D]",
     "punctuation": r"""[.,;:'"()\-\p{Pd}\p{Pi}\p{Pf}、。，]""",
     "capital": r"[\p{Lu}\p{Lt}]",
-    "digit": r"\p{N}",
     "symbol": r"[#*$%&|<>]",
 }
 REPEAT_WINDOW = 5
