@@ -245,7 +245,8 @@ def _window_starts(texts: DataFrame, evidence: DataFrame, widths: list[int]) ->
 
 
 def _window_shingles(texts: DataFrame, starts: DataFrame, widths: list[int]) -> DataFrame:
-    chosen = skew_safe_join(texts, starts, DOCUMENT_KEY, match_nulls=True)
+    found = skew_safe_join(texts, starts, DOCUMENT_KEY, match_nulls=True)
+    chosen = dedup_keep_first(found, [*DOCUMENT_KEY, "length"], DOCUMENT_KEY)
     windows = """inline(transform(starts, first -> struct(
         bigint(first) AS start,
         array_distinct(slice(all_shingles, first + 1, length - width + 1)) AS shingles)))"""
