@@ -17,6 +17,8 @@ a group of copies:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,10 @@ from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first, top_per_group
 
 _PLACE = (*DOCUMENT_KEY, "line")
-_WORDS = r"array_remove(array_distinct(split(content, '\\s+')), '')"
+_DIGEST = ("digest", "second_digest")
+# Splitting at one character is much faster than at a pattern.
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", b"\t\v\f\r", "content")
+_WORDS = f"array_remove(array_distinct(split({_SPACED}, ' ')), '')"
 
 # Words are counted in this many hash buckets. Sharing one can make a word seem less rare, which
 # costs time but no match: any order will do, as long as all lines use the same.
@@ -61,42 +66,45 @@ def remove_repeated_lines(
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be in (0, 100] percent")
-    repeats = _repeated_lines(keyed_texts(docs), percent, early_lines)
-    removals = repeats.groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_set(line)) removed"))
-    rows = skew_safe_join(keyed_rows(docs), removals, DOCUMENT_KEY, "left", match_nulls=True)
-    rest = r"""if(removed IS NULL, row.text, array_join(transform(
-        array_except(sequence(0, size(lines) - 1), removed), line -> lines[line]), '\n'))"""
-    row = F.col("row").withField("text", F.col("rest"))
+    staying = _staying_lines(keyed_texts(docs), percent, early_lines)
+    rewritten = once(
+        skew_safe_join(keyed_rows(docs), staying, DOCUMENT_KEY, "left", match_nulls=True),
+        lines=r"split(coalesce(row.text, ''), '\n')",
+        removed=r"""filter(array_except(sequence(0, size(lines) - 1), coalesce(staying, array())),
+            line -> lines[line] RLIKE '\\S')""",
+    )
+    rest = r"""if(size(removed) = 0, row.text, concat_ws('\n',
+        transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])))"""
+    row = F.col("row").withField("text", F.expr(rest))
     if report:
-        row = row.withField(report, F.expr("coalesce(removed, array())"))
-    rewritten = once(rows, lines=r"if(removed IS NULL, NULL, split(row.text, '\n'))", rest=rest)
+        row = row.withField(report, F.col("removed"))
     return rewritten.select(row.alias("row")).select("row.*")
 
 
-def _repeated_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
-    """The places of all lines that have an earlier match."""
+def _staying_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
+    """Per document, the numbers of the lines that have words and no earlier match."""
     with temporary_table(_hashed_lines(texts), "lines") as lines:
         prefixed = _with_prefixes(lines, _rarity_levels(lines), percent)
-        distinct = dedup_keep_first(prefixed, ["digest"], _PLACE).selectExpr(
-            "* EXCEPT (digest)", "monotonically_increasing_id() AS id"
-        )
-        distinct = settle(distinct, "distinct-lines")
-        copies = skew_safe_join(lines.select(*_PLACE), distinct, _PLACE, "anti", match_nulls=True)
-        copies = settle(copies, "copied-lines")
+        distinct = settle(dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST), "first-lines")
 
     suspects = settle(_suspects(distinct, percent), "suspect-lines")
     words = settle(_words_of(suspects, texts), "suspect-words")
     origin = f"struct({', '.join(_PLACE)}) AS origin"
     entries = _entries(suspects, origin)
     earliest = top_per_group(entries, ["token"], ["origin"], early_lines)
-    settled = settle(_matched(entries, earliest, words, percent), "matched-lines")
+    tried = settle(_candidates(entries, earliest, percent), "early-pairs")
+    settled = settle(_verified(tried, words, percent), "matched-lines")
     unsettled = _entries(suspects.join(settled, "id", "anti"), origin)
-    matched = settled.union(_matched(unsettled, entries, words, percent))
-    return copies.union(settle(suspects.join(matched, "id", "semi").select(*_PLACE), "near-lines"))
+    untried = _candidates(unsettled, entries, percent).join(tried, tried.columns, "anti")
+    matched = settled.union(_verified(settle(untried, "late-pairs"), words, percent))
+    going = suspects.join(matched, "id", "semi").selectExpr(*DOCUMENT_KEY, "line AS going")
+    places = distinct.select(*_PLACE).unionByName(going, allowMissingColumns=True)
+    staying = F.expr("array_except(collect_list(line), collect_list(going)) AS staying")
+    return settle(places.groupBy(*DOCUMENT_KEY).agg(staying), "staying-lines")
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Every line that has words, with a digest and one 32-bit token per distinct word.
+    """Every line with words, with an id, a 128-bit digest and a 32-bit token per distinct word.
 
     Two words may get the same token. The filters then overestimate what lines share, no more.
     """
@@ -104,7 +112,12 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return (
         once(lines, tokens=f"transform({_WORDS}, word -> hash(word))")
         .where("size(tokens) > 0")
-        .selectExpr(*_PLACE, "unhex(md5(content)) AS digest", "tokens")
+        .selectExpr(
+            *_PLACE,
+            "monotonically_increasing_id() AS id",
+            *(f"xxhash64({seed}, content) AS {name}" for seed, name in enumerate(_DIGEST)),
+            "tokens",
+        )
     )
 
 
@@ -116,11 +129,11 @@ def _rarity_levels(lines: DataFrame) -> bytes:
         .groupBy(F.expr(f"token & {_RARITY_BUCKETS - 1} AS bucket"))
         .count()
         .groupBy(F.expr("bucket div 1024"))
-        .agg(F.expr(f"collect_list(bucket * 128 + {level}) AS cells"))
+        .agg(F.expr(f"concat_ws(' ', collect_list(string(bucket * 128 + {level}))) AS cells"))
     )
     levels = bytearray(_RARITY_BUCKETS)
     for page in pages.collect():
-        for cell in page.cells:
+        for cell in map(int, page.cells.split()):
             levels[cell // 128] = cell % 128
     return bytes(levels)
 
@@ -134,7 +147,8 @@ def _with_prefixes(lines: DataFrame, levels: bytes, percent: int) -> DataFrame:
     def ranked(token: Column) -> Column:
         bucket = token.bitwiseAND(_RARITY_BUCKETS - 1)
         level = F.ascii(F.substring(F.lit(levels), bucket + 1, 1)).cast("bigint")
-        return F.shiftleft(level, 32).bitwiseOR(token.bitwiseAND(0xFFFFFFFF))
+        # Spark sorts an array without boxing it only if no element can be null.
+        return F.coalesce(F.shiftleft(level, 32).bitwiseOR(token.bitwiseAND(0xFFFFFFFF)), F.lit(0))
 
     def parity(bit: str) -> str:
         return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
@@ -143,7 +157,8 @@ def _with_prefixes(lines: DataFrame, levels: bytes, percent: int) -> DataFrame:
     prefix_size = F.expr(f"int(size(tokens) - {min_shared} + 1)")
     return lines.select(
         *_PLACE,
-        "digest",
+        *_DIGEST,
+        "id",
         F.expr("size(tokens) AS size"),
         F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_size).alias("prefix"),
         F.expr(f"{parity('1L')} AS bitmap"),
@@ -194,16 +209,16 @@ def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _matched(later: DataFrame, earlier: DataFrame, words: DataFrame, percent: int) -> DataFrame:
-    """The ids of ``later`` entries' lines that match the line of an ``earlier`` entry."""
+def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a ``later`` entry's line and an ``earlier`` entry's that pass the filters."""
     # The token's hash is a key for the reason that skew_safe_join gives.
     condition = f"{_may_match(percent)} AND hash(a.token) = hash(b.token) AND b.origin < a.origin"
-    candidates = (
-        later.alias("a")
-        .join(earlier.alias("b"), F.expr(condition))
-        .selectExpr("a.id AS id", "b.id AS other")
-        .distinct()
-    )
+    pairs = later.alias("a").join(earlier.alias("b"), F.expr(condition))
+    return pairs.selectExpr("a.id AS id", "b.id AS other").distinct()
+
+
+def _verified(candidates: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """The ids of the lines that match one of their candidates."""
     pairs = skew_safe_join(
         skew_safe_join(candidates, words, ["id"]), words.toDF("other", "other_words"), ["other"]
     )
