@@ -40,6 +40,16 @@ def _load_deliveries(args: argparse.Namespace) -> None:
     etl.run_etl_from_deliveries(spark, *folders, _target(spark, args))
 
 
+def _apply_deliveries(args: argparse.Namespace) -> None:
+    spark = build_session()
+    folders = args.records, args.catalog, args.ratings
+    etl.apply_deliveries(spark, *folders, Warehouse(spark, args.warehouse))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    Warehouse(build_session(), args.warehouse).table(args.table).compact()
+
+
 def _audit(args: argparse.Namespace) -> None:
     spark = build_session()
     tables = (read_table(spark, args.data_dir, name) for name in ("film_catalog", "film_ratings"))
@@ -88,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("target", help="a folder or a JDBC URL")
         loader.add_argument("--properties", type=Path, help="a JSON file of connection properties")
 
+    purpose = "bring a full load up to date with folders of later files"
+    command("apply-deliveries", _apply_deliveries, purpose, *sources, "warehouse")
+    command("compact", _compact, "fold a table's appends and merges in", "warehouse", "table")
     command("audit", _audit, "write all checks and profiles", "data_dir", "report_folder")
     command("list", _list, "list the queries")
     query = command("query", _query, "run one query")

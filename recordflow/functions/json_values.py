@@ -6,7 +6,7 @@ in one record and a list in the next, so values are kept in a common form, to be
 
 * a string is a space followed by its characters;
 * JSON null is SQL null, under a key that is still present;
-* anything else is its compact JSON.
+* anything else is its compact JSON, with numbers in plain digits.
 
 Spark's variant type could hold the same, but taking strings out of variants costs several times
 as much as parsing the record.
@@ -14,6 +14,7 @@ as much as parsing the record.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from recordflow.functions.sql import literal
@@ -25,6 +26,9 @@ _STRICT_JSON = """map(
     'allowNonNumericNumbers', 'false',
     'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'corrupt')"""
+# A name that no input can know, so none can pass for a part of the envelope around it.
+_SEAL = f"content_{uuid.uuid4().hex}"
+_JSON_TOKEN = literal(r'"(?:[^"\\]++|\\.)*+"|[-.0-9E]++|[^"]')
 
 
 def _mark_strings(text: str) -> str:
@@ -40,19 +44,44 @@ def _unmark_strings(compact_json: str) -> str:
     return f"""replace({compact_json}, ':" ', ':"')"""
 
 
-def _parse_whole(text: str, data_type: str, result: str) -> str:
-    """``result``, computed from ``parsed``, if all of the text is one value of the type.
+def _parse_whole(text: str, listed: bool, result: str) -> str:
+    """``result``, computed from ``parsed``, if all of the text is one object or one list of them.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of broken input.
-    Putting the text in an envelope makes both visible: its closing field must be reached
+    Putting the text in a list makes both visible: the next element must be the seal, reached
     without an error.
     """
-    envelope = f"""concat('{{"content":[', {_mark_strings(text)}, '],"closed":true}}')"""
-    schema = f"content array<{data_type}>, closed boolean, corrupt string"
+    data_type, seal, found = RECORD_TYPE, f'{{"{_SEAL}":0}}', f"get(e.{_SEAL}, 1)"
+    if listed:
+        data_type, seal, found = f"array<{data_type}>", f"[{seal}]", f"get({found}, 0)"
+    envelope = f"""concat('{{"{_SEAL}":[', {_mark_strings(text)}, ',{seal}]}}')"""
     intact = f"""filter(
-        array(from_json({envelope}, '{schema}', {_STRICT_JSON})),
-        e -> e.corrupt IS NULL AND e.closed AND size(e.content) = 1)"""
-    return f"get(transform(get({intact}, 0).content, parsed -> {result}), 0)"
+        array(from_json({envelope}, '{_SEAL} array<{data_type}>, corrupt string', {_STRICT_JSON})),
+        e -> e.corrupt IS NULL AND map_contains_key({found}, '{_SEAL}'))"""
+    return f"get(transform(slice(get({intact}, 0).{_SEAL}, 1, 1), parsed -> {result}), 0)"
+
+
+def _plain_numbers(record: str) -> str:
+    """Undo the exponent with which the parser spells very large and very small fractions.
+
+    A list is parsed again when it is read, so its numbers are quoted, which their items do not
+    show. Only numbers nested deeper inside a list get the exponent back then.
+    """
+    digits = "translate(substring_index(token, 'E', 1), '-.', '')"
+    power = "int(substring_index(token, 'E', -1))"
+    quoted = """if(done.depth = 1 AND startswith(value, '['), '"', '')"""
+    plain = f"""concat({quoted}, if(startswith(token, '-'), '-', ''), if({power} < 0,
+        concat('0.', repeat('0', -{power} - 1), trim(TRAILING '0' FROM {digits})),
+        overlay({digits} || repeat('0', {power} + 2 - length({digits})), '.', {power} + 2, 0)
+    ), {quoted})"""
+    respelled = f"""aggregate(
+        regexp_extract_all(value, {_JSON_TOKEN}, 0),
+        struct('' AS json, 0 AS depth),
+        (done, token) -> struct(
+            done.json || if(token RLIKE '^[-.0-9]+E', {plain}, token) AS json,
+            done.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS depth)).json"""
+    has_exponent = "NOT startswith(value, ' ') AND contains(value, 'E') AND value RLIKE '[0-9]E'"
+    return f"transform_values({record}, (key, value) -> if({has_exponent}, {respelled}, value))"
 
 
 def _last_key_wins(record: str) -> str:
@@ -65,18 +94,23 @@ def _last_key_wins(record: str) -> str:
             (entry, i) -> NOT array_contains(slice({keys}, i + 2, size({record})), entry.key))))"""
 
 
+def parse_object(text: str) -> str:
+    """The text as a record; null unless it is one JSON object."""
+    return _parse_whole(text, False, _plain_numbers(_last_key_wins("parsed")))
+
+
 def parse_record(text: str) -> str:
     """The text as a record; anything but one JSON object gives a record without keys."""
-    return f"coalesce({_parse_whole(text, RECORD_TYPE, _last_key_wins('parsed'))}, map())"
+    return f"coalesce({parse_object(text)}, map())"
 
 
 def parse_record_array(text: str) -> str:
     """The text as an array of records; null unless it is one JSON array of objects."""
     records = f"""if(
         forall(parsed, record -> record IS NOT NULL),
-        transform(parsed, record -> {_last_key_wins("record")}),
+        transform(parsed, record -> {_plain_numbers(_last_key_wins("record"))}),
         NULL)"""
-    return _parse_whole(text, f"array<{RECORD_TYPE}>", records)
+    return _parse_whole(text, True, records)
 
 
 def has_key(record: str, key: str) -> str:

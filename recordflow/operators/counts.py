@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from recordflow.functions.sql import Value, literal, quote
 from recordflow.operators.filters import drop_nulls
 from recordflow.operators.joins import skew_safe_join
-from recordflow.operators.shape import rename_columns
+from recordflow.operators.shape import GROUP_WIDTH
+from recordflow.workspace import checkpoint
 
 
 def group_count(df: DataFrame, keys: Sequence[str], counted: str, into: str = "count") -> DataFrame:
@@ -25,18 +27,34 @@ def pivot_counts(
 ) -> DataFrame:
     """:func:`group_count` with one row per ``index`` and one column ``<column>_<value>`` per value.
 
-    A cell without rows is null. Without ``values``, a job finds them in ascending order, and
-    fails beyond ``spark.sql.pivotMaxValues``.
+    A cell without rows is null. Without ``values``, a job finds them all, in ascending order.
     """
     counts = group_count(df, [index, column], counted, into="_count")
-    if values is None:
-        limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-        distinct = drop_nulls(df, [index, column]).select(quote(column)).distinct()
-        values = [row[0] for row in distinct.orderBy(quote(column)).take(limit + 1)]
-        if len(values) > limit:
-            raise ValueError(f"{column} has more than {limit} values; use group_count instead")
+    chosen = _sorted_values(counts, column) if values is None else values
+    return _spread(counts, index, column, chosen)
+
+
+def pivot_column_groups(
+    df: DataFrame, index: str, column: str, counted: str, width: int = GROUP_WIDTH
+) -> Iterator[DataFrame]:
+    """:func:`pivot_counts` for any number of values, in groups of at most ``width`` columns.
+
+    Every group has all rows and the ``index``.
+    """
+    counts = checkpoint(group_count(df, [index, column], counted, into="_count"))
+    values = _sorted_values(counts, column)
+    for group in batched(values, width) if values else [()]:
+        yield _spread(counts, index, column, group)
+
+
+def _sorted_values(counts: DataFrame, column: str) -> list[Value]:
+    distinct = counts.select(quote(column)).distinct()
+    return distinct.selectExpr(f"sort_array(collect_list({quote(column)}))").first()[0]
+
+
+def _spread(counts: DataFrame, index: str, column: str, values: Sequence[Value]) -> DataFrame:
     wide = counts.groupBy(quote(index)).pivot(quote(column), list(values)).sum("_count")
-    return rename_columns(wide.toDF(index, *map(str, values)), prefix=f"{column}_", keep=[index])
+    return wide.toDF(index, *(f"{column}_{value}" for value in values))
 
 
 def unpivot_counts(wide: DataFrame, index: str, column: str, into: str = "count") -> DataFrame:

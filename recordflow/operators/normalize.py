@@ -118,12 +118,29 @@ def cast_strict(
     The check is a job of its own. An error raised by the cast itself would depend on the plan:
     it vanishes when the column is pruned, and can be moved before the filter that guards it.
     """
-    typed = split_by_types(df, types, not_null)
-    culprit = typed.rejected.select("failed_columns", *map(quote, types)).first()
-    if culprit:
-        col = culprit.failed_columns[0]
-        raise ValueError(f"column {col} holds {culprit[col]!r}, which is no {types[col]}")
-    return typed.accepted
+    for verdict in cast_verdicts(df, types, not_null).collect():
+        if not verdict.passed:
+            col = verdict.column_name
+            raise ValueError(f"column {col} holds {verdict.stopped_by!r}, which is no {types[col]}")
+    return split_by_types(df, types, not_null).accepted
+
+
+def cast_verdicts(
+    df: DataFrame, types: Mapping[str, str], not_null: Collection[str] = ()
+) -> DataFrame:
+    """The check of :func:`cast_strict`, per ``column_name``, from one scan.
+
+    A column has ``passed`` if it has no ``refused_values``; it is ``stopped_by`` the least of them.
+    """
+    refusals = dict.fromkeys(types, "FALSE") | _refusals(df, types, not_null)
+    found = df.selectExpr(
+        *(
+            f"struct(count_if({test}) n, min(if({test}, string({quote(col)}), NULL)) least) c{n}"
+            for n, (col, test) in enumerate(refusals.items())
+        )
+    )
+    rows = {col: [f"c{n}.n = 0", f"c{n}.n", f"c{n}.least"] for n, col in enumerate(refusals)}
+    return stack(found, rows, ["column_name", "passed", "refused_values", "stopped_by"])
 
 
 def cast_dates(df: DataFrame, cols: Iterable[str], fmt: str | None = None) -> DataFrame:

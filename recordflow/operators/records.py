@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import chain
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from recordflow.functions.json_values import (
     all_items,
@@ -17,11 +18,16 @@ from recordflow.functions.json_values import (
     parse_record,
 )
 from recordflow.functions.sql import all_true, any_true, is_in, literal, literals, quote
-from recordflow.operators.shape import SPARSE_SHARE, evaluate_once, is_dense, with_expressions
+from recordflow.operators.shape import (
+    GROUP_WIDTH,
+    SPARSE_SHARE,
+    evaluate_once,
+    is_dense,
+    with_expressions,
+)
 from recordflow.workspace import checkpoint
 
 VALUE_KINDS = ("string", "list", "number", "null", "other")
-MAX_TABLE_WIDTH = 10_000
 
 Synonyms = Mapping[str, Sequence[str]]
 
@@ -155,24 +161,21 @@ def prune_sparse_keys(df: DataFrame, sparsity: DataFrame) -> DataFrame:
     return with_expressions(df.withColumn("_kept", kept), {"attrs": dense}).drop("_kept")
 
 
-def discover_keys(df: DataFrame, max_keys: int = MAX_TABLE_WIDTH) -> list[str]:
-    """All keys of all records, sorted; fails if they are too many to be a table's columns."""
-    found = record_entries(df).select("field").distinct().orderBy("field").take(max_keys + 1)
-    if len(found) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct keys; use record_entries instead")
-    return [row.field for row in found]
+def discover_keys(df: DataFrame) -> list[str]:
+    """All keys of all records, sorted."""
+    return sorted(row.field for row in record_entries(df).select("field").distinct().collect())
 
 
 def name_columns(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
     """Map portable column names to keys, numbering those that would otherwise collide."""
     used = {name.lower() for name in taken}
-    columns = {}
+    columns, numbers = {}, {}
     for key in keys:
         stem = re.sub(r"[^a-z0-9]+", "_", key.lower()).strip("_") or "field"
-        name, number = stem, 1
+        name = stem
         while name in used:
-            number += 1
-            name = f"{stem}_{number}"
+            numbers[stem] = numbers.get(stem, 1) + 1
+            name = f"{stem}_{numbers[stem]}"
         used.add(name)
         columns[name] = key
     return columns
@@ -187,13 +190,25 @@ def records_to_table(df: DataFrame, keys: Mapping[str, str] | None = None) -> Da
     others = [name for name in df.columns if name != "attrs"]
     if keys is None:
         keys = name_columns(discover_keys(df), taken=others)
-    return with_expressions(df, {"attrs": all_items("attrs")}).select(
-        *map(quote, others),
-        *(
-            F.expr(f"attrs[{literal(key)}]").alias(name, metadata={"key": key})
-            for name, key in keys.items()
-        ),
-    )
+    cells = (f"attrs[{literal(key)}] AS {quote(name)}" for name, key in keys.items())
+    table = with_expressions(df, {"attrs": all_items("attrs")})
+    table = table.selectExpr(*map(quote, others), *cells)
+    described = [
+        StructField(column.name, column.dataType, metadata={"key": keys[column.name]})
+        for column in table.schema[len(others) :]
+    ]
+    return table.to(StructType([*table.schema[: len(others)], *described]))
+
+
+def records_to_column_groups(df: DataFrame, width: int = GROUP_WIDTH) -> Iterator[DataFrame]:
+    """:func:`records_to_table` for any number of keys, in groups of at most ``width`` columns.
+
+    Every group has all rows and the columns other than ``attrs``.
+    """
+    records = checkpoint(df)
+    columns = name_columns(discover_keys(records), taken=records.drop("attrs").columns)
+    for group in batched(columns.items(), width) if columns else [()]:
+        yield records_to_table(records, dict(group))
 
 
 def table_to_entries(table: DataFrame) -> DataFrame:

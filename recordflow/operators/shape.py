@@ -12,6 +12,8 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from recordflow.functions.sql import literal, quote
 
 SPARSE_SHARE = 0.9
+# Wide tables are planned and stored in groups of so many columns.
+GROUP_WIDTH = 500
 
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:

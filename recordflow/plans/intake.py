@@ -1,6 +1,7 @@
 """Taking in delivered files: the readable rows go on, and the rest is stored for inspection.
 
-Each function replaces its own tables in ``set_aside``, so they describe the latest intake.
+The ``accept`` functions replace their tables in ``set_aside``, which so describe the latest intake.
+The ``keep`` functions add to the same tables, each file or line once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from recordflow.functions.json_values import items_of, kind_of
 from recordflow.operators.records import record_entries
 from recordflow.sources.deliveries import (
     CATALOG_FEED,
+    ONE_PER_FILE,
     RATING_FEED,
     RECORD_FEED,
     Feed,
@@ -20,7 +22,7 @@ from recordflow.sources.deliveries import (
     scan_records,
     unreadable_files,
 )
-from recordflow.sources.tables import Target
+from recordflow.sources.tables import MergeRule, Target, Warehouse
 from recordflow.workspace import run_concurrently
 
 
@@ -47,6 +49,18 @@ def accept_ratings(files: DataFrame, set_aside: Target) -> DataFrame:
     return scan_ratings(files).drop("arrived_at")
 
 
+def keep_unreadable(files: DataFrame, feed: Feed, set_aside: Warehouse) -> None:
+    """Add the files that are not in the feed's format to those set aside earlier."""
+    table = set_aside.table(f"unreadable_{feed.name}_files")
+    table.merge(unreadable_files(files, feed), ONE_PER_FILE)
+
+
+def keep_malformed_lines(rating_files: DataFrame, set_aside: Warehouse) -> None:
+    """Add the malformed lines of readable rating files to those set aside earlier."""
+    table = set_aside.table("malformed_rating_lines")
+    table.merge(malformed_rating_lines(rating_files), MergeRule(["file_id", "line_no"], "line"))
+
+
 def in_delivery_order(records: DataFrame) -> DataFrame:
     """Give delivered records a ``record_pos``: by the sender's file number, then by place."""
     return records.selectExpr("*", "struct(file_id, pos) AS record_pos")

@@ -64,10 +64,8 @@ def star_columns(stars: Sequence[float] = rules.STARS) -> list[str]:
 
 def star_votes(ratings: DataFrame, stars: Sequence[float] = rules.STARS) -> DataFrame:
     """Each complete rating as its ``movie_id`` and its ``star``, an index into the star columns."""
-    place = f"array_position(array({literals(stars)}), rating)"
-    return drop_nulls(ratings, ["user_id", "movie_id", "rating"]).selectExpr(
-        "movie_id", f"int(pmod({place} - 1, {len(stars) + 1})) AS star"
-    )
+    complete = drop_nulls(ratings, ["user_id", "movie_id", "rating"])
+    return complete.selectExpr("movie_id", _star(stars))
 
 
 def count_stars(
@@ -90,5 +88,21 @@ def rating_distribution(
     movies: DataFrame, ratings: DataFrame, stars: Sequence[float] = rules.STARS
 ) -> DataFrame:
     """Every row of movies with its number of ratings at each star value, 0 if it has none."""
-    counts = count_stars(star_votes(ratings, stars), stars)
+    return _with_counts(movies, count_stars(star_votes(ratings, stars), stars), stars)
+
+
+def with_star_counts(
+    movies: DataFrame, counts: DataFrame, stars: Sequence[float] = rules.STARS
+) -> DataFrame:
+    """:func:`rating_distribution` from the ``count`` of each ``movie_id`` and ``rating``."""
+    votes = counts.selectExpr("movie_id", _star(stars), "`count`")
+    return _with_counts(movies, count_stars(votes, stars, "`count`"), stars)
+
+
+def _star(stars: Sequence[float]) -> str:
+    place = f"array_position(array({literals(stars)}), rating)"
+    return f"int(pmod({place} - 1, {len(stars) + 1})) AS star"
+
+
+def _with_counts(movies: DataFrame, counts: DataFrame, stars: Sequence[float]) -> DataFrame:
     return fill_nulls(left_enrich(movies, counts, "kaggle_id", "movie_id"), star_columns(stars))

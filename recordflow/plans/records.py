@@ -20,7 +20,6 @@ from recordflow.operators.normalize import (
     normalize_money,
     strip_citations,
 )
-from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.records import (
     Synonyms,
     drop_keys,
@@ -33,8 +32,19 @@ from recordflow.operators.records import (
 )
 from recordflow.operators.shape import with_expressions
 from recordflow.plans import rules
+from recordflow.sources.tables import MergeRule, Table
+from recordflow.workspace import scratch_table
 
 RECORD_COLUMNS = ("record_pos", "imdb_id", *rules.RECORD_FIELDS)
+EARLIEST_RECORD = MergeRule(["imdb_id"], "record_pos")
+
+# The keys that have a column of their own in a cleaned record, under any of their names.
+_OWN_KEYS = (
+    "imdb_id",
+    "alt_titles",
+    *rules.RECORD_FIELDS.values(),
+    *(key for synonyms in rules.SYNONYMS.values() for key in synonyms),
+)
 
 
 def film_pages(records: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def identified_films(records: DataFrame) -> DataFrame:
 
 def earliest_per_film(films: DataFrame) -> DataFrame:
     """The row with the lowest ``record_pos`` for each ``imdb_id``, null included."""
-    return dedup_keep_first(films, ["imdb_id"], ["record_pos"])
+    return EARLIEST_RECORD.reduce(films)
 
 
 def copies_per_film(records: DataFrame) -> DataFrame:
@@ -119,22 +129,37 @@ def clean_records(records: DataFrame) -> DataFrame:
 def clean_records_in_full(records: DataFrame) -> DataFrame:
     """:func:`clean_records` plus two maps: ``alt_titles``, and the ``other_fields`` of the page.
 
-    A field is carried along unless it is null for 90% of the films or more. Finding those
-    fields takes further passes, which Catalyst drops if ``other_fields`` is not selected.
+    A field is carried along unless it is null for 90% of the films or more. The pages are parsed
+    and deduplicated once, into a scratch table from which those fields are then found.
     """
-    untyped = merge_synonym_keys(earliest_per_film(identified_films(records)), rules.SYNONYMS)
-    return (
-        earliest_per_film(typed_films(records))
+    pages = (
+        typed_films(records)
+        .selectExpr(*RECORD_COLUMNS, "attrs")
         .transform(fold_keys, rules.ALT_TITLE_KEYS, "alt_titles")
-        .transform(merge_synonym_keys, rules.SYNONYMS)
-        .transform(drop_keys, rules.RECORD_FIELDS.values())
-        .transform(prune_sparse_keys, key_sparsity(untyped))
-        .selectExpr(
-            *RECORD_COLUMNS,
-            f"{all_items('alt_titles')} AS alt_titles",
-            f"{all_items('attrs')} AS other_fields",
+        .transform(drop_keys, _OWN_KEYS)
+    )
+    films = scratch_table(earliest_per_film(pages), "films")
+    return prune_sparse_keys(films, key_sparsity(films)).selectExpr(
+        *RECORD_COLUMNS,
+        f"{all_items('alt_titles')} AS alt_titles",
+        f"{all_items('attrs')} AS other_fields",
+    )
+
+
+def publish_records(records: DataFrame, table: Table) -> None:
+    """Replace the table by :func:`clean_records_in_full`."""
+    table.write(clean_records_in_full(records), "overwrite")
+
+
+def published_extras(published: DataFrame) -> DataFrame:
+    """One row per alternate title and per non-null other field of the published records."""
+    fields, titles = (
+        published.selectExpr(
+            "record_pos", "imdb_id", f"'{kind}' AS kind", f"explode({entries}) AS (field, items)"
         )
+        for kind, entries in (("field", "other_fields"), ("alt_title", "alt_titles"))
     )
+    return fields.where("items IS NOT NULL").union(titles)
 
 
 def canonical_records(records: DataFrame) -> DataFrame:

@@ -6,22 +6,47 @@ deliveries may come in any order or twice, and an interrupted update can be run
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.sql import is_finite, literal
 from recordflow.operators.counts import group_count
 from recordflow.operators.filters import drop_nulls
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.shape import with_expressions
 from recordflow.plans.catalog import clean_catalog, rejected_rows
-from recordflow.plans.intake import in_delivery_order
+from recordflow.plans.intake import in_delivery_order, keep_unreadable
 from recordflow.plans.movies import reconcile_movies
-from recordflow.plans.records import clean_records, earliest_per_film
-from recordflow.sources.deliveries import scan_catalog, scan_records
+from recordflow.plans.records import EARLIEST_RECORD, clean_records
+from recordflow.sources.deliveries import (
+    CATALOG_FEED,
+    ONE_PER_FILE,
+    RECORD_FEED,
+    Feed,
+    scan_catalog,
+    scan_records,
+)
+from recordflow.sources.filesystem import Folder
 from recordflow.sources.schemas import RATING_COLUMNS
-from recordflow.sources.tables import ParquetTable, Warehouse
-from recordflow.workspace import checkpoint, run_concurrently
+from recordflow.sources.tables import LoadReport, MergeRule, ParquetTable, Warehouse, write_table
+from recordflow.workspace import run_concurrently, scratch_table
+
+LATEST_RATING = MergeRule(["user_id", "movie_id"], "epoch_s DESC, rating DESC")
+NEWEST_REVISION = MergeRule(["id"], "file_id DESC NULLS LAST, pos DESC")
+
+_ONE_PER_ROW = MergeRule(["file_id", "pos"], "pos")
+# A null file number marks the first load, which comes before all deliveries.
+_FIRST_LOAD = ("bigint(NULL) AS file_id", "bigint(NULL) AS pos")
+
+
+class NoFullLoadError(RuntimeError):
+    """The warehouse's movies do not come from a finished full load, so they cannot be updated."""
 
 
 def upsert_latest_ratings(ratings: DataFrame, table: ParquetTable) -> None:
@@ -29,101 +54,223 @@ def upsert_latest_ratings(ratings: DataFrame, table: ParquetTable) -> None:
 
     Of two ratings given in the same second, the higher one wins.
     """
-    keys = ["user_id", "movie_id"]
-    latest_first = [F.desc("epoch_s"), F.desc("rating")]
-    complete = drop_nulls(ratings.selectExpr(*RATING_COLUMNS), RATING_COLUMNS)
-    table.merge(complete, keys, lambda rows: dedup_keep_first(rows, keys, latest_first))
+    table.merge(drop_nulls(ratings.selectExpr(*RATING_COLUMNS), RATING_COLUMNS), LATEST_RATING)
+
+
+def first_revisions(cleaned_catalog: DataFrame) -> DataFrame:
+    """Per id, the first load's row that stands last in the file, with null ``file_id, pos``."""
+    last = dedup_keep_first(drop_nulls(cleaned_catalog, ["id"]), ["id"], [F.desc("catalog_pos")])
+    return last.selectExpr("* EXCEPT (catalog_pos)", *_FIRST_LOAD)
+
+
+def delivered_revisions(catalog_files: DataFrame) -> DataFrame:
+    """The delivered rows that cleaning keeps and that have an id, with their ``file_id, pos``."""
+    return drop_nulls(clean_catalog(scan_catalog(catalog_files).drop("arrived_at")), ["id"])
 
 
 def start_catalog(cleaned_catalog: DataFrame, warehouse: Warehouse) -> None:
-    """Store the first load as table ``catalog``: per id, the row that stands last in the file.
+    """Store the first load as table ``catalog``, and each id's rows in it as ``first_load_ids``."""
+    counts = group_count(cleaned_catalog, ["id"], "id", into="copies")
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("catalog").write(first_revisions(cleaned_catalog), "overwrite"),
+        lambda: warehouse.table("first_load_ids").write(counts, "overwrite"),
+    )
 
-    ``first_load_rows`` is the id's number of rows in that load; ``file_id`` and ``pos`` locate
-    a revision and are null so far.
+
+def upsert_catalog(catalog_files: DataFrame, warehouse: Warehouse) -> None:
+    """Give each film in table ``catalog`` its newest valid revision.
+
+    Rows that fail typing are added to ``rejected_catalog_revisions``. If the warehouse has
+    published movies, their next refresh takes these files into account.
     """
-    rows = drop_nulls(cleaned_catalog, ["id"])
-    stored = (
-        dedup_keep_first(rows, ["id"], [F.desc("catalog_pos")])
-        .join(group_count(rows, ["id"], "id", into="first_load_rows"), "id")
-        .selectExpr("* EXCEPT (catalog_pos)", "bigint(NULL) AS file_id", "bigint(NULL) AS pos")
+    with suppress(NoFullLoadError):
+        _pending(warehouse, CATALOG_FEED).merge(catalog_files, ONE_PER_FILE)
+    _merge_revisions(catalog_files, delivered_revisions(catalog_files), warehouse)
+
+
+def catalog_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Table ``catalog`` with each row's ``outcome``: 'kept', 'updated' or 'inserted'."""
+    catalog, first_load = (warehouse.table(name).read() for name in ("catalog", "first_load_ids"))
+    return catalog.join(first_load, "id", "left").selectExpr(
+        "* EXCEPT (copies)",
+        "if(file_id IS NULL, 'kept', if(copies IS NULL, 'inserted', 'updated')) AS outcome",
     )
-    warehouse.table("catalog").write(stored, "overwrite")
 
 
-def upsert_catalog(catalog_files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give each film in table ``catalog`` its newest valid revision; returns the revised ids.
+def start_movies(records: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> LoadReport:
+    """:func:`publish_movies` for parsed records and raw catalog rows."""
+    cleaned_records = scratch_table(clean_records(records), "records")
+    return publish_movies(cleaned_records, clean_catalog(catalog), warehouse)
 
-    Delivered rows that fail typing go to ``rejected_catalog_rows``.
+
+def publish_movies(records: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> LoadReport:
+    """Store a full load's ``movies``, and the cleaned ``records`` and ``catalog`` that refresh it.
+
+    The load counts as finished, and can be refreshed, only once all of them are written.
     """
+    loads, load_id = _full_loads(warehouse), uuid.uuid4().hex
+    movies = reconcile_movies(records, catalog)
+    earliest = with_expressions(records, {"record_pos": f"struct({', '.join(_FIRST_LOAD)})"})
+    loads.append("")
+    report, *_ = run_concurrently(
+        warehouse.spark,
+        lambda: write_table(movies, warehouse.table("movies"), "overwrite", load_id),
+        lambda: warehouse.table("records").write(earliest, "overwrite"),
+        lambda: start_catalog(catalog, warehouse),
+    )
+    loads.append(load_id)
+    return report
+
+
+def state_folder(warehouse: Warehouse) -> str:
+    """Where the updates of the current full load keep their progress."""
+    return f"{warehouse.path}/_updates/{_current_load(warehouse)}"
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return dedup_keep_first(rows, ["id"], [F.desc_nulls_last("file_id"), F.desc("pos")])
 
-    def combine(rows: DataFrame) -> DataFrame:
-        # An id has at most two rows here: the stored one and its newest revision.
-        inherited = {"first_load_rows": "max(first_load_rows) OVER (PARTITION BY id)"}
-        return newest(with_expressions(rows, inherited))
+@contextmanager
+def pending_files(
+    warehouse: Warehouse, new_files: Mapping[Feed, DataFrame]
+) -> Iterator[list[DataFrame]]:
+    """Each feed's new files and those of unfinished runs; all are kept until the block succeeds."""
+    tables = [_pending(warehouse, feed) for feed in new_files]
+    pairs = zip(tables, new_files.values(), strict=True)
+    run_concurrently(warehouse.spark, *(partial(t.merge, new, ONE_PER_FILE) for t, new in pairs))
+    yield [table.read() for table in tables]
+    for table in tables:
+        table.clear()
 
-    delivered = scan_catalog(catalog_files).drop("arrived_at")
-    valid = drop_nulls(clean_catalog(delivered), ["id"]).selectExpr("*", "0L AS first_load_rows")
-    rejects = warehouse.table("rejected_catalog_rows")
-    revisions, _ = run_concurrently(
+
+def refresh_movies(
+    record_files: DataFrame, catalog_files: DataFrame, warehouse: Warehouse
+) -> LoadReport:
+    """Apply deliveries to a full load's tables, reconciling only the films that they affect.
+
+    A warehouse without a finished full load is refused before anything is written. A refresh that
+    stopped is completed by the next, whichever files that one is given.
+    """
+    new_files = {RECORD_FEED: record_files, CATALOG_FEED: catalog_files}
+    with pending_files(warehouse, new_files) as files:
+        return apply_film_files(*files, warehouse)
+
+
+def apply_film_files(
+    record_files: DataFrame, catalog_files: DataFrame, warehouse: Warehouse
+) -> LoadReport:
+    """The writes of :func:`refresh_movies`, each of which may be repeated."""
+    records, revisions = _changes(record_files, catalog_files)
+    affected, rebuilt = _rebuild(records, revisions, warehouse)
+    movies, batch = warehouse.table("movies"), f"{_current_load(warehouse)}-{uuid.uuid4().hex}"
+    others = skew_safe_join(movies.read(), affected, ["kaggle_id"], "anti", match_nulls=True)
+    report, *_ = run_concurrently(
         warehouse.spark,
-        lambda: checkpoint(newest(valid)),
-        lambda: rejects.write(rejected_rows(delivered), "overwrite"),
+        lambda: write_table(others.unionByName(rebuilt), movies, "truncate", batch),
+        lambda: warehouse.table("records").merge(records, EARLIEST_RECORD),
+        lambda: _merge_revisions(catalog_files, revisions, warehouse),
+        lambda: keep_unreadable(record_files, RECORD_FEED, warehouse),
+        lambda: keep_unreadable(catalog_files, CATALOG_FEED, warehouse),
     )
-    warehouse.table("catalog").merge(revisions, ["id"], combine)
-    return revisions.select("id")
+    return report
 
 
-def catalog_outcomes(warehouse: Warehouse) -> DataFrame:
-    """Table ``catalog`` with each row's ``outcome``: 'kept', 'updated' or 'inserted'."""
-    outcome = """CASE WHEN file_id IS NULL THEN 'kept' WHEN first_load_rows > 0 THEN 'updated'
-        ELSE 'inserted' END"""
-    return with_expressions(warehouse.table("catalog").read(), {"outcome": outcome})
+def movie_changes(
+    record_files: DataFrame, catalog_files: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """What these files would do to each ``kaggle_id`` that they change; no table is written.
+
+    The ``change`` is 'added', 'removed', 'updated' in the ``changed_columns``, or 'deduplicated'
+    if it merely has several ``old_rows``.
+    """
+    _current_load(warehouse)
+    affected, new = _rebuild(*_changes(record_files, catalog_files), warehouse)
+    new = scratch_table(new, "new-movies")
+    published = warehouse.table("movies").read()
+    old = skew_safe_join(published, affected, ["kaggle_id"], "semi", match_nulls=True)
+    differing = (f"max(if({_same(*column)}, NULL, {literal(column[0])}))" for column in new.dtypes)
+    sides = (
+        old.selectExpr("kaggle_id", "struct(*) AS old"),
+        new.selectExpr("kaggle_id", "struct(*) AS new"),
+    )
+    compared = (
+        skew_safe_join(*sides, ["kaggle_id"], "left")
+        .groupBy("kaggle_id", F.expr("new IS NULL AS removed"))
+        .agg(
+            F.expr("count(*) AS old_rows"),
+            F.expr(f"array_compact(array({', '.join(differing)})) AS differing"),
+        )
+        .selectExpr(
+            "kaggle_id",
+            """CASE WHEN removed THEN 'removed' WHEN size(differing) > 0 THEN 'updated'
+                WHEN old_rows > 1 THEN 'deduplicated' END AS change""",
+            "old_rows",
+            "if(removed, array(), differing) AS changed_columns",
+        )
+    )
+    added = skew_safe_join(new, old.select("kaggle_id").distinct(), ["kaggle_id"], "anti")
+    added = added.selectExpr("kaggle_id", "'added'", "0L", "array()")
+    return compared.where("change IS NOT NULL").union(added)
+
 
+def _same(column: str, kind: str) -> str:
+    old, new = f"old.{column}", f"new.{column}"
+    if kind != "double":
+        return f"{old} <=> {new}"
+    close = f"abs({old} - {new}) <= 1e-9 * greatest(abs({old}), abs({new}))"
+    return f"{old} <=> {new} OR {is_finite(f'{old} - {new}')} AND {close}"
 
-def start_movies(records: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> None:
-    """Store the first load: ``movies``, and the ``records`` and ``catalog`` that refresh it."""
-    # A null file number sorts the first load's records before all delivered ones.
-    position = "struct(bigint(NULL) AS file_id, record_pos AS pos)"
-    cleaned_records = clean_records(with_expressions(records, {"record_pos": position}))
-    cleaned_catalog = clean_catalog(catalog)
 
-    def store_records_and_movies() -> None:
-        stored = warehouse.table("records")
-        stored.write(cleaned_records, "overwrite")
-        movies = reconcile_movies(stored.read(), cleaned_catalog)
-        warehouse.table("movies").write(movies, "overwrite")
+def _full_loads(warehouse: Warehouse) -> Folder:
+    """An empty entry for every full load that began, and its id once it has finished."""
+    return Folder(warehouse.spark, f"{warehouse.path}/_full_loads")
 
+
+def _current_load(warehouse: Warehouse) -> str:
+    load_id = _full_loads(warehouse).latest()
+    if not load_id or not (warehouse.table("movies").last_batch() or "").startswith(load_id):
+        raise NoFullLoadError(f"{warehouse.path} holds no finished full load")
+    return load_id
+
+
+def _pending(warehouse: Warehouse, feed: Feed) -> ParquetTable:
+    return ParquetTable(warehouse.spark, f"{state_folder(warehouse)}/pending_{feed.name}")
+
+
+def _merge_revisions(catalog_files: DataFrame, revisions: DataFrame, warehouse: Warehouse) -> None:
+    rejected = rejected_rows(scan_catalog(catalog_files).drop("arrived_at"))
     run_concurrently(
-        warehouse.spark, store_records_and_movies, lambda: start_catalog(cleaned_catalog, warehouse)
+        warehouse.spark,
+        lambda: warehouse.table("catalog").merge(revisions, NEWEST_REVISION),
+        lambda: warehouse.table("rejected_catalog_revisions").merge(rejected, _ONE_PER_ROW),
     )
 
 
-def refresh_movies(record_files: DataFrame, catalog_files: DataFrame, warehouse: Warehouse) -> None:
-    """Apply deliveries to the tables of :func:`start_movies`, reconciling only affected films.
+def _changes(record_files: DataFrame, catalog_files: DataFrame) -> list[DataFrame]:
+    """The earliest delivered record of each film, and the newest revision of each id."""
+    records = clean_records(in_delivery_order(scan_records(record_files)))
+    revisions = NEWEST_REVISION.reduce(delivered_revisions(catalog_files))
+    stores = (partial(scratch_table, rows, "changes") for rows in (records, revisions))
+    return run_concurrently(record_files.sparkSession, *stores)
 
-    Those are the films with a revision or a delivered record, and those that the first load
-    published from a catalog row that had no id or was not its id's last.
-    """
-    stored_records = warehouse.table("records")
 
-    def merge_records() -> DataFrame:
-        delivered = checkpoint(clean_records(in_delivery_order(scan_records(record_files))))
-        stored_records.merge(delivered, ["imdb_id"], earliest_per_film)
-        return delivered.select("imdb_id")
+def _rebuild(
+    records: DataFrame, revisions: DataFrame, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame]:
+    """The ids whose movies the changes can affect, and those movies as they now should be.
 
-    delivered_codes, revised_ids = run_concurrently(
-        warehouse.spark, merge_records, lambda: upsert_catalog(catalog_files, warehouse)
-    )
+    Besides films with a revision or a delivered record, these are the ones that the first load
+    published from a catalog row that had no id or was not its id's last.
+    """
     catalog = warehouse.table("catalog").read()
-    affected = checkpoint(
-        skew_safe_join(catalog, delivered_codes, ["imdb_id"], "left_semi")
-        .select("id")
-        .union(revised_ids)
-        .union(catalog.where("first_load_rows > 1").select("id"))
-        .union(warehouse.spark.sql("SELECT bigint(NULL)"))
+    causes = (
+        skew_safe_join(catalog, records.select("imdb_id"), ["imdb_id"], "semi"),
+        revisions,
+        warehouse.table("first_load_ids").read().where("copies > 1"),
+        warehouse.spark.sql("SELECT bigint(NULL) AS id"),
     )
-    rebuilt = reconcile_movies(stored_records.read(), catalog.join(affected, "id", "left_semi"))
-    warehouse.table("movies").rewrite(affected.toDF("kaggle_id"), lambda outdated: rebuilt)
+    ids = reduce(DataFrame.union, (rows.select("id") for rows in causes)).distinct()
+    ids = scratch_table(ids, "affected-ids")
+    rows = NEWEST_REVISION.reduce(catalog.join(ids, "id", "semi").unionByName(revisions))
+    rows = scratch_table(rows, "affected-rows")
+    codes = rows.select("imdb_id").distinct()
+    pages = warehouse.table("records").read().join(codes, "imdb_id", "semi").unionByName(records)
+    return ids.toDF("kaggle_id"), reconcile_movies(EARLIEST_RECORD.reduce(pages), rows)

@@ -30,6 +30,17 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("catalog_pos", *rules.CATALOG_TYPES)
 
 
+def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each number column of the non-adult rows passes a strict cast, and what stops it."""
+    numbers = {name: kind for name, kind in rules.CATALOG_TYPES.items() if kind != "date"}
+    return normalize.cast_verdicts(filter_by_flag(spark, data_dir), numbers, rules.CATALOG_REQUIRED)
+
+
+def cast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the release dates of the non-adult rows pass a strict cast, and what stops it."""
+    return normalize.cast_verdicts(filter_by_flag(spark, data_dir), {"release_date": "date"})
+
+
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that identify each cleaned catalog row."""
     identifying = ["catalog_pos", "id", "imdb_id", "title", "release_date"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.functions.sql import is_finite
@@ -10,7 +12,7 @@ from recordflow.plans import ratings
 from recordflow.queries.catalog import clean_catalog
 from recordflow.sources.deliveries import scan_ratings
 from recordflow.sources.schemas import RATING_COLUMNS, read_table
-from recordflow.sources.tables import ParquetTable
+from recordflow.sources.tables import WideTable
 from recordflow.workspace import scratch_folder
 
 
@@ -33,10 +35,12 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the film by rating cross-table, and list its cells as stored."""
     finite = _ratings(spark, data_dir).where(is_finite("rating"))
-    table = ParquetTable(spark, scratch_folder(spark, "rating-counts"))
-    table.write(counts.pivot_counts(finite, "movie_id", "rating", "user_id"), "overwrite")
-    cells = counts.unpivot_counts(table.read(), "movie_id", "rating", into="ratings")
-    return cells.selectExpr("movie_id", "double(rating) AS rating", "ratings")
+    table = WideTable(spark, scratch_folder(spark, "rating-counts"))
+    table.write(counts.pivot_column_groups(finite, "movie_id", "rating", "user_id"))
+    cells = (counts.unpivot_counts(group, "movie_id", "rating") for group in table.read_groups())
+    return reduce(DataFrame.union, cells).selectExpr(
+        "movie_id", "double(rating) AS rating", "`count` AS ratings"
+    )
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.functions.json_values import items_of
@@ -10,7 +12,7 @@ from recordflow.operators import records as operators
 from recordflow.plans import record_checks, records, rules
 from recordflow.sources.deliveries import scan_records
 from recordflow.sources.schemas import read_for_parsing, read_table
-from recordflow.sources.tables import ParquetTable
+from recordflow.sources.tables import ParquetTable, WideTable
 from recordflow.workspace import scratch_folder
 
 _ITEMS = f"{items_of('value')} AS items"
@@ -23,8 +25,12 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per film, with money, dates and durations parsed from free text."""
-    in_full = records.clean_records_in_full(parsed_records(spark, data_dir))
-    return in_full.selectExpr(*records.RECORD_COLUMNS)
+    return _stored_records(spark, data_dir).selectExpr(*records.RECORD_COLUMNS)
+
+
+def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned records in full, and list their alternate titles and other fields."""
+    return records.published_extras(_stored_records(spark, data_dir))
 
 
 def filter_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +66,10 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records with one column per key, and list the stored cells that have a value."""
-    table = ParquetTable(spark, scratch_folder(spark, "wide-records"))
-    table.write(
-        operators.records_to_table(parsed_records(spark, data_dir).drop("record_json")), "overwrite"
-    )
-    return operators.table_to_entries(table.read())
+    table = WideTable(spark, scratch_folder(spark, "wide-records"))
+    pages = parsed_records(spark, data_dir).drop("record_json")
+    table.write(operators.records_to_column_groups(pages))
+    return reduce(DataFrame.union, map(operators.table_to_entries, table.read_groups()))
 
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +157,9 @@ def discarded_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _values_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_checks.values_to_parse(parsed_records(spark, data_dir))
+
+
+def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = ParquetTable(spark, scratch_folder(spark, "clean-records"))
+    records.publish_records(parsed_records(spark, data_dir), table)
+    return table.read()

@@ -13,24 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.csv_text import count_csv_records, csv_fields, csv_records
 from recordflow.functions.epoch import utc_timestamp
 from recordflow.functions.json_values import parse_record_array
 from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import evaluate_once
-from recordflow.sources.files import read_whole_files, stream_whole_files
-from recordflow.sources.filesystem import stored_bytes
+from recordflow.sources.files import read_empty_files, read_whole_files, stream_whole_files
 from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
+from recordflow.sources.tables import MergeRule
 
-LARGEST_FILE_BYTES = 2 << 30
 ROWS_PER_RUN = 256
+ONE_PER_FILE = MergeRule(["file_id"], "arrived_at")
 
 _OBJECTS = parse_record_array("file_text")
 
-# A non-empty CSV record. A quote protects commas and line breaks only at the start of a field.
-_CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = literal(rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-
 _INTEGER = r"-?\d{1,18}+"
 _RATING_LINE = literal(
     rf"^(?:{_INTEGER})?,(?:{_INTEGER})?,(?:{_INTEGER}(?:\.\d++)?)?,(?:{_INTEGER})?\z"
@@ -64,7 +61,7 @@ def _csv_feed(name: str, header: Sequence[str], row_count: str) -> Feed:
 
 
 RECORD_FEED = Feed("records", f"{_OBJECTS} IS NOT NULL", f"array_size({_OBJECTS})")
-CATALOG_FEED = _csv_feed("catalog", CATALOG_COLUMNS, f"regexp_count(file_text, {_CSV_RECORD}) - 1")
+CATALOG_FEED = _csv_feed("catalog", CATALOG_COLUMNS, f"{count_csv_records('file_text')} - 1")
 RATING_FEED = _csv_feed(
     "ratings",
     RATINGS_HEADER,
@@ -80,8 +77,13 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(read_whole_files(spark, folder))
 
 
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries of length 0 alone, which have no time of arrival. No file is opened."""
+    return _as_deliveries(read_empty_files(spark, folder))
+
+
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """:func:`read_deliveries` as a stream, which does not see files of length 0."""
+    """:func:`read_deliveries` as a stream, which lacks the :func:`empty_deliveries`."""
     return _as_deliveries(stream_whole_files(spark, folder, files_per_batch))
 
 
@@ -101,15 +103,10 @@ def scan_catalog(files: DataFrame) -> DataFrame:
 
     Empty and missing fields are null, and extra ones are ignored.
     """
-    records = f"regexp_extract_all(file_text, {_CSV_RECORD}, 0)"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    fields = f"""transform(
-        regexp_extract_all(record || ',', {literal(f"({_CSV_FIELD}),")}),
-        f -> if(f IN ('', '""'), NULL, {unquoted}))"""
     return (
-        _file_rows(files.where(CATALOG_FEED.is_readable), records, "record")
+        _file_rows(files.where(CATALOG_FEED.is_readable), csv_records("file_text"), "record")
         .where("number > 0")
-        .transform(evaluate_once, "fields", fields)
+        .transform(evaluate_once, "fields", csv_fields("record"))
         .selectExpr(
             "file_id",
             "arrived_at",
@@ -175,12 +172,12 @@ def _file_rows(files: DataFrame, rows: str, name: str) -> DataFrame:
     """Cut each file into the array ``rows``, and give each row its ``number`` from 0.
 
     One task has to cut a file, but need not go on to work through all its rows. They are dealt out
-    in runs, unless the input is a stream or so large that no file exceeds one core's share of it.
+    in runs, to partitions that Spark sizes; streams have no such sizing.
     """
     cut = files.selectExpr("file_id", "arrived_at", f"posexplode({rows}) AS (number, _row)")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and stored_bytes(files) < cores * LARGEST_FILE_BYTES:
-        cut = cut.repartition(cores, "file_id", F.expr(f"number div {ROWS_PER_RUN}"))
+    if not files.isStreaming:
+        runs = cut.selectExpr("*", f"number div {ROWS_PER_RUN} AS _run")
+        cut = runs.hint("rebalance", "file_id", "_run").drop("_run")
     # This keeps filters on the rows from being moved back into the cutting task.
     return evaluate_once(cut, name, "_row").drop("_row")
 

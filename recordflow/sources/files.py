@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from recordflow.functions.json_values import parse_record_array
-from recordflow.functions.sql import literal
-from recordflow.operators.records import parse_records
-from recordflow.sources.filesystem import input_files
+from recordflow.functions.csv_text import csv_fields, csv_records
+from recordflow.functions.json_values import parse_object, parse_record_array
+from recordflow.functions.sql import literal, literals, quote
+from recordflow.operators.shape import evaluate_once
+from recordflow.sources.filesystem import listed_files
 
 # Listings and scans spell a URI without a host differently.
 _LOCATION = "replace({}, ':///', ':/') AS source_file"
@@ -35,10 +35,12 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     Spark's scans skip files of length 0, so those are added from the listing, without a time.
     """
     files = _scan(spark, path, "binaryFile")
-    filled = files.selectExpr(*_WHOLE_FILE)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
-    empty = listed.selectExpr(_LOCATION.format("uri"), "NULL", "''")
-    return filled.union(empty.join(filled, "source_file", "left_anti"))
+    return files.selectExpr(*_WHOLE_FILE).union(_without_rows(files))
+
+
+def read_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_whole_files` for files of length 0."""
+    return _without_rows(_scan(spark, path, "binaryFile"))
 
 
 def stream_whole_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -65,7 +67,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     message = "concat('not a JSON array of objects: ', source_file)"
     records = f"coalesce({parse_record_array('text')}, raise_error({message}))"
-    files = read_whole_files(spark, path)
+    files = _with_files(read_whole_files(spark, path), path)
     return files.selectExpr("source_file", f"posexplode({records}) AS (pos, attrs)")
 
 
@@ -73,47 +75,91 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files of any size, as ``source_file, pos, attrs``.
 
     ``pos`` orders the records of one file: the byte offset of the split, then a number that rises
-    within it. A line that is no JSON object gives a record without keys.
+    within it. Blank lines are skipped. A file without a record is refused at once, and reading
+    fails on any line that is no JSON object.
     """
-    lines = _scan(spark, path, "text").selectExpr(
-        "_metadata.file_path AS source_file",
+    lines = _with_files(_scan(spark, path, "text"), path).where(r"value RLIKE r'\S'")
+    blank = _without_rows(lines).first()
+    if blank:
+        raise SourceError(f"{blank.source_file} holds no JSON object")
+    placed = lines.selectExpr(
+        _WHOLE_FILE[0],
         "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS pos",
         "value",
     )
-    return parse_records(lines, "value").drop("value")
+    message = "concat('a line is no JSON object in ', source_file)"
+    record = f"coalesce({parse_object('value')}, raise_error({message}))"
+    return evaluate_once(placed, "attrs", record).drop("value")
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    multiline: bool = False,
-    ragged: bool = False,
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Read CSV files with a header; without a schema, every column is text.
 
     Each file's header must match the schema: the first one is checked at once, the others as
-    they are read. ``multiline`` allows line breaks inside quotes, but such files cannot be split
-    between tasks. ``ragged`` pads short rows and cuts long ones; otherwise a malformed row fails
-    the read.
+    they are read. A malformed row fails the read. ``multiline`` allows line breaks inside quotes,
+    through :func:`read_csv_records`; other files may be of any size and are split between tasks.
+    """
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    columns = reader.csv(path).schema if schema is None else StructType.fromDDL(schema)
+    if multiline:
+        texts = read_csv_records(spark, path, columns.names)
+        return texts.select(*(texts[quote(c.name)].cast(c.dataType) for c in columns))
+    if schema is not None:
+        _check_first_header(spark, path, columns.names)
+    return reader.schema(columns).csv(path)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, names: Sequence[str], ragged: bool = False
+) -> DataFrame:
+    """Read CSV files with these column names as text, each row with its place in ``csv_pos``.
+
+    Every character inside quotes is kept, and lines may end in LF or CRLF within one file, neither
+    of which Spark's own reader offers. One task cuts a file, so it must be under 2 GB. ``ragged``
+    pads short rows and cuts long ones; otherwise they fail the read.
     """
-    reader = spark.read.options(
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-        mode="PERMISSIVE" if ragged else "FAILFAST",
+    _check_first_header(spark, path, names)
+    records = csv_records("trim(LEADING '\ufeff' FROM text)")
+    has_header = f"{csv_fields('get(records, 0)')} <=> array({literals(names)})"
+    checked = f"if({has_header}, records, raise_error(concat('wrong header in ', source_file)))"
+    fits = f"{ragged} OR size(fields) = {len(names)}"
+    fitting = f"if({fits}, fields, raise_error(concat('a ragged row in ', source_file)))"
+    return (
+        _scan(spark, path, "binaryFile")
+        .selectExpr(*_WHOLE_FILE)
+        .transform(evaluate_once, "records", records)
+        .selectExpr("source_file", f"posexplode({checked}) AS (number, record)")
+        .where("number > 0")
+        .transform(evaluate_once, "fields", csv_fields("record"))
+        .transform(evaluate_once, "cells", fitting)
+        .selectExpr(
+            "struct(source_file, number) AS csv_pos",
+            *(f"get(cells, {place}) AS {quote(name)}" for place, name in enumerate(names)),
+        )
+    )
+
+
+def _with_files(scan: DataFrame, path: str) -> DataFrame:
+    if listed_files(scan).isEmpty():
+        raise SourceError(f"{path} holds no files")
+    return scan
+
+
+def _without_rows(scan: DataFrame) -> DataFrame:
+    """The listed files from which the scan gets no row, in the layout of whole files."""
+    listed = listed_files(scan).selectExpr(
+        _LOCATION.format("uri"), "timestamp(NULL) AS modified", "'' AS text"
     )
-    if schema is None:
-        return reader.csv(path)
-    _check_first_header(spark, path, StructType.fromDDL(schema).names)
-    return reader.schema(schema).csv(path)
+    return listed.join(scan.selectExpr(_WHOLE_FILE[0]).distinct(), "source_file", "anti")
 
 
 def _check_first_header(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    header = ",".join(names)
     first_line = _scan(spark, path, "text").first()
-    if first_line is None or first_line.value.replace('"', "").split(",") != list(names):
-        raise SourceError(f"{path} does not start with the header {literal(','.join(names))}")
+    if first_line is None or first_line.value.replace('"', "") != header.replace('"', ""):
+        raise SourceError(f"{path} does not start with the header {literal(header)}")
 
 
 def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -8,14 +8,12 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """The URIs of the files that a scan reads, like ``df.inputFiles()``."""
-    return _fetch(df.sparkSession, df._jdf.inputFiles())
-
-
-def stored_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of ``df``; for a scan, the total size of its files."""
-    return df._jdf.queryExecution().analyzed().stats().sizeInBytes()
+def listed_files(scan: DataFrame) -> DataFrame:
+    """One row with the ``uri`` of each file that a scan covers, those of length 0 included."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toList()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -36,6 +34,19 @@ class Folder:
         paths = _fetch(self._spark, file_util.stat2Paths(self._fs.listStatus(folder)))
         return sorted(name for name in map(basename, paths) if not name.startswith("."))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self._fs.exists(self._hadoop_path(self.path, name))
+
+    def latest(self) -> str | None:
+        """The text that was last given to :meth:`append`, if any."""
+        names = self.names()
+        return self.read(names[-1]) if names else None
+
+    def append(self, text: str) -> None:
+        """Add a file under the next number."""
+        self.add(f"{int(max(self.names(), default=0)) + 1:012d}", text)
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._fs.open(self._hadoop_path(self.path, name))

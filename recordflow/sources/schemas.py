@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.sources.filesystem import stored_bytes
-
 # The catalog CSV's columns, in file order. All are read as text and typed later.
 CATALOG_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "homepage", "id", "imdb_id",
@@ -30,8 +28,6 @@ TABLES = {
     "rating_files": DELIVERIES,
 }
 
-SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -41,11 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for tables of raw text, which is compact but costly to parse.
 
-    Spark would read a small one with too few tasks to keep the cores busy, so that is spread by
-    its unique first column. A table with enough splits is not shuffled.
+    Splits of compressed bytes are a poor measure of that cost, so the rows are dealt out by their
+    unique first column, in partitions that Spark sizes by the text itself.
     """
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(table) >= cores * SMALLEST_SPLIT_BYTES:
-        return table
-    return table.repartition(cores, table.columns[0])
+    return table.hint("rebalance", table.columns[0])

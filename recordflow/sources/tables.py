@@ -11,17 +11,20 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from posixpath import dirname
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.operators.joins import skew_safe_join
+from recordflow.functions.sql import quote
+from recordflow.operators.counts import group_count
 from recordflow.operators.shape import select_columns
-from recordflow.sources.filesystem import Folder, input_files
+from recordflow.sources.filesystem import Folder
+from recordflow.workspace import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +37,11 @@ class TableExistsError(RuntimeError):
 
 
 class Table(Protocol):
-    """A stored table whose writes are all or nothing."""
+    """A stored table whose writes are all or nothing.
+
+    A write may carry a ``batch`` id, which is stored with it. Repeating the last batch changes
+    nothing, so it is safe to retry after a crash.
+    """
 
     name: str
 
@@ -42,9 +49,15 @@ class Table(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def schema(self) -> StructType: ...
+
     def count(self) -> int: ...
 
-    def write(self, df: DataFrame, mode: WriteMode) -> None: ...
+    def count_by(self, keys: Sequence[str], counted: str) -> DataFrame: ...
+
+    def last_batch(self) -> str | None: ...
+
+    def write(self, df: DataFrame, mode: WriteMode, batch: str | None = None) -> None: ...
 
 
 class Target(Protocol):
@@ -62,10 +75,32 @@ class LoadReport:
     seconds: float
 
 
-def write_table(df: DataFrame, table: Table, mode: WriteMode) -> LoadReport:
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows with equal keys, nulls included, become one.
+
+    The first in the SQL order ``first_by`` wins; without an order, the other columns are summed.
+    """
+
+    keys: Sequence[str]
+    first_by: str | None = None
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key. Each task reduces its own rows before they are shuffled."""
+        keys = [quote(key) for key in self.keys]
+        if self.first_by is None:
+            others = [quote(name) for name in rows.columns if name not in self.keys]
+            return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in others))
+        place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {self.first_by})"
+        return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def write_table(
+    df: DataFrame, table: Table, mode: WriteMode, batch: str | None = None
+) -> LoadReport:
     """Write the rows, then count the stored table and log the outcome."""
     started = time.monotonic()
-    table.write(df, mode)
+    table.write(df, mode, batch)
     report = LoadReport(table.name, table.count(), time.monotonic() - started)
     log.info("%s holds %d rows after %.1f s", report.table, report.rows, report.seconds)
     return report
@@ -79,7 +114,7 @@ def rows_for_mode(df: DataFrame, table: Table, mode: WriteMode) -> DataFrame:
         return df
     if mode == "errorifexists":
         raise TableExistsError(f"table {table.name} exists already")
-    defined = dict(table.read().dtypes)
+    defined = {column.name: column.dataType.simpleString() for column in table.schema()}
     if dict(df.dtypes) != defined:
         raise ValueError(f"table {table.name} has the columns {defined}, not {dict(df.dtypes)}")
     return select_columns(df, defined)
@@ -89,8 +124,7 @@ class ParquetTable:
     """Parquet files in a folder, with a numbered list of the current ones in ``_versions``.
 
     There must be one writer at a time. Superseded files are never removed, so a DataFrame read
-    before a change stays valid. A change may carry a ``batch`` id; repeating the latest batch
-    changes nothing, which makes it safe to retry after a crash.
+    before a change stays valid.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -105,88 +139,113 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
-        current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._read(current.schema, current.parts)
+        current = self._existing()
+        paths = [f"{self.path}/{part}" for part in current.parts]
+        rows = self.spark.read.schema(current.schema).parquet(*paths)
+        return current.rule.reduce(rows) if current.rule and len(paths) > 1 else rows
+
+    def schema(self) -> StructType:
+        """The table's definition."""
+        return self._existing().schema
 
     def count(self) -> int:
         """The number of rows."""
         return self.read().count()
 
+    def count_by(self, keys: Sequence[str], counted: str) -> DataFrame:
+        """Per combination of non-null keys, the ``count`` of values in a column."""
+        return group_count(self.read(), keys, counted)
+
+    def last_batch(self) -> str | None:
+        """The id that the last change carried."""
+        return self._current().batch
+
     def create_if_missing(self, schema: StructType) -> None:
         """Define the table, without rows, unless it exists."""
         if not self.exists():
-            self._publish(_Version(1, schema, [], None))
+            self._publish(_Version(schema=schema))
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self._publish(replace(self._existing(), parts=(), batch=None))
 
-    def write(self, df: DataFrame, mode: WriteMode, batch: int | None = None) -> None:
-        """Create, replace or extend the table."""
+    def write(self, df: DataFrame, mode: WriteMode, batch: str | None = None) -> None:
+        """Create, replace or extend the table. Appending to a merged table is another merge."""
         current = self._current()
-        if batch is None or batch != current.batch:
-            kept = current.parts if mode == "append" else []
-            self._commit(current, kept, rows_for_mode(df, self, mode), batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
+        kept = current if mode == "append" else replace(current, parts=(), rule=None)
+        self._commit(kept, df, mode, batch)
+
+    def merge(self, changes: DataFrame, rule: MergeRule, batch: str | None = None) -> None:
         """Update and insert rows, creating the table if needed.
 
-        ``combine`` gets the changes together with the stored rows of the same keys, and returns
-        the rows to store for those keys. ``changes`` is read several times.
+        Only the reduced changes are written, and no stored row is read. Readers apply the rule,
+        at the price of one shuffle, until :meth:`compact` folds the changes in.
         """
-        if self._current().parts:
-            changed = select_columns(changes, keys)
-            self.rewrite(changed, lambda stored: combine(stored.unionByName(changes)), batch)
-        else:
-            self.write(combine(changes), "append", batch)
-
-    def rewrite(
-        self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the rows that match a row of ``keys`` by what ``rebuild`` makes of them.
-
-        Null keys match each other. A scan of the key columns finds the files that hold such
-        rows, and only those files are rewritten.
-        """
-        current = self._current()
-        if batch is not None and batch == current.batch:
-            return
-
-        def matching(rows: DataFrame, how: str) -> DataFrame:
-            return skew_safe_join(rows, keys.distinct(), keys.columns, how, match_nulls=True)
+        self._commit(replace(self._current(), rule=rule), changes, "append", batch)
 
-        stored = self.read()
-        located = stored.selectExpr("*", "_metadata.file_path AS _file")
-        hits = matching(located, "left_semi").select("_file").distinct().collect()
-        touched = {_part_name(row[0]) for row in hits}
-        affected = self._read(current.schema, sorted(touched))
-        rows = matching(affected, "left_anti").unionByName(rebuild(matching(affected, "left_semi")))
-        untouched = _parts_without(current.parts, map(_part_name, input_files(stored)), touched)
-        self._commit(current, untouched, rows_for_mode(rows, self, "append"), batch)
+    def compact(self) -> None:
+        """Rewrite all appends and merges as one part, which readers need not reduce."""
+        current = self._existing()
+        if len(current.parts) > 1:
+            self._publish(replace(current, parts=[self._write_part(self.read())]))
 
     def _current(self) -> _Version:
         names = self._versions.names()
         if not names:
-            return _Version(0, None, [], None)
+            return _Version()
         saved = json.loads(self._versions.read(names[-1]))
-        return _Version(**saved | {"schema": StructType.fromJson(saved["schema"])})
+        rule = MergeRule(**saved["rule"]) if saved.get("rule") else None
+        return _Version(**saved | {"schema": StructType.fromJson(saved["schema"]), "rule": rule})
+
+    def _existing(self) -> _Version:
+        current = self._current()
+        if current.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return current
+
+    def _commit(self, kept: _Version, df: DataFrame, mode: WriteMode, batch: str | None) -> None:
+        if batch is not None and batch == kept.batch:
+            return
+        rows = rows_for_mode(kept.rule.reduce(df) if kept.rule else df, self, mode)
+        parts = [*kept.parts, self._write_part(rows)]
+        self._publish(replace(kept, schema=rows.schema, parts=parts, batch=batch))
+
+    def _write_part(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/{part}")
+        return part
+
+    def _publish(self, changed: _Version) -> None:
+        """Record the successor of the version that ``changed`` was derived from."""
+        number, rule = changed.number + 1, changed.rule and vars(changed.rule)
+        saved = {"number": number, "schema": changed.schema.jsonValue(), "rule": rule}
+        self._versions.add(f"{number:012d}.json", json.dumps(vars(changed) | saved))
+
 
-    def _read(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+class WideTable:
+    """A table of any width, stored as groups of columns that each repeat its key."""
 
-    def _commit(self, base: _Version, kept: list[str], rows: DataFrame, batch: int | None) -> None:
-        number = base.number + 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._publish(_Version(number, rows.schema, [*kept, folder], batch))
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._versions = Folder(spark, f"{self.path}/_versions")
 
-    def _publish(self, version: _Version) -> None:
-        saved = vars(version) | {"schema": version.schema.jsonValue()}
-        self._versions.add(f"{version.number:012d}.json", json.dumps(saved))
+    def write(self, groups: Iterable[DataFrame]) -> None:
+        """Replace the table by these groups, all at once."""
+        named = {uuid.uuid4().hex: group for group in groups}
+        writes = (partial(self._group(name).write, df, "overwrite") for name, df in named.items())
+        run_concurrently(self.spark, *writes)
+        self._versions.append(json.dumps(list(named)))
+
+    def read_groups(self) -> list[DataFrame]:
+        """The groups in their order."""
+        names = self._versions.latest()
+        if names is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return [self._group(name).read() for name in json.loads(names)]
+
+    def _group(self, name: str) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
@@ -203,20 +262,10 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a table. Its ``parts`` are whole folders or single files in them."""
-
-    number: int
-    schema: StructType | None
-    parts: list[str]
-    batch: int | None
-
-
-def _part_name(file_uri: str) -> str:
-    return "/".join(file_uri.split("/")[-2:])
-
+    """One state of a table. Its ``parts`` are folders."""
 
-def _parts_without(parts: list[str], files: Iterable[str], dropped: set[str]) -> list[str]:
-    """The parts less the dropped files; a folder that loses one is listed file by file."""
-    opened = set(map(dirname, dropped))
-    siblings = {file for file in files if dirname(file) in opened}
-    return sorted(({*parts} - opened | siblings) - dropped)
+    number: int = 0
+    schema: StructType | None = None
+    parts: Sequence[str] = ()
+    batch: str | None = None
+    rule: MergeRule | None = None

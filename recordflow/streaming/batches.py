@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+import json
+from collections.abc import Callable, Mapping
+from posixpath import basename
+from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.sources.files import stream_reader
-from recordflow.sources.filesystem import Folder, input_files
+from recordflow.sources.filesystem import Folder
 from recordflow.sources.schemas import TABLES
 
 POLL_SECONDS = 0.1
-ARROW_BATCHES_PER_SUM = 100
+
+# The file sink then keeps one list of files per batch, and never folds them into one.
+_SEPARATE_COMMITS = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
+_starting = Lock()
 
 
 def read_stream(
@@ -26,67 +29,49 @@ def read_stream(
 
 
 def start_appending(
-    rows: DataFrame, path: str, state_dir: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, state_dir: str, defaults: Mapping[str, str]
 ) -> StreamingQuery:
-    """Start appending all available rows to a Parquet folder, committing batch by batch."""
-    return (
-        rows.writeStream.format("parquet")
-        .partitionBy(*partition_by)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start(path)
-    )
+    """Start appending all available rows to a Parquet folder, committing batch by batch.
+
+    ``defaults`` are settings for this stream alone, used where the session has not chosen.
+    """
+    conf = rows.sparkSession.conf
+    writer = rows.writeStream.format("parquet").trigger(availableNow=True)
+    with _starting:
+        unset = [name for name in defaults if conf.get(name, None) is None]
+        for name in unset:
+            conf.set(name, defaults[name])
+        try:
+            return writer.start(path, checkpointLocation=f"{state_dir}/checkpoint")
+        finally:
+            for name in unset:
+                conf.unset(name)
 
 
 def apply_each_batch(
-    rows: DataFrame, state_dir: str, apply: Callable[[DataFrame, int], None]
+    rows: DataFrame, state_dir: str, apply: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call ``apply`` with the rows and the id of each non-empty micro-batch.
+    """Call ``apply`` with the rows and a unique id of each micro-batch.
 
-    A merge reads its batch several times, so the stream first commits each batch to a journal,
-    and goes on to the next while this one is applied. After a crash, ``apply`` may see its
-    latest batch again, with the same id and rows.
+    This is ``foreachBatch`` without the port that PySpark opens for it. The stream commits to a
+    journal, and each batch is read back from just the files of its commit while the next one runs.
+    After a crash, ``apply`` may see its latest batch again, with the same id and rows.
     """
-    spark = rows.sparkSession
-    journal, applied = f"{state_dir}/journal", Folder(spark, f"{state_dir}/applied")
-    done = set(applied.names())
-    # In a stream, the current time is that of the batch, and stays the same if it is replayed.
-    stamped = rows.selectExpr("*", "unix_millis(current_timestamp()) AS batch")
-
-    def catch_up() -> None:
-        committed = spark.read.schema(stamped.schema).parquet(journal)
-        batches = {re.findall(r"/batch=(\d+)/", file)[-1] for file in input_files(committed)}
-        for batch in sorted(map(int, batches - done)):
-            apply(committed.where(f"batch = {batch}").drop("batch"), batch)
-            applied.add(str(batch))
-        done.update(batches)
-
-    query = start_appending(stamped, journal, state_dir, ["batch"])
+    spark, journal = rows.sparkSession, f"{state_dir}/journal"
+    commits = Folder(spark, f"{journal}/_spark_metadata")
+    applied = Folder(spark, f"{state_dir}/applied")
+    number, running = len(applied.names()), True
+    query = start_appending(rows, journal, state_dir, _SEPARATE_COMMITS)
     try:
-        seen = None
-        while not query.awaitTermination(POLL_SECONDS):
-            progress = query.lastProgress
-            if progress and progress.batchId != seen:
-                seen = progress.batchId
-                catch_up()
-        catch_up()
+        while running:
+            running = not query.awaitTermination(POLL_SECONDS)
+            while commits.has(str(number)):
+                entries = map(json.loads, commits.read(str(number)).splitlines()[1:])
+                files = (f"{journal}/{basename(entry['path'])}" for entry in entries)
+                apply(spark.read.schema(rows.schema).parquet(*files), f"{query.id}-{number}")
+                applied.add(str(number))
+                number += 1
     finally:
         query.stop()
-
-
-def sum_within_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the other columns, bigint or double, by key inside each task.
-
-    A key may still have several rows. Unlike ``groupBy`` on a stream, this needs no state and
-    no shuffle, and its output can be appended to files.
-    """
-    columns, keys = rows.columns, list(keys)
-    sums = [(name, "sum") for name in columns if name not in keys]
-    summed_names = [name if name in keys else f"{name}_sum" for name in columns]
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, ARROW_BATCHES_PER_SUM)):
-            summed = pa.Table.from_batches(chunk).group_by(keys, use_threads=False).aggregate(sums)
-            yield from summed.select(summed_names).rename_columns(columns).to_batches()
-
-    return rows.mapInArrow(combine, rows.schema)
+    if commits.has(f"{number}.compact"):
+        raise RuntimeError(f"cannot apply batch {number}; leave {[*_SEPARATE_COMMITS]} unset")

@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from recordflow.operators.joins import skew_safe_join
-from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.records import parse_records
 from recordflow.plans.catalog import clean_catalog
-from recordflow.plans.records import (
-    RECORD_COLUMNS,
-    earliest_per_film,
-    identified_films,
-    typed_films,
-)
+from recordflow.plans.records import EARLIEST_RECORD, RECORD_COLUMNS, identified_films, typed_films
 from recordflow.sources.deliveries import scan_catalog, scan_records
-from recordflow.sources.tables import ParquetTable, Warehouse
+from recordflow.sources.tables import MergeRule, ParquetTable, Warehouse
 from recordflow.streaming.batches import apply_each_batch
 
+_FIRST_RECORD = MergeRule(["imdb_id"], "record")
+_FIRST_PAIR = MergeRule(["imdb_id", "catalog"], "record NULLS LAST")
+
 
 def follow_records(raw_records: DataFrame, table: ParquetTable, state_dir: str) -> None:
     """Clean arriving records and keep each film's earliest in the table, whenever it comes."""
     films = typed_films(parse_records(raw_records)).selectExpr(*RECORD_COLUMNS)
     table.create_if_missing(films.schema)
     apply_each_batch(
-        films,
-        state_dir,
-        lambda batch, batch_id: table.merge(batch, ["imdb_id"], earliest_per_film, batch_id),
+        films, state_dir, lambda batch, batch_id: table.merge(batch, EARLIEST_RECORD, batch_id)
     )
 
 
@@ -47,23 +42,18 @@ def follow_pairs(
         "imdb_id", "id AS kaggle_id", f"{origin} AS catalog"
     )
     arrivals = catalog.unionByName(records, allowMissingColumns=True).where("imdb_id IS NOT NULL")
-    first_records, pairs = warehouse.table("first_records"), warehouse.table("catalog_pairs")
+    tables = warehouse.table("catalog_pairs"), warehouse.table("first_records")
+    pairs, first_records = tables
     first_records.create_if_missing(records.schema)
     pairs.create_if_missing(arrivals.schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        first_records.merge(
-            batch.where("record IS NOT NULL").select(records.columns),
-            ["imdb_id"],
-            lambda rows: dedup_keep_first(rows, ["imdb_id"], ["record"]),
-            batch_id,
-        )
-
-        def pair_up(stored: DataFrame) -> DataFrame:
-            rows = stored.unionByName(batch.where("catalog IS NOT NULL")).drop("record")
-            return skew_safe_join(rows, first_records.read(), ["imdb_id"], "left")
-
-        pairs.rewrite(batch.select("imdb_id"), pair_up, batch_id)
+    def apply(batch: DataFrame, batch_id: str) -> None:
+        new_records = batch.where("record IS NOT NULL").select(records.columns)
+        first_records.merge(new_records, _FIRST_RECORD, batch_id)
+        films = batch.select("imdb_id").distinct()
+        stored, firsts = (table.read().join(films, "imdb_id", "semi") for table in tables)
+        rows = stored.unionByName(batch.where("catalog IS NOT NULL")).drop("record")
+        pairs.merge(skew_safe_join(rows, firsts, ["imdb_id"], "left"), _FIRST_PAIR, batch_id)
 
     apply_each_batch(arrivals, state_dir, apply)
 

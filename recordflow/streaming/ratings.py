@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.functions.epoch import utc_date
 from recordflow.operators.joins import left_enrich
 from recordflow.operators.ordering import running_totals
 from recordflow.plans.movies import count_stars, star_columns, star_votes
 from recordflow.plans.ratings import HAS_PLAUSIBLE_TIME, IS_VALID
-from recordflow.sources.deliveries import scan_distinct_ratings, scan_ratings
+from recordflow.sources.deliveries import (
+    RATING_FEED,
+    empty_deliveries,
+    scan_distinct_ratings,
+    scan_ratings,
+    stream_deliveries,
+)
+from recordflow.sources.loading import BatchLoader
 from recordflow.sources.schemas import RATING_COLUMNS, TABLES
-from recordflow.sources.tables import ParquetTable
-from recordflow.streaming.batches import apply_each_batch, start_appending, sum_within_tasks
+from recordflow.sources.tables import MergeRule, ParquetTable, Table
+from recordflow.streaming.batches import apply_each_batch, start_appending
+from recordflow.workspace import scratch_table
 
+_RECEIPT = "file_id bigint, arrived_at timestamp_ntz, rows_loaded bigint"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,54 +32,76 @@ _STATE_ON_DISK = {
 }
 
 
-@dataclass(frozen=True)
 class IncrementalRatings:
-    """A ratings table to which delivered files are appended exactly once, with its ledger.
+    """Appends delivered files to a ratings table exactly once, and keeps a ledger under ``path``.
 
-    A batch commits its ratings and one receipt per file together, as two partitions of one
-    folder, so the ledger cannot disagree with the table after a crash.
+    The table may be one of a warehouse or a database, and may hold rows already; by default it
+    lies under ``path`` too. Ratings and one receipt per file belong to the same load, so the ledger
+    cannot disagree with the table once a crashed call has been followed by another. Every batch of
+    at most ``batch_rows`` is logged.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table | None = None,
+        batch_rows: int | None = None,
+    ):
+        self.spark = spark
+        self.table = table or ParquetTable(spark, f"{path}/ratings")
+        self._loader = BatchLoader(spark, self.table, path, batch_rows)
+
+    def start(self, ratings: DataFrame) -> None:
+        """Replace the table by a first load, and forget the files that were appended to it."""
+        self._prepare()
+        self._loader.load(ratings.selectExpr(*RATING_COLUMNS), "overwrite")
+        self._loader.receipts.clear()
+
+    def append(self, rating_files: DataFrame) -> None:
+        """Append the well-formed lines of the files whose numbers are not in the ledger yet."""
+        self._prepare()
+        new_files = rating_files.join(self._loader.receipts.read(), "file_id", "anti")
+        new_files = scratch_table(new_files, "new-files")
+        if not new_files.isEmpty():
+            self._load_files(new_files, None)
 
     def load(self, rating_files: DataFrame, state_dir: str) -> None:
-        """Append the well-formed lines of all files in the stream that are not loaded yet."""
-        lines = scan_ratings(rating_files).selectExpr("'rating' AS entry", "*").drop("line_no")
-        receipts = rating_files.selectExpr("'receipt' AS entry", "file_id", "arrived_at")
-        entries = lines.unionByName(receipts, allowMissingColumns=True)
-        stamped = entries.selectExpr("*", "current_timestamp() AS batch_started")
-        start_appending(stamped, self.path, state_dir, ["entry"]).awaitTermination()
+        """Append a stream of files, of which ``state_dir`` remembers those that were seen."""
+        self._prepare()
+        apply_each_batch(rating_files, state_dir, self._load_files)
+
+    def follow(self, folder: str, state_dir: str, files_per_batch: int = 1000) -> None:
+        """:meth:`load` a folder of plain files, with receipts for those of length 0 too."""
+        self.load(stream_deliveries(self.spark, folder, files_per_batch), state_dir)
+        self.append(empty_deliveries(self.spark, folder))
 
     def read(self) -> DataFrame:
         """The ratings loaded so far."""
-        return self._entries().where("entry = 'rating'").selectExpr(*RATING_COLUMNS)
+        return self.table.read()
 
     def file_ledger(self) -> DataFrame:
         """Per file, broken ones too: its rows, and their range with files in order of arrival."""
-        files = self._entries().groupBy("arrived_at", "file_id")
-        loaded = files.agg(F.expr("count_if(entry = 'rating') AS rows_loaded"))
-        return _with_row_ranges(loaded, ["arrived_at", "file_id"]).drop("arrived_at")
+        order = ["arrived_at", "file_id"]
+        ranged = running_totals(self._loader.receipts.read(), [], order, {"rows": "rows_loaded"})
+        return ranged.selectExpr(
+            "file_id", "rows_loaded", "rows_before AS row_from", "row_from + rows_loaded AS row_to"
+        )
 
     def batch_ledger(self) -> DataFrame:
-        """Per batch: its files, its rows and their range, and the seconds it took to write."""
-        finished = "unix_millis(max(_metadata.file_modification_time))"
-        loaded = (
-            self._entries()
-            .select("*", "_metadata")
-            .groupBy("batch_started")
-            .agg(
-                F.expr("count_if(entry = 'receipt') AS files"),
-                F.expr(f"({finished} - unix_millis(batch_started)) / 1000 AS seconds"),
-                F.expr("count_if(entry = 'rating') AS rows_loaded"),
-            )
-        )
-        return _with_row_ranges(loaded, ["batch_started"])
+        """Per batch: its start, its seconds, and the range of the table's rows that it added."""
+        return self._loader.progress()
+
+    def _prepare(self) -> None:
+        self._loader.receipts.create_if_missing(StructType.fromDDL(_RECEIPT))
+        self._loader.resume()
+        if not self.table.exists():
+            self.table.write(self.spark.read.schema(TABLES["film_ratings"]).parquet(), "append")
 
-    def _entries(self) -> DataFrame:
-        schema = f"""file_id bigint, arrived_at timestamp_ntz, {TABLES["film_ratings"]},
-            batch_started timestamp, entry string"""
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _load_files(self, files: DataFrame, name: str | None) -> None:
+        rows_loaded = f"coalesce({RATING_FEED.row_count}, 0L) AS rows_loaded"
+        receipts = files.selectExpr("file_id", "arrived_at", rows_loaded)
+        self._loader.load(scan_ratings(files).selectExpr(*RATING_COLUMNS), "append", receipts, name)
 
 
 def load_distinct_ratings(rating_files: DataFrame, path: str, state_dir: str) -> DataFrame:
@@ -84,21 +111,17 @@ def load_distinct_ratings(rating_files: DataFrame, path: str, state_dir: str) ->
     """
     spark = rating_files.sparkSession
     unseen = scan_distinct_ratings(rating_files).dropDuplicates()
-    with _state_on_disk(spark):
-        query = start_appending(unseen, path, state_dir)
-    query.awaitTermination()
+    start_appending(unseen, path, state_dir, _STATE_ON_DISK).awaitTermination()
     return spark.read.schema(TABLES["film_ratings"]).parquet(path)
 
 
 def follow_star_counts(ratings: DataFrame, table: ParquetTable, state_dir: str) -> None:
     """Add arriving ratings to a table of each film's counts per star value."""
-    votes = star_votes(ratings).selectExpr("*", "1L AS votes")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _add_to(table, count_stars(batch, weight="votes"), "movie_id", batch_id)
-
+    votes, add_up = star_votes(ratings), MergeRule(["movie_id"])
     table.create_if_missing(count_stars(votes).schema)
-    apply_each_batch(sum_within_tasks(votes, ["movie_id", "star"]), state_dir, apply)
+    apply_each_batch(
+        votes, state_dir, lambda batch, batch_id: table.merge(count_stars(batch), add_up, batch_id)
+    )
 
 
 def star_counts_report(table: ParquetTable, cleaned_catalog: DataFrame) -> DataFrame:
@@ -118,11 +141,8 @@ def follow_daily_totals(ratings: DataFrame, table: ParquetTable, state_dir: str)
         f"if({IS_VALID}, rating, 0D) AS stars",
     )
     table.create_if_missing(rows.schema)
-    apply_each_batch(
-        sum_within_tasks(rows, ["rating_day"]),
-        state_dir,
-        lambda batch, batch_id: _add_to(table, batch, "rating_day", batch_id),
-    )
+    add_up = MergeRule(["rating_day"])
+    apply_each_batch(rows, state_dir, lambda batch, batch_id: table.merge(batch, add_up, batch_id))
 
 
 def daily_report(table: ParquetTable) -> DataFrame:
@@ -130,27 +150,3 @@ def daily_report(table: ParquetTable) -> DataFrame:
     return table.read().selectExpr(
         "* EXCEPT (stars)", "try_divide(stars, valid_ratings) AS mean_rating"
     )
-
-
-def _add_to(table: ParquetTable, increments: DataFrame, key: str, batch_id: int) -> None:
-    sums = [F.expr(f"sum({name}) AS {name}") for name in increments.columns if name != key]
-    table.merge(increments, [key], lambda rows: rows.groupBy(key).agg(*sums), batch_id)
-
-
-def _with_row_ranges(loaded: DataFrame, order_by: list[str]) -> DataFrame:
-    return running_totals(loaded, [], order_by, {"rows": "rows_loaded"}).selectExpr(
-        *loaded.columns, "rows_before AS row_from", "rows_before + rows_loaded AS row_to"
-    )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB rather than on the heap, unless the session has chosen."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

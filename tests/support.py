@@ -77,7 +77,7 @@ def assert_matches_its_sql(spark, query, data_dirs) -> None:
 def final_plan(df) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -7,6 +7,7 @@ import gzip
 import io
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,11 +15,12 @@ from hypothesis import strategies as st
 
 from recordflow.plans import etl
 from recordflow.plans.audit import audit_sources
+from recordflow.plans.updates import NoFullLoadError
 from recordflow.queries.records import parsed_records
 from recordflow.sources.database import trial_database
 from recordflow.sources.deliveries import scan_catalog
-from recordflow.sources.files import read_csv
-from recordflow.sources.schemas import DELIVERIES, TABLES, read_table
+from recordflow.sources.files import read_csv, read_csv_records
+from recordflow.sources.schemas import CATALOG_COLUMNS, DELIVERIES, TABLES, read_table
 from tests import made_up
 from tests.made_up import ERROR_PAGE, RATINGS_HEADER, catalog_csv, catalog_row, page
 from tests.support import assert_rows, frame
@@ -103,9 +105,16 @@ def test_records_can_be_compressed_json_lines(spark, folders, warehouse, tmp_pat
     assert_rows(result.rated_movies.select(*CHECKED_COLUMNS), EXPECTED)
 
 
-@pytest.mark.parametrize("source", ["records", "catalog", "ratings"])
+@pytest.mark.parametrize(
+    ("source", "json_lines"),
+    [("records", False), ("records", True), ("catalog", False), ("ratings", False)],
+)
 @pytest.mark.parametrize("fault", ["missing", "empty", "foreign", "one foreign file"])
-def test_a_bad_source_fails_before_any_table_changes(spark, folders, warehouse, source, fault):
+def test_a_bad_source_fails_before_any_table_changes(
+    spark, folders, warehouse, source, json_lines, fault
+):
+    for file in folders["records"].iterdir() if json_lines else ():
+        file.write_text(json.dumps(PAGES[0]))
     if fault == "one foreign file":
         (folders[source] / "3.txt").write_text(ERROR_PAGE)
     else:
@@ -113,7 +122,7 @@ def test_a_bad_source_fails_before_any_table_changes(spark, folders, warehouse,
         if fault != "missing":
             folders[source].write_text(ERROR_PAGE if fault == "foreign" else "")
     with pytest.raises(Exception, match="3.txt|other.txt"):
-        etl.run_etl(spark, *paths(folders), warehouse)
+        etl.run_etl(spark, *paths(folders), warehouse, json_lines=json_lines)
     assert not warehouse.table("movies").exists()
     assert not warehouse.table("ratings").exists()
 
@@ -139,6 +148,51 @@ def test_broken_deliveries_are_set_aside(spark, folders, warehouse):
     assert_rows(rejected.select("file_id", "pos", "failed_columns"), [(1, 4, ["budget"])])
 
 
+def test_deliveries_extend_a_full_load_once_and_keep_all_rejects(
+    spark, folders, warehouse, tmp_path
+):
+    def deliver(run, records, catalog, ratings):
+        for source, text in zip(folders, (records, catalog, ratings), strict=True):
+            (tmp_path / f"run{run}" / source).mkdir(parents=True)
+            (tmp_path / f"run{run}" / source / f"{run}.txt").write_text(text)
+        return [str(tmp_path / f"run{run}" / source) for source in folders]
+
+    revisions = [catalog_row(99), catalog_row(5, imdb_id=None), catalog_row(1, budget="?")]
+    newer = deliver(2, ERROR_PAGE, catalog_csv(revisions), f"{RATINGS_HEADER}\n7,1,4.0,1\nbad")
+    older = deliver(1, json.dumps([page(99), page(1)]), "", f"{RATINGS_HEADER}\nworse\n7,1,4.0,1")
+    with pytest.raises(NoFullLoadError):
+        etl.apply_deliveries(spark, *newer, warehouse)
+    assert not Path(warehouse.path).exists()
+
+    etl.run_etl(spark, *paths(folders), warehouse)
+    for run in (newer, older, newer):
+        result = etl.apply_deliveries(spark, *run, warehouse)
+    counts = result.rated_movies.select("kaggle_id", "director", "rating_4_0", "rating_5_0")
+    assert_rows(counts, [(1, ["A"], 4, 0), (99, ["Ann Ito"], 0, 1)])
+    assert {load.table: load.rows for load in result.loads} == {"movies": 2, "ratings": 6}
+    rejects = {
+        "rejected_catalog_rows": 1,
+        "rejected_catalog_revisions": 1,
+        "unreadable_records_files": 1,
+        "unreadable_catalog_files": 1,
+        "malformed_rating_lines": 2,
+    }
+    assert {name: warehouse.table(name).count() for name in rejects} == rejects
+
+
+def test_a_bulk_load_can_report_its_progress(spark, folders, warehouse, caplog):
+    caplog.set_level("INFO", "recordflow")
+    assert etl.bulk_load(spark, str(folders["ratings"]), warehouse.table("ratings"), 3).rows == 4
+    assert "rows 0 to 3" in caplog.text and "rows 3 to 4" in caplog.text
+
+
+def test_line_ends_inside_quotes_survive_whatever_ends_the_lines(spark, tmp_path):
+    file = tmp_path / "mixed.csv"
+    file.write_bytes(b'\xef\xbb\xbfx,y\r\n"a\r\nb",1\r\nc,2\n"d\r","3"\r\n')
+    rows = read_csv(spark, str(file), "x string, y int", multiline=True)
+    assert_rows(rows, [("a\r\nb", 1), ("c", 2), ("d\r", 3)])
+
+
 def test_a_first_load_keeps_ratings_that_are_there_already(spark, warehouse):
     ratings = frame(spark, TABLES["film_ratings"], [(1, 1, 4.0, 10)])
     warehouse.table("ratings").write(ratings, "append")
@@ -157,7 +211,7 @@ def test_a_csv_without_a_schema_is_text(spark, folders):
     st.lists(st.lists(st.text('",\r\n\\ #a𠁂\0\uffff'), min_size=2, max_size=26), min_size=5),
     st.sampled_from(["\n", "\r\n"]),
 )
-def test_delivered_csv_reads_as_it_was_written(spark, rows, line_end):
+def test_both_csv_readers_return_what_was_written(spark, tmp_path_factory, rows, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(rows)
     files = made_up.deliveries([made_up.CATALOG_HEADER + line_end + text.getvalue()])
@@ -166,6 +220,10 @@ def test_delivered_csv_reads_as_it_was_written(spark, rows, line_end):
     ]
     scanned = scan_catalog(frame(spark, DELIVERIES, files))
     assert_rows(scanned.drop("file_id", "arrived_at"), expected)
+    file = tmp_path_factory.mktemp("csv") / "catalog.csv"
+    file.write_bytes(files[0][-1].encode())
+    read = read_csv_records(spark, str(file), CATALOG_COLUMNS, ragged=True)
+    assert_rows(read.selectExpr("csv_pos.number - 1", *CATALOG_COLUMNS), expected)
 
 
 def test_an_audit_replaces_all_its_reports(spark, awkward_dir, empty_dir, warehouse):

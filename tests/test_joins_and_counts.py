@@ -12,6 +12,7 @@ import pytest
 from recordflow.operators import counts, distributions, joins, ordering, profile
 from recordflow.queries import audit, ratings
 from recordflow.queries.equivalent_sql import named_sql
+from recordflow.sources.tables import WideTable
 from tests.support import assert_rows, frame, rows_of, run_sql, settings
 
 
@@ -95,8 +96,16 @@ def test_pivot_columns_ascend_and_tell_no_rows_from_no_users(spark):
     wide = counts.pivot_counts(votes, "film", "rating", "user")
     assert wide.columns == ["film", "rating_0.5", "rating_2.0", "rating_10.0"]
     assert_rows(wide, [(1, 0, None, 2), (2, None, 1, None)])
-    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError):
-        counts.pivot_counts(votes, "film", "rating", "user")
+
+
+def test_a_cross_table_may_have_any_number_of_columns(spark, tmp_path):
+    votes = spark.range(10_001).selectExpr("id % 2 AS film", "id / 4 AS rating", "1 AS user")
+    table = WideTable(spark, str(tmp_path))
+    table.write(counts.pivot_column_groups(votes, "film", "rating", "user"))
+    groups = table.read_groups()
+    names = [name for group in groups for name in group.columns[1:]]
+    assert names == [f"rating_{number / 4}" for number in range(10_001)]
+    assert_rows(groups[-1], [(0, 1), (1, None)])
 
 
 def test_tied_values_share_a_place(spark):

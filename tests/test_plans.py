@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from recordflow import workspace
 from recordflow.operators.joins import skew_safe_join
@@ -50,12 +51,20 @@ def test_the_rows_of_one_large_delivery_are_spread_over_tasks(spark):
     tasks = scan_ratings(files).selectExpr("spark_partition_id() AS task")
     per_task = tasks.groupBy("task").count()
     fair_share = 50_000 / spark.sparkContext.defaultParallelism
-    assert max(rows for _, rows in per_task.collect()) <= 2 * fair_share + 2000
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert max(rows for _, rows in per_task.collect()) <= 2 * fair_share + 2000
 
 
 @pytest.mark.parametrize("query", [records.clean_records, movies.rating_distribution])
-def test_each_record_is_parsed_once_and_in_the_jvm(spark, sample_dir, query):
-    plan = final_plan(query(spark, sample_dir))
+def test_each_record_is_parsed_once_and_in_the_jvm(spark, sample_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_explain(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_explain)
+    plan = final_plan(query(spark, sample_dir)) + "".join(plans)
     assert plan.count("from_json(StructField(content") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 

@@ -5,17 +5,26 @@ from __future__ import annotations
 import json
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recordflow.functions.json_values import all_items, items_of, kind_of, text_of
+from recordflow.functions.json_values import (
+    all_items,
+    items_of,
+    kind_of,
+    parse_object,
+    parse_record_array,
+    text_of,
+)
 from recordflow.operators import records as operators
 from recordflow.plans import rules
 from recordflow.plans.record_checks import store_dense_fields
-from recordflow.plans.records import clean_records_in_full, film_pages
+from recordflow.plans.records import film_pages, publish_records
+from recordflow.sources.tables import WideTable
 from tests.made_up import page
-from tests.support import assert_rows, frame, records_frame
+from tests.support import assert_rows, frame, records_frame, rows_of
 
 
 def maps_in(df, expression=f"transform_values(attrs, (key, value) -> {text_of('value')})"):
@@ -29,6 +38,31 @@ def test_only_one_whole_json_object_has_keys(spark):
     assert_rows(operators.parse_records(texts).selectExpr("size(attrs)"), [(0,)] * 6)
 
 
+def test_text_cannot_close_the_envelope_around_it(spark):
+    # Deliberately corrupt JSON, made up for this test.
+    endings = ['],"x":[1', '],"closed":true} x', ',{}],"x":[1', ',[]],"x":[1', "]}", ",{}", ",[]"]
+    texts = frame(spark, "ending string", [(ending,) for ending in [*endings, " "]])
+    parsed = texts.selectExpr(
+        parse_object("""'{"a":1}' || ending""") + " IS NOT NULL",
+        parse_record_array("""'[{"a":1}]' || ending""") + " IS NOT NULL",
+    )
+    assert_rows(parsed, [(False, False)] * len(endings) + [(True, True)])
+
+
+def test_fractions_keep_their_plain_digits(spark):
+    numbers = ["25000000.0", "19960714.0", "-12345678.25", "0.00025", "-0.0001", "1.0", "123456789"]
+    values = [*numbers, f'["2.5E7", {", ".join(numbers)}]', '{"x":[25000000.0,"1.0E7"]}']
+    record = "{" + ", ".join(f'"{key}": {value}' for key, value in enumerate(values)) + "}"
+    parsed = operators.parse_records(frame(spark, "record_json string", [(record,)]))
+    expected = [
+        *(("number", number) for number in numbers),
+        ("list", " ".join(["2.5E7", *numbers])),
+        ("other", values[-1]),
+    ]
+    entries = operators.record_entries(parsed)
+    assert_rows(entries.selectExpr(kind_of("value"), text_of("value")), expected)
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     texts = frame(spark, "record_pos int, record_json string", [(0, '{"a": 1, "b": 2, "a": null}')])
     assert maps_in(operators.parse_records(texts)) == [{"b": "2", "a": None}]
@@ -102,8 +136,9 @@ def ten_films(spark):
     return records_frame(spark, [*pages, page(0, {"Once": 2})])
 
 
-def test_cleaning_carries_fields_that_are_less_than_nine_tenths_null(ten_films):
-    cleaned = clean_records_in_full(ten_films)
+def test_cleaning_carries_fields_that_are_less_than_nine_tenths_null(ten_films, warehouse):
+    publish_records(ten_films, warehouse.table("records"))
+    cleaned = warehouse.table("records").read()
     assert maps_in(cleaned, "other_fields") == [{"Twice": ["1"]}, {"Twice": []}, *[{}] * 8]
     assert maps_in(cleaned, "alt_titles") == [{"French": ["Un"]}, *[None] * 9]
 
@@ -128,6 +163,13 @@ def test_colliding_keys_get_distinct_columns():
     assert list(names) == ["a_b", "a_b_2", "a_b_2_2", "pos_2", "field"]
 
 
-def test_too_many_keys_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        operators.discover_keys(records_frame(spark, [{"a": 1, "b": 1, "c": 1}]), max_keys=2)
+def test_no_key_is_lost_however_many_there_are(spark, tmp_path):
+    pages = [{f"key {n}": [str(n)] for n in range(page, 10_001, 50)} for page in range(50)]
+    table = WideTable(spark, str(tmp_path))
+    table.write(operators.records_to_column_groups(records_frame(spark, pages).coalesce(1)))
+    stored = [{} for _ in pages]
+    for group in table.read_groups():
+        keys = {column.name: column.metadata["key"] for column in group.schema[1:]}
+        for row in (row for file in group.inputFiles() for row in pq.read_table(file).to_pylist()):
+            stored[row["record_pos"]] |= {key: row[name] for name, key in keys.items() if row[name]}
+    assert stored == pages

@@ -9,10 +9,11 @@ from itertools import count
 
 import pytest
 
-from recordflow.sources.deliveries import stream_deliveries
+from recordflow.sources.database import trial_database
 from recordflow.sources.filesystem import Folder
+from recordflow.sources.schemas import TABLES
 from recordflow.streaming import films, ratings
-from recordflow.streaming.batches import read_stream
+from recordflow.streaming.batches import apply_each_batch, read_stream
 from tests.made_up import RATINGS_HEADER, catalog_csv, catalog_row, code, page, write_table
 from tests.support import assert_rows, frame
 
@@ -56,20 +57,40 @@ def test_the_ledger_follows_arrival_times_not_batches(spark, arrive, tmp_path, s
     assert_rows(table.read(), [(1, 1, 4, 1), (1, 1, 4, 1), (2, 2, 3, 2)])
     assert_rows(table.file_ledger(), [(2, 1, 0, 1), (3, 0, 1, 1), (1, 2, 1, 3)])
     batches = table.batch_ledger().orderBy("batch_started").collect()
-    assert [batch.files for batch in batches] == [1, 1, 1]
+    assert len(batches) == 3
     assert (batches[0].row_from, batches[0].row_to, batches[-1].row_to) == (0, 2, 3)
     assert all(0 <= batch.seconds < 60 for batch in batches)
 
 
-def test_plain_files_can_be_followed_however_old_they_are(spark, tmp_path, state_dir):
+def test_plain_files_can_be_followed_however_old_or_empty(spark, tmp_path, state_dir):
     table, inbox = ratings.IncrementalRatings(spark, str(tmp_path / "ratings")), tmp_path / "inbox"
     inbox.mkdir()
+    (inbox / "0-empty.csv").touch()
     for number, modified in ((1, 900 * DAY), (2, 901 * DAY), (3, DAY)):
         file = inbox / f"{number}-export.csv"
         file.write_text(f"{RATINGS_HEADER}\n" + "1,1,4,1\n" * number)
         os.utime(file, (modified, modified))
-        table.load(stream_deliveries(spark, str(inbox)), state_dir)
-    assert_rows(table.file_ledger(), [(3, 3, 0, 3), (1, 1, 3, 4), (2, 2, 4, 6)])
+        table.follow(str(inbox), state_dir)
+    assert_rows(table.file_ledger(), [(0, 0, 0, 0), (3, 3, 0, 3), (1, 1, 3, 4), (2, 2, 4, 6)])
+
+
+def test_files_can_be_appended_to_the_ratings_of_a_database(spark, arrive, tmp_path, state_dir):
+    with trial_database(spark) as database:
+        table = database.table("ratings")
+        table.write(frame(spark, TABLES["film_ratings"], [(9, 9, 1.0, 9)]), "overwrite")
+        feed = ratings.IncrementalRatings(spark, str(tmp_path / "ledger"), table, batch_rows=2)
+        feed.load(arrive("rating_files", rating_file(1, 9, *["1,1,4,1"] * 3)), state_dir)
+        assert_rows(table.read(), [(9, 9, 1, 9), *[(1, 1, 4, 1)] * 3])
+    assert_rows(feed.batch_ledger().select("row_from", "row_to"), [(1, 3), (3, 4)])
+    assert_rows(feed.file_ledger(), [(1, 3, 0, 3)])
+
+
+def test_each_batch_reads_only_its_own_files_however_long_the_journal(arrive, state_dir):
+    seen = []
+    stream = arrive("film_ratings", *([(number, 1, 1.0, 1)] for number in range(12)))
+    apply_each_batch(stream, state_dir, lambda batch, _: seen.append(batch.inputFiles()))
+    assert [len(files) for files in seen] == [1] * 12
+    assert len({file for (file,) in seen}) == 12
 
 
 def test_a_repeat_is_dropped_after_a_restart(spark, arrive, tmp_path, state_dir):

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import sys
 from functools import partial
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from recordflow.sources.database import Database, trial_database
-from recordflow.sources.tables import TableExistsError, write_table
+from recordflow.sources.database import Database, DatabaseTable, trial_database
+from recordflow.sources.filesystem import Folder
+from recordflow.sources.loading import BatchLoader
+from recordflow.sources.tables import MergeRule, TableExistsError, write_table
 from recordflow.workspace import run_concurrently
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, final_plan, frame
 
 SCHEMA = "k bigint, v bigint"
+ADD_UP = MergeRule(["k"])
+COPY = ("INSERT INTO movies SELECT * FROM staged", "DROP TABLE staged")
 
 
 @pytest.fixture
@@ -27,10 +34,6 @@ def table(request):
     return request.getfixturevalue(request.param).table("numbers")
 
 
-def add_up(rows):
-    return rows.groupBy("k").sum("v").toDF("k", "v")
-
-
 def test_write_modes(spark, table):
     assert not table.exists()
     table.write(frame(spark, SCHEMA, []), "errorifexists")
@@ -63,39 +66,90 @@ def test_a_failed_write_changes_nothing(spark, table, mode):
     assert_rows(table.read(), [(1, 10)])
 
 
-def test_a_merge_rewrites_only_the_files_it_touches(spark, warehouse):
+def test_a_merge_writes_only_its_changes_until_they_are_folded_in(spark, warehouse):
     table = warehouse.table("numbers")
-    table.write(frame(spark, SCHEMA, [(1, 10)]), "append")
-    untouched = set(table.read().inputFiles())
-    table.write(frame(spark, SCHEMA, [(2, 20), (3, 30), (None, 40)]).coalesce(1), "append")
+    table.write(frame(spark, SCHEMA, [(1, 10), (2, 20), (3, 30), (None, 40)]), "append")
     before = table.read()
 
-    table.merge(frame(spark, SCHEMA, [(2, 1), (None, 2), (4, 3), (4, 4)]), ["k"], add_up)
-    assert_rows(table.read(), [(1, 10), (2, 21), (3, 30), (None, 42), (4, 7)])
-    assert set(table.read().inputFiles()) & set(before.inputFiles()) == untouched
-    assert before.count() == 4
+    table.merge(frame(spark, SCHEMA, [(2, 1), (None, 2), (4, 3), (4, 4)]), ADD_UP)
+    merged = [(1, 10), (2, 21), (3, 30), (None, 42), (4, 7)]
+    assert_rows(warehouse.table("numbers").read(), merged)
+    new_files = set(table.read().inputFiles()) - set(before.inputFiles())
+    assert_rows(spark.read.parquet(*map(unquote, new_files)), [(2, 1), (None, 2), (4, 7)])
+    assert final_plan(table.read()).count("Exchange") == 1
 
-
-def test_a_file_that_one_merge_replaced_stays_out_after_the_next(spark, warehouse):
-    table = warehouse.table("numbers")
-    table.write(spark.range(2, numPartitions=2).selectExpr("id AS k", "10L AS v"), "append")
-    for _ in range(2):
-        table.merge(frame(spark, SCHEMA, [(0, 1)]), ["k"], add_up)
-    assert_rows(table.read(), [(0, 12), (1, 10)])
+    table.compact()
+    assert_rows(table.read(), merged)
+    assert "Exchange" not in final_plan(table.read())
+    assert before.count() == 4
 
 
-def test_repeating_the_latest_batch_changes_nothing(spark, warehouse):
-    table = warehouse.table("numbers")
-    for batch in (5, 5, 6, 6):
-        table.merge(frame(spark, SCHEMA, [(1, 1)]), ["k"], add_up, batch)
+def test_replacing_a_merged_table_drops_its_rule(spark, warehouse):
+    table, rows = warehouse.table("numbers"), frame(spark, SCHEMA, [(1, 1), (1, 2)])
+    table.merge(rows, MergeRule(["k"], "v DESC"))
+    table.write(rows, "append")
     assert_rows(table.read(), [(1, 2)])
-
-
-def test_a_rewrite_can_delete(spark, warehouse):
-    table = warehouse.table("numbers")
-    table.write(frame(spark, SCHEMA, [(1, 10), (2, 20)]), "append")
-    table.rewrite(frame(spark, "k bigint", [(1,)]), lambda rows: rows.limit(0))
-    assert_rows(table.read(), [(2, 20)])
+    for mode in ("overwrite", "append"):
+        table.write(rows, mode)
+    assert table.count() == 4
+
+
+def test_repeating_the_latest_batch_changes_nothing(spark, table):
+    for batch in ("5", "5", "it's 6", "it's 6"):
+        table.write(frame(spark, SCHEMA, [(1, 1)]), "append", batch)
+    assert (table.count(), table.last_batch()) == (2, "it's 6")
+    table.write(frame(spark, SCHEMA, [(1, None), (None, 1), (2, None)]), "append")
+    assert table.last_batch() is None
+    assert_rows(table.count_by(["k"], "v"), [(1, 2), (2, 0)])
+
+
+@pytest.mark.parametrize("crash_after_the_write", [False, True])
+def test_a_load_in_batches_reports_each_and_resumes(
+    spark, table, tmp_path, monkeypatch, caplog, crash_after_the_write
+):
+    caplog.set_level(logging.INFO, "recordflow")
+    loader, add, write = BatchLoader(spark, table, str(tmp_path), 4), Folder.add, type(table).write
+
+    def add_but_for_the_second(folder, name, *text):
+        if name.endswith("-1"):
+            raise InterruptedError
+        add(folder, name, *text)
+
+    def write_but_for_the_second(table, rows, mode, batch):
+        if batch.endswith("-1") and not crash_after_the_write:
+            raise InterruptedError
+        write(table, rows, mode, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "add", add_but_for_the_second)
+        patch.setattr(type(table), "write", write_but_for_the_second)
+        loader.load(spark.range(10, numPartitions=1), "overwrite")
+    loader.load(spark.range(10, 12), "append")
+    assert_rows(table.read(), [(number,) for number in range(12)])
+    assert_rows(loader.progress().select("row_from", "row_to"), [(0, 4), (4, 8), (8, 10), (10, 12)])
+    assert caplog.text.count("loaded rows") == 4
+
+
+@pytest.mark.parametrize(
+    ("mode", "statements"),
+    [
+        ("errorifexists", ["ALTER TABLE staged RENAME TO movies"]),
+        ("overwrite", ["DROP TABLE movies", "ALTER TABLE staged RENAME TO movies"]),
+        ("append", [*COPY]),
+        ("truncate", ["DELETE FROM movies", *COPY]),
+    ],
+)
+def test_the_statements_that_publish_to_postgresql(spark, monkeypatch, mode, statements):
+    monkeypatch.setattr(DatabaseTable, "exists", lambda table: mode != "errorifexists")
+    table = Database(spark, "jdbc:postgresql://db.example/films").table("movies")
+    assert table._publication("staged", mode) == statements
+
+
+def test_the_trial_database_warns_of_infinities_that_it_cannot_hold(spark, database, caplog):
+    table = database.table("numbers")
+    table.write(frame(spark, "x double", [(-math.inf,), (math.nan,), (1.0,)]), "overwrite")
+    assert_rows(table.read(), [(-sys.float_info.max,), (None,), (1.0,)])
+    assert "in 1 rows" in caplog.text
 
 
 def test_a_database_keeps_long_text_and_stores_arrays_as_json(spark, database):

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from recordflow.plans import updates
+from recordflow.plans import history, updates
+from recordflow.plans.catalog import rejected_rows
+from recordflow.queries.catalog import clean_catalog
 from recordflow.queries.equivalent_sql import named_sql
 from recordflow.queries.records import parsed_records
-from recordflow.sources.deliveries import scan_ratings
-from recordflow.sources.schemas import read_table
-from recordflow.sources.tables import ParquetTable
-from tests.support import assert_same_rows, run_sql
+from recordflow.sources.deliveries import scan_catalog, scan_ratings
+from recordflow.sources.filesystem import Folder
+from recordflow.sources.schemas import TABLES, read_table
+from tests.support import assert_rows, assert_same_rows, frame, rows_of, run_sql
 
 NEWER_FIRST_AND_AGAIN = ("file_id >= 2", "file_id < 2", "file_id < 2")
 
@@ -23,6 +25,29 @@ def test_latest_ratings(spark, awkward_dir, warehouse):
     assert_same_rows(table.read(), run_sql(named_sql("upsert_latest_ratings"), awkward_dir))
 
 
+def test_a_small_scattered_delivery_does_not_rewrite_the_ratings(spark, warehouse):
+    table = warehouse.table("latest")
+    stored = spark.range(50_000).selectExpr("id user_id", "id movie_id", "1D rating", "1L epoch_s")
+    updates.upsert_latest_ratings(stored, table)
+    old_files = set(table.read().inputFiles())
+    changes = frame(spark, TABLES["film_ratings"], [(n, n, 5.0, 2) for n in range(0, 50_000, 1000)])
+    updates.upsert_latest_ratings(changes, table)
+    assert len(set(table.read().inputFiles()) ^ old_files) == 1
+    assert_rows(table.read().groupBy("rating").count(), [(1, 49_950), (5, 50)])
+
+
+def test_late_files_take_their_place_in_the_history(spark, sample_dir, warehouse):
+    files = read_table(spark, sample_dir, "catalog_files")
+    history.start_history(clean_catalog(spark, sample_dir), warehouse)
+    for remainder in (1, 0, 1):
+        history.extend_history(files.where(f"file_id % 2 = {remainder}"), warehouse)
+    versions = run_sql(named_sql("catalog_history"), sample_dir)
+    stored = warehouse.table("catalog_history").read()
+    assert_same_rows(stored.select(versions.column_names), versions)
+    newest = run_sql(named_sql("upsert_catalog"), sample_dir).drop_columns(["file_id", "outcome"])
+    assert_same_rows(history.catalog_as_of(warehouse, 2**62).select(newest.column_names), newest)
+
+
 @pytest.fixture
 def deliveries(spark, awkward_dir, warehouse):
     """Publishes the first load and gives the record and catalog files that follow it."""
@@ -38,21 +63,32 @@ def test_catalog_and_movies(awkward_dir, warehouse, deliveries):
     assert_same_rows(warehouse.table("movies").read(), movies)
     catalog = run_sql(named_sql("upsert_catalog"), awkward_dir)
     assert_same_rows(updates.catalog_outcomes(warehouse).select(catalog.column_names), catalog)
+    rejected = rows_of(rejected_rows(scan_catalog(deliveries[1])).drop("arrived_at"))
+    assert rejected == rows_of(warehouse.table("rejected_catalog_revisions").read()) != []
 
 
-def test_a_refresh_that_stopped_before_its_last_step_can_be_repeated(
-    awkward_dir, warehouse, deliveries, monkeypatch
+@pytest.mark.parametrize("failing_table", ["movies", "catalog"])
+def test_a_stopped_refresh_is_completed_by_one_with_other_files(
+    awkward_dir, warehouse, deliveries, monkeypatch, failing_table
 ):
-    rewrite = ParquetTable.rewrite
+    add = Folder.add
 
-    def stop_at_movies(table, *arguments):
-        if table.name == "movies":
+    def crash(folder, *arguments):
+        if folder.path.endswith(f"/{failing_table}/_versions"):
             raise InterruptedError
-        rewrite(table, *arguments)
+        add(folder, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "rewrite", stop_at_movies)
+        patch.setattr(Folder, "add", crash)
         updates.refresh_movies(*deliveries, warehouse)
-    updates.refresh_movies(*deliveries, warehouse)
+    updates.refresh_movies(*(files.limit(0) for files in deliveries), warehouse)
     movies = run_sql(named_sql("refresh_movies"), awkward_dir)
     assert_same_rows(warehouse.table("movies").read(), movies)
+
+
+def test_movies_that_another_job_replaced_are_not_refreshed(warehouse, deliveries):
+    movies = warehouse.table("movies")
+    movies.write(movies.read().limit(1), "overwrite")
+    with pytest.raises(updates.NoFullLoadError):
+        updates.refresh_movies(*deliveries, warehouse)
+    assert movies.count() == 1
