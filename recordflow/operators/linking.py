@@ -7,44 +7,36 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.sql import quote
 from recordflow.operators.joins import skew_safe_join
-from recordflow.operators.shape import with_expressions
+from recordflow.operators.shape import evaluate_once, with_expressions
 from recordflow.workspace import checkpoint, scratch_table
 
-_LONG_NAME = 200
-
 
 def join_within_one_edit(left: DataFrame, right: DataFrame, name: str, block: str) -> DataFrame:
     """Pair rows with equal ``block`` whose ``name`` differs by at most one code point.
 
     Two such names become equal when at most one character is deleted from each, so an equi-join
-    on these variants finds all candidates without comparing the rest. A long name has too many
-    variants and offers its two ends instead, of which one edit can change only one. Candidates
-    are then compared in full, and their distance is returned as ``edits``.
+    on these variants finds all candidates without comparing the rest. Each distinct pair of names
+    is compared in full before it is expanded to rows, and its distance is returned as ``edits``.
     """
-    text, length = quote(name), f"length({quote(name)})"
-    deletions = f"""transform(
-        sequence(1, {length} + 1), place -> xxhash64(overlay({text}, '', place, 1)))"""
-    half = _LONG_NAME // 2
-    ends = f"array(xxhash64(left({text}, {half})), xxhash64(right({text}, {half})))"
-    variants = f"""explode(array_union(
-        if({length} <= {_LONG_NAME}, {deletions}, array()),
-        if({length} >= {_LONG_NAME}, {ends}, array()))) AS _variant"""
-
-    def prepare(rows: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
-        tagged = rows.where(f"{text} IS NOT NULL").selectExpr("*", f"xxhash64({text}) AS {tag}")
-        names = tagged.select(quote(block), text, tag).distinct()
-        return tagged, names.selectExpr(quote(block), tag, variants)
-
-    left, left_variants = prepare(left, "_left")
-    right, right_variants = prepare(right, "_right")
-    candidates = skew_safe_join(left_variants, right_variants, [block, "_variant"])
-    proposed = skew_safe_join(left, candidates.drop("_variant").distinct(), [block, "_left"])
-    pairs = skew_safe_join(proposed, right.withColumnRenamed(name, "_other"), [block, "_right"])
-    return (
-        pairs.selectExpr("*", f"levenshtein({text}, _other, 1) AS edits")
+    text = quote(name)
+    variants = f"""explode(array_distinct(transform(
+        sequence(1, length({text}) + 1), place -> xxhash64(overlay({text}, '', place, 1))
+    ))) AS _variant"""
+
+    def variants_of(rows: DataFrame, alias: str) -> DataFrame:
+        names = rows.select(quote(block), text).distinct()
+        return names.selectExpr(quote(block), f"{text} AS {quote(alias)}", variants)
+
+    near = (
+        skew_safe_join(variants_of(left, name), variants_of(right, "_other"), [block, "_variant"])
+        .drop("_variant")
+        .distinct()
+        .transform(evaluate_once, "edits", f"levenshtein({text}, _other, 1)")
         .where("edits >= 0")
-        .drop("_left", "_right", "_other")
     )
+    proposed = skew_safe_join(left, near, [block, name])
+    pairs = skew_safe_join(proposed, right.withColumnRenamed(name, "_other"), [block, "_other"])
+    return pairs.drop("_other")
 
 
 def cluster_by_keys(df: DataFrame, member: str, key: str, second_key: str) -> DataFrame:

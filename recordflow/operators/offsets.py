@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import with_expressions
 from recordflow.workspace import scratch_table
 
-MAX_STEPS = 500
+CELLS_PER_SALT = 100_000
 
 
 @dataclass(frozen=True)
@@ -24,74 +26,118 @@ class Offsets:
     items: DataFrame
 
 
-def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> Offsets:
+class _Cells:
+    """The ratings as (user, item, n, stars), kept partitioned once by user and once by item.
+
+    A key's cells are spread over as many salts as their number calls for. A figure per key is
+    copied to those salts, so joining it moves no cell.
+    """
+
+    def __init__(self, ratings: DataFrame):
+        reduced = ratings.groupBy("user", "item").agg(
+            F.expr("count(*) AS n"), F.expr("sum(rating) AS stars")
+        )
+        self.all = scratch_table(reduced, "cells")
+        self.salts = F.expr(f"ceil(count(*) / {CELLS_PER_SALT}) AS salts")
+        self._by = {"user": self._spread("user", "item"), "item": self._spread("item", "user")}
+
+    def join(self, figures: DataFrame, key: str) -> DataFrame:
+        """Every cell with the figures of its user or item, which include the key's ``salts``."""
+        copies = figures.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+        return self._by[key].hint("merge").join(copies, [key, "salt"])
+
+    def release(self) -> None:
+        """Free the partitioned copies; Spark can still rebuild them."""
+        for cells in self._by.values():
+            cells.unpersist()
+
+    def _spread(self, key: str, other: str) -> DataFrame:
+        sized = skew_safe_join(self.all, self.all.groupBy(key).agg(self.salts), [key])
+        salted = sized.selectExpr("* EXCEPT (salts)", f"pmod(xxhash64({other}), salts) AS salt")
+        placed = salted.repartition(key, "salt").sortWithinPartitions(key, "salt")
+        return placed.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_offsets(
+    ratings: DataFrame, penalty: float, tolerance: float, max_steps: int | None = None
+) -> Offsets:
     """Minimize the squared errors plus ``penalty`` times the squared offsets.
 
-    ``ratings`` has user, item and rating, and is read twice per step. Given the item offsets, the
+    ``ratings`` has user, item and a finite rating, and is read once. Given the item offsets, the
     best user offsets follow directly, which leaves one linear equation per item. These are solved
     by conjugate gradients, scaled by their diagonal. The system is diagonally dominant, so a
     residual divided by its row sum bounds the error; steps go on until ``mean + offset`` is
-    thereby proven within the relative ``tolerance`` for every item.
+    thereby proven within the relative ``tolerance`` for every item. A fit that needs more than
+    ``max_steps``, if given, raises ``RuntimeError``.
     """
-    equations = scratch_table(_item_equations(ratings, penalty), "offsets")
+    cells = _Cells(ratings)
+    try:
+        return _solve(cells, float(penalty), tolerance, max_steps)
+    finally:
+        cells.release()
+
+
+def _solve(cells: _Cells, penalty: float, tolerance: float, max_steps: int | None) -> Offsets:
+    equations = scratch_table(_item_equations(cells, penalty), "offsets")
     mean = equations.selectExpr("sum(total) / sum(ratings)").first()[0]
     state = equations.selectExpr(
         "item",
+        "salts",
         "ratings",
         "diagonal",
-        f"own_weight + {penalty} AS row_sum",
+        f"own_weight + {penalty}D AS row_sum",
         f"own_total - {literal(mean)} * own_weight AS residual",
         "0D AS offset",
         "0D AS direction",
     )
     previous_norm = float("inf")
-    for _ in range(MAX_STEPS):
+    for steps in count():
         norm, error = state.selectExpr(
             "sum(residual * residual / diagonal)",
             f"max(abs(residual) / row_sum) / greatest(min(abs({literal(mean)} + offset)), 1e-3)",
         ).first()
-        if error is None or error <= tolerance:
-            items = state.select("item", "ratings", "offset")
-            users = _user_offsets(ratings, items, f"rating - {literal(mean)} - offset", penalty)
-            return Offsets(mean, users, items)
+        if error is None or not error > tolerance:
+            break
+        if steps == max_steps:
+            raise RuntimeError(f"the offsets did not settle within {max_steps} steps")
         direction = f"residual / diagonal + {literal(norm / previous_norm)} * direction"
-        state = _step(ratings, with_expressions(state, {"direction": direction}), norm, penalty)
+        state = _step(cells, with_expressions(state, {"direction": direction}), norm, penalty)
         previous_norm = norm
-    raise RuntimeError(f"the offsets did not settle within {MAX_STEPS} steps")
+    users = _user_offsets(cells, state, f"stars - n * ({literal(mean)} + offset)", penalty)
+    return Offsets(mean, users.drop("salts"), state.select("item", "ratings", "offset"))
 
 
-def _item_equations(ratings: DataFrame, penalty: float) -> DataFrame:
+def _item_equations(cells: _Cells, penalty: float) -> DataFrame:
     """Per item, the weight and the sum of its ratings that its users' offsets do not absorb."""
-    users = ratings.groupBy("user").agg(
-        F.expr(f"count(*) + {literal(float(penalty))} AS user_weight"),
-        F.expr("sum(rating) AS user_total"),
+    users = cells.all.groupBy("user").agg(
+        F.expr(f"sum(n) + {penalty}D AS user_weight"), F.expr("sum(stars) user_total"), cells.salts
     )
     return (
-        skew_safe_join(ratings, users, ["user"])
+        cells.join(users, "user")
         .groupBy("item")
         .agg(
-            F.expr("count(*) AS ratings"),
-            F.expr("sum(rating) AS total"),
-            F.expr(f"sum({penalty} / user_weight) AS own_weight"),
-            F.expr("sum(rating - user_total / user_weight) AS own_total"),
-            F.expr(f"sum(1 - 1 / user_weight) + {penalty} AS diagonal"),
+            cells.salts,
+            F.expr("sum(n) AS ratings"),
+            F.expr("sum(stars) AS total"),
+            F.expr(f"sum(n * {penalty}D / user_weight) AS own_weight"),
+            F.expr("sum(stars - n * user_total / user_weight) AS own_total"),
+            F.expr(f"sum(n * (1 - n / user_weight)) + {penalty}D AS diagonal"),
         )
     )
 
 
-def _user_offsets(ratings: DataFrame, items: DataFrame, rest: str, penalty: float) -> DataFrame:
-    """Each user's penalized mean of the expression ``rest``."""
-    groups = skew_safe_join(ratings, items, ["item"]).groupBy("user")
-    return groups.agg(F.expr(f"sum({rest}) / (count(*) + {penalty}) AS offset"))
+def _user_offsets(cells: _Cells, items: DataFrame, rest: str, penalty: float) -> DataFrame:
+    """Each user's penalized mean, given the expression for the ``rest`` that a cell adds up to."""
+    groups = cells.join(items, "item").groupBy("user")
+    return groups.agg(F.expr(f"sum({rest}) / (sum(n) + {penalty}D) AS offset"), cells.salts)
 
 
-def _step(ratings: DataFrame, state: DataFrame, norm: float, penalty: float) -> DataFrame:
+def _step(cells: _Cells, state: DataFrame, norm: float, penalty: float) -> DataFrame:
     """Move the item offsets along ``direction`` as far as lowers the error most."""
-    users = _user_offsets(ratings, state, "direction", penalty)
-    by_item = skew_safe_join(ratings, users, ["user"]).groupBy("item")
-    absorbed = by_item.agg(F.expr("sum(offset) AS absorbed"))
-    effect = f"(ratings + {penalty}) * direction - absorbed AS effect"
-    probed = scratch_table(state.join(absorbed, "item").selectExpr("*", effect), "offsets")
+    users = _user_offsets(cells, state, "n * direction", penalty)
+    absorbed = cells.join(users, "user").groupBy("item").agg(F.expr("sum(n * offset) AS absorbed"))
+    effect = f"(ratings + {penalty}D) * direction - absorbed AS effect"
+    probed = scratch_table(state.join(absorbed, "item").selectExpr("*", effect), "step")
     size = literal(norm / probed.selectExpr("sum(direction * effect)").first()[0])
     moved = {"offset": f"offset + {size} * direction", "residual": f"residual - {size} * effect"}
     return with_expressions(probed, moved).drop("absorbed", "effect")

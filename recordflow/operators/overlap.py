@@ -1,16 +1,19 @@
 """Finding the items whose audiences overlap most, exactly.
 
-Joining the rows to themselves by user would shuffle every pair of items of every user. Instead,
-the items are dealt into blocks. A block's task receives its users' item lists as packed arrays,
-counts overlaps item by item, and emits only each item's best partners.
+Joining the rows to themselves by user would shuffle a row for every pair of items of every user.
+Instead, items get 32-bit codes in order of their audience's size and are dealt into blocks. A pair
+is counted once, in the block of its less popular item. A block's task receives from each of its
+users the codes that follow its own, and emits only the best partners that it finds for any item.
 
 No task grows with the data: an item whose audience exceeds a block is split, and Spark adds up its
-partial counts; overlong item lists are cut into slices, which separate tasks handle.
+partial counts with the few items that are more popular still; overlong item lists are cut into
+slices, which separate tasks handle.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_safe_join
-from recordflow.operators.ordering import top_per_group
-from recordflow.workspace import scratch_table
+from recordflow.operators.ordering import running_totals, top_per_group
+from recordflow.workspace import run_concurrently, scratch_table
 
 ENTRIES_PER_TASK = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
 
 # Orders one item's partners as similarity does. With audiences below 10^12, distinct fractions
 # differ within the 25 decimals of the remainder's quotient, which floats cannot promise.
@@ -41,52 +45,74 @@ class _Layout:
 
 
 def most_overlapping(
-    pairs: DataFrame, n: int, min_shared: int, entries_per_task: int = ENTRIES_PER_TASK
+    pairs: DataFrame,
+    n: int,
+    min_shared: int,
+    entries_per_task: int = ENTRIES_PER_TASK,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Each item's ``n`` nearest others by cosine similarity, ties going to the lower id.
 
     ``pairs`` has the bigint columns user and item. The result has item, place, other, shared and
-    similarity, for partners that share at least ``min_shared`` users.
+    similarity, for partners that share at least ``min_shared`` users and, if ``among`` is given,
+    occur in its column item.
     """
     pairs = scratch_table(pairs.select("user", "item").distinct(), "audiences")
-    layout = _plan_layout(pairs, entries_per_task)
-    sizes = pairs.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared}")
+    layout, items = run_concurrently(
+        pairs.sparkSession,
+        lambda: _plan_layout(pairs, entries_per_task),
+        lambda: scratch_table(_coded_items(pairs, min_shared, among), "item-codes"),
+    )
+    # n pairs have at most sqrt(2n) different sizes of audience.
+    size_steps = sorted(items.groupBy("size").agg(F.min("code")).collect())
     partners = (
-        _tiles(skew_safe_join(pairs, sizes, ["item"]), layout)
+        _tiles(skew_safe_join(pairs, items, ["item"]), layout)
         .groupBy("is_split", "tile")
         .applyInArrow(
-            _overlap_counter(n, min_shared),
-            "item bigint, other bigint, other_size bigint, shared bigint",
+            _overlap_counter(n, min_shared, np.array(size_steps, np.int64).reshape(-1, 2)),
+            "code bigint, other_code bigint, shared bigint",
         )
-        .groupBy("item", "other", "other_size")
+        .groupBy("code", "other_code")
         .agg(F.expr("sum(shared) AS shared"))
         .where(f"shared >= {min_shared}")
     )
+    others = items.toDF("other", "other_size", "other_code")
+    named = skew_safe_join(partners, others, ["other_code"])
     order = [*(F.expr(key).desc() for key in _EXACT_ORDER), "other"]
-    nearest = top_per_group(partners, ["item"], order, n).join(sizes, "item")
+    nearest = top_per_group(named, ["code"], order, n).join(items, "code")
     similarity = "shared / sqrt(double(size) * other_size) AS similarity"
     return nearest.selectExpr("item", "place", "other", "shared", similarity)
 
 
+def _coded_items(pairs: DataFrame, min_shared: int, among: DataFrame | None) -> DataFrame:
+    """Each item's ``size``, and a ``code`` that rises with it and is odd if it may be a partner."""
+    sizes = pairs.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_shared}")
+    if among is None:
+        marked = sizes.selectExpr("*", "1 AS odd")
+    else:
+        marked = sizes.join(among.selectExpr("item", "1 AS odd").distinct(), "item", "left")
+    ranked = running_totals(marked, [], ["size", "item"], {"items": "1"})
+    return ranked.selectExpr("item", "size", "2 * items_before + coalesce(odd, 0) AS code")
+
+
 def _tiles(pairs: DataFrame, layout: _Layout) -> DataFrame:
-    """Per tile and user: their ``own`` items in its block, and all their ``items`` in its slice."""
+    """Per tile and user: their ``own`` codes in its block, and the ``later`` ones in its slice."""
     part = f"pmod(xxhash64(user), ceil(size / {layout.users_per_part}))"
     placed = pairs.selectExpr(
-        "*",
+        "user",
+        "int(code) AS code",
         f"size > {layout.users_per_part} AS is_split",
-        f"pmod(pmod(xxhash64(item), {layout.blocks}) + {part}, {layout.blocks}) AS block",
+        f"pmod(code div 2 + {part}, {layout.blocks}) AS block",
         f"pmod(hash(item), {layout.slices}) AS slice",
     )
-    members = placed.groupBy("user", "is_split", "block").agg(F.expr("collect_list(item) AS own"))
-    lists = (
-        placed.groupBy("user", "slice")
-        .agg(F.expr("sort_array(collect_list(struct(item, size))) AS list"))
-        .selectExpr("user", "slice", "list.item AS items", "list.size AS sizes")
+    members = placed.groupBy("user", "is_split", "block").agg(
+        F.expr("collect_list(code) AS own"), F.expr("min(code) AS lowest")
     )
+    lists = placed.groupBy("user", "slice").agg(F.expr("sort_array(collect_list(code)) AS codes"))
     tile = f"int(block * {layout.slices} + slice) AS tile"
     return (
         skew_safe_join(members, lists, ["user"])
-        .selectExpr("is_split", tile, "own", "items", "sizes")
+        .selectExpr("is_split", tile, "own", "filter(codes, code -> code > lowest) AS later")
         .repartitionById(layout.blocks * layout.slices, "tile")
     )
 
@@ -117,41 +143,50 @@ def _plan_layout(pairs: DataFrame, entries_per_task: int) -> _Layout:
     return _Layout(blocks, slices, 1 + sum(row.entries for row in histogram) // blocks)
 
 
-def _overlap_counter(n: int, min_shared: int):
+def _overlap_counter(n: int, min_shared: int, size_steps: np.ndarray) -> Callable:
     """The function run on each tile; a closure, so that executors need not import this module."""
+    sizes, first_codes = size_steps.T
+    code_bits = (1 << 32) - 1
+
+    def best(partners: np.ndarray) -> np.ndarray:
+        """Each item's n best columns. Near ties with the nth go on too; Spark orders them."""
+        items, others, shared = partners
+        scores = shared / np.sqrt(sizes[np.searchsorted(first_codes, others, side="right") - 1])
+        order = np.lexsort((-scores, items))
+        firsts = np.flatnonzero(np.diff(items[order], prepend=-1))
+        counts = np.diff(firsts, append=len(order))
+        nth = scores[order[firsts + np.minimum(counts, n) - 1]]
+        return partners[:, order[scores[order] >= nth.repeat(counts) * (1 - 1e-12)]]
 
     def count_overlaps(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         is_split = key[0].as_py()
         least = 1 if is_split else min_shared
-        own, lists = tile["own"].combine_chunks(), tile["items"].combine_chunks()
-        entries, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        ends = np.cumsum(lengths)
-        sized = pa.table([entries, tile["sizes"].combine_chunks().flatten()], ["item", "size"])
-        sized = sized.group_by(["item", "size"], use_threads=False).aggregate([]).sort_by("item")
-        known_items, known_sizes = sized["item"].to_numpy(), sized["size"].to_numpy()
-
-        items, users = own.flatten().to_numpy(), own.value_parent_indices().to_numpy()
-        order = np.lexsort((-lengths[users], items))
-        items, firsts = np.unique(items[order], return_index=True)
-        found = []
-        for item, audience in zip(items, np.split(users[order], firsts[1:]), strict=True):
-            # A partner occurs in at least `least` lists, so the longest `least - 1` cannot be
-            # its only ones. They are merely searched, which keeps voracious users cheap.
-            longest, rest = audience[: least - 1], audience[least - 1 :]
-            shifts = np.repeat(ends[rest] - np.cumsum(lengths[rest]), lengths[rest])
-            others, shared = np.unique(entries[shifts + np.arange(len(shifts))], return_counts=True)
-            for user in longest:
-                listed = entries[ends[user] - lengths[user] : ends[user]]
-                shared += listed.take(np.searchsorted(listed, others), mode="clip") == others
-            keep = (shared >= least) & (others != item)
-            others, shared = others[keep], shared[keep]
-            sizes = known_sizes[np.searchsorted(known_items, others)]
-            rows = np.stack([np.full_like(others, item), others, sizes, shared])
-            if not is_split and len(others) > n:
-                # Near ties with the nth best go on too; Spark orders them exactly.
-                scores = shared / np.sqrt(sizes)
-                rows = rows[:, scores >= np.partition(scores, -n)[-n] * (1 - 1e-12)]
-            found.append(rows)
-        return pa.table(list(np.hstack(found)), ["item", "other", "other_size", "shared"])
+        own, later = tile["own"].combine_chunks(), tile["later"].combine_chunks()
+        entries = later.value_parent_indices().to_numpy() << 32 | later.flatten().to_numpy()
+        users, items = own.value_parent_indices().to_numpy(), own.flatten().to_numpy()
+        starts = np.searchsorted(entries, users << 32 | items, side="right")
+        lengths = np.searchsorted(entries, (users + 1) << 32) - starts
+        order = np.lexsort((-lengths, items))
+        users, items, starts, lengths = users[order], items[order], starts[order], lengths[order]
+        # A partner occurs in at least `least` lists, so an item's longest `least - 1` cannot be
+        # its only ones. They are merely searched, which keeps voracious users cheap.
+        firsts = np.searchsorted(items, items)
+        lengths[np.arange(len(items)) - firsts < least - 1] = 0
+        chunks = lengths.cumsum()[firsts] // PAIRS_AT_ONCE
+        found = np.zeros((3, 0), np.int64)
+        for rows in np.split(np.arange(len(items)), np.flatnonzero(np.diff(chunks)) + 1):
+            spans = lengths[rows]
+            places = (starts[rows] + spans - spans.cumsum()).repeat(spans) + np.arange(spans.sum())
+            pairs = firsts[rows].repeat(spans) << 32 | entries[places] & code_bits
+            pairs, shared = np.unique(pairs, return_counts=True)
+            owners, others = pairs >> 32, pairs & code_bits
+            for place in range(least - 1):
+                wanted = users[owners + place] << 32 | others
+                shared += entries.take(np.searchsorted(entries, wanted), mode="clip") == wanted
+            counted = np.stack([items[owners], others, shared])[:, shared >= least]
+            both_ways = np.hstack([counted, counted[[1, 0, 2]]])
+            found = np.hstack([found, both_ways[:, both_ways[1] % 2 == 1]])
+            found = found if is_split else best(found)
+        return pa.table(list(np.ascontiguousarray(found)), ["code", "other_code", "shared"])
 
     return count_overlaps

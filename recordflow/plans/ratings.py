@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.epoch import unix_seconds, utc_date, whole_days
-from recordflow.operators.distributions import summarize
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.profile import SKETCH_BITS
 from recordflow.plans import rules
@@ -29,18 +28,38 @@ def film_totals(ratings: DataFrame) -> DataFrame:
 
 
 def film_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per film: its valid ratings' number, distinct users, mean, deviation and exact median."""
-    valid = valid_ratings(ratings)
-    raters = valid.groupBy("movie_id").agg(F.expr("count(DISTINCT user_id) AS raters"))
+    """Per film: its valid ratings' number, distinct users, mean, deviation and exact median.
+
+    One scan counts each rating under its value and under its user. What is left to rank is one row
+    per distinct value of a film, and one with a null value that counts its users.
+    """
+    film = "PARTITION BY movie_id"
+    middles = [f"max(if(2 * earlier <= total - {odd}, value, NULL))" for odd in (0, 1)]
     return (
-        summarize(valid, ["movie_id"], "rating", {"median_rating": 0.5})
-        .join(raters, "movie_id")
+        valid_ratings(ratings)
+        .selectExpr("movie_id", "stack(2, rating, NULL, NULL, user_id) AS (value, rater)")
+        .groupBy("movie_id", "value", "rater")
+        .agg(F.expr("count(value) AS times"))
+        .groupBy("movie_id", "value")
+        .agg(F.expr("sum(times) AS times"), F.expr("count(rater) AS users"))
+        .selectExpr(
+            "*",
+            f"sum(times) OVER ({film} ORDER BY value) - times AS earlier",
+            f"sum(times) OVER ({film}) AS total",
+            f"sum(times * value) OVER ({film}) AS stars",
+        )
+        .groupBy("movie_id", "total", "stars")
+        .agg(
+            F.expr("sum(users) AS raters"),
+            F.expr("sum(times * pow(value - stars / total, 2)) AS squares"),
+            F.expr(f"({' + '.join(middles)}) / 2 AS median_rating"),
+        )
         .selectExpr(
             "movie_id",
-            "n AS ratings",
+            "total AS ratings",
             "raters",
-            "mean AS mean_rating",
-            "std AS std_rating",
+            "stars / total AS mean_rating",
+            "sqrt(try_divide(squares, total - 1)) AS std_rating",
             "median_rating",
         )
     )

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.json_values import items_of
-from recordflow.functions.sql import literals
+from recordflow.functions.sql import literal, literals
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.records import merge_synonym_keys, record_entries
 from recordflow.plans import rules
 from recordflow.workspace import checkpoint, run_concurrently
 
-MIN_KNOWN_FIELDS = 6
 MIN_SCORE = 0.4
 
 _KNOWN = f"array({literals(rules.RECORD_FIELDS.values())})"
 _IS_KNOWN = f"array_contains({_KNOWN}, field)"
 
+# A page is about a film if it has a field that only films have, or a film code under any key.
+_FILM_FIELDS = (rules.PARSED_FIELDS | rules.LIST_FIELDS).values()
+_IS_FILM = f"""(arrays_overlap(map_keys(attrs), array({literals(_FILM_FIELDS)}))
+    OR concat_ws(' ', map_values(attrs)) RLIKE {literal(rules.FILM_CODE)})"""
+
 # An item with each word and each number reduced to one symbol: 'May 3, 1999' is 'a 9, 9'.
 _SHAPE = r"regexp_replace(regexp_replace(item, r'[\p{L}\p{M}]+', 'a'), '[0-9]+', '9')"
 
@@ -32,11 +36,10 @@ def suggest_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     a synonym replaces its field, and so shares far fewer pages with it than chance would have.
     That proof is not asked of a key that has the ``same_letters`` as the field.
 
-    Only pages with several known fields count; a person's page lacks them for other reasons.
+    All pages count. Chance is reckoned for film pages and others apart, since a person's page
+    lacks the known fields without replacing any.
     """
-    merged = merge_synonym_keys(records.select("attrs"), rules.SYNONYMS)
-    known_fields = f"size(array_intersect(map_keys(attrs), {_KNOWN}))"
-    pages = checkpoint(merged).where(f"{known_fields} >= {MIN_KNOWN_FIELDS}")
+    pages = checkpoint(merge_synonym_keys(records.select("attrs"), rules.SYNONYMS))
     likeness, exclusivity = run_concurrently(
         records.sparkSession, lambda: _likeness(pages), lambda: _exclusivity(pages)
     )
@@ -80,19 +83,23 @@ def _exclusivity(pages: DataFrame) -> DataFrame:
     # Every page also counts for a null key, which so gives each known field's usual share.
     unmapped = f"explode(array_append(array_except(keys, {_KNOWN}), NULL)) AS field"
     counts = checkpoint(
-        pages.selectExpr("map_keys(attrs) AS keys")
-        .selectExpr("keys", unmapped)
+        pages.selectExpr("map_keys(attrs) AS keys", f"{_IS_FILM} AS is_film")
+        .selectExpr("*", unmapped)
         .selectExpr("*", f"explode({_KNOWN}) AS suggested_key")
-        .groupBy("field", "suggested_key")
+        .groupBy("is_film", "field", "suggested_key")
         .agg(
             F.expr("count(*) AS records"),
             F.expr("count_if(array_contains(keys, suggested_key)) AS together"),
         )
     )
-    # One row per known field, so this is always small enough to broadcast.
-    usual = counts.where("field IS NULL").selectExpr("suggested_key", "together / records AS usual")
+    # Two rows per known field, so this is always small enough to broadcast.
+    usual = counts.where("field IS NULL").selectExpr(
+        "is_film", "suggested_key", "together / records AS usual"
+    )
     # Adding one to both counts keeps a handful of pages from proving anything.
-    exclusivity = "greatest(0, 1 - (together + 1) / (records * usual + 1)) AS exclusivity"
-    return counts.join(F.broadcast(usual), "suggested_key").selectExpr(
-        "field", "suggested_key", "records", exclusivity
+    exclusivity = "greatest(0, 1 - (sum(together) + 1) / (sum(records * usual) + 1))"
+    return (
+        counts.join(F.broadcast(usual), ["is_film", "suggested_key"])
+        .groupBy("field", "suggested_key")
+        .agg(F.expr(f"{exclusivity} AS exclusivity"), F.expr("sum(records) AS records"))
     )

@@ -19,26 +19,31 @@ OFFSET_PENALTY = 10
 START_OF_2023 = 1_672_531_200
 LIKED_FROM = 3.5
 MIN_SHARED_USERS = 3
-NEIGHBOURS = 10
 
 
-def debiased_scores(ratings: DataFrame) -> DataFrame:
-    """Each film's score after allowing for harsh and generous users and for few ratings."""
-    model = fit_offsets(_by_user_and_item(ratings), OFFSET_PENALTY, tolerance=2e-5)
+def debiased_scores(ratings: DataFrame, tolerance: float = 2e-5) -> DataFrame:
+    """Each film's score after allowing for harsh and generous users and for few ratings.
+
+    Every score is within the relative ``tolerance`` of the exact solution.
+    """
+    model = fit_offsets(_by_user_and_item(ratings), OFFSET_PENALTY, tolerance)
     return model.items.selectExpr(
         "item AS movie_id", "ratings", f"{literal(model.mean)} + offset AS score"
     )
 
 
-def predict_ratings(ratings: DataFrame, held_out_from: int = START_OF_2023) -> DataFrame:
+def predict_ratings(
+    ratings: DataFrame, held_out_from: int = START_OF_2023, tolerance: float = 0.02
+) -> DataFrame:
     """Learn offsets from the earlier ratings, and predict each later pair of user and film.
 
     Users and films unseen in training have no offset. Without any training rows, the
-    prediction is the middle of the scale.
+    prediction is the middle of the scale. The fit stops once every film's score is within the
+    relative ``tolerance`` of the exact solution, by default far below the error of a prediction.
     """
     dated = ratings.where(HAS_PLAUSIBLE_TIME)
     training = _by_user_and_item(dated.where(f"epoch_s < {held_out_from}"))
-    model = fit_offsets(training, OFFSET_PENALTY, tolerance=0.02)
+    model = fit_offsets(training, OFFSET_PENALTY, tolerance)
     held_out = (
         _by_user_and_item(dated.where(f"epoch_s >= {held_out_from}"))
         .groupBy("user", "item")
@@ -64,13 +69,16 @@ def similar_films(ratings: DataFrame, n: int = 10) -> DataFrame:
     return nearest.withColumnsRenamed({"item": "movie_id", "other": "other_id"})
 
 
-def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
+def recommend_films(
+    movies: DataFrame, ratings: DataFrame, n: int = 10, neighbours: int = 10
+) -> DataFrame:
     """For each user, the ``n`` published films with the best ``score`` that they have not rated.
 
     A film's score is the share of all users who like it, plus its ``affinity``: the squared
-    similarity, by shared fans, to each film that the user liked and whose neighbour it is. Weak
-    similarities thus leave the popular choice alone, and strong ones override it. The work per
-    user grows with their own ratings, not with the number of films.
+    similarity, by shared fans, to each film that the user liked and whose neighbour it is. A
+    film's ``neighbours`` are the published films most similar to it, and count only if they share
+    clearly more fans than chance would give them. Noise thus leaves the popular choice alone, and
+    a real taste overrides it. The work per user grows with their own ratings, not with the films.
     """
     opinions = scratch_table(
         ratings.where("user_id IS NOT NULL")
@@ -79,17 +87,24 @@ def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataF
         "opinions",
     )
     likes, users = opinions.where("liked"), opinions.groupBy("user").count()
-    chart, neighbours = run_concurrently(
+    published = movies.selectExpr("kaggle_id AS item").where("item IS NOT NULL").distinct()
+    published = scratch_table(published, "published")
+    chart, nearest = run_concurrently(
         ratings.sparkSession,
-        lambda: scratch_table(_chart(movies, likes, users.count()), "chart"),
-        lambda: scratch_table(most_overlapping(likes, NEIGHBOURS, MIN_SHARED_USERS), "neighbours"),
+        lambda: scratch_table(_chart(published, likes, users.count()), "chart"),
+        lambda: scratch_table(_neighbours(likes, published, neighbours), "neighbours"),
     )
-    neighbours = skew_safe_join(neighbours, chart.withColumnRenamed("item", "other"), ["other"])
-    similar = skew_safe_join(likes, neighbours, ["item"]).selectExpr(
+    nearest = skew_safe_join(nearest, chart.withColumnRenamed("item", "other"), ["other"])
+    similar = skew_safe_join(likes, nearest, ["item"]).selectExpr(
         "user", "other AS item", "similarity * similarity AS affinity", "share", "FALSE AS rated"
     )
     # Whatever a user has rated, the chart's first n + (their number of films) hold n others.
-    wanted = users.selectExpr("user", f"explode(sequence(1, {n} + `count`)) AS rank")
+    # They are listed a thousand at a time, so that no array is as long as a user's history.
+    wanted = (
+        users.selectExpr("user", f"{n} + `count` AS depth")
+        .selectExpr("*", "explode(sequence(1, depth, 1000)) AS top")
+        .selectExpr("user", "explode(sequence(top, least(top + 999, depth))) AS rank")
+    )
     popular = skew_safe_join(wanted, chart, ["rank"])
     candidates = (
         similar.union(popular.selectExpr("user", "item", "0D", "share", "FALSE"))
@@ -107,9 +122,21 @@ def recommend_films(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataF
     )
 
 
-def _chart(movies: DataFrame, likes: DataFrame, users: int) -> DataFrame:
+def _neighbours(likes: DataFrame, published: DataFrame, n: int) -> DataFrame:
+    """Each film's nearest published films, if they share four deviations more fans than chance.
+
+    By chance, two films share the product of their fans times the share of all pairs of likes
+    that come from one user.
+    """
+    per_user = likes.groupBy("user").agg(F.expr("double(count(*)) AS films"))
+    same_user = per_user.selectExpr("sum(films * (films - 1)) / pow(sum(films), 2)").first()[0]
+    by_chance = f"pow(shared / similarity, 2) * {literal(same_user)}"
+    nearest = most_overlapping(likes, n, MIN_SHARED_USERS, among=published)
+    return nearest.where(f"2 * (sqrt(shared) - sqrt({by_chance})) >= 4")
+
+
+def _chart(published: DataFrame, likes: DataFrame, users: int) -> DataFrame:
     """Every published film as ``item``, with the ``share`` of users who like it and its rank."""
-    published = movies.selectExpr("kaggle_id AS item").where("item IS NOT NULL").distinct()
     fans = published.join(likes.groupBy("item").count(), "item", "left")
     return running_totals(fans, [], [F.desc("count"), "item"], {"films": "1"}).selectExpr(
         "item", f"coalesce(try_divide(`count`, {users}), 0) AS share", "films_before + 1 AS rank"

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import pytest
 
+from recordflow.operators import linking
 from recordflow.operators.linking import cluster_by_keys, connected_components, join_within_one_edit
 from recordflow.operators.overlap import most_overlapping
 from tests.support import assert_rows, frame
@@ -39,6 +40,15 @@ def test_all_names_within_one_edit_are_found(spark):
     assert_rows(pairs, [pair for pair in distances if pair[2] <= 1])
 
 
+def test_long_names_with_one_beginning_are_no_candidates(spark, monkeypatch):
+    monkeypatch.setattr(linking, "evaluate_once", lambda df, name, _: df.selectExpr("*", "0 edits"))
+    left, right = (
+        spark.range(200).selectExpr(f"repeat('same ', 50) || md5('{side}' || id) name", "0 block")
+        for side in "lr"
+    )
+    assert join_within_one_edit(left, right, "name", "block").isEmpty()
+
+
 def test_a_long_chain_has_one_root(spark):
     nodes = random.Random(5).sample(range(300), 300)
     roots = connected_components(frame(spark, "node int, other int", pairwise(nodes)))
@@ -84,3 +94,10 @@ def test_overlaps_are_exact_with_hot_items_and_voracious_users(spark, entries_pe
         ]
     rows = frame(spark, "user bigint, item bigint", pairs)
     assert_rows(most_overlapping(rows, 4, min_shared, entries_per_task), expected)
+
+
+def test_partners_are_ranked_among_the_admitted_items_only(spark):
+    pairs = [(user, item) for item in range(12) for user in range(10)] + [(0, 50), (1, 50), (2, 50)]
+    rows, admitted = frame(spark, "user bigint, item bigint", pairs), spark.sql("SELECT 50L item")
+    nearest = most_overlapping(rows, 2, 3, among=admitted).select("item", "place", "other")
+    assert_rows(nearest, [(item, 1, 50) for item in range(12)])

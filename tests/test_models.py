@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from itertools import islice
 
 import numpy as np
 import pytest
 
+from recordflow.operators import offsets
 from recordflow.operators.shape import with_expressions
 from recordflow.plans import revenue, taste
 from recordflow.plans.movies import fill_measures, sound_pairs
@@ -18,7 +20,7 @@ from recordflow.queries import models
 from recordflow.queries.movies import film_pairs
 from recordflow.sources.schemas import TABLES, read_table
 from tests.made_up import page
-from tests.support import assert_rows, frame, records_frame, rows_of
+from tests.support import assert_rows, final_plan, frame, records_frame, rows_of, settings
 
 INVALID = [(None, 1, 3.0, 5), (1, None, 3.0, 5), (1, 900, math.nan, 5), (1, 901, 0.0, 5)]
 
@@ -40,11 +42,11 @@ def test_scores_match_the_direct_solution(spark):
     for place, (user, film, _, _) in enumerate(rows):
         design[place, [user, users + film]] = 1
     normal = design.T @ design + taste.OFFSET_PENALTY * np.eye(users + films)
-    offsets = np.linalg.solve(normal, design.T @ (stars - stars.mean()))
+    exact = np.linalg.solve(normal, design.T @ (stars - stars.mean()))
 
     scores = np.array(rows_of(taste.debiased_scores(ratings_frame(spark, rows))))
     assert scores[:, 1].tolist() == design[:, users:].sum(axis=0).tolist()
-    assert scores[:, 2] == pytest.approx(stars.mean() + offsets[users:], rel=1e-4)
+    assert scores[:, 2] == pytest.approx(stars.mean() + exact[users:], rel=1e-4)
 
 
 def test_predictions_beat_the_mean_on_held_out_ratings(spark, sample_dir):
@@ -129,7 +131,8 @@ def test_recommendations_hit_held_out_likes_as_often_as_the_best_sellers(spark,
 
     picks = taste.recommend_films(ratings.selectExpr("movie_id AS kaggle_id"), known)
     hits = likes & set(rows_of(picks["user_id", "movie_id"]))
-    assert len(hits) >= 0.97 * len(likes & best_sellers)
+    # Equally good ways to count popularity differ by up to half a percent on one split.
+    assert len(hits) >= 0.995 * len(likes & best_sellers)
 
 
 def test_a_renamed_field_is_suggested_but_a_similar_new_one_is_not(spark):
@@ -151,6 +154,41 @@ def test_a_renamed_field_is_suggested_but_a_similar_new_one_is_not(spark):
     )
 
 
+def test_a_layout_that_renames_most_of_its_fields_yields_them_all(spark):
+    old = ("Starring", "Box office", "Running time", "Release date")
+    new = ("Cast", "Takings", "Duration", "Opened")
+
+    def film(n):
+        values = ["Lead Actor", "Co Star"], f"${n}.5 million", f"{n} minutes", f"May 12, {1600 + n}"
+        return page(n, dict(zip(new if n % 2 else old, values, strict=True)))
+
+    suggestions = suggest_synonyms(records_frame(spark, map(film, range(400))))
+    assert_rows(suggestions.select("field", "suggested_key"), zip(new, old, strict=True))
+
+
+def test_the_samples_renamed_cast_is_found_and_its_new_field_is_not(spark, sample_dir):
+    suggestions = models.suggest_key_synonyms(spark, sample_dir)
+    found = dict(suggestions.select("field", "suggested_key").collect())
+    assert found["Cast"] == "Starring" and "Streaming since" not in found
+
+
+def test_a_step_of_the_fit_shuffles_offsets_but_no_ratings(spark, monkeypatch):
+    plans, store = [], offsets.scratch_table
+
+    def store_and_explain(df, label):
+        plans.extend([final_plan(df)] if label == "step" else [])
+        return store(df, label)
+
+    monkeypatch.setattr(offsets, "scratch_table", store_and_explain)
+    monkeypatch.setattr(offsets, "CELLS_PER_SALT", 3)
+    ratings = spark.range(60).selectExpr("id % 7 AS user", "id % 10 AS item", "id % 4 + 1D rating")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(RuntimeError, match="1 steps"):
+            offsets.fit_offsets(ratings, 10, 1e-12, max_steps=1)
+    assert plans[0].count("TableCacheQueryStage") == 2
+    assert not re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*TableCacheQueryStage", plans[0])
+
+
 @pytest.mark.parametrize(
     "query",
     [
