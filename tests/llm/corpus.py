@@ -71,8 +71,8 @@ def plain_words(text: str | None) -> list[str]:
 def documents(spark, rows, partitions: int = 3):
     """Documents from (doc_id, text) or (doc_id, text, lang), with extra columns that clash."""
     full = [(*row, "north")[:3] for row in rows]
-    docs = frame(spark, "doc_id bigint, text string, lang string", full)
-    return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING)).coalesce(partitions)
+    docs = frame(spark, "doc_id bigint, text string, lang string", full).coalesce(partitions)
+    return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING))
 
 
 def assert_passed_through(result, docs) -> None:
@@ -87,7 +87,7 @@ def write_corpus(folder: Path, docs=(), items=(), pages=()) -> str:
     tables = {
         "documents": (
             {"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number},
-            [(n, body, lang, None, body and len(body) or None) for n, (body, lang) in enumerate(docs)],
+            [(n, body, lang, None, len(body or "")) for n, (body, lang) in enumerate(docs)],
         ),
         "benchmark": ({"item_id": number, "text": text}, list(enumerate(items))),
         "pages": (

@@ -80,6 +80,7 @@ def test_held_out_prose_is_likelier_than_its_letters_backwards(spark):
     model = PieceModel.from_sentencepiece(vocabulary_path(SCORING_VOCABULARY))
     assert np.exp(model.log_probs).sum() == pytest.approx(1)
     text = prose("held out", 50_000)
-    docs = documents(spark, [(-1, text), (-2, text[::-1]), *((n, prose(n, 300)) for n in range(40))])
+    training = [(n, prose(n, 300)) for n in range(40)]
+    docs = documents(spark, [(-1, text), (-2, text[::-1]), *training])
     scores = dict(score_documents(docs, model, F.expr("doc_id >= 0"))["doc_id", "score"].collect())
     assert scores[-2] < 1.3 * scores[-1] < 0
