@@ -7,7 +7,8 @@ WITH revisions AS (
 ),
 openings AS (
     SELECT * FROM revisions
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY file_id NULLS FIRST)
+    QUALIFY content
+        IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY file_id NULLS FIRST)
 )
 SELECT id, (row_number() OVER in_order)::INT AS version, file_id AS from_file,
     lead(file_id) OVER in_order AS to_file, imdb_id, title, release_date, budget, revenue, runtime,
