@@ -41,12 +41,16 @@ class SimHash:
 
     A verbatim copy is at distance 0. At a similarity of 0.8, 13 bits differ on average, and the
     default radius admits 97% of such windows.
+
+    A question may leak without its answer, and line dedup can cut the middle out of an item. So a
+    line of ``min_line_words`` or more stands for its item too, unless other items have it as well.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 19
     blocks: int = 5
+    min_line_words: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.min_similarity <= 1 or not 2 <= self.blocks <= 64:
@@ -59,12 +63,12 @@ def find_benchmark_passages(
     """The best window for each document and item (``item_id``, ``text``) that it contains.
 
     The columns are ``doc_id``, ``item_id``, the window's ``start`` and ``length`` in words, its
-    Hamming ``distance`` and its ``similarity``; of equally good windows the first counts. Words
-    are runs of letters and digits in any case. An item shorter than a shingle must occur whole,
-    and a document shorter than an item is a single window.
+    Hamming ``distance`` and its ``similarity``; of equally good windows the longest counts, then
+    the first. Words are runs of letters and digits in any case. An item shorter than a shingle must
+    occur whole, and a document shorter than an item is a single window.
 
-    Texts without words match nothing. Rows equal in id and text count once, on either side, and
-    a null id is an id like any other.
+    Texts without words match nothing. Documents equal in id and text count once, as do items with
+    one id, and a null id is an id like any other.
     """
     return _passages(docs, benchmark, method).drop("version")
 
@@ -127,7 +131,7 @@ def hamming_join(probes: DataFrame, items: DataFrame, radius: int, blocks: int)
 
 
 def _passages(docs: DataFrame, benchmark: DataFrame, method: SimHash) -> DataFrame:
-    items = settle(_item_shingles(benchmark, method.shingle_words), "items")
+    items = settle(_item_shingles(benchmark, method), "items")
     n_items, n_shingles, widths = items.selectExpr(
         "count(*)", "coalesce(sum(size(shingles)), 0)", "sort_array(collect_set(width))"
     ).first()
@@ -165,7 +169,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, method: SimHash) -> DataFra
         skew_safe_join(windows, near, ["length", "fingerprint"]),
         similarity=f"{shared} / sqrt(double(mass) * item_mass)",
     ).where(f"similarity >= {literal(method.min_similarity)}")
-    best = dedup_keep_first(verified, [*DOCUMENT_KEY, "item"], [F.desc("similarity"), "start"])
+    best_first = [F.desc("similarity"), F.desc("length"), "start", "distance"]
+    best = dedup_keep_first(verified, [*DOCUMENT_KEY, "item_id"], best_first)
     columns = ["item_id", "start", "length", "distance", "similarity"]
     return settle(best.select(*DOCUMENT_KEY, *columns), "passages")
 
@@ -181,12 +186,22 @@ def _shingles(widths: list[int]) -> str:
     return f"CASE WHEN size(words) < width THEN array() {cases} END"
 
 
-def _item_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    worded = once(benchmark.select("item_id", "text").distinct(), words=_WORDS)
-    sized = worded.where("size(words) > 0").selectExpr(
-        "*", "size(words) AS length", f"least(size(words), {shingle_words}) AS width"
+def _item_shingles(benchmark: DataFrame, method: SimHash) -> DataFrame:
+    """All that is searched for, whole items and their own lines, each numbered as an ``item``."""
+    wholes = benchmark.selectExpr("item_id", "text", "1 AS min_words").distinct()
+    own_lines = (
+        once(wholes, whole="xxhash64(text)")
+        .selectExpr("item_id", "whole", r"explode(array_remove(split(text, '\n'), text)) AS text")
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"), F.expr("min(whole) = max(whole) AS own"))
+        .where("own")
+        .selectExpr("item_id", "text", f"{max(1, method.min_line_words)} AS min_words")
+    )
+    worded = once(wholes.union(own_lines), words=_WORDS, length="size(words)")
+    sized = worded.where("length >= min_words").selectExpr(
+        "*", f"least(length, {method.shingle_words}) AS width"
     )
-    shingles = f"array_distinct({_shingles(list(range(1, shingle_words + 1)))}) AS shingles"
+    shingles = f"array_distinct({_shingles(list(range(1, method.shingle_words + 1)))}) AS shingles"
     item = "monotonically_increasing_id() AS item"
     return sized.selectExpr(item, "item_id", "length", "width", shingles)
 

@@ -122,6 +122,16 @@ def test_odd_ids_and_a_benchmark_too_large_to_broadcast(spark, items, monkeypatc
     assert_rows(flags, [*unflagged, *[(1, True, 1, 1.0, 8, 0)] * 2, (None, True, 2, 1.0, 9, 0)])
 
 
+def test_a_long_line_of_one_item_stands_for_it(spark):
+    question, answer = prose("question", 12), prose("answer", 7)
+    texts = [f"{PREAMBLE}\n{question}\n{answer}", f"{PREAMBLE}\n{prose('another', 40)}"]
+    quotes = [texts[0], question, answer, PREAMBLE]
+    docs = documents(spark, [(n, f"{prose(n, 30)} {quote}") for n, quote in enumerate(quotes)])
+    items = frame(spark, "item_id int, text string", enumerate(texts))
+    found = find_benchmark_passages(docs, items)
+    assert_rows(found.select("doc_id", "item_id", "length"), [(0, 0, 33), (1, 0, 12)])
+
+
 def test_every_item_quoted_in_the_sample_is_found(spark, sample_dir):
     quotes = [row["text"].upper() for row in read_rows(sample_dir, "benchmark")]
     texts = {row["doc_id"]: row["text"].upper() for row in read_rows(sample_dir, "documents")}
