@@ -105,7 +105,7 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     """
     spark = pages.sparkSession
     folder = Folder(spark, path)
-    if _COMMIT_FILE in folder.names():
+    if folder.has(_COMMIT_FILE):
         raise FileExistsError(f"{path} already holds an archive")
     pages = pages.selectExpr(
         "bigint(page_id) AS page_id",
@@ -132,7 +132,7 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a finished archive, with its range of ids, size and SHA-256."""
     folder = Folder(spark, path)
-    if _COMMIT_FILE not in folder.names():
+    if not folder.has(_COMMIT_FILE):
         raise FileNotFoundError(f"{path} holds no finished archive")
     listing = f"{path}/{folder.read(_COMMIT_FILE)}"
     return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(listing)
