@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed text, the default, is already a long task when it has to be parsed.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, so Spark should not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs with many steps reuse more generated classes than the default cache of 100 holds.

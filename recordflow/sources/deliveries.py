@@ -19,11 +19,15 @@ from recordflow.functions.json_values import parse_record_array
 from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import evaluate_once
-from recordflow.sources.files import read_empty_files, read_whole_files, stream_whole_files
+from recordflow.sources.files import (
+    cut_into_rows,
+    read_empty_files,
+    read_whole_files,
+    stream_whole_files,
+)
 from recordflow.sources.schemas import CATALOG_COLUMNS, RATINGS_HEADER
 from recordflow.sources.tables import MergeRule
 
-ROWS_PER_RUN = 256
 ONE_PER_FILE = MergeRule(["file_id"], "arrived_at")
 
 _OBJECTS = parse_record_array("file_text")
@@ -169,17 +173,7 @@ def _as_deliveries(whole_files: DataFrame) -> DataFrame:
 
 
 def _file_rows(files: DataFrame, rows: str, name: str) -> DataFrame:
-    """Cut each file into the array ``rows``, and give each row its ``number`` from 0.
-
-    One task has to cut a file, but need not go on to work through all its rows. They are dealt out
-    in runs, to partitions that Spark sizes; streams have no such sizing.
-    """
-    cut = files.selectExpr("file_id", "arrived_at", f"posexplode({rows}) AS (number, _row)")
-    if not files.isStreaming:
-        runs = cut.selectExpr("*", f"number div {ROWS_PER_RUN} AS _run")
-        cut = runs.hint("rebalance", "file_id", "_run").drop("_run")
-    # This keeps filters on the rows from being moved back into the cutting task.
-    return evaluate_once(cut, name, "_row").drop("_row")
+    return cut_into_rows(files, ["file_id", "arrived_at"], rows, name)
 
 
 def _rating_lines(files: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from recordflow.functions.sql import literal, literals, quote
 from recordflow.operators.shape import evaluate_once
 from recordflow.sources.filesystem import listed_files
 
+ROWS_PER_RUN = 256
+
 # Listings and scans spell a URI without a host differently.
 _LOCATION = "replace({}, ':///', ':/') AS source_file"
 _WHOLE_FILE = (
@@ -59,6 +61,20 @@ def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader
     )
 
 
+def cut_into_rows(files: DataFrame, keep: Sequence[str], rows: str, name: str) -> DataFrame:
+    """Cut each file into the array ``rows``, and give each row its ``number`` from 0.
+
+    One task has to cut a file, but need not go on to work through all its rows. They are dealt out
+    in runs, by the ``keep`` columns, to partitions that Spark sizes; streams have no such sizing.
+    """
+    cut = files.selectExpr(*keep, f"posexplode({rows}) AS (number, _row)")
+    if not files.isStreaming:
+        runs = cut.selectExpr("*", f"number div {ROWS_PER_RUN} AS _run")
+        cut = runs.hint("rebalance", *keep, "_run").drop("_run")
+    # This keeps filters on the rows from being moved back into the cutting task.
+    return evaluate_once(cut, name, "_row").drop("_row")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of objects, as ``source_file, pos, attrs``.
 
@@ -130,7 +146,7 @@ def read_csv_records(
         _scan(spark, path, "binaryFile")
         .selectExpr(*_WHOLE_FILE)
         .transform(evaluate_once, "records", records)
-        .selectExpr("source_file", f"posexplode({checked}) AS (number, record)")
+        .transform(cut_into_rows, ["source_file"], checked, "record")
         .where("number > 0")
         .transform(evaluate_once, "fields", csv_fields("record"))
         .transform(evaluate_once, "cells", fitting)
