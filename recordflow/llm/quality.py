@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from recordflow.operators.ordering import top_per_group
 # Each class is counted among the characters that those before it leave; the rest is one more.
 # Digits are plain, as prose may quote any number; a text of numbers alone lacks the common words.
 CHARACTER_CLASSES = {
-    "plain": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]",
+    "plain": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]",
     "space": r"[\x20\x09-\x0D]",
     "punctuation": r"""[.,;:'"()\-\p{Pd}\p{Pi}\p{Pf}、。，]""",
     "capital": r"[\p{Lu}\p{Lt}]",
@@ -155,14 +156,24 @@ def _common_words(texts: DataFrame, limit: int) -> dict[str | None, dict[str | N
 
 
 def _with_character_counts(texts: DataFrame) -> DataFrame:
-    """Add ``n_chars`` and ``char_counts``. Each class is removed, so later scans are short."""
-    steps, sizes, source = {"n_chars": "length(text)"}, ["n_chars"], "text"
+    """Add ``n_chars`` and ``char_counts``.
+
+    Unicode classes are slow to test, so spaces and a to z are counted and removed first. Each class
+    is then removed in turn, which keeps the later scans short.
+    """
+    steps = {
+        "n_chars": "length(text)",
+        "blanks": "octet_length(text) - octet_length(replace(text, ' ', ''))",
+        "rest": f"regexp_replace(text, '[ {ascii_lowercase}]+', '')",
+    }
+    counted = {"plain": "n_chars - blanks - length(rest)", "space": "blanks"}
+    counts, source = [], "rest"
     for name, pattern in CHARACTER_CLASSES.items():
         steps[f"without_{name}"] = f"regexp_replace({source}, {literal(pattern + '+')}, '')"
+        counts.append(f"{counted.get(name, 0)} + length({source}) - length(without_{name})")
         source = f"without_{name}"
-        sizes.append(f"length({source})")
-    counts = ", ".join(f"{before} - {after}" for before, after in zip(sizes, [*sizes[1:], "0"]))
-    return once(texts, **steps, char_counts=f"CAST(array({counts}) AS array<bigint>)")
+    listed = f"CAST(array({', '.join(counts)}, length({source})) AS array<bigint>)"
+    return once(texts, **steps, char_counts=listed)
 
 
 def _with_repeats(worded: DataFrame) -> DataFrame:
