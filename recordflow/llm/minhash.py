@@ -101,15 +101,18 @@ def link_tile(method: MinHash, min_agreement: int, tile: pa.Table) -> pa.Table:
     signatures = signatures.reshape(len(tile), -1, method.band_hashes)
     labels = tile["component"].to_numpy()
     merged = labels.copy()
+    numbers: dict[tuple[bytes, ...], int] = {}
 
     @cache
-    def shingles(row: int) -> set[tuple[bytes, ...]]:
+    def shingles(row: int) -> int:
+        """The row's set, with one bit for each distinct shingle of the tile."""
         words = tile["text"][row].as_buffer().to_pybytes().lower().split()
-        return set(zip(*(words[step:] for step in range(min(method.shingle_words, len(words))))))
+        runs = zip(*(words[step:] for step in range(min(method.shingle_words, len(words)))))
+        present = np.bincount([numbers.setdefault(run, len(numbers)) for run in runs]) > 0
+        return int.from_bytes(np.packbits(present, bitorder="little"), "little")
 
-    def linked(one: set, other: set) -> bool:
-        shared = len(one & other)
-        return 100 * shared >= method.percent * (len(one) + len(other) - shared)
+    def linked(one: int, other: int) -> bool:
+        return 100 * (one & other).bit_count() >= method.percent * (one | other).bit_count()
 
     for row in range(len(tile) - 1):
         later = np.flatnonzero(merged[row:] != merged[row]) + row
