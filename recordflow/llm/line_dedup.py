@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.frames import (
@@ -84,7 +84,7 @@ def remove_repeated_lines(
 def _staying_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
     """Per document, the numbers of the lines that have words and no earlier match."""
     with temporary_table(_hashed_lines(texts), "lines") as lines:
-        prefixed = _with_prefixes(lines, _rarity_levels(lines), percent)
+        prefixed = _with_prefixes(lines, settle(_rarity_levels(lines), "rarity"), percent)
         distinct = settle(dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST), "first-lines")
 
     suspects = settle(_suspects(distinct, percent), "suspect-lines")
@@ -121,48 +121,44 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rarity_levels(lines: DataFrame) -> bytes:
-    """One byte per bucket of words, which grows with the number of lines that have them."""
-    level = "least(127, int(4 * log2(count)))"
-    pages = (
-        lines.selectExpr("explode(tokens) AS token")
-        .groupBy(F.expr(f"token & {_RARITY_BUCKETS - 1} AS bucket"))
+def _rarity_levels(lines: DataFrame) -> DataFrame:
+    """One row with an array of each bucket's level, which grows with the lines that use it."""
+    # Every bucket is counted once more than it occurs, so that none is missing.
+    tokens = lines.selectExpr("explode(tokens) AS token").union(
+        lines.sparkSession.range(_RARITY_BUCKETS).selectExpr("int(id)")
+    )
+    cells = "collect_list(bucket * 128 + least(127, int(4 * log2(greatest(count - 1, 1)))))"
+    return (
+        tokens.groupBy(F.expr(f"token & {_RARITY_BUCKETS - 1} AS bucket"))
         .count()
-        .groupBy(F.expr("bucket div 1024"))
-        .agg(F.expr(f"concat_ws(' ', collect_list(string(bucket * 128 + {level}))) AS cells"))
+        .groupBy(F.expr("shiftright(bucket, 13) AS page"))
+        .agg(F.expr(f"transform(sort_array({cells}), cell -> tinyint(cell % 128)) AS levels"))
+        .selectExpr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels")
     )
-    levels = bytearray(_RARITY_BUCKETS)
-    for page in pages.collect():
-        for cell in map(int, page.cells.split()):
-            levels[cell // 128] = cell % 128
-    return bytes(levels)
 
 
-def _with_prefixes(lines: DataFrame, levels: bytes, percent: int) -> DataFrame:
+def _with_prefixes(lines: DataFrame, levels: DataFrame, percent: int) -> DataFrame:
     """Replace the tokens by their number, the rarest of them, and parity bitmaps of all.
 
     An element of ``prefix`` has a token in its lower half and the token's level in the upper.
     """
 
-    def ranked(token: Column) -> Column:
-        bucket = token.bitwiseAND(_RARITY_BUCKETS - 1)
-        level = F.ascii(F.substring(F.lit(levels), bucket + 1, 1)).cast("bigint")
-        # Spark sorts an array without boxing it only if no element can be null.
-        return F.coalesce(F.shiftleft(level, 32).bitwiseOR(token.bitwiseAND(0xFFFFFFFF)), F.lit(0))
-
     def parity(bit: str) -> str:
         return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
 
-    min_shared = f"(size(tokens) * {percent}L + 99) div 100"
-    prefix_size = F.expr(f"int(size(tokens) - {min_shared} + 1)")
-    return lines.select(
+    # The levels are named just once, so Spark reads them in place instead of adding them to rows.
+    level = f"bigint(levels[token & {_RARITY_BUCKETS - 1}])"
+    # It sorts an array without boxing it only if no element can be null.
+    ranked = f"coalesce(shiftleft({level}, 32) | (token & {0xFFFFFFFF}L), 0L)"
+    prefix_size = f"int(size(tokens) - (size(tokens) * {percent}L + 99) div 100 + 1)"
+    return lines.withColumn("levels", levels.scalar()).selectExpr(
         *_PLACE,
         *_DIGEST,
         "id",
-        F.expr("size(tokens) AS size"),
-        F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_size).alias("prefix"),
-        F.expr(f"{parity('1L')} AS bitmap"),
-        F.expr(f"if(size(tokens) < {_LONG_LINE}, NULL, {parity('bigint(token < 0)')}) half_bitmap"),
+        "size(tokens) AS size",
+        f"slice(sort_array(transform(tokens, token -> {ranked})), 1, {prefix_size}) AS prefix",
+        f"{parity('1L')} AS bitmap",
+        f"if(size(tokens) < {_LONG_LINE}, NULL, {parity('bigint(token < 0)')}) AS half_bitmap",
     )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from functools import partial
 
+from recordflow.llm import line_dedup
+from recordflow.llm.frames import keyed_texts, settle
 from recordflow.llm.line_dedup import remove_repeated_lines
 from recordflow.workspace import run_concurrently
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, edited, plain_words, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def brute_force(rows, percent):
@@ -64,3 +66,10 @@ def test_odd_ids_and_other_columns(spark):
     expected = [*[(1, f"\n{second}")] * 2, (None, first), (1, third), (2, "")]
     assert_rows(result.select("doc_id", "text"), expected)
     assert_passed_through(result, docs)
+
+
+def test_the_rarity_levels_are_not_copied_into_rows(spark):
+    lines = line_dedup._hashed_lines(keyed_texts(documents(spark, [(1, "a b")])))
+    lines = settle(lines, "lines")
+    prefixed = line_dedup._with_prefixes(lines, settle(line_dedup._rarity_levels(lines), "x"), 80)
+    assert "AS levels" not in final_plan(prefixed)
