@@ -122,8 +122,9 @@ def hamming_join(probes: DataFrame, items: DataFrame, radius: int, blocks: int)
     )
     distinct = probes.select("length", "fingerprint").distinct()
     keyed = distinct.selectExpr("*", f"explode(array({keys})) AS key")
+    # Spark would judge the index by the size of the items, a thousandth of it, and broadcast it.
     return (
-        skew_safe_join(keyed, index, ["length", "key"])
+        skew_safe_join(keyed, index.hint("merge"), ["length", "key"])
         .selectExpr("length", "fingerprint", "item", "bit_count(fingerprint ^ other) AS distance")
         .where(f"distance <= {radius}")
         .distinct()
