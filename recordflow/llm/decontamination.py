@@ -4,7 +4,8 @@ An item is compared with the windows of a document that have as many words as th
 sets of word shingles, weighted by their rarity in the benchmark, and their similarity is the
 cosine of those weights.
 
-1. A window that lacks the benchmark's shingles cannot be similar to an item, so only windows that
+1. A window that lacks the benchmark's shingles cannot be similar to an item. A Bloom filter sets
+   the texts without any aside before anything is shuffled, and in the others only the windows that
    hold enough of them are formed. This loses nothing and leaves a tiny part of a clean corpus.
 2. Windows and items get a 64-bit SimHash.
 3. The fingerprint is cut into blocks. Two fingerprints within the radius differ by at most
@@ -23,11 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.sql import literal, literals
-from recordflow.llm.frames import DOCUMENT_KEY, keyed_rows, keyed_texts, once, settle
+from recordflow.llm.frames import (
+    DOCUMENT_KEY,
+    keyed_rows,
+    keyed_texts,
+    once,
+    settle,
+    temporary_table,
+)
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first
 
 MAX_BROADCAST_SHINGLES = 2_000_000
+# The Bloom filter takes at most 8 MB. A fuller one lets more texts through, which costs only time.
+MAX_BLOOM_CELLS = 1 << 20
 
 # Upper case rather than lower, since it also makes "ß" and "SS" equal.
 _WORDS = "regexp_extract_all(upper(text), " + literal(r"[\p{L}\p{M}\p{N}]+") + ", 0)"
@@ -155,11 +165,12 @@ def _passages(docs: DataFrame, benchmark: DataFrame, method: SimHash) -> DataFra
         .agg(F.expr(f"floor(min(mass) * {literal(method.min_similarity**2)}) AS needed"))
     )
 
-    texts = keyed_texts(docs)
-    starts = settle(_window_starts(texts, lookup(evidence), widths), "window-starts")
-    window = [*DOCUMENT_KEY, "length", "start"]
-    windows = _fingerprints(_window_shingles(texts, starts, widths), window, weights, rarest)
-    windows = settle(windows, "windows")
+    n_cells = min(4 * n_shingles + 1, MAX_BLOOM_CELLS)
+    with temporary_table(_suspects(docs, items, widths, n_cells), "suspect-texts") as texts:
+        starts = settle(_window_starts(texts, lookup(evidence), widths), "window-starts")
+        window = [*DOCUMENT_KEY, "length", "start"]
+        windows = _fingerprints(_window_shingles(texts, starts, widths), window, weights, rarest)
+        windows = settle(windows, "windows")
     near = hamming_join(windows, prints, method.radius, method.blocks).join(
         prints.selectExpr("item", "item_id", "features AS item_features", "mass AS item_mass"),
         "item",
@@ -176,15 +187,17 @@ def _passages(docs: DataFrame, benchmark: DataFrame, method: SimHash) -> DataFra
     return settle(best.select(*DOCUMENT_KEY, *columns), "passages")
 
 
-def _shingles(widths: list[int]) -> str:
-    """SQL for the hashes of all runs of ``width`` ``words``; the width is one of ``widths``."""
+def _runs(width: int) -> str:
+    """SQL for the hashes of all runs of so many ``words``."""
+    run = ", ".join(f"words[first + {step}]" for step in range(width))
+    hashes = f"transform(sequence(0, size(words) - {width}), first -> xxhash64({run}))"
+    return f"if(size(words) < {width}, array(), {hashes})"
 
-    def runs(width: int) -> str:
-        run = ", ".join(f"words[first + {step}]" for step in range(width))
-        return f"transform(sequence(0, size(words) - {width}), first -> xxhash64({run}))"
 
-    cases = " ".join(f"WHEN width = {width} THEN {runs(width)}" for width in widths)
-    return f"CASE WHEN size(words) < width THEN array() {cases} END"
+def _shingles(widths: list[int]) -> str:
+    """SQL for the runs of a row's own ``width``, which is one of ``widths``."""
+    cases = " ".join(f"WHEN {width} THEN {_runs(width)}" for width in widths)
+    return f"CASE width {cases} END"
 
 
 def _item_shingles(benchmark: DataFrame, method: SimHash) -> DataFrame:
@@ -226,6 +239,33 @@ def _fingerprints(sets: DataFrame, keys: list[str], weights: DataFrame, rarest:
     )
 
 
+def _suspects(docs: DataFrame, items: DataFrame, widths: list[int], n_cells: int) -> DataFrame:
+    """The keyed texts that may hold a shingle of the items; every one that does is among them.
+
+    A shingle sets four bits in one 64-bit cell of a Bloom filter, so it is tested in one lookup.
+    """
+    cell = f"int(shiftrightunsigned(shingle, 24) % {n_cells})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {6 * n}) & 63))" for n in range(4))
+    bloom = (
+        items.selectExpr("explode(shingles) AS shingle")
+        .selectExpr(f"{cell} AS cell", f"{bits} AS bits")
+        .union(items.sparkSession.range(n_cells).selectExpr("int(id)", "0L"))
+        .groupBy("cell")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.expr("shiftright(cell, 13) AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(cell, bits))).bits AS cells"))
+        .selectExpr("flatten(sort_array(collect_list(struct(page, cells))).cells) AS cells")
+    )
+    shingles = f"concat({', '.join(map(_runs, widths))})"
+    # The cells are named just once, so Spark reads them in place instead of adding them to rows.
+    return (
+        once(keyed_texts(docs), words=_WORDS)
+        .withColumn("cells", settle(bloom, "bloom-filter").scalar())
+        .where(f"exists({shingles}, shingle -> (({bits}) & ~cells[{cell}]) = 0)")
+        .select(*DOCUMENT_KEY, "text")
+    )
+
+
 def _window_starts(texts: DataFrame, evidence: DataFrame, widths: list[int]) -> DataFrame:
     """Per document and item length, where the windows start that could match such an item.
 

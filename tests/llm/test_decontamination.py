@@ -122,6 +122,12 @@ def test_odd_ids_and_a_benchmark_too_large_to_broadcast(spark, items, monkeypatc
     assert_rows(flags, [*unflagged, *[(1, True, 1, 1.0, 8, 0)] * 2, (None, True, 2, 1.0, 9, 0)])
 
 
+def test_a_full_bloom_filter_changes_no_result(spark, items, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BLOOM_CELLS", 1)
+    found = find_benchmark_passages(documents(spark, enumerate(TEXTS)), items, EXHAUSTIVE)
+    assert_rows(found.drop("distance"), list(brute_force(TEXTS, ITEMS)))
+
+
 def test_a_long_line_of_one_item_stands_for_it(spark):
     question, answer = prose("question", 12), prose("answer", 7)
     texts = [f"{PREAMBLE}\n{question}\n{answer}", f"{PREAMBLE}\n{prose('another', 40)}"]
