@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.workspace import scratch_folder, scratch_table
+from recordflow.operators.joins import skew_safe_join
+from recordflow.workspace import scratch_folder
 
 # ``version`` is a hash of the text. It keeps rows apart that share an id, or that have none.
 DOCUMENT_KEY = ("doc_id", "version")
@@ -30,6 +31,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def join_documents(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed documents with at most one small row for each, without sorting their texts.
+
+    A task holds its own partition of the findings, a small share of the texts that it streams.
+    """
+    return skew_safe_join(docs, findings.hint("shuffle_hash"), DOCUMENT_KEY, how, match_nulls=True)
+
+
 def once(df: DataFrame, **expressions: str | Column) -> DataFrame:
     """Add columns, each of which may use those before it and is computed once per row.
 
@@ -63,26 +72,33 @@ def rank_among(bounds: Sequence[int], value: str) -> str:
         (passed, step) -> if(get({listed}, passed + step - 1) <= {value}, passed + step, passed))"""
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """Store a step's result in the shared folder and free the shuffle files that it took."""
-    with _freeing_shuffles(df.sparkSession):
-        return scratch_table(df, label)
+def settle(df: DataFrame, label: str, hashes: bool = False) -> DataFrame:
+    """Store a step's result in the shared folder and free the shuffle files that it took.
+
+    For a table of ``hashes``, Parquet is spared the dictionaries that it would build and give up.
+    """
+    return _stored(df, scratch_folder(df.sparkSession, label), hashes)
 
 
 @contextmanager
-def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+def temporary_table(df: DataFrame, label: str, hashes: bool = False) -> Iterator[DataFrame]:
     """Like :func:`settle`, for a large result that is removed again after the block."""
     spark = df.sparkSession
     path = scratch_folder(spark, label)
-    with _freeing_shuffles(spark):
-        df.write.parquet(path)
+    stored = _stored(df, path, hashes)
     try:
-        yield spark.read.schema(df.schema).parquet(path)
+        yield stored
     finally:
         folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def _stored(df: DataFrame, path: str, hashes: bool) -> DataFrame:
+    with _freeing_shuffles(df.sparkSession):
+        df.write.option("parquet.enable.dictionary", not hashes).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Without this, shuffle files stay until the JVM happens to collect their plan."""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.frames import (
     DOCUMENT_KEY,
+    join_documents,
     keyed_rows,
     keyed_texts,
     once,
@@ -35,9 +36,6 @@ from recordflow.operators.ordering import dedup_keep_first, top_per_group
 
 _PLACE = (*DOCUMENT_KEY, "line")
 _DIGEST = ("digest", "second_digest")
-# Splitting at one character is much faster than at a pattern.
-_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", b"\t\v\f\r", "content")
-_WORDS = f"array_remove(array_distinct(split({_SPACED}, ' ')), '')"
 
 # Words are counted in this many hash buckets. Sharing one can make a word seem less rare, which
 # costs time but no match: any order will do, as long as all lines use the same.
@@ -68,7 +66,7 @@ def remove_repeated_lines(
         raise ValueError("the similarity must be in (0, 100] percent")
     staying = _staying_lines(keyed_texts(docs), percent, early_lines)
     rewritten = once(
-        skew_safe_join(keyed_rows(docs), staying, DOCUMENT_KEY, "left", match_nulls=True),
+        join_documents(keyed_rows(docs), staying, "left"),
         lines=r"split(coalesce(row.text, ''), '\n')",
         removed=r"""filter(array_except(sequence(0, size(lines) - 1), coalesce(staying, array())),
             line -> lines[line] RLIKE '\\S')""",
@@ -83,26 +81,33 @@ def remove_repeated_lines(
 
 def _staying_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
     """Per document, the numbers of the lines that have words and no earlier match."""
-    with temporary_table(_hashed_lines(texts), "lines") as lines:
+    with temporary_table(_hashed_lines(texts), "lines", hashes=True) as lines:
         prefixed = _with_prefixes(lines, settle(_rarity_levels(lines), "rarity"), percent)
-        distinct = settle(dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST), "first-lines")
+        firsts = dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST)
+        distinct = settle(firsts, "first-lines", hashes=True)
 
-    suspects = settle(_suspects(distinct, percent), "suspect-lines")
-    words = settle(_words_of(suspects, texts), "suspect-words")
+    suspects = settle(_suspects(distinct, percent), "suspect-lines", hashes=True)
+    contents = settle(_contents_of(suspects, texts), "suspect-contents")
     origin = f"struct({', '.join(_PLACE)}) AS origin"
     entries = _entries(suspects, origin)
     earliest = top_per_group(entries, ["token"], ["origin"], early_lines)
     tried = settle(_candidates(entries, earliest, percent), "early-pairs")
-    settled = settle(_verified(tried, words, percent), "matched-lines")
+    settled = settle(_verified(tried, contents, percent), "matched-lines")
     unsettled = _entries(suspects.join(settled, "id", "anti"), origin)
     untried = _candidates(unsettled, entries, percent).join(tried, tried.columns, "anti")
-    matched = settled.union(_verified(settle(untried, "late-pairs"), words, percent))
+    matched = settled.union(_verified(settle(untried, "late-pairs"), contents, percent))
     going = suspects.join(matched, "id", "semi").selectExpr(*DOCUMENT_KEY, "line AS going")
     places = distinct.select(*_PLACE).unionByName(going, allowMissingColumns=True)
     staying = F.expr("array_except(collect_list(line), collect_list(going)) AS staying")
     return settle(places.groupBy(*DOCUMENT_KEY).agg(staying), "staying-lines")
 
 
+def _words(line: str) -> str:
+    """SQL for a line's distinct words; splitting at one character is faster than at a pattern."""
+    spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", b"\t\v\f\r", line)
+    return f"array_remove(array_distinct(split({spaced}, ' ')), '')"
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Every line with words, with an id, a 128-bit digest and a 32-bit token per distinct word.
 
@@ -110,7 +115,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     """
     lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line, content)")
     return (
-        once(lines, tokens=f"transform({_WORDS}, word -> hash(word))")
+        once(lines, tokens=f"transform({_words('content')}, word -> hash(word))")
         .where("size(tokens) > 0")
         .selectExpr(
             *_PLACE,
@@ -181,7 +186,8 @@ def _may_match(percent: int) -> str:
     length_filter = f"100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
     positional_filter = f"{100 + percent}L * least(a.rest, b.rest) >= {percent} * {sizes}"
     bitmap_filter = f"{100 + percent} * {flipped} <= {100 - percent} * {sizes}"
-    return f"a.token = b.token AND {length_filter} AND {positional_filter} AND {bitmap_filter}"
+    # The bitmaps rule out the most pairs, so they are asked first.
+    return f"a.token = b.token AND {bitmap_filter} AND {length_filter} AND {positional_filter}"
 
 
 def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
@@ -195,13 +201,10 @@ def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
     return distinct.join(partnered.select("id").union(unscreened.select("id")), "id", "semi")
 
 
-def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+def _contents_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = suspects.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(id, line)) AS wanted"))
-    found = skew_safe_join(texts, wanted, DOCUMENT_KEY, match_nulls=True)
-    return (
-        once(found, lines=r"split(text, '\n')")
-        .selectExpr("inline(transform(wanted, one -> struct(one.id id, lines[one.line] content)))")
-        .selectExpr("id", f"{_WORDS} AS words")
+    return once(join_documents(texts, wanted), lines=r"split(text, '\n')").selectExpr(
+        "inline(transform(wanted, one -> struct(one.id AS id, lines[one.line] AS content)))"
     )
 
 
@@ -213,13 +216,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     return pairs.selectExpr("a.id AS id", "b.id AS other").distinct()
 
 
-def _verified(candidates: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+def _verified(candidates: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The ids of the lines that match one of their candidates."""
-    pairs = skew_safe_join(
-        skew_safe_join(candidates, words, ["id"]), words.toDF("other", "other_words"), ["other"]
-    )
+    others = contents.toDF("other", "other_content")
+    pairs = skew_safe_join(skew_safe_join(candidates, contents, ["id"]), others, ["other"])
+    worded = once(pairs, words=_words("content"), other_words=_words("other_content"))
     return (
-        once(pairs, shared="bigint(size(array_intersect(words, other_words)))")
+        once(worded, shared="bigint(size(array_intersect(words, other_words)))")
         .where(f"100 * shared >= {percent} * (size(words) + size(other_words) - shared)")
         .select("id")
         .distinct()
