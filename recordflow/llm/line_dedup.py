@@ -1,4 +1,4 @@
-"""Removing lines that repeat earlier ones, by an exact set-similarity join in Spark's functions.
+"""Removing lines that repeat earlier ones, by an exact set-similarity join.
 
 A line is the set of its words. With all words ordered by rarity, two similar lines must share one
 of their first few, so only those prefixes are joined. Lengths, positions and a small bitmap then
@@ -10,15 +10,16 @@ A line needs only one earlier match to go, and the steps use that to avoid listi
 a group of copies:
 
 1. Identical lines are reduced to their first occurrence.
-2. A semi join, which stops at the first partner, finds the suspects: lines with any candidate.
+2. Prefixes are grouped by word and screened for suspects: lines that may have a candidate.
 3. Suspects are verified against the earliest lines of each prefix word, which settles near copies.
 4. Only those that are left meet all their earlier candidates.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +30,25 @@ from recordflow.llm.frames import (
     keyed_texts,
     once,
     settle,
-    temporary_table,
+)
+from recordflow.llm.line_sketches import (
+    CROWDED_LEVEL,
+    LEVELS,
+    PARCELS,
+    RARITY_BUCKETS,
+    SKETCHES,
+    count_words,
+    deal_entries,
+    level_buckets,
+    screen_entries,
+    sketch_lines,
 )
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first, top_per_group
 
 _PLACE = (*DOCUMENT_KEY, "line")
 _DIGEST = ("digest", "second_digest")
-
-# Words are counted in this many hash buckets. Sharing one can make a word seem less rare, which
-# costs time but no match: any order will do, as long as all lines use the same.
-_RARITY_BUCKETS = 1 << 20
-# A word's level is four times the binary logarithm of its count. From 4,096 lines on it is
-# crowded: a semi join would hold all of them in one task, so they are suspects without one.
-_CROWDED_LEVEL = 48
-# From this many words on, a line fills one bitmap and gets a second.
-_LONG_LINE = 64
+_ENTRIES_PER_GROUP = 1 << 17
 
 
 def remove_repeated_lines(
@@ -81,10 +85,10 @@ def remove_repeated_lines(
 
 def _staying_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
     """Per document, the numbers of the lines that have words and no earlier match."""
-    with temporary_table(_hashed_lines(texts), "lines", hashes=True) as lines:
-        prefixed = _with_prefixes(lines, settle(_rarity_levels(lines), "rarity"), percent)
-        firsts = dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST)
-        distinct = settle(firsts, "first-lines", hashes=True)
+    lines = texts.mapInArrow(partial(sketch_lines, _rarity_levels(texts), percent), SKETCHES)
+    firsts = dedup_keep_first(lines, _DIGEST, _PLACE).drop(*_DIGEST)
+    numbered = firsts.withColumn("id", F.monotonically_increasing_id())
+    distinct = settle(numbered, "first-lines", hashes=True)
 
     suspects = settle(_suspects(distinct, percent), "suspect-lines", hashes=True)
     contents = settle(_contents_of(suspects, texts), "suspect-contents")
@@ -108,69 +112,19 @@ def _words(line: str) -> str:
     return f"array_remove(array_distinct(split({spaced}, ' ')), '')"
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Every line with words, with an id, a 128-bit digest and a 32-bit token per distinct word.
-
-    Two words may get the same token. The filters then overestimate what lines share, no more.
-    """
-    lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line, content)")
-    return (
-        once(lines, tokens=f"transform({_words('content')}, word -> hash(word))")
-        .where("size(tokens) > 0")
-        .selectExpr(
-            *_PLACE,
-            "monotonically_increasing_id() AS id",
-            *(f"xxhash64({seed}, content) AS {name}" for seed, name in enumerate(_DIGEST)),
-            "tokens",
-        )
-    )
-
-
-def _rarity_levels(lines: DataFrame) -> DataFrame:
-    """One row with an array of each bucket's level, which grows with the lines that use it."""
-    # Every bucket is counted once more than it occurs, so that none is missing.
-    tokens = lines.selectExpr("explode(tokens) AS token").union(
-        lines.sparkSession.range(_RARITY_BUCKETS).selectExpr("int(id)")
-    )
-    cells = "collect_list(bucket * 128 + least(127, int(4 * log2(greatest(count - 1, 1)))))"
-    return (
-        tokens.groupBy(F.expr(f"token & {_RARITY_BUCKETS - 1} AS bucket"))
-        .count()
-        .groupBy(F.expr("shiftright(bucket, 13) AS page"))
-        .agg(F.expr(f"transform(sort_array({cells}), cell -> tinyint(cell % 128)) AS levels"))
-        .selectExpr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels")
-    )
-
-
-def _with_prefixes(lines: DataFrame, levels: DataFrame, percent: int) -> DataFrame:
-    """Replace the tokens by their number, the rarest of them, and parity bitmaps of all.
-
-    An element of ``prefix`` has a token in its lower half and the token's level in the upper.
-    """
-
-    def parity(bit: str) -> str:
-        return f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))"
-
-    # The levels are named just once, so Spark reads them in place instead of adding them to rows.
-    level = f"bigint(levels[token & {_RARITY_BUCKETS - 1}])"
-    # It sorts an array without boxing it only if no element can be null.
-    ranked = f"coalesce(shiftleft({level}, 32) | (token & {0xFFFFFFFF}L), 0L)"
-    prefix_size = f"int(size(tokens) - (size(tokens) * {percent}L + 99) div 100 + 1)"
-    return lines.withColumn("levels", levels.scalar()).selectExpr(
-        *_PLACE,
-        *_DIGEST,
-        "id",
-        "size(tokens) AS size",
-        f"slice(sort_array(transform(tokens, token -> {ranked})), 1, {prefix_size}) AS prefix",
-        f"{parity('1L')} AS bitmap",
-        f"if(size(tokens) < {_LONG_LINE}, NULL, {parity('bigint(token < 0)')}) AS half_bitmap",
-    )
+def _rarity_levels(texts: DataFrame) -> np.ndarray:
+    """Each bucket's level, which grows with the uses of its words; one megabyte at any scale."""
+    counts = texts.select("text").mapInArrow(count_words, PARCELS)
+    used = counts.repartition("destination").mapInArrow(level_buckets, LEVELS).toArrow()
+    levels = np.zeros(RARITY_BUCKETS, np.int8)
+    levels[used["bucket"].to_numpy()] = used["level"].to_numpy()
+    return levels
 
 
 def _entries(lines: DataFrame, *more: str) -> DataFrame:
     """One row per prefix token, with the number of the line's words from it on as ``rest``."""
     return lines.selectExpr("*", "posexplode(prefix) AS (position, token)").selectExpr(
-        "token", "id", "size", "size - position AS rest", "bitmap", "half_bitmap", *more
+        "token", "id", "size", "size - position AS rest", "low_bitmap", "high_bitmap", *more
     )
 
 
@@ -178,11 +132,10 @@ def _may_match(percent: int) -> str:
     """The filters on entries ``a`` and ``b``, which a matching pair's first shared token passes.
 
     Each word that only one line has flips one bit, so bitmaps differ in no more bits than there
-    are such words. Long lines are compared by the two halves of their words separately.
+    are such words.
     """
     sizes = "(bigint(a.size) + b.size)"
-    half = "coalesce(a.half_bitmap ^ b.half_bitmap, 0L)"
-    flipped = f"(bit_count({half}) + bit_count({half} ^ a.bitmap ^ b.bitmap))"
+    flipped = "(bit_count(a.low_bitmap ^ b.low_bitmap) + bit_count(a.high_bitmap ^ b.high_bitmap))"
     length_filter = f"100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
     positional_filter = f"{100 + percent}L * least(a.rest, b.rest) >= {percent} * {sizes}"
     bitmap_filter = f"{100 + percent} * {flipped} <= {100 - percent} * {sizes}"
@@ -192,13 +145,18 @@ def _may_match(percent: int) -> str:
 
 def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
     """The lines that may match any other, whether earlier or later."""
-    crowded = _CROWDED_LEVEL << 32
-    entries = _entries(distinct).where(f"token >= {1 << 32} AND token < {crowded}")
-    partnered = entries.alias("a").join(
-        entries.alias("b"), F.expr(f"{_may_match(percent)} AND a.id <> b.id"), "semi"
+    words, lines = distinct.selectExpr("coalesce(sum(size), 0)", "count(*)").first()
+    entries = words * (100 - percent) // 100 + lines
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(partitions, entries // _ENTRIES_PER_GROUP)
+    partnered = (
+        distinct.drop(*_PLACE)
+        .mapInArrow(partial(deal_entries, groups), PARCELS)
+        .groupBy("destination")
+        .applyInArrow(lambda parcels: screen_entries(percent, parcels), "id bigint")
     )
-    unscreened = distinct.where(f"element_at(prefix, -1) >= {crowded}")
-    return distinct.join(partnered.select("id").union(unscreened.select("id")), "id", "semi")
+    crowded = distinct.where(f"element_at(prefix, -1) >= {CROWDED_LEVEL << 32}")
+    return distinct.join(partnered.union(crowded.select("id")), "id", "semi")
 
 
 def _contents_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:

@@ -1,0 +1,168 @@
+"""The per-word steps of line dedup, on Arrow batches inside tasks.
+
+A token is a 32-bit hash of a word. Two words may get the same one; the filters then overestimate
+what lines share, no more. Small records cross a shuffle packed into one parcel per destination.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_128_digest
+
+from recordflow.llm.batches import binary_array, flat_bytes, mix, offsets_of, text_slices
+
+# Words are counted in this many hash buckets. Sharing one can make a word seem less rare, which
+# costs time but no match: any order will do, as long as all lines use the same.
+RARITY_BUCKETS = 1 << 20
+# A word's level is four times the binary logarithm of its count. From 65,536 uses on it is
+# crowded: its lines are not brought together in one task, but are suspects without screening.
+CROWDED_LEVEL = 64
+
+PARCELS = "destination bigint, parcel binary"
+LEVELS = "bucket int, level tinyint"
+SKETCHES = """doc_id bigint, version bigint, line int, digest bigint, second_digest bigint,
+    size int, prefix array<bigint>, low_bitmap bigint, high_bitmap bigint"""
+
+_SLICE_BYTES = 1 << 21
+_BUCKETS_PER_PAGE = 1 << 13
+# An entry with more possible partners is a suspect along with them, so screening stays linear.
+_SCREENED_PARTNERS = 512
+_BITMAPS = ("low_bitmap", "high_bitmap")
+_COUNT = np.dtype([("bucket", "i4"), ("uses", "i8")])
+_ENTRY = np.dtype(
+    [("token", "u4"), ("rest", "u4"), ("size", "u4"), ("id", "i8"), *((b, "u8") for b in _BITMAPS)]
+)
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """How often a task's texts use each bucket, as one parcel per page of buckets."""
+    uses = np.zeros(RARITY_BUCKETS, np.int64)
+    for part in text_slices(batches, _SLICE_BYTES):
+        words, counts = pc.ascii_split_whitespace(part["text"]).flatten().value_counts().flatten()
+        np.add.at(uses, _tokens(words) % RARITY_BUCKETS, counts.to_numpy())
+    used = np.flatnonzero(uses)
+    yield _packed(np.rec.fromarrays([used, uses[used]], _COUNT), used // _BUCKETS_PER_PAGE)
+
+
+def level_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of whole pages, and give each bucket in use its level."""
+    uses = np.zeros(RARITY_BUCKETS, np.int64)
+    for batch in batches:
+        counts = flat_bytes(batch["parcel"])[0].view(_COUNT)
+        np.add.at(uses, counts["bucket"].astype(np.int64), counts["uses"].copy())
+    used = np.flatnonzero(uses).astype(np.int32)
+    levels = np.minimum(4 * np.log2(uses[used]), 127).astype(np.int8)
+    yield pa.record_batch({"bucket": used, "level": levels})
+
+
+def sketch_lines(levels: np.ndarray, percent: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each line with words: a 128-bit digest, its number of distinct words, and the rarest of them.
+
+    An element of ``prefix`` has a token in its lower half and the token's level in the upper.
+    Every distinct word flips one bit in one of the two bitmaps.
+    """
+    for part in text_slices(batches, _SLICE_BYTES):
+        split = pc.split_pattern(part["text"], "\n")
+        ranked, sizes = _rarest_first(split.flatten(), levels)
+        worded = np.flatnonzero(sizes)
+        sizes, rows = sizes[worded], split.value_parent_indices().to_numpy()[worded]
+        starts = offsets_of(sizes)[:-1]
+        lengths = sizes - (sizes * percent + 99) // 100 + 1
+        bounds = offsets_of(lengths)
+        prefixes = ranked[np.arange(bounds[-1]) + (starts - bounds[:-1]).repeat(lengths)]
+        bits = 1 << (ranked & 63)
+        high_bitmaps = np.bitwise_xor.reduceat(bits * (ranked >> 6 & 1), starts)
+        contents = split.flatten().cast(pa.large_binary()).to_numpy(zero_copy_only=False)[worded]
+        digests = np.frombuffer(b"".join(map(xxh3_128_digest, contents)), np.int64)
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"].take(rows),
+                "version": part["version"].take(rows),
+                "line": (worded - split.offsets.to_numpy()[rows]).astype(np.int32),
+                "digest": digests[::2],
+                "second_digest": digests[1::2],
+                "size": sizes.astype(np.int32),
+                "prefix": pa.ListArray.from_arrays(bounds, prefixes),
+                "low_bitmap": np.bitwise_xor.reduceat(bits, starts) ^ high_bitmaps,
+                "high_bitmap": high_bitmaps,
+            }
+        )
+
+
+def deal_entries(groups: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One entry per prefix token that is neither unique nor crowded, sent to the token's group."""
+    for lines in batches:
+        prefixes = lines["prefix"]
+        ranked = prefixes.flatten().to_numpy()
+        lengths = prefixes.value_lengths().to_numpy()
+        chosen = np.flatnonzero((ranked >= 1 << 32) & (ranked < CROWDED_LEVEL << 32))
+        rows = np.arange(len(lines)).repeat(lengths)[chosen]
+        entries = np.empty(len(chosen), _ENTRY)
+        for name in ("size", "id", *_BITMAPS):
+            entries[name] = lines[name].to_numpy()[rows]
+        entries["token"] = ranked[chosen]
+        entries["rest"] = entries["size"] - (chosen - offsets_of(lengths)[rows])
+        yield _packed(entries, entries["token"] % groups)
+
+
+def screen_entries(percent: int, parcels: pa.Table) -> pa.Table:
+    """The ids of a group's lines that may match another; every line that does is among them.
+
+    Sorted by token and size, the longer lines that an entry's length and position allow stand
+    right behind it. Only those are compared, by their own positions and by the bitmaps.
+    """
+    entries = flat_bytes(parcels["parcel"].combine_chunks())[0].view(_ENTRY)
+    entries = entries.take((entries["token"].astype(np.int64) << 31 | entries["size"]).argsort())
+    token, size, rest = (entries[name].astype(np.int64) for name in ("token", "size", "rest"))
+    low, high = (entries[name].copy() for name in _BITMAPS)
+    longest = np.minimum(100 * size // percent, (100 + percent) * rest // percent - size)
+    ends = (token << 31 | size).searchsorted(token << 31 | longest.clip(0, 2**31 - 1), "right")
+    places = np.arange(len(entries))
+    unscreened = ends - places > _SCREENED_PARTNERS
+    suspect = np.maximum.accumulate(ends * unscreened) > places
+    shorter, step = places[~unscreened], 1
+    while len(shorter := shorter[ends[shorter] - shorter > step]):
+        longer = shorter + step
+        sizes = size[shorter] + size[longer]
+        flipped = sum(np.bitwise_count(bits[shorter] ^ bits[longer]) for bits in (low, high))
+        passed = np.flatnonzero(np.int64(100 + percent) * flipped <= (100 - percent) * sizes)
+        passed = passed[(100 + percent) * rest[longer[passed]] >= percent * sizes[passed]]
+        suspect[shorter[passed]] = suspect[longer[passed]] = True
+        step += 1
+    return pa.table({"id": np.unique(entries["id"][suspect])})
+
+
+def _tokens(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    places = np.arange(1, len(data) + 1) - offsets[:-1].repeat(np.diff(offsets))
+    sums = offsets_of(mix(places.view(np.uint64) << 8 | data).view(np.int64))
+    return np.diff(sums[offsets]) & 0xFFFFFFFF
+
+
+def _rarest_first(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level and token of each line's distinct words in rising order, and how many each line has."""
+    words = pc.ascii_split_whitespace(lines)
+    encoded = words.flatten().dictionary_encode()
+    tokens, codes = _tokens(encoded.dictionary), encoded.indices.to_numpy()
+    ranked = levels[tokens % RARITY_BUCKETS].astype(np.int64) << 32 | tokens
+    order = ranked.argsort()
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    # White space at either end of a line leaves an empty word, whose key becomes -1.
+    ranks[pc.binary_length(encoded.dictionary).to_numpy() == 0] = -1
+    keys = np.sort(words.value_parent_indices().to_numpy() << 32 | ranks[codes])
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return ranked[order][keys & 0xFFFFFFFF], np.bincount(keys >> 32)
+
+
+def _packed(records: np.ndarray, destinations: np.ndarray) -> pa.RecordBatch:
+    targets, lengths = np.unique(destinations, return_counts=True)
+    data = np.asarray(records).take(destinations.argsort()).view(np.uint8)
+    parcels = binary_array(data, offsets_of(lengths) * records.itemsize)
+    return pa.record_batch({"destination": targets.astype(np.int64), "parcel": parcels})

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from itertools import combinations
 
-from recordflow.llm import line_dedup
-from recordflow.llm.frames import keyed_texts, settle
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from recordflow.llm import line_sketches
 from recordflow.llm.line_dedup import remove_repeated_lines
 from recordflow.workspace import run_concurrently
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, edited, plain_words, prose
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows
 
 
 def brute_force(rows, percent):
@@ -48,7 +52,7 @@ def tangled_lines():
 
 def test_removed_lines_match_brute_force(spark):
     # The last text makes the letters crowded words.
-    texts = [*ODD_TEXTS, *tangled_lines(), *ODD_TEXTS, "a b c d e f g h\n" * 5000]
+    texts = [*ODD_TEXTS, *tangled_lines(), *ODD_TEXTS, ("a b c d e f g h " * 14 + "\n") * 5000]
     rows = list(enumerate(texts))
 
     def compare(percent, early_lines):
@@ -68,8 +72,33 @@ def test_odd_ids_and_other_columns(spark):
     assert_passed_through(result, docs)
 
 
-def test_the_rarity_levels_are_not_copied_into_rows(spark):
-    lines = line_dedup._hashed_lines(keyed_texts(documents(spark, [(1, "a b")])))
-    lines = settle(lines, "lines")
-    prefixed = line_dedup._with_prefixes(lines, settle(line_dedup._rarity_levels(lines), "x"), 80)
-    assert "AS levels" not in final_plan(prefixed)
+def screened(lines, percent):
+    """The numbers of the lines that screening suspects."""
+    numbers = range(len(lines))
+    texts = [pa.record_batch({"doc_id": numbers, "version": numbers, "text": lines})]
+    [used] = line_sketches.level_buckets(line_sketches.count_words(texts))
+    levels = np.zeros(line_sketches.RARITY_BUCKETS, np.int8)
+    levels[used["bucket"].to_numpy()] = used["level"].to_numpy()
+    sketches = line_sketches.sketch_lines(levels, percent, texts)
+    numbered = (batch.append_column("id", batch["doc_id"]) for batch in sketches)
+    parcels = pa.Table.from_batches(line_sketches.deal_entries(3, numbered))
+    return set(line_sketches.screen_entries(percent, parcels)["id"].to_pylist())
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_screening_keeps_every_matching_line_and_few_others(percent):
+    copies = [edited(prose("copied", 40), n % 40, tag=n) for n in range(700)]
+    tangled = "\n".join(tangled_lines()).split("\n")
+    lines = [*(prose(n, 40) for n in range(100)), *copies, *tangled]
+    sets = [set(plain_words(line)) for line in lines]
+    matching = set()
+    for (first, a), (second, b) in combinations(enumerate(sets), 2):
+        if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared):
+            matching |= {first, second}
+    suspects = screened(lines, percent)
+    assert matching <= suspects
+    assert len(suspects & set(range(100))) <= 5
+
+
+def test_texts_without_words_have_no_suspects():
+    assert screened([""], 80) == screened(["", " \n\t", "\v\f\r"], 80) == set()
