@@ -64,22 +64,29 @@ def _parse_whole(text: str, listed: bool, result: str) -> str:
 def _plain_numbers(record: str) -> str:
     """Undo the exponent with which the parser spells very large and very small fractions.
 
-    A list is parsed again when it is read, so its numbers are quoted, which their items do not
-    show. Only numbers nested deeper inside a list get the exponent back then.
+    A list is parsed again when it is read, which would bring the exponent back. So its respelled
+    numbers and its nested lists and objects become strings, which their items do not show.
     """
     digits = "translate(substring_index(token, 'E', 1), '-.', '')"
     power = "int(substring_index(token, 'E', -1))"
-    quoted = """if(done.depth = 1 AND startswith(value, '['), '"', '')"""
-    plain = f"""concat({quoted}, if(startswith(token, '-'), '-', ''), if({power} < 0,
+    plain = f"""concat(if(startswith(token, '-'), '-', ''), if({power} < 0,
         concat('0.', repeat('0', -{power} - 1), trim(TRAILING '0' FROM {digits})),
         overlay({digits} || repeat('0', {power} + 2 - length({digits})), '.', {power} + 2, 0)
-    ), {quoted})"""
+    ))"""
+    listed, number = "startswith(value, '[')", "token RLIKE '^[-.0-9]+E'"
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    spelled = rf"""concat(
+        if({listed} AND done.depth = 1 AND ({number} OR {opens}), '"', ''),
+        CASE WHEN {number} THEN {plain}
+            WHEN {listed} AND done.depth > 1 THEN regexp_replace(token, r'["\\]', r'\\$0')
+            ELSE token END,
+        if({listed} AND (done.depth = 1 AND {number} OR done.depth = 2 AND {closes}), '"', ''))"""
     respelled = f"""aggregate(
-        regexp_extract_all(value, {_JSON_TOKEN}, 0),
+        regexp_extract_all(if({listed}, {_unmark_strings("value")}, value), {_JSON_TOKEN}, 0),
         struct('' AS json, 0 AS depth),
         (done, token) -> struct(
-            done.json || if(token RLIKE '^[-.0-9]+E', {plain}, token) AS json,
-            done.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')) AS depth)).json"""
+            done.json || {spelled} AS json,
+            done.depth + int({opens}) - int({closes}) AS depth)).json"""
     has_exponent = "NOT startswith(value, ' ') AND contains(value, 'E') AND value RLIKE '[0-9]E'"
     return f"transform_values({record}, (key, value) -> if({has_exponent}, {respelled}, value))"
 

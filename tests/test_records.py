@@ -63,6 +63,14 @@ def test_fractions_keep_their_plain_digits(spark):
     assert_rows(entries.selectExpr(kind_of("value"), text_of("value")), expected)
 
 
+def test_fractions_nested_in_a_list_keep_their_plain_digits(spark):
+    nested = ["[25000000.0,[0.00025],{}]", r'{"a":"say \":\" \\ ]","b":{"c":-19960714.0}}']
+    record = f'{{"key": [{nested[0]}, "ends:", {nested[1]}, null, 2.5e7]}}'
+    parsed = operators.parse_records(frame(spark, "record_json string", [(record,)]))
+    items = operators.record_entries(parsed).selectExpr(items_of("value"))
+    assert items.first()[0] == [nested[0], "ends:", nested[1], "null", "25000000.0"]
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     texts = frame(spark, "record_pos int, record_json string", [(0, '{"a": 1, "b": 2, "a": null}')])
     assert maps_in(operators.parse_records(texts)) == [{"b": "2", "a": None}]
