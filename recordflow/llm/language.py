@@ -94,14 +94,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Choose by hashes first, so that only the chosen texts are shuffled."""
+    """Each language's ``size`` distinct texts with the lowest hashes, given as ``draw``.
+
+    Hashes are first counted in 64 tiers, each twice as wide as the one below. Only the tiers that
+    the sample reaches are ranked: up to about twice its size, however large the language is.
+    """
     drawn = labelled.selectExpr("lang", "xxhash64(text) AS draw", "text")
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], size)
-    limits = dict(lowest.groupBy("lang").max("draw").take(max_languages + 1))
+    tier = F.expr("length(bin(draw ^ shiftleft(1L, 63)))")
+    reached = (
+        drawn.select("lang", "draw")
+        .distinct()
+        .groupBy("lang", tier.alias("tier"))
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY lang ORDER BY tier) - count AS lower")
+        .where(f"lower < {size}")
+    )
+    limits = dict(reached.groupBy("lang").max("tier").take(max_languages + 1))
     if len(limits) > max_languages:
         raise ValueError(f"more than {max_languages} languages; use fewer centroids for each")
     limit = F.try_element_at(constant(limits, "map<string, bigint>"), F.col("lang"))
-    return drawn.where(F.col("draw") <= limit).distinct()
+    lowest = drawn.where(tier <= limit).distinct()
+    return top_per_group(lowest, ["lang"], ["draw"], size).drop("place")
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:

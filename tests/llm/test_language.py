@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from recordflow.llm import queries
+from recordflow.llm import language, queries
 from recordflow.llm.language import fit_language_model, identify_languages
 from tests.llm.corpus import LANGUAGES, documents, prose, read_rows
 from tests.support import assert_rows, rows_of
@@ -57,6 +57,16 @@ def test_the_model_does_not_depend_on_order_or_partitions(spark, model):
     assert np.allclose(other.centroids, model.centroids)
 
 
+@pytest.mark.parametrize("size", [1, 40])
+def test_the_sample_is_each_languages_distinct_texts_with_the_lowest_hashes(spark, size):
+    texts = spark.range(3000).selectExpr(
+        "if(id % 100 = 0, 'rare', 'hot') AS lang", "concat('text ', id % 2000) AS text"
+    )
+    drawn = sorted(set(rows_of(texts.selectExpr("lang", "xxhash64(text)", "text"))))
+    lowest = [[row for row in drawn if row[0] == lang][:size] for lang in ("hot", "rare")]
+    assert_rows(language._sample(texts, size, 2), [*lowest[0], *lowest[1]])
+
+
 def test_without_training_nothing_is_determined(spark):
     docs = documents(spark, [(1, "some words", None)])
     assert_rows(identify_languages(docs, fit_language_model(docs)), [(1, "und", 0.0, True, "und")])
