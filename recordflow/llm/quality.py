@@ -22,12 +22,12 @@ from recordflow.llm.frames import constant, once
 from recordflow.operators.ordering import top_per_group
 
 # Each class is counted among the characters that those before it leave; the rest is one more.
-# Digits are plain, as prose may quote any number; a text of numbers alone lacks the common words.
 CHARACTER_CLASSES = {
-    "plain": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]",
+    "plain": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "space": r"[\x20\x09-\x0D]",
     "punctuation": r"""[.,;:'"()\-\p{Pd}\p{Pi}\p{Pf}、。，]""",
     "capital": r"[\p{Lu}\p{Lt}]",
+    "digit": r"\p{N}",
     "symbol": r"[#*$%&|<>]",
 }
 REPEAT_WINDOW = 5
@@ -53,7 +53,13 @@ class QualityRules:
 
     Otherwise each distance must be within its limit. Short texts are noisy, so a histogram of
     fewer than ``min_histogram_chars`` characters or ``min_histogram_words`` words is not judged,
-    and for the others the limit is widened by the divergence that chance alone would cause.
+    and for the others the limit is widened by the divergence that chance alone would cause. Prose
+    may quote numbers, so digits widen it too: up to ``quoted_digits`` of them or, if that is more,
+    ``quoted_digit_share`` of the characters.
+
+    How far a text without common words lies from a profile depends on their share in it. So a text
+    also fails with under ``min_common_fraction`` of that share, unless prose of its length could
+    have as few with a chance above ``max_chance``.
     """
 
     min_words: int = 10
@@ -62,6 +68,10 @@ class QualityRules:
     min_histogram_words: int = 30
     max_char_distance: float = 0.2
     max_word_distance: float = 0.33
+    quoted_digits: int = 64
+    quoted_digit_share: float = 0.25
+    min_common_fraction: float = 0.25
+    max_chance: float = 0.001
 
 
 def language_profiles(
@@ -226,13 +236,24 @@ def _distance(unit: str) -> str:
     return f"if(n_{unit}s > 0, sqrt(abs({divergence})), NULL)"
 
 
-def _too_far(unit: str, limit: float, min_units: int) -> str:
+def _too_far(unit: str, limit: float, min_units: int, room: str = "0") -> str:
     """A sample of n from k classes diverges from its source by (k - 1) / (8 n ln 2) on average."""
     by_chance = f"(size({unit}_counts) - 1) / (8 * ln(2) * n_{unit}s)"
-    exceeded = f"pow({unit}_distance, 2) > {literal(float(limit) ** 2)} + {by_chance}"
+    exceeded = f"pow({unit}_distance, 2) > {literal(float(limit) ** 2)} + {by_chance} + {room}"
     return f"if({unit}_distance IS NULL OR n_{unit}s < {min_units}, FALSE, {exceeded})"
 
 
+def _lacks_common_words(rules: QualityRules) -> str:
+    """By Chernoff's bound, n words stray so far with a chance under exp(-n x relative entropy)."""
+    p = "(1 - element_at(word_counts, -1) / n_words)"
+    q = "(1 - element_at(profile.word_shares, -1))"
+    entropy = f"""if({p} > 0, {p} * ln({p} / {q}), 0)
+        + if({q} < 1, (1 - {p}) * ln((1 - {p}) / (1 - {q})), double('inf'))"""
+    return f"""CASE WHEN word_distance IS NULL OR n_words < {rules.min_histogram_words} THEN FALSE
+        WHEN {p} >= {literal(rules.min_common_fraction)} * {q} THEN FALSE
+        ELSE exp(-n_words * ({entropy})) <= {literal(rules.max_chance)} END"""
+
+
 def _assess(docs: DataFrame, profiles: Sequence[LanguageProfile], rules: QualityRules) -> DataFrame:
     texts = docs.selectExpr("struct(*) AS row", "string(lang) AS lang", "coalesce(text, '') text")
     worded = once(
@@ -243,9 +264,12 @@ def _assess(docs: DataFrame, profiles: Sequence[LanguageProfile], rules: Quality
         n_words="bigint(size(words))",
     )
     measured = _with_profile(_with_repeats(worded), profiles)
-    odd_chars = _too_far("char", rules.max_char_distance, rules.min_histogram_chars)
-    odd_words = _too_far("word", rules.max_word_distance, rules.min_histogram_words)
     classes = list(CHARACTER_CLASSES)
+    # A class that the profile lacks adds about half its share to the divergence.
+    allowed = f"greatest({rules.quoted_digits}, {literal(rules.quoted_digit_share)} * n_chars)"
+    quoted = f"least(char_counts[{classes.index('digit')}], {allowed}) / n_chars / 2"
+    odd_chars = _too_far("char", rules.max_char_distance, rules.min_histogram_chars, quoted)
+    odd_words = _too_far("word", rules.max_word_distance, rules.min_histogram_words)
     compared = once(measured, char_distance=_distance("char"), word_distance=_distance("word"))
     return compared.selectExpr(
         "*",
@@ -253,5 +277,5 @@ def _assess(docs: DataFrame, profiles: Sequence[LanguageProfile], rules: Quality
         f"char_counts[{classes.index('symbol')}] AS n_symbols",
         f"""n_words < {rules.min_words}
             OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words AS base_failed""",
-        f"NOT (base_failed OR {odd_chars} OR {odd_words}) AS kept",
+        f"NOT (base_failed OR {odd_chars} OR {odd_words} OR {_lacks_common_words(rules)}) AS kept",
     )

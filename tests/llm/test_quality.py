@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -89,6 +90,37 @@ def test_junk_goes_and_prose_stays_without_a_shuffle(spark, profiles):
     assert not regex.search("Exchange|Python|Arrow", final_plan(kept))
 
 
+def test_short_junk_fails_against_the_samples_profiles(spark, sample_dir):
+    profiles = language_profiles(queries.read_corpus_table(spark, sample_dir))
+    draw = random.Random(1)
+    # A hex dump, gibberish and a keyword list, all made up for this test.
+    kinds = [
+        [draw.randbytes(2).hex() for _ in range(300)],
+        ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=5)) for _ in range(300)],
+        [word[:7] for word in prose("keywords", 600).split() if len(word) > 4],
+    ]
+    texts = [" ".join(words[:length]) for words in kinds for length in (50, 100, 200, 300)]
+    junk = [(n, text, lang) for n, text in enumerate(texts) for lang in ("en", "fr", "de", "es")]
+    assert drop_low_quality(documents(spark, junk), profiles).count() == 0
+
+
+def test_common_words_do_not_save_a_table_of_numbers(spark, profiles):
+    # The numbers are made up for this test.
+    cells = [w if len(w) <= 4 else str(10**8 + n) for n, w in enumerate(prose(6, 200).split())]
+    assert drop_low_quality(documents(spark, [(0, " ".join(cells))]), profiles).count() == 0
+
+
+def test_few_common_words_count_only_where_chance_cannot_explain_them(spark):
+    def text(words, every):
+        rare = [word for word in prose(words, 2 * words).split() if len(word) > 4][:words]
+        return " ".join(word if (n + 1) % every else "ok" for n, word in enumerate(rare))
+
+    sparse = documents(spark, [(n, text(200 + 20 * n, 20)) for n in range(5)])
+    docs = documents(spark, enumerate([text(300, 20), text(50, 999), text(300, 999)]))
+    kept = drop_low_quality(docs, language_profiles(sparse, common_words=1))
+    assert_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
 def test_verdicts_agree_with_the_samples_labels(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     verdicts = queries.quality_rules(spark, sample_dir).where("NOT base_failed").collect()
