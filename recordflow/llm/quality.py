@@ -4,22 +4,22 @@ A language's profile is two histograms: the shares of character classes, and the
 most common words. Prose has about the same shares whatever it is about; symbol soup, shouting,
 tables and keyword lists do not. Jensen-Shannon distance measures the difference.
 
-Profiles are small and become part of the plan, so judging and filtering shuffle nothing.
+Profiles are a table. A small one becomes part of the plan, so judging and filtering shuffle
+nothing; a large one is joined, with the same verdicts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.sql import is_in, literal
-from recordflow.llm.frames import constant, once
-from recordflow.operators.ordering import top_per_group
+from recordflow.llm.frames import constant, once, settle
+from recordflow.operators.joins import skew_safe_join
+from recordflow.operators.ordering import dedup_keep_first, top_per_group
 
 # Each class is counted among the characters that those before it leave; the rest is one more.
 CHARACTER_CLASSES = {
@@ -31,22 +31,14 @@ CHARACTER_CLASSES = {
     "symbol": r"[#*$%&|<>]",
 }
 REPEAT_WINDOW = 5
+MAX_INLINE_PROFILES = 200
 
+_TEXT = "coalesce(row.text, '')"
 _WORDS = r"array_remove(split(text, '\\s+'), '')"
 _PROFILES = """array<struct<
     lang string, char_shares array<double>, words array<string>, word_shares array<double>>>"""
 
 
-@dataclass(frozen=True)
-class LanguageProfile:
-    """Typical shares of the character classes and of ``words``; each ends with all the rest."""
-
-    lang: str | None
-    char_shares: list[float]
-    words: list[str]
-    word_shares: list[float]
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """A document fails outright with too few words, or too many in repeated windows.
@@ -74,43 +66,31 @@ class QualityRules:
     max_chance: float = 0.001
 
 
-def language_profiles(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 5, max_languages: int = 200
-) -> list[LanguageProfile]:
-    """Measure each ``lang`` over all its documents.
+def language_profiles(docs: DataFrame, common_words: int = 24, min_documents: int = 5) -> DataFrame:
+    """Measure each ``lang`` over all its ``documents``.
 
-    Character shares are medians over the documents, so junk among them does no harm. The
-    ``max_languages`` largest languages with ``min_documents`` non-empty texts get a profile.
-    Unlabelled documents get one only if no language does.
+    ``char_shares`` and ``word_shares`` are the typical shares of the character classes and of the
+    common ``words``; each ends with all the rest. Character shares are medians over the documents,
+    so junk among them does no harm. Every language with ``min_documents`` non-empty texts gets a
+    profile. If there is none, all documents are pooled into one, whose ``lang`` is null.
     """
     texts = docs.selectExpr("string(lang) AS lang", "text").where("text <> ''")
-    medians = ", ".join(
-        f"percentile(round(char_counts[{place}] / n_chars, 3), 0.5)"
-        for place in range(len(CHARACTER_CLASSES) + 1)
+    measured = texts.where("lang IS NOT NULL")
+    characters = _character_shares(measured, min_documents)
+    if characters.isEmpty():
+        measured = texts.selectExpr("string(NULL) AS lang", "text")
+        characters = _character_shares(measured, 1)
+    common = _common_words(measured, common_words)
+    profiles = skew_safe_join(characters, common, ["lang"], "left", match_nulls=True).selectExpr(
+        *characters.columns,
+        "coalesce(words, array()) AS words",
+        "coalesce(word_shares, array(1D)) AS word_shares",
     )
-    largest = (
-        _with_character_counts(texts)
-        .groupBy("lang")
-        .agg(F.expr("count(*) AS documents"), F.expr(f"array({medians}) AS shares"))
-        .where(f"documents >= {min_documents}")
-        .orderBy(F.desc("documents"), "lang")
-        .limit(max_languages)
-    )
-    char_shares = {row.lang: _shares(row.shares) for row in largest.collect() if any(row.shares)}
-    languages = [lang for lang in char_shares if lang is not None]
-    profiled = texts.where(is_in("lang", languages) if languages else "lang IS NULL")
-    common = _common_words(profiled, common_words)
-    profiles = []
-    for lang in languages or char_shares:
-        counts = common[lang]
-        rest = counts.pop(None, 1) - sum(counts.values())
-        word_shares = _shares([*counts.values(), rest])
-        profiles.append(LanguageProfile(lang, char_shares[lang], list(counts), word_shares))
-    return profiles
+    return settle(profiles, "language-profiles")
 
 
 def assess_quality(
-    docs: DataFrame, profiles: Sequence[LanguageProfile], rules: QualityRules = QualityRules()
+    docs: DataFrame, profiles: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Per row: ``doc_id``, its measures, ``base_failed``, whether it is ``kept``, and distances.
 
@@ -119,9 +99,9 @@ def assess_quality(
     ``n_repeat_words`` in five-word windows that occur more than once.
 
     Labels can be wrong, so a document is compared with the profile of which it has the most common
-    words, named in ``profile_lang``; ties go to its own ``lang``, then to the earlier profile. A
-    document labelled with a language that has no profile gets no distances, and only the outright
-    rules apply. A null or empty text fails those. Rows are judged one by one, whatever their ids.
+    words, named in ``profile_lang``; ties go to its own ``lang``, then to the larger language. That
+    also holds where the label is null or has no profile, so prose unlike every profile can fail. A
+    null or empty text fails the outright rules. Rows are judged one by one, whatever their ids.
     """
     return _assess(docs, profiles, rules).select(
         "row.doc_id",
@@ -139,18 +119,32 @@ def assess_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, profiles: Sequence[LanguageProfile], rules: QualityRules = QualityRules()
+    docs: DataFrame, profiles: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The documents that :func:`assess_quality` keeps."""
     return _assess(docs, profiles, rules).where("kept").select("row.*")
 
 
-def _shares(amounts: Sequence[float]) -> list[float]:
-    return [amount / sum(amounts) for amount in amounts]
+def _character_shares(texts: DataFrame, min_documents: int) -> DataFrame:
+    """Each language's median shares; texts so unlike that all medians are 0 give their means."""
+    shares = [f"char_counts[{place}] / n_chars" for place in range(len(CHARACTER_CLASSES) + 1)]
+    medians = ", ".join(f"percentile(round({share}, 3), 0.5)" for share in shares)
+    means = ", ".join(f"avg({share})" for share in shares)
+    typical = f"if(greatest({medians}) > 0, array({medians}), array({means}))"
+    scaled = "transform(shares, share -> share / aggregate(shares, 0D, (total, n) -> total + n))"
+    languages = (
+        _with_character_counts(texts)
+        .groupBy("lang")
+        .agg(F.expr("count(*) AS documents"), F.expr(f"{typical} AS shares"))
+        .where(f"documents >= {min_documents}")
+        .selectExpr("lang", "documents", f"{scaled} AS char_shares")
+    )
+    return settle(languages, "character-shares")
 
 
-def _common_words(texts: DataFrame, limit: int) -> dict[str | None, dict[str | None, int]]:
-    """Each language's commonest words with their counts, and under None the count of all words."""
+def _common_words(texts: DataFrame, limit: int) -> DataFrame:
+    """Each language's commonest ``words`` and their ``word_shares``."""
+    # The null word counts all words, so it ranks first.
     counts = (
         once(texts, words=_WORDS, n_words="size(words)")
         .where("n_words > 0")
@@ -158,11 +152,15 @@ def _common_words(texts: DataFrame, limit: int) -> dict[str | None, dict[str | N
         .groupBy("lang", "word")
         .agg(F.expr("sum(if(word IS NULL, n_words, 1)) AS uses"))
     )
-    top = top_per_group(counts, ["lang"], [F.desc("uses"), "word"], limit + 1).collect()
-    common = defaultdict(dict)
-    for row in sorted(top, key=lambda row: row.place):
-        common[row.lang][row.word] = row.uses
-    return common
+    rest = "aggregate(common.uses, total, (rest, n) -> rest - n)"
+    shares = f"transform(concat(common.uses, array({rest})), n -> n / total)"
+    return (
+        top_per_group(counts, ["lang"], [F.desc("uses"), "word"], limit + 1)
+        .groupBy("lang")
+        .agg(F.expr("sort_array(collect_list(struct(place, word, uses))) AS ranked"))
+        .selectExpr("lang", "ranked[0].uses AS total", f"slice(ranked, 2, {limit}) AS common")
+        .selectExpr("lang", "common.word AS words", f"{shares} AS word_shares")
+    )
 
 
 def _with_character_counts(texts: DataFrame) -> DataFrame:
@@ -203,11 +201,26 @@ def _with_repeats(worded: DataFrame) -> DataFrame:
     )
 
 
-def _with_profile(worded: DataFrame, profiles: Sequence[LanguageProfile]) -> DataFrame:
-    """Add the ``profile`` that fits best, and the ``word_counts`` of its histogram."""
-    listed = constant([asdict(profile) for profile in profiles], _PROFILES)
-    vocabulary = sorted({word for profile in profiles for word in profile.words})
-    profiled = [profile.lang for profile in profiles if profile.lang is not None]
+def _with_profile(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each ``row``, its ``text`` and ``words``, its best ``profile`` and its ``word_counts``."""
+    rows = docs.selectExpr("struct(*) AS row", "string(lang) AS lang")
+    first = profiles.orderBy(F.desc("documents"), "lang").take(MAX_INLINE_PROFILES + 1)
+    if len(first) <= MAX_INLINE_PROFILES:
+        fitted = _fit_inline(rows, [profile.asDict() for profile in first])
+    else:
+        fitted = _fit_by_join(rows, profiles, first[0].lang)
+    return once(
+        fitted,
+        n_words="bigint(size(words))",
+        uses="transform(profile.words, word -> size(common) - size(array_remove(common, word)))",
+        word_counts="concat(uses, array(aggregate(uses, int(n_words), (rest, n) -> rest - n)))",
+    )
+
+
+def _fit_inline(rows: DataFrame, profiles: list[dict]) -> DataFrame:
+    """Compare every row with every profile; they are given largest first."""
+    listed = constant(profiles, _PROFILES)
+    vocabulary = sorted({word for profile in profiles for word in profile["words"]})
     fits = F.transform(
         listed,
         lambda profile, place: F.struct(
@@ -216,14 +229,44 @@ def _with_profile(worded: DataFrame, profiles: Sequence[LanguageProfile]) -> Dat
             (-place).alias("earliness"),
         ),
     )
-    judged = F.expr(f"lang IS NULL OR {is_in('lang', profiled)}")
     return once(
-        worded,
+        rows,
+        text=_TEXT,
+        words=_WORDS,
         common=f"filter(words, word -> {is_in('word', vocabulary)})",
         seen="array_distinct(common)",
-        profile=F.when(judged, F.get(listed, -F.array_max(fits)["earliness"])),
-        uses="transform(profile.words, word -> size(common) - size(array_remove(common, word)))",
-        word_counts="concat(uses, array(aggregate(uses, int(n_words), (rest, n) -> rest - n)))",
+        profile=F.get(listed, -F.array_max(fits)["earliness"]),
+    )
+
+
+def _fit_by_join(rows: DataFrame, profiles: DataFrame, largest: str | None) -> DataFrame:
+    """Compare a row with the profiles that share a word with it, its own and the ``largest``."""
+    key = ["lang", "digest"]
+    keyed = rows.selectExpr("*", f"unhex(sha2({_TEXT}, 256)) AS digest")
+    seen = (
+        keyed.selectExpr(*key, f"{_TEXT} AS text")
+        .selectExpr(*key, f"explode(array_distinct({_WORDS})) AS word")
+        .distinct()
+    )
+    vocabulary = profiles.selectExpr("lang AS fit", "explode(words) AS word")
+    overlaps = (
+        skew_safe_join(seen, vocabulary, ["word"])
+        .selectExpr(*key, "fit", "1 AS shared")
+        .union(keyed.selectExpr(*key, f"explode(array(lang, {literal(largest)}))", "0"))
+        .groupBy(*key, "fit")
+        .agg(F.expr("sum(shared) AS overlap"))
+    )
+    sizes = profiles.selectExpr("lang AS fit", "documents")
+    fits = skew_safe_join(overlaps, sizes, ["fit"], match_nulls=True)
+    order = [F.desc("overlap"), F.expr("fit <=> lang").desc(), F.desc("documents"), "fit"]
+    best = dedup_keep_first(fits, key, order).select(*key, "fit")
+    named = skew_safe_join(keyed, best, key, match_nulls=True)
+    whole = profiles.selectExpr("lang AS fit", "struct(*) AS profile")
+    return once(
+        skew_safe_join(named, whole, ["fit"], match_nulls=True),
+        text=_TEXT,
+        words=_WORDS,
+        common="filter(words, word -> array_contains(profile.words, word))",
     )
 
 
@@ -254,16 +297,13 @@ def _lacks_common_words(rules: QualityRules) -> str:
         ELSE exp(-n_words * ({entropy})) <= {literal(rules.max_chance)} END"""
 
 
-def _assess(docs: DataFrame, profiles: Sequence[LanguageProfile], rules: QualityRules) -> DataFrame:
-    texts = docs.selectExpr("struct(*) AS row", "string(lang) AS lang", "coalesce(text, '') text")
+def _assess(docs: DataFrame, profiles: DataFrame, rules: QualityRules) -> DataFrame:
     worded = once(
-        _with_character_counts(texts),
+        _with_character_counts(_with_profile(docs, profiles)),
         lines=r"filter(split(text, '\n'), line -> line RLIKE '\\S')",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        words=_WORDS,
-        n_words="bigint(size(words))",
     )
-    measured = _with_profile(_with_repeats(worded), profiles)
+    measured = _with_repeats(worded)
     classes = list(CHARACTER_CLASSES)
     # A class that the profile lacks adds about half its share to the divergence.
     allowed = f"greatest({rules.quoted_digits}, {literal(rules.quoted_digit_share)} * n_chars)"

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import regex
 
-from recordflow.llm import queries
+from recordflow.llm import quality, queries
 from recordflow.llm.quality import (
     CHARACTER_CLASSES,
     assess_quality,
@@ -24,7 +24,7 @@ from tests.llm.corpus import (
     prose,
     read_rows,
 )
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, rows_of
 
 CLEAN = [
     *((prose(n, 12 + 9 * n, lang), lang) for lang in LANGUAGES for n in range(30)),
@@ -33,7 +33,7 @@ CLEAN = [
     (prose("mislabelled", 200, "south"), "north"),
     # The numbers are made up for this test.
     (f"{prose('numbers', 25)} 4000111122223333 555-0100 2024", "north"),
-    ("a language that is too rare to have any profile " + "#" * 200, "rare"),
+    (prose("misspelt label", 200, "south"), "suoth"),
 ]
 # Junk, made up for this test.
 JUNK = [
@@ -41,6 +41,7 @@ JUNK = [
     (prose(2, 200).upper(), "north"),
     (" ".join(word for word in prose(3, 400).split() if len(word) > 4), "north"),
     (" ".join(map(str, range(7000, 7300))), None),
+    ("a language that is too rare to have any profile " + "#" * 200, "rare"),
     (prose(4, 20) * 3, "north"),
     (prose(5, 9), "north"),
     (" \n ", "north"),
@@ -62,16 +63,17 @@ def profiles(spark):
 
 def test_profiles_hold_each_languages_common_words(profiles):
     common = {lang: set(listed.split()) for lang, (listed, _) in LANGUAGES.items()}
-    assert {profile.lang: set(profile.words) for profile in profiles} == common
-    [east] = [profile for profile in profiles if profile.lang == "east"]
+    assert {profile.lang: set(profile.words) for profile in profiles.collect()} == common
+    [east] = [profile for profile in profiles.collect() if profile.lang == "east"]
     words = Counter(word for _, text, lang in ROWS if lang == "east" for word in text.split())
     assert east.word_shares[:-1] == pytest.approx([words[w] / words.total() for w in east.words])
 
 
 def test_distances_follow_the_definition(spark, profiles):
     assessed = assess_quality(documents(spark, ROWS), profiles).where("word_distance IS NOT NULL")
+    listed = profiles.collect()
     for row in assessed.collect():
-        [profile] = [profile for profile in profiles if profile.lang == row.profile_lang]
+        [profile] = [profile for profile in listed if profile.lang == row.profile_lang]
         text = ROWS[row.doc_id][1]
         classes = [len(regex.findall(pattern, text)) for pattern in CHARACTER_CLASSES.values()]
         classes.append(len(text) - sum(classes))
@@ -121,6 +123,33 @@ def test_few_common_words_count_only_where_chance_cannot_explain_them(spark):
     assert_rows(kept.select("doc_id"), [(0,), (1,)])
 
 
+def test_every_language_gets_a_profile_however_many_there_are(spark):
+    def text(lang, seed):
+        tag = chr(97 + lang // 26) + chr(97 + lang % 26)
+        return " ".join(word + tag for word in prose(seed, 80).split())
+
+    clean = [(5 * lang + n, text(lang, n), f"l{lang:03}") for lang in range(210) for n in range(5)]
+    # Junk, made up for this test.
+    docs = documents(spark, [*clean, (-1, text(209, 9).upper(), "l209")])
+    verdicts = assess_quality(docs, language_profiles(documents(spark, clean), common_words=6))
+    expected = [(-1, False, "l209"), *((doc_id, True, lang) for doc_id, _, lang in clean)]
+    assert_rows(verdicts.select("doc_id", "kept", "profile_lang"), expected)
+
+
+def test_joined_profiles_give_the_same_verdicts(spark, profiles, monkeypatch):
+    docs = documents(spark, ROWS + [(None, *CLEAN[9]), (None, "no common word", "east")] * 2)
+    inline = rows_of(assess_quality(docs, profiles))
+    monkeypatch.setattr(quality, "MAX_INLINE_PROFILES", 0)
+    assert_rows(assess_quality(docs, profiles), inline)
+
+
+def test_a_corpus_of_rare_labels_is_judged_against_a_pooled_profile(spark):
+    texts = [*(prose(n, 100) for n in range(6)), JUNK[1][0]]
+    docs = documents(spark, [(n, text, f"label {n}") for n, text in enumerate(texts)])
+    kept = drop_low_quality(docs, language_profiles(docs))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(6)])
+
+
 def test_verdicts_agree_with_the_samples_labels(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     verdicts = queries.quality_rules(spark, sample_dir).where("NOT base_failed").collect()
