@@ -106,14 +106,16 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards of equal counts, with equal texts side by side."""
-    digests = read_corpus_table(spark, data_dir).selectExpr(
+    docs = read_corpus_table(spark, data_dir)
+    keyed = docs.withColumn("text_hash", F.expr("xxhash64(coalesce(text, ''))"))
+    return assign_shards(keyed, "text_hash", SHARDS, tie_break=["doc_id"]).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
-        "xxhash64(coalesce(text, '')) AS text_hash",
-    )
-    return assign_shards(digests, "text_hash", SHARDS, tie_break=["doc_id"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

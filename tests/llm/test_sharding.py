@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections import Counter
 from functools import partial
 
+from recordflow.llm import queries
 from recordflow.llm.sharding import assign_shards, ring_points
 from recordflow.workspace import run_concurrently
-from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents
+from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, read_rows
 from tests.support import assert_rows, rows_of
 
 
@@ -50,6 +52,21 @@ def test_one_more_shard_moves_few_rows_and_slack_bounds_the_loads(spark):
     assert max(Counter(results[25, 0.05]).values()) <= 840
 
 
+def test_the_query_describes_texts_that_reached_their_shards(spark, odd_corpus, monkeypatch):
+    placed = []
+
+    def recording(*arguments, **options):
+        placed.append(assign_shards(*arguments, **options))
+        return placed[-1]
+
+    monkeypatch.setattr(queries, "assign_shards", recording)
+    described = queries.ring_sharding(spark, odd_corpus).select("doc_id", "size", "text_crc32")
+    texts = [(row["doc_id"], row["text"]) for row in read_rows(odd_corpus, "documents")]
+    assert_rows(placed[0].select("doc_id", "text"), texts)
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in texts]
+    assert_rows(described, [(doc_id, len(raw) + 8, zlib.crc32(raw)) for doc_id, raw in encoded])
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS] * 2)
     placed = assign_shards(docs.selectExpr("*", "'old' AS shard"), "text", 24, ["doc_id"])
