@@ -50,7 +50,8 @@ class SimHash:
     """A window matches if it is within ``radius`` bits of an item and has the similarity.
 
     A verbatim copy is at distance 0. At a similarity of 0.8, 13 bits differ on average, and the
-    default radius admits 97% of such windows.
+    default radius misses under one in a million such windows by the binomial law. It also admits
+    nearly half of the unrelated pairs, which the exact cosine then rejects.
 
     A question may leak without its answer, and line dedup can cut the middle out of an item. So a
     line of ``min_line_words`` or more stands for its item too, unless other items have it as well.
@@ -58,8 +59,8 @@ class SimHash:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 19
-    blocks: int = 5
+    radius: int = 31
+    blocks: int = 8
     min_line_words: int = 8
 
     def __post_init__(self) -> None:

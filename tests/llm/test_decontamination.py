@@ -82,19 +82,28 @@ def test_passages_match_brute_force(spark, items):
     expected = list(brute_force(TEXTS, ITEMS))
     assert {row[0] for row in expected} == set(CONTAMINATED)
     assert_rows(exhaustive.drop("distance"), expected)
-    assert_rows(usual, rows_of(exhaustive.where(f"distance <= {SimHash().radius}")))
+    assert_rows(usual, rows_of(exhaustive))
     assert all(row.distance == 0 for row in usual.where("similarity = 1").collect())
 
 
+def test_quotes_just_above_the_similarity_are_all_found(spark):
+    texts = [prose(f"item {n}", 30) for n in range(400)]
+    docs = documents(spark, [(n, edited(text, 15)) for n, text in enumerate(texts)])
+    items = frame(spark, "item_id bigint, text string", enumerate(texts))
+    found = find_benchmark_passages(docs, items)
+    assert_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(len(texts))])
+
+
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     def signed(bits):
         return int.from_bytes(bits.to_bytes(8), signed=True)
 
     draw, method = random.Random(2), SimHash()
     prints = [draw.getrandbits(64) for _ in range(30)]
-    flips = [draw.sample(range(64), count) for count in range(24)]
+    flips = [draw.sample(range(64), count) for count in range(method.radius + 5)]
     # The worst case spreads the differing bits evenly over the blocks.
-    flips += [range(0, 3 * count, 3) for count in (method.radius, method.radius + 1)]
+    spread = sorted(range(64), key=lambda bit: bit % (64 // method.blocks))
+    flips += [spread[:count] for count in (method.radius, method.radius + 1)]
     probes = {bits ^ sum(1 << bit for bit in flipped) for bits in prints for flipped in flips}
     indexed = [(n, 9, signed(bits)) for n, bits in enumerate(prints)]
     pairs = hamming_join(
