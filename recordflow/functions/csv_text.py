@@ -7,6 +7,12 @@ from recordflow.functions.sql import literal
 # A quote protects commas and line breaks only at the start of a field.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = literal(rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+")
+_OPEN_QUOTE = literal(r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"')
+
+
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return f"(({line}) RLIKE {_OPEN_QUOTE})"
 
 
 def csv_records(text: str) -> str:

@@ -6,14 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from recordflow.functions.csv_text import csv_fields, csv_records
+from recordflow.functions.csv_text import csv_fields, ends_in_quotes
 from recordflow.functions.json_values import parse_object, parse_record_array
 from recordflow.functions.sql import literal, literals, quote
+from recordflow.operators.joins import skew_safe_join
+from recordflow.operators.ordering import running_totals
 from recordflow.operators.shape import evaluate_once
 from recordflow.sources.filesystem import listed_files
+from recordflow.workspace import scratch_table
 
 ROWS_PER_RUN = 256
 
@@ -115,7 +119,7 @@ def read_csv(
 
     Each file's header must match the schema: the first one is checked at once, the others as
     they are read. A malformed row fails the read. ``multiline`` allows line breaks inside quotes,
-    through :func:`read_csv_records`; other files may be of any size and are split between tasks.
+    through :func:`read_csv_records`. Files may be of any size and are split between tasks.
     """
     reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     columns = reader.csv(path).schema if schema is None else StructType.fromDDL(schema)
@@ -133,21 +137,19 @@ def read_csv_records(
     """Read CSV files with these column names as text, each row with its place in ``csv_pos``.
 
     Every character inside quotes is kept, and lines may end in LF or CRLF within one file, neither
-    of which Spark's own reader offers. One task cuts a file, so it must be under 2 GB. ``ragged``
-    pads short rows and cuts long ones; otherwise they fail the read.
+    of which Spark's own reader offers. Files are split between tasks, and their lines are stored
+    in the shared folder. ``ragged`` pads short rows and cuts long ones; otherwise they fail the
+    read.
     """
     _check_first_header(spark, path, names)
-    records = csv_records("trim(LEADING '\ufeff' FROM text)")
-    has_header = f"{csv_fields('get(records, 0)')} <=> array({literals(names)})"
-    checked = f"if({has_header}, records, raise_error(concat('wrong header in ', source_file)))"
+    has_header = f"{csv_fields('record')} <=> array({literals(names)})"
+    is_row = f"""CASE WHEN number > 0 THEN TRUE WHEN {has_header} THEN FALSE
+        ELSE raise_error(concat('wrong header in ', source_file)) END"""
     fits = f"{ragged} OR size(fields) = {len(names)}"
     fitting = f"if({fits}, fields, raise_error(concat('a ragged row in ', source_file)))"
     return (
-        _scan(spark, path, "binaryFile")
-        .selectExpr(*_WHOLE_FILE)
-        .transform(evaluate_once, "records", records)
-        .transform(cut_into_rows, ["source_file"], checked, "record")
-        .where("number > 0")
+        _join_lines(_csv_lines(spark, path))
+        .where(is_row)
         .transform(evaluate_once, "fields", csv_fields("record"))
         .transform(evaluate_once, "cells", fitting)
         .selectExpr(
@@ -157,6 +159,86 @@ def read_csv_records(
     )
 
 
+def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``value`` without its LF, and whether it ``continues`` a quoted field."""
+    reopened = "'\"' || value"
+    scanned = _scan(spark, path, "text", lineSep="\n").selectExpr(
+        _WHOLE_FILE[0],
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+        f"{ends_in_quotes('value')} AS opens",
+        f"{ends_in_quotes(reopened)} AS stays",
+    )
+    file = "PARTITION BY source_file"
+    in_split, in_file = f"{file}, split ORDER BY line", f"{file} ORDER BY split"
+    chained = _chain_quotes(scanned, in_split).selectExpr(
+        "*",
+        f"lag(opens, 1, FALSE) OVER ({in_split}) AS opened",
+        f"lag(stays, 1, TRUE) OVER ({in_split}) AS stayed",
+    )
+    lines = scratch_table(chained, "csv-lines")
+    place = "struct(split, line)"
+    splits = lines.groupBy("source_file", "file_size", "split").agg(
+        F.expr("max_by(opens, line) AS opens"),
+        F.expr("max_by(stays, line) AS stays"),
+        F.expr(f"max({place}) AS last_line"),
+        F.expr(f"""max(if(contains(value, '"'), {place}, NULL)) AS last_quote"""),
+        F.expr("sum(octet_length(value) + 1L) AS bytes"),
+    )
+    # The scan hides a missing last LF and a byte order mark of three bytes; the size tells both.
+    unended = f"sum(bytes) OVER ({file}) - file_size IN (1, -2)"
+    states = _chain_quotes(splits, in_file).selectExpr(
+        "source_file",
+        "split",
+        f"lag(opens, 1, FALSE) OVER ({in_file}) AS inside",
+        f"max(last_quote) OVER ({file}) AS last_quote",
+        f"if({unended}, max(last_line) OVER ({file}), NULL) AS unended_line",
+    )
+    # A quote that is never closed protects nothing. A line without an end is given a CR to lose.
+    return skew_safe_join(lines, states, ["source_file", "split"]).selectExpr(
+        "source_file",
+        "split",
+        "line",
+        rf"if({place} = unended_line, value || '\r', value) AS value",
+        f"if(inside, stayed, opened) AND {place} <= last_quote AS continues",
+    )
+
+
+def _chain_quotes(pieces: DataFrame, window: str) -> DataFrame:
+    """Extend ``opens`` and ``stays`` from each piece of text to all pieces up to it.
+
+    They say whether the text ends inside quotes if it starts outside them, or inside. Where they
+    agree, nothing earlier matters; other pieces either keep the state or flip it.
+    """
+    flipped = f"count_if(opens AND NOT stays) OVER ({window}) % 2 = 1 AS flipped"
+    known = f"last(if(opens = stays, opens <> flipped, NULL), TRUE) OVER ({window}) AS known"
+    return (
+        pieces.selectExpr("*", flipped)
+        .selectExpr("*", known)
+        .selectExpr(
+            "* EXCEPT (opens, stays, flipped, known)",
+            "coalesce(known, FALSE) <> flipped AS opens",
+            "coalesce(known, TRUE) <> flipped AS stays",
+        )
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each file's non-empty records, numbered from 0; a blank file has one empty ``record``."""
+    marked = lines.selectExpr("*", r"NOT continues AND value NOT IN ('', '\r') AS starts")
+    counted = running_totals(marked, ["source_file"], ["split", "line"], {"records": "int(starts)"})
+    number = F.expr("greatest(records_before + int(starts) - 1, 0) AS number")
+    own = "collect_list(if(starts OR continues, struct(split, line, value), NULL))"
+    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
+    return (
+        counted.groupBy("source_file", number)
+        .agg(F.expr(rf"array_join(sort_array({own}).value, '\n') AS text"))
+        .selectExpr("source_file", "number", record)
+    )
+
+
 def _with_files(scan: DataFrame, path: str) -> DataFrame:
     if listed_files(scan).isEmpty():
         raise SourceError(f"{path} holds no files")
@@ -178,8 +260,8 @@ def _check_first_header(spark: SparkSession, path: str, names: Sequence[str]) ->
         raise SourceError(f"{path} does not start with the header {literal(header)}")
 
 
-def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
     try:
-        return spark.read.load(path, file_format)
+        return spark.read.load(path, file_format, **options)
     except AnalysisException as error:
         raise SourceError(f"cannot read {path}") from error

@@ -193,6 +193,31 @@ def test_line_ends_inside_quotes_survive_whatever_ends_the_lines(spark, tmp_path
     assert_rows(rows, [("a\r\nb", 1), ("c", 2), ("d\r", 3)])
 
 
+def test_quoted_line_breaks_are_rejoined_across_splits(spark, tmp_path):
+    long = "many\n\n" * 20
+    block = f'"a\r\n\r\n""b"",\n",1\r\n5" disk,"\n"\n\n"{long}",","\n"p\n","\nq"\n'
+    rows = [('a\r\n\r\n"b",\n', "1"), ('5" disk', "\n"), (long, ","), ("p\n", "\nq")]
+    file = tmp_path / "split.csv"
+    file.write_bytes(f"\ufeffx,y\n{block * 5}last,z\r".encode())
+    # No task may read the file whole.
+    limits = {"spark.sql.files.maxPartitionBytes": 37, "spark.sql.sources.binaryFile.maxLength": 37}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        read = read_csv_records(spark, str(file), ["x", "y"]).select("csv_pos.number", "x", "y")
+        assert_rows(read, [(n, *row) for n, row in enumerate([*rows * 5, ("last", "z\r")], 1)])
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
+def test_a_quote_that_is_never_closed_swallows_no_rows(spark, tmp_path):
+    file = tmp_path / "unclosed.csv"
+    file.write_bytes(b'x,y\na,"cut\nb,2\nc,3\n')
+    read = read_csv_records(spark, str(file), ["x", "y"])
+    assert_rows(read.select("x"), [("a",), ("b",), ("c",)])
+
+
 def test_a_first_load_keeps_ratings_that_are_there_already(spark, warehouse):
     ratings = frame(spark, TABLES["film_ratings"], [(1, 1, 4.0, 10)])
     warehouse.table("ratings").write(ratings, "append")
