@@ -7,13 +7,13 @@ users the codes that follow its own, and emits only the best partners that it fi
 
 No task grows with the data: an item whose audience exceeds a block is split, and Spark adds up its
 partial counts with the few items that are more popular still; overlong item lists are cut into
-slices, which separate tasks handle.
+slices, which separate tasks handle. The steps before that get more tasks as the rows grow.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import running_totals, top_per_group
-from recordflow.workspace import run_concurrently, scratch_table
+from recordflow.workspace import run_concurrently, scratch_table, tasks_for
 
 ENTRIES_PER_TASK = 4_000_000
 PAIRS_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 4_000_000
+# The codes of this many most popular items are broadcast, and all others are joined.
+POPULAR_ITEMS = 10_000
 
 # Orders one item's partners as similarity does. With audiences below 10^12, distinct fractions
 # differ within the 25 decimals of the remainder's quotient, which floats cannot promise.
@@ -42,6 +45,7 @@ class _Layout:
     blocks: int
     slices: int
     users_per_part: int
+    tasks: int
 
 
 def most_overlapping(
@@ -57,19 +61,26 @@ def most_overlapping(
     similarity, for partners that share at least ``min_shared`` users and, if ``among`` is given,
     occur in its column item.
     """
-    pairs = scratch_table(pairs.select("user", "item").distinct(), "audiences")
+    tasks = tasks_for(pairs.sparkSession, pairs.count())
+    spread = pairs.select("user", "item").repartition(tasks, "user", "item")
+    pairs = scratch_table(spread.distinct(), "audiences")
     layout, items = run_concurrently(
         pairs.sparkSession,
-        lambda: _plan_layout(pairs, entries_per_task),
+        lambda: _plan_layout(pairs, entries_per_task, tasks),
         lambda: scratch_table(_coded_items(pairs, min_shared, among), "item-codes"),
     )
     # n pairs have at most sqrt(2n) different sizes of audience.
-    size_steps = sorted(items.groupBy("size").agg(F.min("code")).collect())
+    steps = sorted(items.groupBy("size").agg(F.min("code"), F.max("code")).collect())
+    size_steps = np.array(steps, np.int64).reshape(-1, 3)[:, :2]
+    end_code = steps[-1][2] + 1 if steps else 0
     partners = (
-        _tiles(skew_safe_join(pairs, items, ["item"]), layout)
+        _lists(_with_codes(pairs, items, end_code, tasks), layout)
+        .mapInArrow(_tile_packer(layout.slices, end_code), "tile int, own array<int>, later binary")
+        .selectExpr("tile < 0 AS is_split", "if(tile < 0, ~tile, tile) AS tile", "own", "later")
+        .repartitionById(layout.blocks * layout.slices, "tile")
         .groupBy("is_split", "tile")
         .applyInArrow(
-            _overlap_counter(n, min_shared, np.array(size_steps, np.int64).reshape(-1, 2)),
+            _overlap_counter(n, min_shared, size_steps, end_code),
             "code bigint, other_code bigint, shared bigint",
         )
         .groupBy("code", "other_code")
@@ -95,29 +106,88 @@ def _coded_items(pairs: DataFrame, min_shared: int, among: DataFrame | None) ->
     return ranked.selectExpr("item", "size", "2 * items_before + coalesce(odd, 0) AS code")
 
 
-def _tiles(pairs: DataFrame, layout: _Layout) -> DataFrame:
-    """Per tile and user: their ``own`` codes in its block, and the ``later`` ones in its slice."""
+def _with_codes(pairs: DataFrame, items: DataFrame, end_code: int, tasks: int) -> DataFrame:
+    """Add each item's size and code, without gathering a popular item's audience in one task."""
+    popular = F.broadcast(items.where(f"code >= {end_code - 2 * POPULAR_ITEMS}"))
+    others = pairs.join(popular, "item", "anti").repartition(tasks, "item")
+    return pairs.join(popular, "item").union(others.join(items.repartition(tasks, "item"), "item"))
+
+
+def _lists(pairs: DataFrame, layout: _Layout) -> DataFrame:
+    """Per user and two slices: the ``members`` of one with their blocks, the other's ``codes``."""
     part = f"pmod(xxhash64(user), ceil(size / {layout.users_per_part}))"
     placed = pairs.selectExpr(
-        "user",
-        "int(code) AS code",
-        f"size > {layout.users_per_part} AS is_split",
-        f"pmod(code div 2 + {part}, {layout.blocks}) AS block",
-        f"pmod(hash(item), {layout.slices}) AS slice",
-    )
-    members = placed.groupBy("user", "is_split", "block").agg(
-        F.expr("collect_list(code) AS own"), F.expr("min(code) AS lowest")
+        "user", "int(code) AS code", f"if(size > {layout.users_per_part}, {part}, NULL) AS part"
     )
-    lists = placed.groupBy("user", "slice").agg(F.expr("sort_array(collect_list(code)) AS codes"))
-    tile = f"int(block * {layout.slices} + slice) AS tile"
-    return (
-        skew_safe_join(members, lists, ["user"])
-        .selectExpr("is_split", tile, "own", "filter(codes, code -> code > lowest) AS later")
-        .repartitionById(layout.blocks * layout.slices, "tile")
+    member = f"""struct(code, part IS NOT NULL AS is_split,
+        pmod(code div 2 + coalesce(part, 0), {layout.blocks}) AS block)"""
+    lists = (
+        placed.selectExpr("*", f"pmod(hash(code), {layout.slices}) AS slice")
+        .repartition(layout.tasks, "user", "slice")
+        .groupBy("user", "slice")
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
     )
+    if layout.slices == 1:
+        return lists.selectExpr("members", "slice", "members.code AS codes")
+    codes = lists.selectExpr("user", "slice", "members.code AS codes")
+    return skew_safe_join(lists.drop("slice"), codes, ["user"]).drop("user")
+
 
+def _tile_packer(slices: int, end_code: int) -> Callable:
+    """The function that turns many users' lists into one row per tile, inverted if it is split.
+
+    ``own`` has each user's codes in the tile's block, the lowest one inverted. ``later`` has their
+    codes above that one, each as twice its distance to the next, or for the last as twice that to
+    ``end_code`` plus 1. These numbers take a byte per seven bits; the eighth marks their first.
+    """
 
-def _plan_layout(pairs: DataFrame, entries_per_task: int) -> _Layout:
+    def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (starts + lengths - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+
+    def encode(users: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all lists, and the bounds of each code in them."""
+        is_last = np.diff(users, append=-1) != 0
+        gaps = 2 * (np.where(is_last, end_code, np.roll(codes, -1)) - codes) + is_last
+        widths = 1 + sum(gaps >> bits > 0 for bits in (7, 14, 21, 28))
+        places = ranges(np.zeros_like(widths), widths)
+        encoded = gaps.repeat(widths) >> 7 * places & 127 | 128 * (places == 0)
+        return encoded.astype(np.uint8), np.append(0, widths.cumsum())
+
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        listers = batch["codes"].value_parent_indices().to_numpy()
+        codes = batch["codes"].flatten().to_numpy().astype(np.int64)
+        (encoded, bounds), entries = encode(listers, codes), listers << 32 | codes
+        users = batch["members"].value_parent_indices().to_numpy()
+        fields = map(batch["members"].flatten().field, ("code", "is_split", "block"))
+        items, is_split, blocks = map(np.asarray, fields)
+        tiles = blocks * slices + batch["slice"].to_numpy()[users]
+        tiles = np.where(is_split, ~tiles, tiles)
+        starts = bounds[np.searchsorted(entries, users << 32 | items, side="right")]
+        lengths = bounds[np.searchsorted(entries, (users + 1) << 32)] - starts
+        members = np.stack([tiles, users, items, starts, lengths])[:, lengths > 0]
+        if not members.size:
+            return
+        tiles, users, items, starts, lengths = members[:, np.argsort(members[0], kind="stable")]
+        is_lowest = np.append(True, np.diff(tiles << 32 | users) != 0)
+        own, lengths = np.where(is_lowest, ~items, items).astype(np.int32), lengths * is_lowest
+        cuts = np.flatnonzero(np.diff(lengths.cumsum() // BYTES_AT_ONCE)) + 1
+        for rows in np.split(np.arange(len(own)), cuts):
+            names, firsts = np.unique(tiles[rows].astype(np.int32), return_index=True)
+            firsts = np.append(firsts, len(rows)).astype(np.int32)
+            offsets = np.append(0, lengths[rows].cumsum())[firsts].astype(np.int32)
+            buffers = map(pa.py_buffer, (offsets, encoded[ranges(starts[rows], lengths[rows])]))
+            later = pa.Array.from_buffers(pa.binary(), len(names), [None, *buffers])
+            columns = [pa.array(names), pa.ListArray.from_arrays(firsts, own[rows]), later]
+            yield pa.record_batch(columns, ["tile", "own", "later"])
+
+    def pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pack(batch)
+
+    return pack_tiles
+
+
+def _plan_layout(pairs: DataFrame, entries_per_task: int, tasks: int) -> _Layout:
     """Size the tiles from a histogram of list lengths, which has one row per power of two."""
     histogram = (
         pairs.groupBy("user")
@@ -140,10 +210,10 @@ def _plan_layout(pairs: DataFrame, entries_per_task: int) -> _Layout:
     blocks = pairs.sparkSession.sparkContext.defaultParallelism
     while entries_sent(blocks) > blocks * slices * entries_per_task:
         blocks *= 2
-    return _Layout(blocks, slices, 1 + sum(row.entries for row in histogram) // blocks)
+    return _Layout(blocks, slices, 1 + sum(row.entries for row in histogram) // blocks, tasks)
 
 
-def _overlap_counter(n: int, min_shared: int, size_steps: np.ndarray) -> Callable:
+def _overlap_counter(n: int, min_shared: int, size_steps: np.ndarray, end_code: int) -> Callable:
     """The function run on each tile; a closure, so that executors need not import this module."""
     sizes, first_codes = size_steps.T
     code_bits = (1 << 32) - 1
@@ -158,12 +228,28 @@ def _overlap_counter(n: int, min_shared: int, size_steps: np.ndarray) -> Callabl
         nth = scores[order[firsts + np.minimum(counts, n) - 1]]
         return partners[:, order[scores[order] >= nth.repeat(counts) * (1 - 1e-12)]]
 
+    def unpack(later: pa.ChunkedArray) -> np.ndarray:
+        """The packed lists as entries: the user's number in the upper half, a code in the lower."""
+        encoded = np.frombuffer(b"".join(later.to_pylist()), np.uint8)
+        starts = np.flatnonzero(encoded >= 128)
+        widths = np.diff(starts, append=len(encoded)).astype(np.uint8)
+        gaps = encoded[starts].astype(np.int64) & 127
+        for place in range(1, widths.max()):
+            wide = np.flatnonzero(widths > place)
+            gaps[wide] |= encoded[starts[wide] + place].astype(np.int64) << 7 * place
+        lasts = np.flatnonzero(gaps & 1)
+        gaps >>= 1
+        entries = gaps.cumsum()
+        shifts = (np.arange(len(lasts)) << 32) + end_code - entries[lasts]
+        entries -= gaps
+        entries += shifts.repeat(np.diff(lasts, prepend=-1))
+        return entries
+
     def count_overlaps(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         is_split = key[0].as_py()
         least = 1 if is_split else min_shared
-        own, later = tile["own"].combine_chunks(), tile["later"].combine_chunks()
-        entries = later.value_parent_indices().to_numpy() << 32 | later.flatten().to_numpy()
-        users, items = own.value_parent_indices().to_numpy(), own.flatten().to_numpy()
+        own, entries = tile["own"].combine_chunks().flatten().to_numpy(), unpack(tile["later"])
+        users, items = (own < 0).cumsum() - 1, np.maximum(own, ~own)
         starts = np.searchsorted(entries, users << 32 | items, side="right")
         lengths = np.searchsorted(entries, (users + 1) << 32) - starts
         order = np.lexsort((-lengths, items))
