@@ -12,13 +12,15 @@ from recordflow.operators.ordering import running_totals, top_per_group
 from recordflow.operators.overlap import most_overlapping
 from recordflow.plans import rules
 from recordflow.plans.ratings import HAS_PLAUSIBLE_TIME, IS_VALID, valid_ratings
-from recordflow.workspace import run_concurrently, scratch_table
+from recordflow.workspace import run_concurrently, scratch_table, tasks_for
 
 # Every user and film is treated as if it had this many further ratings with an offset of 0.
 OFFSET_PENALTY = 10
 START_OF_2023 = 1_672_531_200
 LIKED_FROM = 3.5
 MIN_SHARED_USERS = 3
+# This much of the chart is broadcast. Users who may need more of it are joined with all of it.
+CHART_HEAD = 20_000
 
 
 def debiased_scores(ratings: DataFrame, tolerance: float = 2e-5) -> DataFrame:
@@ -80,46 +82,87 @@ def recommend_films(
     clearly more fans than chance would give them. Noise thus leaves the popular choice alone, and
     a real taste overrides it. The work per user grows with their own ratings, not with the films.
     """
+    spark = ratings.sparkSession
+    tasks = tasks_for(spark, ratings.count())
     opinions = scratch_table(
         ratings.where("user_id IS NOT NULL")
-        .groupBy(F.expr("user_id AS user"), F.expr("movie_id AS item"))
-        .agg(F.expr(f"avg(if({IS_VALID}, rating, NULL)) >= {LIKED_FROM} AS liked")),
+        .selectExpr("user_id AS user", "movie_id AS item", f"if({IS_VALID}, rating, NULL) AS stars")
+        .repartition(tasks, "user", "item")
+        .groupBy("user", "item")
+        .agg(F.expr(f"avg(stars) >= {LIKED_FROM} AS liked")),
         "opinions",
     )
-    likes, users = opinions.where("liked"), opinions.groupBy("user").count()
+    likes, users = opinions.where("liked"), scratch_table(opinions.groupBy("user").count(), "users")
+    user_count = users.count()
     published = movies.selectExpr("kaggle_id AS item").where("item IS NOT NULL").distinct()
     published = scratch_table(published, "published")
     chart, nearest = run_concurrently(
-        ratings.sparkSession,
-        lambda: scratch_table(_chart(published, likes, users.count()), "chart"),
+        spark,
+        lambda: scratch_table(_chart(published, likes, user_count), "chart"),
         lambda: scratch_table(_neighbours(likes, published, neighbours), "neighbours"),
     )
     nearest = skew_safe_join(nearest, chart.withColumnRenamed("item", "other"), ["other"])
-    similar = skew_safe_join(likes, nearest, ["item"]).selectExpr(
-        "user", "other AS item", "similarity * similarity AS affinity", "share", "FALSE AS rated"
-    )
     # Whatever a user has rated, the chart's first n + (their number of films) hold n others.
-    # They are listed a thousand at a time, so that no array is as long as a user's history.
-    wanted = (
-        users.selectExpr("user", f"{n} + `count` AS depth")
-        .selectExpr("*", "explode(sequence(1, depth, 1000)) AS top")
-        .selectExpr("user", "explode(sequence(top, least(top + 999, depth))) AS rank")
-    )
-    popular = skew_safe_join(wanted, chart, ["rank"])
-    candidates = (
-        similar.union(popular.selectExpr("user", "item", "0D", "share", "FALSE"))
-        .union(opinions.selectExpr("user", "item", "0D", "NULL", "TRUE"))
-        .groupBy("user", "item")
-        .agg(
-            F.expr("max(share) + sum(affinity) AS score"),
-            F.expr("sum(affinity) AS affinity"),
-            F.expr("max(rated) AS rated"),
+    voracious = users.selectExpr("user", f"{n} + `count` AS depth").where(f"depth > {CHART_HEAD}")
+
+    def evidence(how: str) -> DataFrame:
+        return _evidence(opinions.join(F.broadcast(voracious), "user", how), nearest)
+
+    by_user = evidence("anti").repartition(tasks + tasks_for(spark, n * user_count), "user")
+    picks = _best_unrated(_with_chart_head(by_user, chart, n), n)
+    if voracious.isEmpty():
+        return picks
+    return picks.union(_best_unrated(evidence("semi").union(_chart_down_to(voracious, chart)), n))
+
+
+def _evidence(opinions: DataFrame, nearest: DataFrame) -> DataFrame:
+    """The films that each user has ``rated``, and the neighbours of those that they liked."""
+    similar = skew_safe_join(opinions.where("liked"), nearest.hint("shuffle_hash"), ["item"])
+    return similar.selectExpr(
+        "user", "other AS item", "similarity * similarity AS affinity", "share", "FALSE AS rated"
+    ).union(opinions.selectExpr("user", "item", "0D", "NULL", "TRUE"))
+
+
+def _with_chart_head(evidence: DataFrame, chart: DataFrame, n: int) -> DataFrame:
+    """Add the chart's first ``n`` films and one more per rated film, where each user's rows lie."""
+    number = "row_number() OVER (PARTITION BY user ORDER BY rated DESC) AS number"
+    # Rank 0 stands for the row itself.
+    ranks = f"""CASE WHEN number = 1 THEN sequence(0, {n} + 1)
+        WHEN rated THEN array(0, {n} + number) ELSE array(0) END"""
+    head = chart.where(f"rank <= {CHART_HEAD}").toDF("listed", "listed_share", "rank")
+    return (
+        evidence.selectExpr("*", number)
+        .selectExpr("*", f"explode({ranks}) AS rank")
+        .join(F.broadcast(head), "rank", "left")
+        .where("rank = 0 OR listed IS NOT NULL")
+        .selectExpr(
+            "user",
+            "if(rank = 0, item, listed) AS item",
+            "if(rank = 0, affinity, 0D) AS affinity",
+            "if(rank = 0, share, listed_share) AS share",
+            "rank = 0 AND rated AS rated",
         )
-        .where("NOT rated")
     )
-    return top_per_group(candidates, ["user"], [F.desc("score"), "item"], n).selectExpr(
-        "user AS user_id", "place", "item AS movie_id", "score", "affinity"
+
+
+def _chart_down_to(users: DataFrame, chart: DataFrame) -> DataFrame:
+    """The chart down to each user's ``depth``, in the layout of :func:`_evidence`."""
+    # Ranks are listed a thousand at a time, so that no array is as long as a user's history.
+    tops = users.selectExpr("*", "explode(sequence(1, depth, 1000)) AS top")
+    wanted = tops.selectExpr("user", "explode(sequence(top, least(top + 999, depth))) AS rank")
+    popular = skew_safe_join(wanted, chart, ["rank"])
+    return popular.selectExpr("user", "item", "0D", "share", "FALSE")
+
+
+def _best_unrated(candidates: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best films. Candidates that are partitioned by user stay where they are."""
+    scored = candidates.groupBy("user", "item").agg(
+        F.expr("max(share) + sum(affinity) AS score"),
+        F.expr("sum(affinity) AS affinity"),
+        F.expr("max(rated) AS rated"),
     )
+    best = top_per_group(scored.where("NOT rated"), ["user"], [F.desc("score"), "item"], n)
+    return best.selectExpr("user AS user_id", "place", "item AS movie_id", "score", "affinity")
 
 
 def _neighbours(likes: DataFrame, published: DataFrame, n: int) -> DataFrame:
