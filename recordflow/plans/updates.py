@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.sql import is_finite, literal
 from recordflow.operators.counts import group_count
 from recordflow.operators.filters import drop_nulls
-from recordflow.operators.joins import skew_safe_join
+from recordflow.operators.joins import rows_with_keys, rows_without_keys, skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first
 from recordflow.operators.shape import with_expressions
 from recordflow.plans.catalog import clean_catalog, rejected_rows
@@ -59,8 +59,11 @@ def upsert_latest_ratings(ratings: DataFrame, table: ParquetTable) -> None:
 
 def first_revisions(cleaned_catalog: DataFrame) -> DataFrame:
     """Per id, the first load's row that stands last in the file, with null ``file_id, pos``."""
-    last = dedup_keep_first(drop_nulls(cleaned_catalog, ["id"]), ["id"], [F.desc("catalog_pos")])
-    return last.selectExpr("* EXCEPT (catalog_pos)", *_FIRST_LOAD)
+    rows = drop_nulls(cleaned_catalog, ["id"])
+    repeated = rows.groupBy("id").count().where("`count` > 1").select("id")
+    last = dedup_keep_first(rows_with_keys(rows, repeated, "id"), ["id"], [F.desc("catalog_pos")])
+    kept = rows_without_keys(rows, repeated, "id").union(last)
+    return kept.selectExpr("* EXCEPT (catalog_pos)", *_FIRST_LOAD)
 
 
 def delivered_revisions(catalog_files: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def apply_film_files(
     records, revisions = _changes(record_files, catalog_files)
     affected, rebuilt = _rebuild(records, revisions, warehouse)
     movies, batch = warehouse.table("movies"), f"{_current_load(warehouse)}-{uuid.uuid4().hex}"
-    others = skew_safe_join(movies.read(), affected, ["kaggle_id"], "anti", match_nulls=True)
+    others = rows_without_keys(movies.read(), affected, "kaggle_id")
     report, *_ = run_concurrently(
         warehouse.spark,
         lambda: write_table(others.unionByName(rebuilt), movies, "truncate", batch),
@@ -260,17 +263,17 @@ def _rebuild(
     Besides films with a revision or a delivered record, these are the ones that the first load
     published from a catalog row that had no id or was not its id's last.
     """
-    catalog = warehouse.table("catalog").read()
+    catalog = warehouse.table("catalog")
     causes = (
-        skew_safe_join(catalog, records.select("imdb_id"), ["imdb_id"], "semi"),
+        skew_safe_join(catalog.read(), records.select("imdb_id"), ["imdb_id"], "semi"),
         revisions,
         warehouse.table("first_load_ids").read().where("copies > 1"),
         warehouse.spark.sql("SELECT bigint(NULL) AS id"),
     )
     ids = reduce(DataFrame.union, (rows.select("id") for rows in causes)).distinct()
     ids = scratch_table(ids, "affected-ids")
-    rows = NEWEST_REVISION.reduce(catalog.join(ids, "id", "semi").unionByName(revisions))
+    rows = NEWEST_REVISION.reduce(catalog.lookup(ids, "id").unionByName(revisions))
     rows = scratch_table(rows, "affected-rows")
     codes = rows.select("imdb_id").distinct()
-    pages = warehouse.table("records").read().join(codes, "imdb_id", "semi").unionByName(records)
+    pages = warehouse.table("records").lookup(codes, "imdb_id").unionByName(records)
     return ids.toDF("kaggle_id"), reconcile_movies(EARLIEST_RECORD.reduce(pages), rows)
