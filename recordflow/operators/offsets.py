@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.sql import literal
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.shape import with_expressions
-from recordflow.workspace import scratch_table
+from recordflow.workspace import scratch_table, tasks_for
 
 CELLS_PER_SALT = 100_000
 
@@ -30,20 +30,39 @@ class _Cells:
     """The ratings as (user, item, n, stars), kept partitioned once by user and once by item.
 
     A key's cells are spread over as many salts as their number calls for. A figure per key is
-    copied to those salts, so joining it moves no cell.
+    copied to those salts, so joining it moves no cell. Only keys with several salts are listed,
+    fewer than one per ``CELLS_PER_SALT`` cells, and that list is broadcast.
+
+    The cells ``by_user`` also have the number and the sum of all their user's ratings.
     """
 
     def __init__(self, ratings: DataFrame):
-        reduced = ratings.groupBy("user", "item").agg(
+        self._tasks = tasks_for(ratings.sparkSession, ratings.count())
+        placed = ratings.repartition(self._tasks, "user", "item")
+        reduced = placed.groupBy("user", "item").agg(
             F.expr("count(*) AS n"), F.expr("sum(rating) AS stars")
         )
         self.all = scratch_table(reduced, "cells")
-        self.salts = F.expr(f"ceil(count(*) / {CELLS_PER_SALT}) AS salts")
-        self._by = {"user": self._spread("user", "item"), "item": self._spread("item", "user")}
+        self._crowded = {
+            "user": self._crowded_keys("user", "sum(n) AS all_n", "sum(stars) AS all_stars"),
+            "item": self._crowded_keys("item"),
+        }
+        self.by_user = self._spread("user", "item").selectExpr(
+            "* EXCEPT (all_n, all_stars)",
+            "coalesce(all_n, sum(n) OVER (PARTITION BY user, salt)) AS user_n",
+            "coalesce(all_stars, sum(stars) OVER (PARTITION BY user, salt)) AS user_stars",
+        )
+        by_item = self._spread("item", "user").drop("stars").sortWithinPartitions("item", "salt")
+        self._by = {"user": self.by_user, "item": by_item}
+        for cells in self._by.values():
+            cells.persist(StorageLevel.MEMORY_AND_DISK)
 
     def join(self, figures: DataFrame, key: str) -> DataFrame:
-        """Every cell with the figures of its user or item, which include the key's ``salts``."""
-        copies = figures.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+        """Every cell with the figures of its user or item."""
+        salts = F.broadcast(self._crowded[key].select(key, "salts"))
+        copies = figures.join(salts, key, "left").selectExpr(
+            "* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+        )
         return self._by[key].hint("merge").join(copies, [key, "salt"])
 
     def release(self) -> None:
@@ -51,11 +70,14 @@ class _Cells:
         for cells in self._by.values():
             cells.unpersist()
 
+    def _crowded_keys(self, key: str, *totals: str) -> DataFrame:
+        figures = map(F.expr, (f"ceil(count(*) / {CELLS_PER_SALT}) AS salts", *totals))
+        return scratch_table(self.all.groupBy(key).agg(*figures).where("salts > 1"), "crowded")
+
     def _spread(self, key: str, other: str) -> DataFrame:
-        sized = skew_safe_join(self.all, self.all.groupBy(key).agg(self.salts), [key])
-        salted = sized.selectExpr("* EXCEPT (salts)", f"pmod(xxhash64({other}), salts) AS salt")
-        placed = salted.repartition(key, "salt").sortWithinPartitions(key, "salt")
-        return placed.persist(StorageLevel.MEMORY_AND_DISK)
+        sized = self.all.join(F.broadcast(self._crowded[key]), key, "left")
+        salt = f"pmod(xxhash64({other}), coalesce(salts, 1)) AS salt"
+        return sized.selectExpr("* EXCEPT (salts)", salt).repartition(self._tasks, key, "salt")
 
 
 def fit_offsets(
@@ -63,7 +85,7 @@ def fit_offsets(
 ) -> Offsets:
     """Minimize the squared errors plus ``penalty`` times the squared offsets.
 
-    ``ratings`` has user, item and a finite rating, and is read once. Given the item offsets, the
+    ``ratings`` has user, item and a finite rating, and is read twice. Given the item offsets, the
     best user offsets follow directly, which leaves one linear equation per item. These are solved
     by conjugate gradients, scaled by their diagonal. The system is diagonally dominant, so a
     residual divided by its row sum bounds the error; steps go on until ``mean + offset`` is
@@ -82,7 +104,6 @@ def _solve(cells: _Cells, penalty: float, tolerance: float, max_steps: int | Non
     mean = equations.selectExpr("sum(total) / sum(ratings)").first()[0]
     state = equations.selectExpr(
         "item",
-        "salts",
         "ratings",
         "diagonal",
         f"own_weight + {penalty}D AS row_sum",
@@ -103,39 +124,41 @@ def _solve(cells: _Cells, penalty: float, tolerance: float, max_steps: int | Non
         direction = f"residual / diagonal + {literal(norm / previous_norm)} * direction"
         state = _step(cells, with_expressions(state, {"direction": direction}), norm, penalty)
         previous_norm = norm
-    users = _user_offsets(cells, state, f"stars - n * ({literal(mean)} + offset)", penalty)
-    return Offsets(mean, users.drop("salts"), state.select("item", "ratings", "offset"))
+    items = state.select("item", "ratings", "offset")
+    return Offsets(mean, _user_offsets(cells.all, items, mean, penalty), items)
 
 
 def _item_equations(cells: _Cells, penalty: float) -> DataFrame:
     """Per item, the weight and the sum of its ratings that its users' offsets do not absorb."""
-    users = cells.all.groupBy("user").agg(
-        F.expr(f"sum(n) + {penalty}D AS user_weight"), F.expr("sum(stars) user_total"), cells.salts
-    )
     return (
-        cells.join(users, "user")
+        cells.by_user.selectExpr("*", f"user_n + {penalty}D AS user_weight")
         .groupBy("item")
         .agg(
-            cells.salts,
             F.expr("sum(n) AS ratings"),
             F.expr("sum(stars) AS total"),
             F.expr(f"sum(n * {penalty}D / user_weight) AS own_weight"),
-            F.expr("sum(stars - n * user_total / user_weight) AS own_total"),
+            F.expr("sum(stars - n * user_stars / user_weight) AS own_total"),
             F.expr(f"sum(n * (1 - n / user_weight)) + {penalty}D AS diagonal"),
         )
     )
 
 
-def _user_offsets(cells: _Cells, items: DataFrame, rest: str, penalty: float) -> DataFrame:
-    """Each user's penalized mean, given the expression for the ``rest`` that a cell adds up to."""
-    groups = cells.join(items, "item").groupBy("user")
-    return groups.agg(F.expr(f"sum({rest}) / (sum(n) + {penalty}D) AS offset"), cells.salts)
+def _user_offsets(
+    cells: DataFrame, items: DataFrame, mean: float | None, penalty: float
+) -> DataFrame:
+    """Each user's penalized mean of what the mean and the item offsets leave of their ratings."""
+    offset = f"sum(stars - n * ({literal(mean)} + offset)) / (sum(n) + {penalty}D) AS offset"
+    return skew_safe_join(cells, items, ["item"]).groupBy("user").agg(F.expr(offset))
 
 
 def _step(cells: _Cells, state: DataFrame, norm: float, penalty: float) -> DataFrame:
     """Move the item offsets along ``direction`` as far as lowers the error most."""
-    users = _user_offsets(cells, state, "n * direction", penalty)
-    absorbed = cells.join(users, "user").groupBy("item").agg(F.expr("sum(n * offset) AS absorbed"))
+    users = cells.join(state, "item").groupBy("user").agg(F.expr("sum(n * direction) AS pull"))
+    absorbed = (
+        cells.join(users, "user")
+        .groupBy("item")
+        .agg(F.expr(f"sum(n * pull / (user_n + {penalty}D)) AS absorbed"))
+    )
     effect = f"(ratings + {penalty}D) * direction - absorbed AS effect"
     probed = scratch_table(state.join(absorbed, "item").selectExpr("*", effect), "step")
     size = literal(norm / probed.selectExpr("sum(direction * effect)").first()[0])
