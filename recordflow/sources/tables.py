@@ -222,7 +222,7 @@ class ParquetTable:
 
     def _write_part(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{part}", compression=PARQUET_CODEC)
+        rows.write.option("compression", PARQUET_CODEC).parquet(f"{self.path}/{part}")
         return part
 
     def _publish(self, changed: _Version) -> None:
