@@ -9,9 +9,10 @@ of these filters can lose a match.
 A line needs only one earlier match to go, and the steps use that to avoid listing the pairs within
 a group of copies:
 
-1. Identical lines are reduced to their first occurrence.
-2. A semi join, which stops at the first partner, finds the suspects: lines with any candidate.
-3. Suspects are verified against the earliest lines of each prefix word, which settles near copies.
+1. Identical lines are reduced to their first occurrence, before any word is counted or ranked.
+2. A semi join, which stops at the first partner, finds the suspects: lines with any candidate,
+   and the prefix words by which they have one.
+3. Suspects are verified against the earliest lines of each such word, which settles near copies.
 4. Only those that are left meet all their earlier candidates.
 """
 
@@ -22,6 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.sql import any_true
 from recordflow.llm.frames import (
     DOCUMENT_KEY,
     join_documents,
@@ -29,7 +31,6 @@ from recordflow.llm.frames import (
     keyed_texts,
     once,
     settle,
-    temporary_table,
 )
 from recordflow.operators.joins import skew_safe_join
 from recordflow.operators.ordering import dedup_keep_first, top_per_group
@@ -40,6 +41,8 @@ _DIGEST = ("digest", "second_digest")
 # Words are counted in this many hash buckets. Sharing one can make a word seem less rare, which
 # costs time but no match: any order will do, as long as all lines use the same.
 _RARITY_BUCKETS = 1 << 20
+# A task holds and sends at most one count per bucket, so it pays to count several partitions.
+_PARTITIONS_PER_COUNT = 8
 # A word's level is four times the binary logarithm of its count. From 4,096 lines on it is
 # crowded: a semi join would hold all of them in one task, so they are suspects without one.
 _CROWDED_LEVEL = 48
@@ -81,56 +84,76 @@ def remove_repeated_lines(
 
 def _staying_lines(texts: DataFrame, percent: int, early_lines: int) -> DataFrame:
     """Per document, the numbers of the lines that have words and no earlier match."""
-    with temporary_table(_hashed_lines(texts), "lines", hashes=True) as lines:
-        prefixed = _with_prefixes(lines, settle(_rarity_levels(lines), "rarity"), percent)
-        firsts = dedup_keep_first(prefixed, _DIGEST, _PLACE).drop(*_DIGEST)
-        distinct = settle(firsts, "first-lines", hashes=True)
-
-    suspects = settle(_suspects(distinct, percent), "suspect-lines", hashes=True)
+    distinct = settle(_distinct_lines(texts, percent), "first-lines", hashes=True)
+    entries = settle(_suspect_entries(distinct, percent), "suspect-entries", hashes=True)
+    suspects = settle(entries.select("id", "size", "origin.*").distinct(), "suspect-lines")
     contents = settle(_contents_of(suspects, texts), "suspect-contents")
-    origin = f"struct({', '.join(_PLACE)}) AS origin"
-    entries = _entries(suspects, origin)
     earliest = top_per_group(entries, ["token"], ["origin"], early_lines)
     tried = settle(_candidates(entries, earliest, percent), "early-pairs")
     settled = settle(_verified(tried, contents, percent), "matched-lines")
-    unsettled = _entries(suspects.join(settled, "id", "anti"), origin)
+    unsettled = entries.join(settled, "id", "anti")
     untried = _candidates(unsettled, entries, percent).join(tried, tried.columns, "anti")
     matched = settled.union(_verified(settle(untried, "late-pairs"), contents, percent))
-    going = suspects.join(matched, "id", "semi").selectExpr(*DOCUMENT_KEY, "line AS going")
-    places = distinct.select(*_PLACE).unionByName(going, allowMissingColumns=True)
-    staying = F.expr("array_except(collect_list(line), collect_list(going)) AS staying")
-    return settle(places.groupBy(*DOCUMENT_KEY).agg(staying), "staying-lines")
+    going = suspects.join(matched, "id", "semi")
+    return settle(_numbers_without(distinct, going), "staying-lines")
+
+
+def _numbers_without(lines: DataFrame, going: DataFrame) -> DataFrame:
+    """Per document, the numbers of its ``lines`` but for those among them that are ``going``."""
+    # Bits are cheaper to aggregate than lists. A line that goes is seen twice and cancels out.
+    blocks = (
+        lines.select(*_PLACE)
+        .union(going.select(*_PLACE))
+        .groupBy(*DOCUMENT_KEY, F.expr("line - line % 64 AS start"))
+        .agg(F.expr("bit_xor(shiftleft(1L, line % 64)) AS bits"), F.expr("max(line) AS stop"))
+    )
+    numbers = "filter(sequence(start, stop), line -> getbit(bits, line - start) = 1)"
+    return blocks.groupBy(*DOCUMENT_KEY).agg(F.expr(f"flatten(collect_list({numbers})) AS staying"))
+
+
+def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
+    """The first occurrence of each line that has words, with its prefix.
+
+    Counting and ranking both read the one shuffle that drops the copies, which costs far less
+    than storing the tokens as a table. Spark shares it as long as both need the same columns.
+    """
+    firsts = dedup_keep_first(_hashed_lines(texts), _DIGEST, _PLACE).where("size(tokens) > 0")
+    return _with_prefixes(firsts, _rarity_levels(firsts), percent)
 
 
 def _words(line: str) -> str:
     """SQL for a line's distinct words; splitting at one character is faster than at a pattern."""
-    spaced = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", b"\t\v\f\r", line)
-    return f"array_remove(array_distinct(split({spaced}, ' ')), '')"
+    blanks = [f"chr({code})" for code in b"\t\v\f\r"]
+    replaced = reduce(lambda text, blank: f"replace({text}, {blank}, ' ')", blanks, line)
+    # Looking for a character takes half as long as replacing one that is not there.
+    spaced = f"if({any_true(f'contains({line}, {blank})' for blank in blanks)}, {replaced}, {line})"
+    return f"array_except(split({spaced}, ' '), array(''))"
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Every line with words, with an id, a 128-bit digest and a 32-bit token per distinct word.
+    """Every line, with a 128-bit digest and a 32-bit token per distinct word.
 
     Two words may get the same token. The filters then overestimate what lines share, no more.
     """
-    lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line, content)")
-    return (
-        once(lines, tokens=f"transform({_words('content')}, word -> hash(word))")
-        .where("size(tokens) > 0")
-        .selectExpr(
-            *_PLACE,
-            "monotonically_increasing_id() AS id",
-            *(f"xxhash64({seed}, content) AS {name}" for seed, name in enumerate(_DIGEST)),
-            "tokens",
-        )
+    # A generator, too, hashes a text just once. Unlike ``once`` it leaves the plan deterministic,
+    # without which Spark would copy levels that are derived from these lines into every row.
+    keyed = texts.withColumn("version", F.explode(F.array(F.xxhash64("text"))))
+    lines = keyed.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line, content)")
+    return lines.selectExpr(
+        *_PLACE,
+        *(f"xxhash64({seed}, content) AS {name}" for seed, name in enumerate(_DIGEST)),
+        f"transform({_words('content')}, word -> hash(word)) AS tokens",
     )
 
 
 def _rarity_levels(lines: DataFrame) -> DataFrame:
     """One row with an array of each bucket's level, which grows with the lines that use it."""
+    spark = lines.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_COUNT
+    shares = lines.coalesce(max(spark.sparkContext.defaultParallelism, tasks))
     # Every bucket is counted once more than it occurs, so that none is missing.
-    tokens = lines.selectExpr("explode(tokens) AS token").union(
-        lines.sparkSession.range(_RARITY_BUCKETS).selectExpr("int(id)")
+    tokens = shares.selectExpr("explode(tokens) AS token").union(
+        spark.range(_RARITY_BUCKETS).selectExpr("int(id)")
     )
     cells = "collect_list(bucket * 128 + least(127, int(4 * log2(greatest(count - 1, 1)))))"
     return (
@@ -143,7 +166,7 @@ def _rarity_levels(lines: DataFrame) -> DataFrame:
 
 
 def _with_prefixes(lines: DataFrame, levels: DataFrame, percent: int) -> DataFrame:
-    """Replace the tokens by their number, the rarest of them, and parity bitmaps of all.
+    """Replace the tokens by an id, their number, the rarest of them, and parity bitmaps of all.
 
     An element of ``prefix`` has a token in its lower half and the token's level in the upper.
     """
@@ -158,8 +181,7 @@ def _with_prefixes(lines: DataFrame, levels: DataFrame, percent: int) -> DataFra
     prefix_size = f"int(size(tokens) - (size(tokens) * {percent}L + 99) div 100 + 1)"
     return lines.withColumn("levels", levels.scalar()).selectExpr(
         *_PLACE,
-        *_DIGEST,
-        "id",
+        "monotonically_increasing_id() AS id",
         "size(tokens) AS size",
         f"slice(sort_array(transform(tokens, token -> {ranked})), 1, {prefix_size}) AS prefix",
         f"{parity('1L')} AS bitmap",
@@ -167,10 +189,10 @@ def _with_prefixes(lines: DataFrame, levels: DataFrame, percent: int) -> DataFra
     )
 
 
-def _entries(lines: DataFrame, *more: str) -> DataFrame:
+def _entries(lines: DataFrame) -> DataFrame:
     """One row per prefix token, with the number of the line's words from it on as ``rest``."""
     return lines.selectExpr("*", "posexplode(prefix) AS (position, token)").selectExpr(
-        "token", "id", "size", "size - position AS rest", "bitmap", "half_bitmap", *more
+        "token", "id", "size", "size - position AS rest", "bitmap", "half_bitmap"
     )
 
 
@@ -190,21 +212,28 @@ def _may_match(percent: int) -> str:
     return f"a.token = b.token AND {bitmap_filter} AND {length_filter} AND {positional_filter}"
 
 
-def _suspects(distinct: DataFrame, percent: int) -> DataFrame:
-    """The lines that may match any other, whether earlier or later."""
+def _suspect_entries(distinct: DataFrame, percent: int) -> DataFrame:
+    """The entries by which a line may match any other, with the line's place as ``origin``.
+
+    The filters are symmetric, so both lines of a match keep the entry of their first shared token.
+    """
     crowded = _CROWDED_LEVEL << 32
     entries = _entries(distinct).where(f"token >= {1 << 32} AND token < {crowded}")
     partnered = entries.alias("a").join(
         entries.alias("b"), F.expr(f"{_may_match(percent)} AND a.id <> b.id"), "semi"
     )
-    unscreened = distinct.where(f"element_at(prefix, -1) >= {crowded}")
-    return distinct.join(partnered.select("id").union(unscreened.select("id")), "id", "semi")
+    with_crowded = distinct.where(f"element_at(prefix, -1) >= {crowded}")
+    unscreened = _entries(with_crowded).where(f"token >= {crowded}")
+    origins = distinct.selectExpr("id", f"struct({', '.join(_PLACE)}) AS origin")
+    return partnered.union(unscreened).join(origins, "id")
 
 
 def _contents_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(id, line)) AS wanted"))
+    listed = F.expr("collect_list(struct(id, size, line)) AS wanted")
+    wanted = suspects.groupBy(*DOCUMENT_KEY).agg(listed)
+    content = "struct(one.id AS id, one.size AS size, lines[one.line] AS content)"
     return once(join_documents(texts, wanted), lines=r"split(text, '\n')").selectExpr(
-        "inline(transform(wanted, one -> struct(one.id AS id, lines[one.line] AS content)))"
+        f"inline(transform(wanted, one -> {content}))"
     )
 
 
@@ -218,12 +247,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
 
 def _verified(candidates: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The ids of the lines that match one of their candidates."""
-    others = contents.toDF("other", "other_content")
+    others = contents.toDF("other", "other_size", "other_content")
     pairs = skew_safe_join(skew_safe_join(candidates, contents, ["id"]), others, ["other"])
-    worded = once(pairs, words=_words("content"), other_words=_words("other_content"))
+    # The sizes are known, so the words of both lines together tell how many they share.
+    joined = once(pairs, both_lines="concat(content, ' ', other_content)")
     return (
-        once(worded, shared="bigint(size(array_intersect(words, other_words)))")
-        .where(f"100 * shared >= {percent} * (size(words) + size(other_words) - shared)")
+        once(joined, together=f"bigint(size({_words('both_lines')}))")
+        .where(f"100 * (size - together + other_size) >= {percent} * together")
         .select("id")
         .distinct()
     )

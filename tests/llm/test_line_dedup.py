@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from itertools import islice, permutations
 
-from recordflow.llm import line_dedup
+from recordflow.llm import frames, line_dedup
 from recordflow.llm.frames import keyed_texts, settle
 from recordflow.llm.line_dedup import remove_repeated_lines
 from recordflow.workspace import run_concurrently
@@ -47,7 +48,7 @@ def tangled_lines():
 
 
 def test_removed_lines_match_brute_force(spark):
-    # The last text makes the letters crowded words.
+    # The last text is one large group of copies.
     texts = [*ODD_TEXTS, *tangled_lines(), *ODD_TEXTS, "a b c d e f g h\n" * 5000]
     rows = list(enumerate(texts))
 
@@ -73,3 +74,32 @@ def test_the_rarity_levels_are_not_copied_into_rows(spark):
     lines = settle(lines, "lines")
     prefixed = line_dedup._with_prefixes(lines, settle(line_dedup._rarity_levels(lines), "x"), 80)
     assert "AS levels" not in final_plan(prefixed)
+
+
+def test_lines_of_crowded_words_match_brute_force(spark):
+    # The last text has so many different lines that the letters are crowded words.
+    shuffles = "\n".join(map(" ".join, islice(permutations("abcdefgh"), 5000)))
+    rows = [(0, "\n".join(tangled_lines())), (1, shuffles)]
+    result = remove_repeated_lines(documents(spark, rows), report="gone")
+    assert_rows(result.select("doc_id", "text", "gone"), list(brute_force(rows, 80)))
+
+
+def test_copies_are_dropped_before_their_words_are_stored_or_counted(spark, monkeypatch):
+    store, tables = frames._stored, []
+
+    def noting(*arguments):
+        tables.append(store(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(frames, "_stored", noting)
+    result = remove_repeated_lines(documents(spark, [(1, "a b c d e\n" * 5000)]))
+    assert_rows(result.select("text"), [("a b c d e\n",)])
+    assert not any("tokens" in table.columns for table in tables)
+    assert [table.count() for table in tables if "content" in table.columns] == [0]
+
+
+def test_counting_and_ranking_share_one_shuffle(spark):
+    texts = keyed_texts(settle(documents(spark, [(1, "a b\nb c"), (2, "a b")]), "texts"))
+    plan = final_plan(line_dedup._distinct_lines(texts, 80))
+    assert "ReusedExchange" in plan
+    assert "AS levels" not in plan
