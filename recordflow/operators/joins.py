@@ -43,18 +43,33 @@ def skew_safe_join(
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """A semi join that shuffles only the rows whose key's hash is in a bitmap of the keys."""
+    """A semi join that shuffles only the rows whose key's hash is in a bitmap of the keys.
+
+    Keys that are small enough to be broadcast shuffle no row anyway, and need no bitmap.
+    """
     wanted = keys.selectExpr(f"{quote(on)} AS _wanted")
-    return _screen(rows, keys, on, "semi").join(wanted, F.expr(f"{quote(on)} = _wanted"), "semi")
+    doubtful = rows if _fits_broadcast(keys) else _screen(rows, keys, on, "semi")
+    return doubtful.join(wanted, F.expr(f"{quote(on)} = _wanted"), "semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """An anti join, screened like :func:`rows_with_keys`, in which null is a key as any other."""
+    """An anti join, screened like :func:`rows_with_keys`, in which null is a key as any other.
+
+    The rows are read twice with a bitmap, and once without.
+    """
+    if _fits_broadcast(keys):
+        return skew_safe_join(rows, keys, [on], "anti", match_nulls=True)
     doubtful = _screen(rows, keys, on, "semi")
     cleared = skew_safe_join(doubtful, keys, [on], "anti", match_nulls=True)
     return _screen(rows, keys, on, "anti").union(cleared)
 
 
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own size check would have a join broadcast these rows."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _screen(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
     """The rows that may have one of the keys ('semi'), or that certainly have none ('anti')."""
 

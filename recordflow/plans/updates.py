@@ -57,10 +57,14 @@ def upsert_latest_ratings(ratings: DataFrame, table: ParquetTable) -> None:
     table.merge(drop_nulls(ratings.selectExpr(*RATING_COLUMNS), RATING_COLUMNS), LATEST_RATING)
 
 
-def first_revisions(cleaned_catalog: DataFrame) -> DataFrame:
-    """Per id, the first load's row that stands last in the file, with null ``file_id, pos``."""
+def first_revisions(cleaned_catalog: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per id, the first load's row that stands last in the file, with null ``file_id, pos``.
+
+    ``counts``, the ``copies`` of each ``id``, spares a pass over the catalog if it is at hand.
+    """
     rows = drop_nulls(cleaned_catalog, ["id"])
-    repeated = rows.groupBy("id").count().where("`count` > 1").select("id")
+    counts = _copies_per_id(rows) if counts is None else counts
+    repeated = scratch_table(counts.where("copies > 1").select("id"), "repeated-ids")
     last = dedup_keep_first(rows_with_keys(rows, repeated, "id"), ["id"], [F.desc("catalog_pos")])
     kept = rows_without_keys(rows, repeated, "id").union(last)
     return kept.selectExpr("* EXCEPT (catalog_pos)", *_FIRST_LOAD)
@@ -73,12 +77,9 @@ def delivered_revisions(catalog_files: DataFrame) -> DataFrame:
 
 def start_catalog(cleaned_catalog: DataFrame, warehouse: Warehouse) -> None:
     """Store the first load as table ``catalog``, and each id's rows in it as ``first_load_ids``."""
-    counts = group_count(cleaned_catalog, ["id"], "id", into="copies")
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.table("catalog").write(first_revisions(cleaned_catalog), "overwrite"),
-        lambda: warehouse.table("first_load_ids").write(counts, "overwrite"),
-    )
+    counts = warehouse.table("first_load_ids")
+    counts.write(_copies_per_id(cleaned_catalog), "overwrite")
+    warehouse.table("catalog").write(first_revisions(cleaned_catalog, counts.read()), "overwrite")
 
 
 def upsert_catalog(catalog_files: DataFrame, warehouse: Warehouse) -> None:
@@ -214,6 +215,10 @@ def movie_changes(
     return compared.where("change IS NOT NULL").union(added)
 
 
+def _copies_per_id(cleaned_catalog: DataFrame) -> DataFrame:
+    return group_count(cleaned_catalog, ["id"], "id", into="copies")
+
+
 def _same(column: str, kind: str) -> str:
     old, new = f"old.{column}", f"new.{column}"
     if kind != "double":
