op10_quality_rules: count rare words by hash bucket

Symptom: Finding each language's 24 commonest words shuffled 0.65 times the size of the corpus.
Evidence: In the profiler's the large input run, the word count wrote 17,352,755 rows and 329 of the 330 MB shuffled: a row for every distinct word in every task.
Fix: The character pass also draws likely words. Those are counted singly and all others by hash bucket; a language is counted again word by word if a bucket could hide a common word, so profiles stay exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 698 -> 621 s, shuffle 0.26 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 4626 -> 4138 s, shuffle 1.83 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 365 -> 362 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -10,6 +10,7 @@ nothing; a large one is joined, with the same verdicts.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from string import ascii_lowercase
 
@@ -33,8 +34,17 @@ CHARACTER_CLASSES = {
 REPEAT_WINDOW = 5
 MAX_INLINE_PROFILES = 200
 
+# These bound the plan and the shuffle that find the common words. They never change a result.
+MAX_SCREENED_LANGUAGES = 100
+LIKELY_WORDS = 256
+WORD_BUCKETS = 4096
+MIN_DRAWS = 10
+
 _TEXT = "coalesce(row.text, '')"
 _WORDS = r"array_remove(split(text, '\\s+'), '')"
+# The word after a random place in the text; the first word follows the last.
+_DRAWN_WORD = r"""regexp_extract(
+    substr(text, 1 + int(rand(0) * n_chars)) || ' ' || text, '\\s(\\S{1,64})')"""
 _PROFILES = """array<struct<
     lang string, char_shares array<double>, words array<string>, word_shares array<double>>>"""
 
@@ -80,9 +90,9 @@ def language_profiles(docs: DataFrame, common_words: int = 24, min_documents: in
     if characters.isEmpty():
         measured = texts.selectExpr("string(NULL) AS lang", "text")
         characters = _character_shares(measured, 1)
-    common = _common_words(measured, common_words)
+    common = _common_words(measured, characters, common_words)
     profiles = skew_safe_join(characters, common, ["lang"], "left", match_nulls=True).selectExpr(
-        *characters.columns,
+        *characters.drop("drawn").columns,
         "coalesce(words, array()) AS words",
         "coalesce(word_shares, array(1D)) AS word_shares",
     )
@@ -126,30 +136,68 @@ def drop_low_quality(
 
 
 def _character_shares(texts: DataFrame, min_documents: int) -> DataFrame:
-    """Each language's median shares; texts so unlike that all medians are 0 give their means."""
+    """Each language's median shares; texts so unlike that all medians are 0 give their means.
+
+    The same pass draws one word from every text, and lists those most often ``drawn``.
+    """
     shares = [f"char_counts[{place}] / n_chars" for place in range(len(CHARACTER_CLASSES) + 1)]
     medians = ", ".join(f"percentile(round({share}, 3), 0.5)" for share in shares)
     means = ", ".join(f"avg({share})" for share in shares)
     typical = f"if(greatest({medians}) > 0, array({medians}), array({means}))"
     scaled = "transform(shares, share -> share / aggregate(shares, 0D, (total, n) -> total + n))"
+    drawn = f"approx_top_k(word, {LIKELY_WORDS}, {8 * LIKELY_WORDS}) AS drawn"
     languages = (
         _with_character_counts(texts)
+        .selectExpr("*", f"{_DRAWN_WORD} AS word")
         .groupBy("lang")
-        .agg(F.expr("count(*) AS documents"), F.expr(f"{typical} AS shares"))
+        .agg(F.expr("count(*) AS documents"), F.expr(f"{typical} AS shares"), F.expr(drawn))
         .where(f"documents >= {min_documents}")
-        .selectExpr("lang", "documents", f"{scaled} AS char_shares")
+        .selectExpr("lang", "documents", f"{scaled} AS char_shares", "drawn")
     )
     return settle(languages, "character-shares")
 
 
-def _common_words(texts: DataFrame, limit: int) -> DataFrame:
-    """Each language's commonest ``words`` and their ``word_shares``."""
+def _common_words(texts: DataFrame, languages: DataFrame, limit: int) -> DataFrame:
+    """Each language's commonest ``words`` and their ``word_shares``, counted exactly.
+
+    Most distinct words are rare, and every task would shuffle a count for each. So a language whose
+    ``drawn`` words stand well above a bucket's share is screened: only they are counted singly, and
+    all others by hash bucket. No word has more uses than its bucket, so the ranking is exact unless
+    a bucket shows up in it. Such a language is counted again, word by word.
+    """
+    enough = f"greatest({MIN_DRAWS}, 4 * documents / {WORD_BUCKETS})"
+    largest = (
+        languages.where(f"get(drawn, {limit - 1}).count >= {enough}")
+        .orderBy(F.desc("documents"), "lang")
+        .select("lang", "drawn.item")
+        .take(MAX_SCREENED_LANGUAGES)
+    )
+    if not largest:
+        return _rank_words(texts, {}, limit)
+    ranked = settle(_rank_words(texts, dict(largest), limit), "common-words")
+    has_bucket = F.array_contains("words", "")
+    unsure = [row.lang for row in ranked.where(has_bucket).select("lang").collect()]
+    if not unsure:
+        return ranked
+    return ranked.where(~has_bucket).union(_rank_words(texts.where(_has_lang(unsure)), {}, limit))
+
+
+def _has_lang(langs: Collection[str | None]) -> str:
+    """Null stands for the pooled corpus, beside which there is no other language."""
+    return "lang IS NULL" if None in langs else is_in("lang", langs)
+
+
+def _rank_words(texts: DataFrame, drawn: Mapping[str | None, list[str]], limit: int) -> DataFrame:
+    """One pass of :func:`_common_words`. A bucket ranks as an empty word, and so wins ties."""
+    likely = sorted({word for words in drawn.values() for word in words})
+    is_rare = f"{_has_lang(drawn)} AND word IS NOT NULL AND NOT {is_in('word', likely)}"
     # The null word counts all words, so it ranks first.
     counts = (
         once(texts, words=_WORDS, n_words="size(words)")
         .where("n_words > 0")
         .selectExpr("lang", "n_words", "explode(concat(words, array(NULL))) AS word")
-        .groupBy("lang", "word")
+        .selectExpr("*", f"if({is_rare}, pmod(hash(word), {WORD_BUCKETS}), NULL) AS bucket")
+        .groupBy("lang", "bucket", F.expr("if(bucket IS NULL, word, '') AS word"))
         .agg(F.expr("sum(if(word IS NULL, n_words, 1)) AS uses"))
     )
     rest = "aggregate(common.uses, total, (rest, n) -> rest - n)"
